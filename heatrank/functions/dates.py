@@ -30,6 +30,11 @@ def in_trailing_year(day: Column, as_of: date | str) -> Column:
     return day.between(year_before(last), last)
 
 
+def in_calendar_year(day: Column, year: int) -> Column:
+    """Whether ``day`` lies in ``year``, in a form that reaches the scan."""
+    return day.between(date(year, 1, 1), date(year, 12, 31))
+
+
 def leaves_trailing_year(day: Column) -> Column:
     """The first date whose trailing year no longer holds ``day``."""
     # The two forms differ only around leap days, where clamping makes one of them a day early.
@@ -41,11 +46,6 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
-def month_end_on_or_before(day: Column) -> Column:
-    """``day`` if it ends a month, else the last day of the month before."""
-    return F.date_sub(month_start(F.date_add(day, 1)), 1)
-
-
 def compact_label(day: Column | str) -> Column:
     """A date as ``yyyyMMdd``."""
     return F.date_format(day, "yyyyMMdd")
