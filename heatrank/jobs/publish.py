@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatrank.functions.dates import as_date, compact_label
 from heatrank.jobs.tables import CITY_RANK, CITY_STATIONS, DAILY_BASELINE
-from heatrank.plans.assignment import assign_towns, towns_of
+from heatrank.plans.assignment import STATION_COLUMNS, assign_towns, towns_of
 from heatrank.plans.daily import baselines
 from heatrank.plans.rank_history import month_ends, rankings_on
 from heatrank.plans.ranking import ranking
@@ -19,8 +19,6 @@ from heatrank.rules import DEFAULT_AS_OF, HISTORY_END, HISTORY_START
 from heatrank.sinks.warehouse import Warehouse
 from heatrank.sources.dataset import Dataset
 
-STATION_COLUMNS = ("station_id", "latitude", "longitude", "state")
-
 
 def assign_stations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Give each station at most one nearby town, and store the mapping."""

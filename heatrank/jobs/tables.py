@@ -2,8 +2,14 @@
 
 from heatrank.sinks.warehouse import Table
 
-# Groups days into partitions, so that a correction rewrites only the months it touches.
-OBS_MONTH = "trunc(obs_date, 'month')"
+# A day's month as yyyyMM, or 0 if undated. A correction rewrites only the months it touches.
+OBS_MONTH = "coalesce(year(obs_date) * 100 + month(obs_date), 0)"
+
+READING_SCHEMA = "station_id string, obs_date date, value double"
+OBSERVATION_SCHEMA = (
+    "station_id string, obs_date date, element string, value double, "
+    "m_flag string, q_flag string, s_flag string, obs_time string"
+)
 
 CITY_STATIONS = Table(
     "city_stations",
@@ -13,7 +19,7 @@ CITY_STATIONS = Table(
 DAILY_BASELINE = Table("daily_baseline", "obs_date date, baseline double")
 CITY_DAYS = Table(
     "city_days",
-    "name string, obs_date date, city_median double, baseline double, is_hot int, obs_month date",
+    "name string, obs_date date, city_median double, baseline double, is_hot int, obs_month int",
     partition="obs_month",
     derived_as=OBS_MONTH,
 )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatrank.functions.dates import month_start
-from heatrank.plans.daily import is_hot
+from heatrank.plans.daily import is_hot, with_baseline
 from heatrank.plans.ranking import rank_cities
 from heatrank.plans.readings import OBSERVATION_KEY, town_readings
 from heatrank.rules import DEFAULT_AS_OF
@@ -35,8 +35,7 @@ def approx_city_rank(
     """The ranking from approximate medians, with each city's number of days with a value."""
     readings = town_readings(Dataset(spark, data_dir), "name", as_of=as_of)
     days = readings.groupBy("name", "obs_date").agg(approx_median().alias("city_median"))
-    # A trailing year has at most 367 baselines.
-    compared = days.join(F.broadcast(_approx_baselines(readings)), "obs_date")
+    compared = with_baseline(days, _approx_baselines(readings))
     ranks = rank_cities(compared.withColumn("is_hot", is_hot()), F.count("is_hot").alias("days"))
     return ranks.select("name", "days", "hotness", "percentile", "percentile_id")
 

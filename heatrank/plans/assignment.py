@@ -1,6 +1,6 @@
 """Which town each weather station measures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatrank.functions.geometry import CENTRE, POINT, box_distance, whole_metres
@@ -9,6 +9,7 @@ from heatrank.operators.relational import first_per_key, select_rows
 from heatrank.rules import TOWN_BOX, TOWN_TYPE
 from heatrank.sources.dataset import Dataset
 
+STATION_COLUMNS = ("station_id", "latitude", "longitude", "state")
 TOWN_COLUMNS = ("place_id", "name", "lat", "lon", "province")
 
 # Of towns equally near a station, the least in these columns wins.
@@ -65,9 +66,9 @@ def _first_town_per_spot(towns: DataFrame) -> DataFrame:
     return first_per_key(towns, CENTRE, _town_order(towns))
 
 
-def _town_order(towns: DataFrame) -> list:
+def _town_order(towns: DataFrame) -> list[Column | str]:
     return [F.col(name).asc_nulls_last() for name in TIE_BREAKERS if name in towns.columns]
 
 
-def _ties(stations: DataFrame, towns: DataFrame) -> list:
+def _ties(stations: DataFrame, towns: DataFrame) -> list[Column | str]:
     return [*_town_order(towns), *stations.columns]

@@ -20,9 +20,9 @@ def baselines(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return exact_medians(readings, [*within, "obs_date"], "baseline")
 
 
-def with_baseline(frame: DataFrame, readings: DataFrame) -> DataFrame:
-    """Add the baseline of ``readings``, which is broadcast as it has one row per calendar day."""
-    return frame.join(F.broadcast(baselines(readings)), "obs_date")
+def with_baseline(frame: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Add each day's baseline. With one row per calendar day, it is small enough to broadcast."""
+    return frame.join(F.broadcast(baseline), "obs_date")
 
 
 def series_days(counts: DataFrame, series: Sequence[str], *measures: Column) -> DataFrame:
@@ -34,6 +34,12 @@ def series_days(counts: DataFrame, series: Sequence[str], *measures: Column) ->
     return counts.repartition(*series).groupBy(*series, "obs_date").agg(*measures)
 
 
+def station_days(readings: DataFrame) -> DataFrame:
+    """Each station's median for each day, as ``value``."""
+    counts = value_counts(readings, ["station_id", "obs_date"])
+    return series_days(counts, ["station_id"], weighted_median().alias("value"))
+
+
 def is_hot(level: str = "city_median", margin: Column | float = HOT_MARGIN) -> Column:
     """1 if ``level`` is at least ``margin`` above the baseline, 0 if not, null if unknown."""
     return (F.col(level) >= F.col("baseline") + margin).cast("int")
@@ -44,12 +50,20 @@ def excess() -> Column:
     return F.col("city_median") - F.col("baseline")
 
 
-def city_days(readings: DataFrame, *measures: Column, margin: float = HOT_MARGIN) -> DataFrame:
-    """Per city ``name`` and day: ``city_median``, any other measures, ``baseline``, ``is_hot``."""
+def city_days(
+    readings: DataFrame,
+    *measures: Column,
+    margin: float = HOT_MARGIN,
+    baseline: DataFrame | None = None,
+) -> DataFrame:
+    """Per city ``name`` and day: ``city_median``, any other measures, ``baseline``, ``is_hot``.
+
+    The baseline is that of the readings themselves unless a stored one is given.
+    """
     counts = value_counts(readings, ["name", "obs_date"])
     days = series_days(counts, ["name"], weighted_median().alias("city_median"), *measures)
-    flag = is_hot(margin=margin).alias("is_hot")
-    return with_baseline(days, counts).select(*days.columns, "baseline", flag)
+    compared = with_baseline(days, baselines(counts) if baseline is None else baseline)
+    return compared.select(*days.columns, "baseline", is_hot(margin=margin).alias("is_hot"))
 
 
 def grouped_city_days(

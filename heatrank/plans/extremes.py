@@ -10,7 +10,7 @@ from heatrank.operators.medians import value_counts
 from heatrank.operators.percentiles import score_ladder
 from heatrank.operators.relational import top_per_key
 from heatrank.operators.series import group_runs
-from heatrank.plans.daily import excess, hot_day_flags, series_days, with_baseline
+from heatrank.plans.daily import baselines, excess, hot_day_flags, series_days, with_baseline
 from heatrank.plans.readings import town_readings
 from heatrank.rules import HOT_MARGIN
 from heatrank.sources.dataset import Dataset
@@ -47,7 +47,7 @@ def station_day_percentiles(spark: SparkSession, data_dir: str, buckets: int = 1
     counts = value_counts(readings, ["station_id", "obs_date"])
     days = series_days(counts, ["station_id"], weighted_median().alias("level"))
     scores = materialize(
-        with_baseline(days, counts).select(
+        with_baseline(days, baselines(counts)).select(
             "station_id", "obs_date", (F.col("level") - F.col("baseline")).alias("excess")
         )
     )

@@ -7,7 +7,7 @@ from heatrank.functions.aggregates import WEIGHT, latest_integer, weighted_media
 from heatrank.operators.medians import value_counts
 from heatrank.operators.relational import repeat_rows
 from heatrank.operators.series import missing_stretches
-from heatrank.plans.daily import with_baseline
+from heatrank.plans.daily import baselines, with_baseline
 from heatrank.plans.readings import OBSERVATION_KEY, READING_COLUMNS, daily_highs, town_readings
 from heatrank.sources.dataset import Dataset
 
@@ -53,7 +53,7 @@ def suspect_readings(spark: SparkSession, data_dir: str, spreads: float = 10.0)
     deviation = F.abs(F.col("anomaly") - F.col("centre"))
     spread = F.greatest(weighted_median(deviation).over(station), F.lit(LEAST_SPREAD))
     suspects = (
-        with_baseline(counts, counts)
+        with_baseline(counts, baselines(counts))
         .withColumn("anomaly", F.col("value") - F.col("baseline"))
         .withColumn("centre", weighted_median("anomaly").over(station))
         .withColumn("spread", spread)

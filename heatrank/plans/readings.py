@@ -35,11 +35,19 @@ def usable(observations: DataFrame) -> DataFrame:
     return observations.where(F.col("value").between(*PLAUSIBLE_RANGE) & F.col("q_flag").isNull())
 
 
-def at_stations(observations: DataFrame, stations: DataFrame, *extra: str) -> DataFrame:
-    """The reading columns and ``extra`` ones of the given stations, with the stations' columns."""
-    return join_lookup(observations.select(*READING_COLUMNS, *extra), stations, ["station_id"])
+def on_days(frame: DataFrame, days: DataFrame) -> DataFrame:
+    """The rows dated on one of the distinct ``days``, which the calendar keeps few."""
+    return frame.join(F.broadcast(days), "obs_date", "left_semi")
 
 
-def town_readings(data: Dataset, *town_columns: str, as_of: date | str | None = None) -> DataFrame:
+def at_stations(observations: DataFrame, stations: DataFrame, *keep: str) -> DataFrame:
+    """The readings of the given stations, with the stations' columns and those to ``keep``."""
+    return join_lookup(observations.select(*READING_COLUMNS, *keep), stations, ["station_id"])
+
+
+def town_readings(
+    data: Dataset, *town_columns: str, as_of: date | str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """The readings of a dataset, repeats included, with some columns of each one's town."""
-    return at_stations(daily_highs(data["observations"], as_of), station_towns(data, *town_columns))
+    highs = daily_highs(data["observations"], as_of)
+    return at_stations(highs, station_towns(data, *town_columns), *keep)

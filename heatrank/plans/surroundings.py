@@ -16,7 +16,7 @@ from heatrank.operators.medians import value_counts
 from heatrank.operators.proximity import join_in_radius
 from heatrank.operators.relational import keep_matching
 from heatrank.plans.assignment import station_positions, station_towns, towns_of
-from heatrank.plans.daily import series_days
+from heatrank.plans.daily import series_days, station_days
 from heatrank.plans.readings import READING_COLUMNS, daily_highs, usable
 from heatrank.rules import DEFAULT_AS_OF, HOT_MARGIN, SURROUNDINGS_KM
 from heatrank.sources.dataset import Dataset
@@ -45,9 +45,7 @@ def estimate_unmeasured_towns(
         )
     )
     highs = usable(daily_highs(data["observations"], as_of)).select(*READING_COLUMNS)
-    needed = keep_matching(highs, neighbours.frame, ["station_id"])
-    counts = value_counts(needed, ["station_id", "obs_date"])
-    days = counts.groupBy("station_id", "obs_date").agg(weighted_median().alias("value"))
+    days = station_days(keep_matching(highs, neighbours.frame, ["station_id"]))
     estimates = (
         neighbours.join(days, ["station_id"])
         .groupBy(*CENTRE, "obs_date")
