@@ -17,6 +17,19 @@ def weighted_mean(value: str = "value") -> Column:
     return F.sum(F.col(value).cast("double") * counted) / F.sum(counted)
 
 
+def median_reaches(threshold: Column, weight: Column | int = 1, value: str = "value") -> Column:
+    """Whether the exact median is at least a group's ``threshold``; null if it has no median.
+
+    This needs no median, and so only a few numbers per group. The side of the threshold with more
+    values holds the median. If the sides are even, the middle two are the values nearest to it.
+    """
+    above, below = F.col(value) >= threshold, F.col(value) < threshold
+    lead = F.sum(F.when(above, weight).when(below, -weight))
+    number = F.col(value).cast("double")
+    middle = (F.max(F.when(below, number)) + F.min(F.when(above, number))) / 2
+    return F.when(lead == 0, middle >= F.max(threshold)).otherwise(lead > 0)
+
+
 def latest_integer(value: str, day: str) -> Column:
     """The 32-bit ``value`` of the latest ``day``, ties going to the greatest and null last.
 

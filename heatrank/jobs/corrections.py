@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatrank.jobs.revisions import rank_stored_days, revise_days
-from heatrank.jobs.tables import CITY_DAYS, OBS_MONTH
+from heatrank.jobs.tables import OBS_MONTH, VERDICTS
 from heatrank.operators.lookup import Lookup
 from heatrank.operators.relational import join_null_safe
 from heatrank.plans.assignment import station_towns
-from heatrank.plans.daily import city_days
+from heatrank.plans.daily import verdicts
 from heatrank.plans.fixes import ignored_fixes, valid_fixes, winning_fixes
 from heatrank.plans.quality import latest_per_key
 from heatrank.plans.readings import OBSERVATION_KEY, READING_COLUMNS, daily_highs
@@ -78,7 +78,7 @@ def rank_after_fixes(
     data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, target)
     names = Lookup(station_towns(data, "name"))
     highs = daily_highs(data["observations"], as_of).select(*READING_COLUMNS)
-    warehouse.replace(CITY_DAYS, city_days(names.join(highs, ["station_id"])))
+    warehouse.replace(VERDICTS, verdicts(names.join(highs, ["station_id"])))
     before = materialize(
         rank_stored_days(warehouse, as_of).select(
             "name",

@@ -21,7 +21,7 @@ from heatrank.jobs.tables import (
 from heatrank.operators.lookup import Lookup
 from heatrank.operators.relational import select_rows, union_all
 from heatrank.plans.assignment import assign_towns
-from heatrank.plans.daily import baselines, city_days
+from heatrank.plans.daily import baselines, verdicts
 from heatrank.plans.ranking import rank_cities
 from heatrank.plans.readings import READING_COLUMNS, at_stations
 from heatrank.rules import DAILY_HIGH, TOWN_TYPE
@@ -111,7 +111,7 @@ def store_ranking(warehouse: Warehouse, as_of: date | str) -> DataFrame:
     in_year = in_trailing_year(F.col("obs_date"), as_of)
     names = warehouse.read(CITY_STATIONS).select("station_id", "name")
     readings = at_stations(warehouse.read(READINGS).where(in_year), names)
-    days = city_days(readings, baseline=warehouse.read(DAILY_BASELINE).where(in_year))
+    days = verdicts(readings, baseline=warehouse.read(DAILY_BASELINE).where(in_year))
     return warehouse.replace_partition(CITY_RANK, rank_cities(days), as_date(as_of))
 
 

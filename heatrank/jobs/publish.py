@@ -7,6 +7,7 @@ stored. Running it again replaces what it wrote.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heatrank.functions.dates import as_date, compact_label
 from heatrank.jobs.tables import CITY_RANK, CITY_STATIONS, DAILY_BASELINE
@@ -64,3 +65,11 @@ def rank_snapshots(
     stored = Warehouse.at(spark, target).replace_partitions(CITY_RANK, ranks, dates, strict)
     label = compact_label("as_of").alias("snapshot_label")
     return stored.select("as_of", label, "name", "hotness", "percentile", "percentile_id")
+
+
+def stored_rank(warehouse: Warehouse, city: str, as_of: date | str) -> DataFrame:
+    """A city's row in the stored snapshot of a date; no row if the city is not ranked there."""
+    as_of = as_date(as_of)
+    if not warehouse.exists(CITY_RANK, as_of):
+        raise FileNotFoundError(f"there is no snapshot at {warehouse.path(CITY_RANK, as_of)}")
+    return warehouse.read(CITY_RANK, [as_of]).where(F.col("name") == city)

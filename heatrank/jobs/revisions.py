@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatrank.functions.dates import as_date, in_trailing_year
-from heatrank.jobs.tables import CITY_DAYS, CITY_RANK
-from heatrank.plans.daily import city_days
+from heatrank.jobs.tables import CITY_RANK, VERDICTS
+from heatrank.plans.daily import verdicts
 from heatrank.plans.ranking import rank_cities
 from heatrank.plans.readings import on_days
 from heatrank.sinks.warehouse import Warehouse
@@ -19,10 +19,10 @@ from heatrank.sinks.warehouse import Warehouse
 
 def revise_days(warehouse: Warehouse, days: DataFrame, readings: DataFrame) -> None:
     """Judge the distinct ``days`` anew from all their readings, and store the verdicts."""
-    warehouse.merge(CITY_DAYS, days, city_days(on_days(readings, days)))
+    warehouse.merge(VERDICTS, days, verdicts(on_days(readings, days)))
 
 
 def rank_stored_days(warehouse: Warehouse, as_of: date | str) -> DataFrame:
     """Replace the snapshot of ``as_of`` by a ranking of the stored verdicts, and return it."""
-    days = warehouse.read(CITY_DAYS).where(in_trailing_year(F.col("obs_date"), as_of))
+    days = warehouse.read(VERDICTS).where(in_trailing_year(F.col("obs_date"), as_of))
     return warehouse.replace_partition(CITY_RANK, rank_cities(days), as_date(as_of))

@@ -17,9 +17,9 @@ CITY_STATIONS = Table(
     "place_id bigint, name string, lat double, lon double",
 )
 DAILY_BASELINE = Table("daily_baseline", "obs_date date, baseline double")
-CITY_DAYS = Table(
-    "city_days",
-    "name string, obs_date date, city_median double, baseline double, is_hot int, obs_month int",
+VERDICTS = Table(
+    "hot_day_verdicts",
+    "name string, obs_date date, is_hot int, obs_month int",
     partition="obs_month",
     derived_as=OBS_MONTH,
 )

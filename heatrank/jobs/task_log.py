@@ -47,7 +47,7 @@ class TaskRun:
             raise ValueError(f"there is no task {name!r}, only {', '.join(self.tasks)}")
         task = self.tasks[name]
         if waiting := [need for need in task.needs if need not in self.finished]:
-            raise RuntimeError(f"{name} has to wait for {', '.join(waiting)}")
+            raise ValueError(f"{name} has to wait for {', '.join(waiting)}")
         if outdated := self._with_dependants(name) & self.finished:
             self._record(sorted(outdated), None)
             self.finished -= outdated

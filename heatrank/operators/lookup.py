@@ -14,6 +14,9 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # The share of rows inspected to find hot keys. It affects the balance of a join, never its rows.
 HOT_KEY_SAMPLE = 0.01
 
+# Hot keys are cut into slices much smaller than a partition, as hashing spreads few slices badly.
+SLICES_PER_PARTITION = 16
+
 JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -69,17 +72,17 @@ def salted_join(
 
 
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hashes of the keys that would fill half a shuffle partition, and how far to split each.
+    """Hashes of the keys that fill more than one slice of a shuffle, and the slices each fills.
 
-    There are fewer of them than twice the number of shuffle partitions, whatever the data.
+    Whatever the data, there are fewer such keys than slices.
     """
-    halves = 2 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = SLICES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = facts.select(*keys).sample(HOT_KEY_SAMPLE, seed=0)
     counts, total = materialize_measured(
         sample.groupBy(F.xxhash64(*keys).alias("_key")).count(), F.sum("count")
     )
-    splits = F.ceil(F.col("count") * halves / (total or 1))
-    return materialize(counts.where(splits > 1).select("_key", splits.alias("_splits")))
+    splits = F.ceil(F.col("count") * slices / (total or 1))
+    return counts.where(splits > 1).select("_key", splits.alias("_splits"))
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -67,7 +67,8 @@ def trailing_year_totals(frame: DataFrame, keys: Sequence[str], day: str, value:
     )
     sign = F.col("sign")
     changes = (
-        frame.select(*keys, value, F.inline(moves))
+        frame.repartition(*keys)
+        .select(*keys, value, F.inline(moves))
         .groupBy(*keys, "first_day")
         .agg(
             F.sum(sign).alias("rows"),

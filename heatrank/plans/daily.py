@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatrank.functions.aggregates import WEIGHT, weighted_mean, weighted_median
+from heatrank.functions.aggregates import WEIGHT, median_reaches, weighted_mean, weighted_median
 from heatrank.functions.dates import month_start
 from heatrank.operators.medians import exact_medians, value_counts
-from heatrank.operators.relational import join_null_safe
 from heatrank.plans.assignment import station_towns
 from heatrank.plans.readings import at_stations, daily_highs, town_readings
 from heatrank.rules import HOT_MARGIN
@@ -50,35 +49,39 @@ def excess() -> Column:
     return F.col("city_median") - F.col("baseline")
 
 
-def city_days(
+def judged_hot(margin: float = HOT_MARGIN, weight: Column | int = 1) -> Column:
+    """An aggregate for :func:`is_hot` of a group of readings that carry their day's baseline."""
+    return median_reaches(F.col("baseline") + margin, weight).cast("int")
+
+
+def verdicts(
     readings: DataFrame,
     *measures: Column,
     margin: float = HOT_MARGIN,
     baseline: DataFrame | None = None,
 ) -> DataFrame:
-    """Per city ``name`` and day: ``city_median``, any other measures, ``baseline``, ``is_hot``.
+    """``is_hot`` and any other measures per city ``name`` and day, from readings or value counts.
 
-    The baseline is that of the readings themselves unless a stored one is given.
+    A ranking needs no more than this, and it costs one plain hash aggregation. The baseline is
+    that of the readings themselves, which are then read twice, unless a stored one is given.
     """
-    counts = value_counts(readings, ["name", "obs_date"])
-    days = series_days(counts, ["name"], weighted_median().alias("city_median"), *measures)
-    compared = with_baseline(days, baselines(counts) if baseline is None else baseline)
-    return compared.select(*days.columns, "baseline", is_hot(margin=margin).alias("is_hot"))
+    weight = F.col(WEIGHT) if WEIGHT in readings.columns else 1
+    compared = with_baseline(readings, baselines(readings) if baseline is None else baseline)
+    verdict = judged_hot(margin, weight).alias("is_hot")
+    return compared.groupBy("name", "obs_date").agg(verdict, *measures)
 
 
-def grouped_city_days(
-    readings: DataFrame, city: Sequence[str], group: str, margin: float = HOT_MARGIN
-) -> DataFrame:
-    """Like :func:`city_days`, with a baseline of its own for each value of ``group``."""
-    counts = value_counts(readings, [group, *city, "obs_date"])
-    days = series_days(counts, [group, *city], weighted_median().alias("city_median"))
-    compared = join_null_safe(days, baselines(counts, [group]), [group, "obs_date"])
-    return compared.withColumn("is_hot", is_hot(margin=margin))
+def city_days(readings: DataFrame, margin: float = HOT_MARGIN) -> DataFrame:
+    """Like :func:`verdicts`, with the ``city_median`` and the ``baseline`` behind each."""
+    counts = value_counts(readings, ["name", "obs_date"])
+    days = series_days(counts, ["name"], weighted_median().alias("city_median"))
+    compared = with_baseline(days, baselines(counts))
+    return compared.select(*days.columns, "baseline", is_hot(margin=margin).alias("is_hot"))
 
 
 def hot_day_flags(spark: SparkSession, data_dir: str, margin: float = HOT_MARGIN) -> DataFrame:
     """Whether each city was hot on each day, with the two medians behind the verdict."""
-    return city_days(town_readings(Dataset(spark, data_dir), "name"), margin=margin)
+    return city_days(town_readings(Dataset(spark, data_dir), "name"), margin)
 
 
 def city_daily_temperature(spark: SparkSession, data_dir: str) -> DataFrame:

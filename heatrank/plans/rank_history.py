@@ -17,7 +17,7 @@ from heatrank.operators.percentiles import score_ladder, with_percentiles
 from heatrank.operators.relational import join_null_safe, keep_matching
 from heatrank.operators.series import expand_periods, trailing_year_totals
 from heatrank.plans.assignment import station_towns
-from heatrank.plans.daily import city_days
+from heatrank.plans.daily import verdicts
 from heatrank.plans.ranking import HOTNESS_VALUES
 from heatrank.plans.readings import at_stations, daily_highs, town_readings
 from heatrank.rules import DEFAULT_AS_OF, HISTORY_END, HISTORY_START
@@ -37,7 +37,7 @@ def month_ends(first: date | str = HISTORY_START, last: date | str = HISTORY_END
 
 def hotness_periods(readings: DataFrame) -> DataFrame:
     """Each city's hotness on every date, checkpointed as periods in which it does not change."""
-    totals = trailing_year_totals(city_days(readings), ["name"], "obs_date", "is_hot")
+    totals = trailing_year_totals(verdicts(readings), ["name"], "obs_date", "is_hot")
     return materialize(totals.withColumnRenamed("total", "hotness"))
 
 

@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatrank.functions.aggregates import latest_integer, weighted_mean
+from heatrank.functions.aggregates import latest_integer
+from heatrank.operators.lookup import join_lookup
 from heatrank.operators.percentiles import with_percentiles
 from heatrank.operators.relational import shuffle_for_reuse
 from heatrank.plans.assignment import (
@@ -15,10 +16,10 @@ from heatrank.plans.assignment import (
     station_towns,
     towns_of,
 )
-from heatrank.plans.daily import city_days, grouped_city_days, is_hot
+from heatrank.plans.daily import baselines, judged_hot, verdicts, with_baseline
 from heatrank.plans.ranking import HOTNESS_VALUES, hotness, rank_cities
 from heatrank.plans.readings import at_stations, daily_highs, of_elements, town_readings, usable
-from heatrank.rules import DEFAULT_AS_OF, TOWN_RADIUS_KM
+from heatrank.rules import DEFAULT_AS_OF, HOT_MARGIN, TOWN_RADIUS_KM
 from heatrank.sources.dataset import Dataset
 
 RANK_COLUMNS = ("hotness", "percentile", "percentile_id")
@@ -39,8 +40,9 @@ def city_rank_radius(
     mapping = assign_towns_in_radius(station_positions(data), towns, radius_km)
     highs = daily_highs(data["observations"], as_of)
     readings = at_stations(highs, mapping.select("station_id", "name"))
-    days = city_days(readings, weighted_mean().alias("city_mean"))
-    ranks = rank_cities(days, F.sum(is_hot("city_mean")).alias("hotness_by_mean"))
+    by_mean = F.avg("value") >= F.max("baseline") + HOT_MARGIN
+    days = verdicts(readings, by_mean.cast("int").alias("is_hot_by_mean"))
+    ranks = rank_cities(days, F.sum("is_hot_by_mean").alias("hotness_by_mean"))
     return ranks.select("name", *RANK_COLUMNS, "hotness_by_mean")
 
 
@@ -50,9 +52,7 @@ def town_rank_by_province(
     """Rank each town against the median and the towns of its province; namesakes stay apart."""
     town = ["place_id", "province", "name"]
     readings = town_readings(Dataset(spark, data_dir), *town, as_of=as_of)
-    days = grouped_city_days(readings, ["place_id", "name"], "province")
-    scores = shuffle_for_reuse(days.groupBy(*town).agg(hotness()))
-    return with_percentiles(scores, "hotness", ["province"])
+    return with_percentiles(_scores_within(readings, town, "province"), "hotness", ["province"])
 
 
 def city_rank_by_element(
@@ -65,8 +65,7 @@ def city_rank_by_element(
     data = Dataset(spark, data_dir)
     observations = of_elements(data["observations"], elements, as_of)
     readings = at_stations(observations, station_towns(data, "name"), "element")
-    days = grouped_city_days(readings, ["name"], "element")
-    scores = shuffle_for_reuse(days.groupBy("element", "name").agg(hotness()))
+    scores = _scores_within(readings, ["element", "name"], "element")
     steps = len(elements) * HOTNESS_VALUES
     return with_percentiles(scores, "hotness", ["element"], max_steps=steps)
 
@@ -78,10 +77,16 @@ def hotness_margin_sweep(
     margins: Sequence[int] = (10, 20, 30, 40, 50),
 ) -> DataFrame:
     """A ranking for each margin from one set of medians, to show how much the margin matters."""
-    days = city_days(town_readings(Dataset(spark, data_dir), "name", as_of=as_of))
+    readings = town_readings(Dataset(spark, data_dir), "name", as_of=as_of)
+    flags = {f"is_hot_{index}": margin for index, margin in enumerate(sorted(set(margins)))}
+    days = (
+        with_baseline(readings, baselines(readings))
+        .groupBy("name", "obs_date")
+        .agg(*(judged_hot(margin).alias(flag) for flag, margin in flags.items()))
+    )
     by_margin = [
-        F.struct(F.lit(margin).alias("margin"), F.sum(is_hot(margin=margin)).alias("hotness"))
-        for margin in dict.fromkeys(margins)
+        F.struct(F.lit(margin).alias("margin"), F.sum(flag).alias("hotness"))
+        for flag, margin in flags.items()
     ]
     cities = days.groupBy("name").agg(F.array(*by_margin).alias("scores"))
     scores = shuffle_for_reuse(cities.select("name", F.inline("scores")))
@@ -104,9 +109,21 @@ def city_rank_quality_checked(
         .agg(latest_integer("value", "received_on").alias("value"))
     )
     scores = (
-        city_days(kept)
+        verdicts(kept)
         .groupBy("name")
         .agg(F.count(F.lit(1)).alias("days"), F.sum("is_hot").alias("hot_days"))
         .withColumn("hot_share", F.col("hot_days") / F.col("days"))
     )
     return with_percentiles(shuffle_for_reuse(scores), "hot_share", max_steps=HOTNESS_VALUES**2)
+
+
+def _scores_within(readings: DataFrame, ranked: Sequence[str], group: str) -> DataFrame:
+    """The hotness of each ``ranked`` key against the baseline of its own ``group``.
+
+    These baselines grow with the number of groups, so their size decides how they are joined.
+    """
+    # The prefix makes a key of the null group as well, which a join would otherwise drop.
+    keyed = readings.withColumn("group", F.coalesce(F.concat(F.lit("="), group), F.lit("")))
+    compared = join_lookup(keyed, baselines(keyed, ["group"]), ["group", "obs_date"])
+    days = compared.groupBy(*ranked, "obs_date").agg(judged_hot().alias("is_hot"))
+    return shuffle_for_reuse(days.groupBy(*ranked).agg(hotness()))

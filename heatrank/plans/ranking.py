@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from heatrank.functions.dates import LONGEST_TRAILING_YEAR
 from heatrank.operators.percentiles import with_percentiles
 from heatrank.operators.relational import shuffle_for_reuse
-from heatrank.plans.daily import city_days
+from heatrank.plans.daily import verdicts
 from heatrank.plans.readings import town_readings
 from heatrank.rules import DEFAULT_AS_OF, HOT_MARGIN
 from heatrank.sources.dataset import Dataset
@@ -23,7 +23,7 @@ def hotness() -> Column:
 
 
 def rank_cities(days: DataFrame, *measures: Column) -> DataFrame:
-    """Rank a trailing year of city days: ``hotness``, ``percentile`` and ``percentile_id``."""
+    """Rank a trailing year of verdicts: ``hotness``, ``percentile`` and ``percentile_id``."""
     scores = shuffle_for_reuse(days.groupBy("name").agg(hotness(), *measures))
     return with_percentiles(scores, "hotness", max_steps=HOTNESS_VALUES)
 
@@ -36,4 +36,4 @@ def ranking(
     A city is all towns of one name. Its day is hot if the median of its readings is at least
     ``margin`` above the median of all readings of that day.
     """
-    return rank_cities(city_days(town_readings(data, "name", as_of=as_of), margin=margin))
+    return rank_cities(verdicts(town_readings(data, "name", as_of=as_of), margin=margin))

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatrank.functions.dates import in_trailing_year
 from heatrank.operators.lookup import join_lookup
 from heatrank.plans.assignment import station_towns
-from heatrank.rules import DAILY_HIGH, PLAUSIBLE_RANGE
+from heatrank.rules import DAILY_HIGH, DEFAULT_AS_OF, PLAUSIBLE_RANGE
 from heatrank.sources.dataset import Dataset
 
 READING_COLUMNS = ("station_id", "obs_date", "value")
@@ -51,3 +51,10 @@ def town_readings(
     """The readings of a dataset, repeats included, with some columns of each one's town."""
     highs = daily_highs(data["observations"], as_of)
     return at_stations(highs, station_towns(data, *town_columns), *keep)
+
+
+def readings_with_city(
+    spark: SparkSession, data_dir: str, as_of: date | str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Every reading that the ranking of ``as_of`` rests on, with the city it counts for."""
+    return town_readings(Dataset(spark, data_dir), "name", as_of=as_of)

@@ -12,3 +12,6 @@ readings AS (
     FROM observations JOIN assigned USING (station_id)
     WHERE element = 'TMAX' AND obs_date IS NOT NULL
 )"""
+
+READINGS_WITH_CITY = f"""
+WITH {READINGS} SELECT station_id, obs_date, value, name FROM readings WHERE {IN_RANKED_YEAR}"""
