@@ -8,22 +8,27 @@ import pytest
 from heatrank.operators.lookup import BROADCAST_SETTING
 from heatrank.session import build_session
 from heatrank.sinks.warehouse import Warehouse
+from heatrank.sources.dataset import Dataset
 from heatrank.storage import CHECKPOINT_SETTING
+from tests.awkward_data import awkward_tables
+from tests.support import setting, write_dataset
 
-pytest.register_assert_rewrite("tests.support")
+# Test queries are too short for the JVM's optimising compiler to pay off.
+JVM_OPTIONS = "-Xms2g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    # Test queries are too short for the JVM's optimising compiler to pay off.
-    os.environ.setdefault("_JAVA_OPTIONS", "-Xmx6g -XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:+UseTransparentHugePages")
+    derby_log = f"-Dderby.stream.error.file={folder / 'derby.log'}"
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} {derby_log}",
             "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
+            "spark.ui.showConsoleProgress": "false",
             CHECKPOINT_SETTING: str(folder / "shared"),
         },
     )
@@ -33,13 +38,18 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def sample_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture
+def awkward(spark, awkward_dir) -> Dataset:
+    return Dataset(spark, awkward_dir)
 
 
 @pytest.fixture
@@ -50,6 +60,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def no_broadcasts(spark):
     """Treat every lookup as too large to broadcast, as it may be on a cluster."""
-    spark.conf.set(BROADCAST_SETTING, "-1")
-    yield
-    spark.conf.unset(BROADCAST_SETTING)
+    with setting(spark, BROADCAST_SETTING, "-1"):
+        yield

@@ -1,14 +1,83 @@
-"""Helpers to compare results."""
+"""Helpers to build small inputs and to compare results."""
 
+import io
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-from heatrank.sources.dataset import SCHEMAS
+from heatrank.sources.dataset import LINES_SCHEMA, SCHEMAS
+
+ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "binary": pa.binary(),
+}
+
+
+def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    """A table from a flat DDL schema and tuples; short tuples are padded with nulls."""
+    columns = [column.split() for column in schema.split(",")]
+    typed = pa.schema((name, ARROW_TYPES[kind]) for name, kind in columns)
+    return pa.Table.from_pylist([dict(zip(typed.names, row, strict=False)) for row in rows], typed)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """Like :func:`arrow_table`, as a DataFrame."""
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def numbered(files: dict[str, list[str]]) -> list[tuple]:
+    """The rows of a table of lines."""
+    return [(name, *entry) for name, lines in files.items() for entry in enumerate(lines, 1)]
+
+
+def lines_frame(spark: SparkSession, **files: list[str]) -> DataFrame:
+    """A table of lines, with a file for each keyword."""
+    return frame(spark, LINES_SCHEMA, numbered(files))
+
+
+def write_dataset(folder: Path, **tables: Iterable[tuple]) -> str:
+    """Write all input tables into ``folder``; those not given are empty."""
+    folder.mkdir(exist_ok=True)
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files under a folder. Spark gives each file it writes a new name."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for a while."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -16,13 +85,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
+            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
         return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    """All rows as tuples, in a fixed order."""
+    """All rows as tuples, in the order of :func:`in_order`."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return in_order(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
@@ -33,14 +101,12 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
-    """The rows must be equal as multisets, apart from rounding error in doubles."""
+    """The rows must be equal as multisets, apart from floating-point error."""
     found, wanted = rows_of(actual), in_order(expected)
-    if len(found) != len(wanted):
-        assert found[:50] == wanted[:50]
-    assert len(found) == len(wanted)
-    for mine, theirs in zip(found, wanted, strict=True):
-        if mine != theirs and not all(_close(a, b) for a, b in zip(mine, theirs, strict=True)):
+    for mine, theirs in zip(found, wanted, strict=False):
+        if not all(_close(a, b) for a, b in zip(mine, theirs, strict=True)):
             assert mine == theirs
+    assert len(found) == len(wanted)
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
@@ -48,7 +114,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
-    assert_same_rows(actual, rows_of(expected))
+    order = [(name, "ascending") for name in actual.schema.names]
+    if actual.sort_by(order).columns != expected.sort_by(order).columns:
+        assert_same_rows(actual, rows_of(expected))
 
 
 def _close(first: object, second: object) -> bool:

@@ -2,7 +2,21 @@
 
 import pytest
 
-from heatrank.jobs import publish, publish_sql
+from heatrank.jobs import (
+    corrections,
+    corrections_sql,
+    exports,
+    exports_sql,
+    increments,
+    increments_sql,
+    publish,
+    publish_sql,
+    raw_lines,
+    raw_lines_sql,
+    relocations,
+    relocations_sql,
+)
+from heatrank.models import city_climate, city_climate_sql
 from heatrank.plans import (
     daily,
     daily_sql,
@@ -16,6 +30,10 @@ from heatrank.plans import (
     rank_history_sql,
     rank_variants,
     rank_variants_sql,
+    readings,
+    readings_sql,
+    station_history,
+    station_history_sql,
     surroundings,
     surroundings_sql,
 )
@@ -50,6 +68,23 @@ SQL_OF_QUERY = {
     rank_variants.city_rank_quality_checked: rank_variants_sql.CITY_RANK_QUALITY_CHECKED,
     surroundings.estimate_unmeasured_towns: surroundings_sql.ESTIMATE_UNMEASURED_TOWNS,
     surroundings.urban_rural_gap: surroundings_sql.URBAN_RURAL_GAP,
+    readings.readings_with_city: readings_sql.READINGS_WITH_CITY,
+    station_history.city_days_by_station_history: station_history_sql.CITY_DAYS_BY_STATION_HISTORY,
+    corrections.merge_fixes: corrections_sql.MERGE_FIXES,
+    corrections.rank_after_fixes: corrections_sql.RANK_AFTER_FIXES,
+    exports.export_readings: exports_sql.EXPORTED_READINGS,
+    exports.load_matching: exports_sql.LOAD_MATCHING,
+    exports.station_hot_days: exports_sql.STATION_HOT_DAYS,
+    increments.baseline_incremental: increments_sql.BASELINE_INCREMENTAL,
+    relocations.refresh_assignment: relocations_sql.REFRESH_ASSIGNMENT,
+    raw_lines.infer_column_types: raw_lines_sql.INFER_COLUMN_TYPES,
+    raw_lines.infer_fixed_width_layout: raw_lines_sql.INFER_FIXED_WIDTH_LAYOUT,
+    raw_lines.scan_fixed_width: raw_lines_sql.SCAN_FIXED_WIDTH,
+    raw_lines.column_converters: raw_lines_sql.COLUMN_CONVERTERS,
+    raw_lines.quarantine_rows: raw_lines_sql.QUARANTINE_ROWS,
+    raw_lines.load_audit: raw_lines_sql.LOAD_AUDIT,
+    city_climate.city_median_polish: city_climate_sql.CITY_MEDIAN_POLISH,
+    city_climate.city_baseline_fit: city_climate_sql.CITY_BASELINE_FIT,
 }
 
 every_query = pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
@@ -58,3 +93,18 @@ every_query = pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: q
 @every_query
 def test_on_the_sample_tables(spark, sample_dir, query):
     assert_matches_sql(query(spark, sample_dir), SQL_OF_QUERY[query], sample_dir)
+
+
+@every_query
+def test_on_awkward_rows(spark, awkward_dir, query):
+    assert_matches_sql(query(spark, awkward_dir), SQL_OF_QUERY[query], awkward_dir)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize(
+    "query",
+    [publish.city_rank, geography.radius_join, rank_history.city_rank_lookup],
+    ids=lambda query: query.__name__,
+)
+def test_when_lookups_are_too_large_to_broadcast(spark, awkward_dir, query):
+    assert_matches_sql(query(spark, awkward_dir), SQL_OF_QUERY[query], awkward_dir)
