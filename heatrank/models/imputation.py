@@ -94,7 +94,7 @@ def _with_features(calendar: DataFrame, stations: DataFrame) -> DataFrame:
         own_record.append(((total - count * usual) / (count + DOUBT)).alias(f"within_{span}"))
 
     sites = stations.select("station_id", NEIGHBOURS.cell_at(POINT))
-    located = join_lookup(calendar, sites, ["station_id"], "left")
+    located = join_lookup(calendar, sites, ["station_id"], "left", balanced=True)
     days = materialize(
         with_baseline(located, baselines(calendar)).select(
             "station_id",

@@ -93,7 +93,8 @@ def fit_surface(values: DataFrame, stations: DataFrame) -> Surface:
         "height",
         cube_id(POINT.in_space(), LAPSE_CUBE_LEVEL).alias("district"),
     )
-    located = materialize(join_lookup(values, described, ["station_id"]).drop("station_id"))
+    located = join_lookup(values, described, ["station_id"], balanced=True)
+    located = materialize(located.drop("station_id"))
     lapse_rate = _lapse_rate(located)
     samples = located.withColumn("sea_level", F.col("value") - lapse_rate * F.col("elevation"))
 

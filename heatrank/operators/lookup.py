@@ -6,16 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from heatrank.storage import materialize, materialize_measured
+from heatrank.storage import materialize_measured
 
 BROADCAST_SETTING = "spark.heatrank.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-# The share of rows inspected to find hot keys. It affects the balance of a join, never its rows.
+# Hot keys are found in this share of the rows, where each must turn up more than this often. The
+# sample decides only how a key is joined, never which rows come out.
 HOT_KEY_SAMPLE = 0.01
-
-# Hot keys are cut into slices much smaller than a partition, as hashing spreads few slices badly.
-SLICES_PER_PARTITION = 16
+HOT_KEY_SIGHTINGS = 20
 
 JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -23,75 +22,78 @@ JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 class Lookup:
     """A table computed and measured once, to be joined any number of times.
 
-    If it fits the broadcast limit, the large side of a join is not shuffled at all. Otherwise
-    both sides are shuffled, and the rows of hot keys are spread over many tasks.
+    If it fits the broadcast limit, the large side of a join is not shuffled at all. Otherwise only
+    its rows for the hot keys of the large side are broadcast, and the other keys are shuffled.
+    Unlike a salt, this also spreads exact copies of a row, and gives the same result on a retry.
     """
 
     def __init__(self, frame: DataFrame):
         self.frame, size = materialize_measured(frame, F.sum(_row_bytes(frame)))
         self.is_small = (size or 0) <= broadcast_limit(frame.sparkSession)
 
-    def join(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join ``facts``, on the left, to this table. Null keys match nothing."""
+    def join(
+        self, facts: DataFrame, keys: Sequence[str], how: str = "inner", balanced: bool = False
+    ) -> DataFrame:
+        """Join ``facts``, on the left, to this table. Null keys match nothing.
+
+        The search for hot keys evaluates the keys of ``facts`` once more. ``balanced`` skips it,
+        for facts that are known to have few rows per key.
+        """
         if how not in JOIN_TYPES:
             raise ValueError(f"the join type must be one of {JOIN_TYPES}, not {how!r}")
-        if self.is_small:
-            return facts.join(F.broadcast(self.frame), list(keys), how)
-        return salted_join(facts, self.frame, keys, how)
+        keys = list(keys)
+        if self.is_small and broadcasts_allowed(facts.sparkSession):
+            return facts.join(F.broadcast(self.frame), keys, how)
+        # Spark only estimates the size of a checkpoint, and must not broadcast on that guess.
+        shuffled = self.frame.hint("merge")
+        hashes = [] if balanced else hot_key_hashes(facts, keys)
+        if not hashes:
+            return facts.join(shuffled, keys, how)
+
+        typed = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
+        is_hot = F.xxhash64(*typed).isin(hashes)
+        hot = Lookup(self.frame.where(is_hot))
+        # Should even these rows be too many, adaptive execution splits the skewed partitions.
+        partners = F.broadcast(hot.frame) if hot.is_small else hot.frame.hint("merge")
+        others = facts.where(~is_hot).join(shuffled, keys, how)
+        return others.unionByName(facts.where(is_hot).join(partners, keys, how))
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    balanced: bool = False,
 ) -> DataFrame:
     """Join ``facts`` to a :class:`Lookup` that is needed only once."""
-    return Lookup(lookup).join(facts, keys, how)
+    return Lookup(lookup).join(facts, keys, how, balanced)
 
 
-def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """A shuffle join that splits each hot key of ``facts`` in proportion to its share of rows.
+def hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys that would each fill over half of an average shuffle partition.
 
-    Only the lookup rows of hot keys are replicated. ``facts`` is evaluated twice, the first time
-    for its keys alone, so checkpoint it beforehand if it is costly.
+    Whatever the data, they are fewer than twice the number of partitions.
     """
-    keys = list(keys)
-    hot = F.broadcast(hot_keys(facts, keys))
-    splits = F.coalesce("_splits", F.lit(1))
-
-    def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left")
-        return marked.select(*frame.columns, salt.alias("_salt"))
-
-    # The partition number separates exact copies and, unlike a random salt, survives a task retry.
-    left = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), splits))
-    same_types = {key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys}
-    right = salted(lookup.withColumns(same_types), F.explode(F.sequence(F.lit(0), splits - 1)))
-    # Spark only estimates the size of a checkpoint, and must not broadcast on that guess.
-    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hashes of the keys that fill more than one slice of a shuffle, and the slices each fills.
-
-    Whatever the data, there are fewer such keys than slices.
-    """
-    slices = SLICES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = facts.select(*keys).sample(HOT_KEY_SAMPLE, seed=0)
     counts, total = materialize_measured(
-        sample.groupBy(F.xxhash64(*keys).alias("_key")).count(), F.sum("count")
+        sample.groupBy(F.xxhash64(*keys).alias("hash")).count(), F.sum("count")
     )
-    splits = F.ceil(F.col("count") * slices / (total or 1))
-    return counts.where(splits > 1).select("_key", splits.alias("_splits"))
+    least = max((total or 0) / (2 * partitions), HOT_KEY_SIGHTINGS)
+    return [row.hash for row in counts.where(F.col("count") > least).collect()]
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that may be broadcast; negative if the session forbids broadcasts."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
+    """The most bytes that may be broadcast."""
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def broadcasts_allowed(spark: SparkSession) -> bool:
+    """Whether the session permits broadcasting whole tables for being small."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def _row_bytes(frame: DataFrame) -> Column:
     """The approximate size of a row in memory: a word per column, plus what has no fixed size."""
     size = F.lit(8 * (len(frame.columns) + 1)).cast("bigint")

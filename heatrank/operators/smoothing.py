@@ -79,7 +79,7 @@ class Neighbourhoods:
             .agg(F.sum(value).alias(total), F.count(value).alias(support))
         )
         sums = (
-            self._links.join(per_cell, [cell])
+            self._links.join(per_cell, [cell], balanced=True)
             .groupBy(F.col("_target").alias(cell), *by)
             .agg(*(F.sum(F.col(name) * F.col("_nearness")).alias(name) for name in (total, support)))
         )

@@ -65,7 +65,7 @@ def answer_requests(requests: DataFrame, periods: DataFrame) -> DataFrame:
     questions = materialize(requests.select("name", "as_of").dropna().distinct())
     scores = keep_matching(expand_periods(periods, "as_of"), questions, ["as_of"])
     answers = join_null_safe(
-        join_lookup(scores, questions, ["name", "as_of"]),
+        join_lookup(scores, questions, ["name", "as_of"], balanced=True),
         score_ladder(scores, "hotness", ["as_of"]),
         ["as_of", "hotness"],
     )

@@ -47,14 +47,15 @@ def estimate_unmeasured_towns(
     highs = usable(daily_highs(data["observations"], as_of)).select(*READING_COLUMNS)
     days = station_days(keep_matching(highs, neighbours.frame, ["station_id"]))
     estimates = (
-        neighbours.join(days, ["station_id"])
+        neighbours.join(days, ["station_id"], balanced=True)
         .groupBy(*CENTRE, "obs_date")
         .agg(
             F.count(F.lit(1)).alias("stations"),
             (F.sum(F.col("nearness") * F.col("value")) / F.sum("nearness")).alias("estimate"),
         )
     )
-    return unmeasured.join(estimates, CENTRE).select("place_id", "obs_date", "stations", "estimate")
+    by_town = unmeasured.join(estimates, CENTRE, balanced=True)
+    return by_town.select("place_id", "obs_date", "stations", "estimate")
 
 
 def urban_rural_gap(
@@ -77,9 +78,8 @@ def urban_rural_gap(
     )
     highs = daily_highs(data["observations"], as_of).where(F.col("value").isNotNull())
     by_station = value_counts(highs, ["station_id", "obs_date"])
-    by_town = value_counts(
-        join_lookup(by_station, roles, ["station_id"]), ["place_id", "obs_date", "is_own"]
-    )
+    shared = join_lookup(by_station, roles, ["station_id"], balanced=True)
+    by_town = value_counts(shared, ["place_id", "obs_date", "is_own"])
     urban = weighted_median(F.when(F.col("is_own"), F.col("value")))
     rural = weighted_median(F.when(~F.col("is_own"), F.col("value")))
     gaps = series_days(by_town, ["place_id"], (urban - rural).alias("gap")).dropna(subset="gap")

@@ -106,7 +106,8 @@ class Warehouse:
             raise FileExistsError(f"{self.path(table, taken[0])} exists already")
         column = F.col(table.partition)
         stray = F.raise_error(f"a row lies outside the replaced partitions of {table.name}")
-        checked = _laid_out(table, rows).withColumn(
+        typed = _laid_out(table, rows) if len(partitions) > 1 else table.conform(rows)
+        checked = typed.withColumn(
             table.partition, F.when(column.isin(list(partitions)), column).otherwise(stray)
         )
         written = Observation()

@@ -58,7 +58,7 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def no_broadcasts(spark):
-    """Treat every lookup as too large to broadcast, as it may be on a cluster."""
-    with setting(spark, BROADCAST_SETTING, "-1"):
+def tight_broadcasts(spark):
+    """Allow only a few rows to be broadcast, so that small tables take the paths of huge ones."""
+    with setting(spark, BROADCAST_SETTING, "200"):
         yield

@@ -100,11 +100,13 @@ def test_on_awkward_rows(spark, awkward_dir, query):
     assert_matches_sql(query(spark, awkward_dir), SQL_OF_QUERY[query], awkward_dir)
 
 
-@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.usefixtures("tight_broadcasts")
 @pytest.mark.parametrize(
     "query",
     [publish.city_rank, geography.radius_join, rank_history.city_rank_lookup],
     ids=lambda query: query.__name__,
 )
-def test_when_lookups_are_too_large_to_broadcast(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), SQL_OF_QUERY[query], awkward_dir)
+@pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir"])
+def test_when_lookups_are_too_large_to_broadcast(spark, request, dataset, query):
+    data_dir = request.getfixturevalue(dataset)
+    assert_matches_sql(query(spark, data_dir), SQL_OF_QUERY[query], data_dir)

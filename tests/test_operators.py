@@ -8,37 +8,43 @@ from pyspark.sql import functions as F
 
 from heatrank.functions.dates import year_before
 from heatrank.operators import graph, relational, series
-from heatrank.operators.lookup import BROADCAST_SETTING, JOIN_TYPES, Lookup, salted_join
+from heatrank.operators.lookup import BROADCAST_SETTING, JOIN_TYPES, Lookup
 from heatrank.operators.medians import exact_medians
 from heatrank.operators.percentiles import with_percentiles
 from tests.support import assert_same_rows, frame, rows_of, setting
 
 
-def skewed_facts(spark, rows=60_000):
-    """A third of the rows are exact copies with key 0, and some keys are null."""
-    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 100 > 1, F.col("id") % 1000)
-    return spark.range(0, rows, numPartitions=24).select(key.alias("key"))
+def skewed_facts(spark):
+    """60,000 rows. The first third are exact copies with key 0, and some later keys are null."""
+    key = F.when(F.col("id") < 20_000, 0).when(F.col("id") % 100 > 9, F.col("id") % 1000)
+    return spark.range(0, 60_000, numPartitions=24).select(key.alias("key"))
 
 
+def large_lookup(spark):
+    """Too large for :func:`tight_broadcasts`, with a narrower key type and a repeated key."""
+    rows = [(0, "again"), (None, "null"), *((key, "once") for key in range(500))]
+    return frame(spark, "key int, label string", rows)
+
+
+@pytest.mark.usefixtures("tight_broadcasts")
 @pytest.mark.parametrize("how", JOIN_TYPES)
-def test_a_salted_join_equals_a_plain_one(spark, how):
-    facts = skewed_facts(spark)
-    lookup = frame(spark, "key int, label string", [(0, "a"), (0, "b"), (7, "c"), (None, "d")])
-    salted, plain = salted_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how)
-    assert salted.columns == plain.columns
-    assert rows_of(salted.groupBy(plain.columns).count()) == rows_of(
+def test_a_join_split_by_hot_keys_equals_a_plain_one(spark, how):
+    facts, lookup = skewed_facts(spark), Lookup(large_lookup(spark))
+    assert not lookup.is_small
+    split, plain = lookup.join(facts, ["key"], how), facts.join(large_lookup(spark), "key", how)
+    assert split.columns == plain.columns
+    assert rows_of(split.groupBy(plain.columns).count()) == rows_of(
         plain.groupBy(plain.columns).count()
     )
 
 
-def test_a_salted_join_spreads_copies_of_a_hot_key(spark):
-    lookup = spark.range(1000).select(F.col("id").alias("key"))
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        joined = salted_join(skewed_facts(spark), lookup, ["key"])
-        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0))
-        hot_rows = [count for _, count in rows_of(tasks)]
+@pytest.mark.usefixtures("tight_broadcasts")
+def test_copies_of_a_hot_key_do_not_meet_in_one_task(spark):
+    joined = Lookup(large_lookup(spark)).join(skewed_facts(spark), ["key"], "left_semi")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0))
+    hot_rows = [count for _, count in rows_of(tasks)]
     assert sum(hot_rows) == 20_000
-    assert max(hot_rows) <= 10_000
+    assert max(hot_rows) <= 2_500
 
 
 def test_a_lookup_is_judged_by_its_bytes(spark):
