@@ -47,11 +47,16 @@ def cube_id(axes: list[Column], level: int) -> Column:
     return F.shiftleft(x, 2 * level) + F.shiftleft(y, level) + z
 
 
-def cube_position(cube: Column, level: int, names: Position) -> list[Column]:
-    """The latitude and longitude in the direction of a cube's middle."""
+def cube_middle(cube: Column, level: int) -> list[Column]:
+    """The position in space of a cube's middle."""
     edge = ROOT_CUBE_KM / 2**level
     indexes = (F.shiftright(cube, shift * level) % 2**level for shift in (2, 1, 0))
-    x, y, z = ((index + 0.5) * edge - ROOT_CUBE_KM / 2 for index in indexes)
+    return [(index + 0.5) * edge - ROOT_CUBE_KM / 2 for index in indexes]
+
+
+def cube_position(cube: Column, level: int, names: Position) -> list[Column]:
+    """The latitude and longitude in the direction of a cube's middle."""
+    x, y, z = cube_middle(cube, level)
     return [
         F.degrees(F.atan2(z, F.hypot(x, y))).alias(names.lat),
         F.degrees(F.atan2(y, x)).alias(names.lon),

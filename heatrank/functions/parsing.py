@@ -14,6 +14,11 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def computed_once(value: Column) -> Column:
+    """The value for a new column, where Spark would otherwise copy it into each filter above."""
+    return F.explode(F.array(value))
+
+
 def empty_to_null(text: Column) -> Column:
     """Null in place of the empty string."""
     return F.when(text != "", text)

@@ -43,7 +43,7 @@ def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = Dataset(spark, data_dir)["gazetteer_lines"]
     fields = infer_fields(lines, GAZETTEER_DELIMITER)
     parsed = parse_with_header(lines, fields, GAZETTEER_DELIMITER)
-    return accepted(parsed).select([field.name for field in fields])
+    return accepted(parsed).select([field.column() for field in fields])
 
 
 def scan_fixed_width(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heatrank.functions.aggregates import weighted_median
 from heatrank.operators.learning import fit_clusters
 from heatrank.operators.medians import exact_medians, value_counts
 from heatrank.plans.assignment import station_towns
@@ -26,7 +25,7 @@ def city_median_polish(spark: SparkSession, data_dir: str, sweeps: int = 5) -> D
     readings = town_readings(Dataset(spark, data_dir), "name").where(F.col("value").isNotNull())
     counts = value_counts(readings, ["name", "obs_date"])
     city_effect = F.median(F.col("cell") - F.col("day_effect"))
-    with cached(series_days(counts, ["name"], weighted_median().alias("cell"))) as cells:
+    with cached(series_days(counts, "name", "cell")) as cells:
         residuals = cells.withColumn("value", F.col("cell"))
         for _ in range(sweeps):
             day_effects = materialize(exact_medians(residuals, ["obs_date"], "day_effect"))

@@ -8,7 +8,7 @@ per station, on a series of at most one value per calendar day.
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from heatrank.operators.series import join_as_of
 from heatrank.operators.smoothing import Kernel, Neighbourhoods
 from heatrank.plans.assignment import station_positions
 from heatrank.plans.daily import baselines, station_days, with_baseline
-from heatrank.plans.readings import daily_highs, usable
+from heatrank.plans.readings import READING_COLUMNS, daily_highs, usable
 from heatrank.plans.station_history import position_history
 from heatrank.sources.dataset import Dataset
 from heatrank.storage import materialize
@@ -45,10 +45,7 @@ WEATHER_MEMORY_DAYS = 20
 
 DAYS_PER_YEAR = 365.25
 
-ADJUSTED_SCHEMA = (
-    "station_id string, obs_date date, value double, segment int, adjustment double, "
-    "adjusted_value double"
-)
+ADJUSTED_SCHEMA = "station_id string, obs_date date, value double, segment int, adjustment double"
 
 
 def homogenize_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,20 +83,20 @@ def homogenize(values: DataFrame, positions: DataFrame) -> DataFrame:
         "anomaly",
         (F.col("anomaly") - around).alias("difference"),
     )
-    return series.groupBy("station_id").applyInPandas(_adjust_station, ADJUSTED_SCHEMA)
+    adjusted = series.groupBy("station_id").applyInArrow(_adjust_station, ADJUSTED_SCHEMA)
+    return adjusted.withColumn("adjusted_value", F.col("value") + F.col("adjustment"))
 
 
-def _adjust_station(series: pd.DataFrame) -> pd.DataFrame:
-    compared = series[series["difference"].notna()].sort_values("day")
-    steps = _find_steps(*(compared[n].to_numpy() for n in ("day", "difference", "anomaly", "version")))
-    days, values = series["day"].to_numpy(), series["value"].to_numpy()
+def _adjust_station(series: pa.Table) -> pa.Table:
+    compared = series.filter(series["difference"].is_valid()).sort_by("day")
+    inputs = (compared[name].to_numpy() for name in ("day", "difference", "anomaly", "version"))
+    days = series["day"].to_numpy()
     segment, adjustment = np.zeros(len(days), np.int32), np.zeros(len(days))
-    for first_day, shift in steps:
+    for first_day, shift in _find_steps(*inputs):
         segment += days >= first_day
         adjustment += shift * (days < first_day)
-    return series[["station_id", "obs_date", "value"]].assign(
-        segment=segment, adjustment=adjustment, adjusted_value=values + adjustment
-    )
+    unchanged = {name: series[name] for name in READING_COLUMNS}
+    return pa.table({**unchanged, "segment": segment, "adjustment": adjustment})
 
 
 def _find_steps(

@@ -7,7 +7,7 @@ The same counts then give the medians of every coarser grouping without another
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatrank.functions.aggregates import WEIGHT, weighted_median
@@ -24,6 +24,20 @@ def value_counts(
     return frame.groupBy(*keys, value).agg(weight.alias(WEIGHT))
 
 
+def middle_value(keys: Sequence[str], value: Column | str = "value") -> Column:
+    """For value counts: the value in the one or two rows in the middle of each key, else null.
+
+    The mean of these is the key's median. For many small groups, this one sort is nearly twice as
+    fast as ``percentile``, which builds and serialises a map for each.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    weight = F.when(value.isNotNull(), F.col(WEIGHT))
+    ordered = Window.partitionBy(*keys).orderBy(value)
+    through = F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.when((2 * through - F.sum(weight).over(whole)).between(0, 2 * weight), value)
+
+
 def exact_medians(
     frame: DataFrame, keys: Sequence[str], name: str, value: str = "value"
 ) -> DataFrame:

@@ -10,10 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatrank.functions.geometry import CENTRE, POINT, Position, cube_id, cube_position
+from heatrank.functions.geometry import CENTRE, POINT, Position, cube_id, cube_middle, cube_position
 from heatrank.operators.lookup import Lookup
 from heatrank.operators.proximity import join_in_radius
 
+# A block is 2^6 cells on a side.
+BLOCK_LEVELS = 6
+
 
 @dataclass(frozen=True)
 class Kernel:
@@ -78,10 +81,14 @@ class Neighbourhoods:
             .groupBy(cell, *by)
             .agg(F.sum(value).alias(total), F.count(value).alias(support))
         )
+        # Neighbouring cells share a task, so what they hand to a target adds up before the shuffle.
+        level = self.kernel.level
+        block = cube_id(cube_middle(F.col(cell), level), max(level - BLOCK_LEVELS, 0))
+        weighted = (F.sum(F.col(name) * F.col("_nearness")).alias(name) for name in (total, support))
         sums = (
-            self._links.join(per_cell, [cell], balanced=True)
+            self._links.join(per_cell.repartition(block, *by), [cell], balanced=True)
             .groupBy(F.col("_target").alias(cell), *by)
-            .agg(*(F.sum(F.col(name) * F.col("_nearness")).alias(name) for name in (total, support)))
+            .agg(*weighted)
         )
         return targets.join(sums, [cell, *by], "left").fillna(0.0, [total, support])
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from heatrank.functions.aggregates import WEIGHT, median_reaches, weighted_mean, weighted_median
 from heatrank.functions.dates import month_start
-from heatrank.operators.medians import exact_medians, value_counts
+from heatrank.operators.medians import exact_medians, middle_value, value_counts
 from heatrank.plans.assignment import station_towns
 from heatrank.plans.readings import at_stations, daily_highs, town_readings
 from heatrank.rules import HOT_MARGIN
@@ -24,19 +24,19 @@ def with_baseline(frame: DataFrame, baseline: DataFrame) -> DataFrame:
     return frame.join(F.broadcast(baseline), "obs_date")
 
 
-def series_days(counts: DataFrame, series: Sequence[str], *measures: Column) -> DataFrame:
-    """Aggregate value counts to one row per series and day.
+def series_days(counts: DataFrame, series: str, median: str, *measures: Column) -> DataFrame:
+    """Reduce value counts to one row per series and day, with the ``median`` and other measures.
 
     A whole series goes to one partition, which is safe for counts, and which spares everything
     computed per series afterwards another shuffle.
     """
-    return counts.repartition(*series).groupBy(*series, "obs_date").agg(*measures)
+    marked = counts.repartition(series).withColumn("middle", middle_value(["obs_date", series]))
+    return marked.groupBy(series, "obs_date").agg(F.avg("middle").alias(median), *measures)
 
 
 def station_days(readings: DataFrame) -> DataFrame:
     """Each station's median for each day, as ``value``."""
-    counts = value_counts(readings, ["station_id", "obs_date"])
-    return series_days(counts, ["station_id"], weighted_median().alias("value"))
+    return series_days(value_counts(readings, ["station_id", "obs_date"]), "station_id", "value")
 
 
 def is_hot(level: str = "city_median", margin: Column | float = HOT_MARGIN) -> Column:
@@ -74,7 +74,7 @@ def verdicts(
 def city_days(readings: DataFrame, margin: float = HOT_MARGIN) -> DataFrame:
     """Like :func:`verdicts`, with the ``city_median`` and the ``baseline`` behind each."""
     counts = value_counts(readings, ["name", "obs_date"])
-    days = series_days(counts, ["name"], weighted_median().alias("city_median"))
+    days = series_days(counts, "name", "city_median")
     compared = with_baseline(days, baselines(counts))
     return compared.select(*days.columns, "baseline", is_hot(margin=margin).alias("is_hot"))
 
@@ -88,23 +88,18 @@ def city_daily_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's median and mean daily high for every day, and what they rest on."""
     readings = town_readings(Dataset(spark, data_dir), "name")
     city_day = ["name", "obs_date"]
-    # One shuffle serves both summaries: rows without a station count values, the rest stations.
-    counts = readings.groupingSets(
-        [[*city_day, "value"], [*city_day, "station_id"]], *city_day, "value", "station_id"
-    ).agg(F.count(F.lit(1)).alias(WEIGHT))
-    of_values = F.col("station_id").isNull()
-    merged = counts.groupBy(*city_day, "value").agg(
-        F.sum(F.when(of_values, F.col(WEIGHT)).otherwise(0)).alias(WEIGHT),
-        F.count("station_id").alias("stations"),
-    )
-    return series_days(
-        merged,
-        ["name"],
+    stations = readings.groupBy(*city_day).agg(F.count_distinct("station_id").alias("stations"))
+    # As rows without a value, the station counts ride along in the same shuffle and need no join.
+    counts = value_counts(readings, city_day).unionByName(stations, allowMissingColumns=True)
+    days = series_days(
+        counts,
+        "name",
+        "city_median",
+        weighted_mean().alias("city_mean"),
         F.sum(WEIGHT).alias("readings"),
         F.sum("stations").alias("stations"),
-        weighted_median().alias("city_median"),
-        weighted_mean().alias("city_mean"),
     )
+    return days.select(*city_day, "readings", "stations", "city_median", "city_mean")
 
 
 def temperature_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatrank.functions.aggregates import weighted_median
 from heatrank.functions.dates import month_start
 from heatrank.operators.lookup import join_lookup
 from heatrank.operators.medians import value_counts
@@ -45,7 +44,7 @@ def station_day_percentiles(spark: SparkSession, data_dir: str, buckets: int = 1
     """Rank every day of every station against all others by its excess over the baseline."""
     readings = town_readings(Dataset(spark, data_dir)).where(F.col("value").isNotNull())
     counts = value_counts(readings, ["station_id", "obs_date"])
-    days = series_days(counts, ["station_id"], weighted_median().alias("level"))
+    days = series_days(counts, "station_id", "level")
     scores = materialize(
         with_baseline(days, baselines(counts)).select(
             "station_id", "obs_date", (F.col("level") - F.col("baseline")).alias("excess")

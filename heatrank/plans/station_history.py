@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatrank.functions.aggregates import WEIGHT, weighted_median
+from heatrank.functions.aggregates import WEIGHT
 from heatrank.functions.geometry import POINT
 from heatrank.operators.medians import value_counts
 from heatrank.operators.relational import first_per_key, join_null_safe
 from heatrank.operators.series import join_as_of
 from heatrank.plans.assignment import assign_towns, station_positions, towns_of
+from heatrank.plans.daily import series_days
 from heatrank.plans.readings import daily_highs
 from heatrank.sources.dataset import Dataset
 
@@ -48,8 +49,6 @@ def city_days_by_station_history(spark: SparkSession, data_dir: str) -> DataFram
     highs = daily_highs(data["observations"]).where(F.col("station_id").isNotNull())
     counts = value_counts(highs, ["station_id", "obs_date"])
     placed = join_as_of(counts, history, ["station_id"], "obs_date", "effective_on")
-    return (
-        placed.where(F.col("place_id").isNotNull())
-        .groupBy("name", "obs_date")
-        .agg(F.sum(WEIGHT).alias("readings"), weighted_median().alias("city_median"))
-    )
+    by_city = value_counts(placed.where(F.col("place_id").isNotNull()), ["name", "obs_date"])
+    days = series_days(by_city, "name", "city_median", F.sum(WEIGHT).alias("readings"))
+    return days.select("name", "obs_date", "readings", "city_median")

@@ -9,14 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatrank.functions.aggregates import weighted_median
 from heatrank.functions.geometry import CENTRE
 from heatrank.operators.lookup import Lookup, join_lookup
-from heatrank.operators.medians import value_counts
+from heatrank.operators.medians import middle_value, value_counts
 from heatrank.operators.proximity import join_in_radius
 from heatrank.operators.relational import keep_matching
 from heatrank.plans.assignment import station_positions, station_towns, towns_of
-from heatrank.plans.daily import series_days, station_days
+from heatrank.plans.daily import station_days
 from heatrank.plans.readings import READING_COLUMNS, daily_highs, usable
 from heatrank.rules import DEFAULT_AS_OF, HOT_MARGIN, SURROUNDINGS_KM
 from heatrank.sources.dataset import Dataset
@@ -79,10 +78,17 @@ def urban_rural_gap(
     highs = daily_highs(data["observations"], as_of).where(F.col("value").isNotNull())
     by_station = value_counts(highs, ["station_id", "obs_date"])
     shared = join_lookup(by_station, roles, ["station_id"], balanced=True)
-    by_town = value_counts(shared, ["place_id", "obs_date", "is_own"])
-    urban = weighted_median(F.when(F.col("is_own"), F.col("value")))
-    rural = weighted_median(F.when(~F.col("is_own"), F.col("value")))
-    gaps = series_days(by_town, ["place_id"], (urban - rural).alias("gap")).dropna(subset="gap")
+    sides = ["obs_date", "place_id", "is_own"]
+    urban = F.avg(F.when(F.col("is_own"), F.col("middle")))
+    rural = F.avg(F.when(~F.col("is_own"), F.col("middle")))
+    gaps = (
+        value_counts(shared, sides)
+        .repartition("place_id")
+        .withColumn("middle", middle_value(sides))
+        .groupBy("place_id", "obs_date")
+        .agg((urban - rural).alias("gap"))
+        .dropna(subset="gap")
+    )
     return gaps.groupBy("place_id").agg(
         F.count(F.lit(1)).alias("days"),
         F.median("gap").alias("median_gap"),
