@@ -23,14 +23,13 @@ KEY_SCHEMA = "station_id string, obs_date date, element string"
 
 CURRENT_OBSERVATIONS = Table(
     "current_observations",
-    f"{KEY_SCHEMA}, value int, fix_id bigint, obs_month int",
+    f"{KEY_SCHEMA}, value int, fix_id bigint",
     partition="obs_month",
     derived_as=OBS_MONTH,
 )
 CURRENT_FIXES = Table(
     "current_fixes",
-    f"{KEY_SCHEMA}, fix_id bigint, issued_at timestamp_ntz, deleted boolean, value int, "
-    "obs_month int",
+    f"{KEY_SCHEMA}, fix_id bigint, issued_at timestamp_ntz, deleted boolean, value int",
     partition="obs_month",
     derived_as=OBS_MONTH,
 )
@@ -40,23 +39,21 @@ IGNORED_FIXES = Table(
 
 
 def record_fixes(warehouse: Warehouse, fixes: DataFrame, batch: int) -> DataFrame:
-    """Fold a numbered batch into the stored winner per key, and return the months it touched.
+    """Fold a numbered batch into the stored winners, and return those of the months it touched.
 
     Deletions stay on record, so an older fix that arrives later can revive nothing.
     """
     warehouse.replace_partition(IGNORED_FIXES, ignored_fixes(fixes), batch)
     warehouse.create_if_absent(CURRENT_FIXES)
-    arrived = CURRENT_FIXES.conform(valid_fixes(fixes))
+    arrived = valid_fixes(fixes)
     months = CURRENT_FIXES.partitions_of(arrived)
     contenders = warehouse.read(CURRENT_FIXES, months).unionByName(arrived)
     return warehouse.replace_partitions(CURRENT_FIXES, winning_fixes(contenders), months)
 
 
-def apply_fixes(warehouse: Warehouse, fixes: DataFrame, batch: int = 0) -> None:
+def apply_fixes(warehouse: Warehouse, fixes: DataFrame, batch: int) -> None:
     """Merge a batch of fixes into the stored observations; order and repeats do not matter."""
-    winners = record_fixes(warehouse, fixes, batch)
-    standing = winners.where(~F.col("deleted"))
-    warehouse.merge(CURRENT_OBSERVATIONS, winners.select(*OBSERVATION_KEY), standing)
+    _merge_winners(warehouse, record_fixes(warehouse, fixes, batch))
 
 
 def merge_fixes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -64,8 +61,9 @@ def merge_fixes(spark: SparkSession, data_dir: str, target: str | None = None) -
     data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, target)
     latest = latest_per_key(data["observations"]).withColumn("fix_id", F.lit(None))
     warehouse.replace(CURRENT_OBSERVATIONS, latest)
-    apply_fixes(warehouse, data["observation_fixes"])
-    return warehouse.read(CURRENT_OBSERVATIONS).drop("obs_month")
+    record_fixes(warehouse, data["observation_fixes"], batch=0)
+    _merge_winners(warehouse, warehouse.read(CURRENT_FIXES))
+    return warehouse.read(CURRENT_OBSERVATIONS)
 
 
 def rank_after_fixes(
@@ -96,3 +94,8 @@ def rank_after_fixes(
     revise_days(warehouse, days, names.join(corrected, ["station_id"]))
     after = rank_stored_days(warehouse, as_of).drop("as_of")
     return join_null_safe(before, after, ["name"], "full")
+
+
+def _merge_winners(warehouse: Warehouse, winners: DataFrame) -> None:
+    standing = winners.where(~F.col("deleted"))
+    warehouse.merge(CURRENT_OBSERVATIONS, winners.select(*OBSERVATION_KEY), standing)

@@ -22,7 +22,10 @@ BASELINE_COUNTS = Table(
     "baseline_counts", "obs_date date, value double, weight bigint, run int", "run"
 )
 CURRENT_BASELINE = Table(
-    "current_baseline", "obs_date date, baseline double, readings bigint, last_run int"
+    "current_baseline",
+    "obs_date date, baseline double, readings bigint, last_run int",
+    partition="obs_year",
+    derived_as="year(obs_date)",
 )
 
 

@@ -10,7 +10,7 @@ from heatrank.sources.dataset import Dataset
 
 CITY_MONTH_SUMMARIES = Table(
     "city_month_summaries",
-    "name string, month_start date, value_count bigint, sketch binary, obs_year int",
+    "name string, month_start date, value_count bigint, sketch binary",
     partition="obs_year",
     derived_as="year(month_start)",
 )

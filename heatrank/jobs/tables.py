@@ -15,11 +15,13 @@ CITY_STATIONS = Table(
     "city_stations",
     "station_id string, latitude double, longitude double, state string, "
     "place_id bigint, name string, lat double, lon double",
+    partition="shard",
+    derived_as="pmod(xxhash64(station_id), 4)",
 )
 DAILY_BASELINE = Table("daily_baseline", "obs_date date, baseline double")
 VERDICTS = Table(
     "hot_day_verdicts",
-    "name string, obs_date date, is_hot int, obs_month int",
+    "name string, obs_date date, is_hot int",
     partition="obs_month",
     derived_as=OBS_MONTH,
 )

@@ -17,16 +17,20 @@ from heatrank.sinks.warehouse import Table, Warehouse
 logger = logging.getLogger(__name__)
 
 # A task's latest entry counts. One without a row count says that its output is out of date.
-TASK_LOG = Table("task_log", "entry int, task string, run int, row_count bigint")
+TASK_LOG = Table("task_log", "entry int, task string, settings string, run int, row_count bigint")
 
 
 @dataclass(frozen=True)
 class Task:
-    """A step whose ``action`` replaces its stored output and returns it, so it is safe to redo."""
+    """A step whose ``action`` replaces its stored output and returns it, so it is safe to redo.
+
+    It counts as finished only for the ``settings`` that it last ran with.
+    """
 
     name: str
     action: Callable[[], DataFrame]
     needs: tuple[str, ...] = ()
+    settings: str = ""
 
 
 class TaskRun:
@@ -38,7 +42,8 @@ class TaskRun:
         warehouse.create_if_absent(TASK_LOG)
         latest = self._latest_entries().collect()
         self.number = 1 + max((entry.run for entry in latest), default=0)
-        self.finished = {entry.task for entry in latest if entry.row_count is not None}
+        done = {(entry.task, entry.settings) for entry in latest if entry.row_count is not None}
+        self.finished = {task.name for task in tasks if (task.name, task.settings) in done}
         self._last_entry = max((entry.entry for entry in latest), default=0)
 
     def run(self, name: str) -> None:
@@ -80,7 +85,8 @@ class TaskRun:
     def _record(self, names: list[str], row_count: int | None) -> None:
         self._last_entry += 1
         values = {"entry": self._last_entry, "run": self.number, "row_count": row_count}
-        entries = self.warehouse.spark.createDataFrame(pa.table({"task": names}))
+        tasks = pa.table({"task": names, "settings": [self.tasks[name].settings for name in names]})
+        entries = self.warehouse.spark.createDataFrame(tasks)
         self.warehouse.append(
             TASK_LOG, entries.withColumns({name: F.lit(value) for name, value in values.items()})
         )

@@ -1,6 +1,7 @@
 """The whole job, from raw files to the stored ranking: in one call, or task by task."""
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -41,22 +42,23 @@ class RankingJob:
 
 def ranking_tasks(warehouse: Warehouse, job: RankingJob) -> list[Task]:
     """The job's tasks in a valid order. The yearly loads do not depend on each other."""
+
+    def task(name: str, step: Callable, *settings: object, needs: Sequence[str] = ()) -> Task:
+        action = partial(step, warehouse, *settings)
+        return Task(name, action, tuple(needs), " ".join(map(str, settings)))
+
+    source = job.observations
     yearly = [
-        Task(
-            f"readings_{year}",
-            partial(ingest.load_readings, warehouse, job.observations, year),
-            ("city_stations",),
-        )
+        task(f"readings_{year}", ingest.load_readings, source, year, needs=["city_stations"])
         for year in sorted(set(job.years))
     ]
-    loaded = tuple(task.name for task in yearly)
     return [
-        Task("cities", partial(ingest.load_cities, warehouse, job.gazetteer)),
-        Task("stations", partial(ingest.load_stations, warehouse, job.stations)),
-        Task("city_stations", partial(ingest.match_stations, warehouse), ("cities", "stations")),
+        task("cities", ingest.load_cities, job.gazetteer),
+        task("stations", ingest.load_stations, job.stations),
+        task("city_stations", ingest.match_stations, needs=["cities", "stations"]),
         *yearly,
-        Task("daily_baseline", partial(ingest.store_baseline, warehouse), loaded),
-        Task("city_rank", partial(ingest.store_ranking, warehouse, job.as_of), ("daily_baseline",)),
+        task("daily_baseline", ingest.store_baseline, needs=[load.name for load in yearly]),
+        task("city_rank", ingest.store_ranking, job.as_of, needs=["daily_baseline"]),
     ]
 
 

@@ -1,12 +1,9 @@
-"""Iterative graph operators. Every step shrinks the edge list and checkpoints it."""
-
-from collections.abc import Sequence
+"""Connected components. Every step shrinks the edge list and checkpoints it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatrank.operators.lookup import Lookup
-from heatrank.operators.relational import first_per_key, union_all
 from heatrank.storage import materialize_counted
 
 
@@ -39,28 +36,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.frame
 
 
-def greedy_matching(
-    candidates: DataFrame, left: str, right: str, order: Sequence[str]
-) -> DataFrame:
-    """The pairs got by going through ``candidates`` in ``order``, taking those with free ends.
-
-    ``order`` must be total. A pair that comes first for both of its ends is taken whatever happens
-    elsewhere, so each step takes all such pairs at once and drops their rivals.
-    """
-    candidates, remaining = materialize_counted(candidates)
-    taken = [candidates.select(left, right).limit(0)]
-    while remaining:
-        firsts = union_all(
-            first_per_key(candidates, [end], order).select(left, right) for end in (left, right)
-        )
-        mutual = Lookup(firsts.groupBy(left, right).count().where("count = 2").drop("count"))
-        taken.append(mutual.frame)
-        for end in (left, right):
-            candidates = mutual.join(candidates, [end], "left_anti")
-        candidates, remaining = materialize_counted(candidates)
-    return union_all(taken)
-
-
 def _simple(edges: DataFrame) -> DataFrame:
     """The edges without loops and without repeats in either direction."""
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")

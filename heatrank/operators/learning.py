@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 PENALTY = 1e-4
 
 # Seeding draws per partition, so the layout must follow from the data and not from the cluster.
+KMEANS_LEAST_PARTITIONS = 4
 KMEANS_ROWS_PER_PARTITION = 200_000
 
 Point = tuple[float, ...]
@@ -46,7 +47,8 @@ def fit_clusters(points: DataFrame, features: Sequence[str], clusters: int) -> C
     clusters = min(clusters, distinct)
     if clusters < 2:
         return F.lit(0)
-    laid_out = points.repartition(1 + rows // KMEANS_ROWS_PER_PARTITION, *features)
+    partitions = KMEANS_LEAST_PARTITIONS + rows // KMEANS_ROWS_PER_PARTITION
+    laid_out = points.repartition(partitions, *features)
     vectors = laid_out.sortWithinPartitions(*features).select(_vector(features))
     model = KMeans(k=clusters, seed=0, maxIter=300, tol=0.0).fit(vectors)
     centres = sorted(tuple(centre.tolist()) for centre in model.clusterCenters())

@@ -32,31 +32,38 @@ class Lookup:
         self.is_small = (size or 0) <= broadcast_limit(frame.sparkSession)
 
     def join(
-        self, facts: DataFrame, keys: Sequence[str], how: str = "inner", balanced: bool = False
+        self,
+        facts: DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        balanced: bool = False,
+        columns: Sequence[str] | None = None,
     ) -> DataFrame:
-        """Join ``facts``, on the left, to this table. Null keys match nothing.
+        """Join ``facts``, on the left, to this table or to some of its ``columns``.
 
-        The search for hot keys evaluates the keys of ``facts`` once more. ``balanced`` skips it,
-        for facts that are known to have few rows per key.
+        Null keys match nothing. The search for hot keys evaluates the keys of ``facts`` once more;
+        ``balanced`` skips it, for facts that are known to have few rows per key.
         """
         if how not in JOIN_TYPES:
             raise ValueError(f"the join type must be one of {JOIN_TYPES}, not {how!r}")
-        keys = list(keys)
+
+        def join_to(lookup: Lookup, rows: DataFrame, broadcast: bool) -> DataFrame:
+            table = lookup.frame if columns is None else lookup.frame.select(*keys, *columns)
+            # Spark only estimates the size of a checkpoint, so the choice is never left to it.
+            return rows.join(table.hint("broadcast" if broadcast else "merge"), list(keys), how)
+
         if self.is_small and broadcasts_allowed(facts.sparkSession):
-            return facts.join(F.broadcast(self.frame), keys, how)
-        # Spark only estimates the size of a checkpoint, and must not broadcast on that guess.
-        shuffled = self.frame.hint("merge")
+            return join_to(self, facts, broadcast=True)
         hashes = [] if balanced else hot_key_hashes(facts, keys)
         if not hashes:
-            return facts.join(shuffled, keys, how)
+            return join_to(self, facts, broadcast=False)
 
         typed = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
         is_hot = F.xxhash64(*typed).isin(hashes)
         hot = Lookup(self.frame.where(is_hot))
-        # Should even these rows be too many, adaptive execution splits the skewed partitions.
-        partners = F.broadcast(hot.frame) if hot.is_small else hot.frame.hint("merge")
-        others = facts.where(~is_hot).join(shuffled, keys, how)
-        return others.unionByName(facts.where(is_hot).join(partners, keys, how))
+        others = join_to(self, facts.where(~is_hot), broadcast=False)
+        # Should even the hot rows be too many, adaptive execution splits the skewed partitions.
+        return others.unionByName(join_to(hot, facts.where(is_hot), broadcast=hot.is_small))
 
 
 def join_lookup(

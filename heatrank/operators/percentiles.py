@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatrank.operators.lookup import broadcast_limit
+from heatrank.operators.lookup import broadcast_limit, join_lookup
 from heatrank.operators.relational import join_null_safe
+from heatrank.storage import materialize
 
 DECILES = 10
 LADDER_ROW_BYTES = 64
@@ -18,21 +19,28 @@ def score_ladder(
     """One row per group and distinct score, with its ``percentile`` and ``percentile_id``.
 
     The percentile is the share of a row's peers that score lower, with null scoring highest, and
-    0 for a lone row. The bucket is computed in integers, as doubles fall short at edges such as
-    0.29, and the top score stays in the last bucket. Only distinct scores are sorted.
+    0 for a lone row. Only the distinct scores of a group are sorted, so they should be few.
     """
-    if buckets < 1:
-        raise ValueError(f"there must be at least one bucket, not {buckets}")
-    ordered = Window.partitionBy(*within).orderBy(F.col(score).asc_nulls_last())
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    lower = F.sum("count").over(so_far) - F.col("count")
-    peers = F.greatest(F.sum("count").over(whole) - 1, F.lit(1))
-    bucket = F.least(F.call_function("div", lower * buckets, peers), F.lit(buckets - 1))
+    lower, rows = _rows_before_and_in_all(within, score)
     counts = frame.groupBy(*within, score).count()
-    return counts.select(
-        *within, score, (lower / peers).alias("percentile"), bucket.alias("percentile_id")
-    )
+    return counts.select(*within, score, *_percentile_and_bucket(lower, rows, buckets))
+
+
+def banded_score_ladder(
+    frame: DataFrame, score: str, band_width: float, buckets: int = DECILES
+) -> DataFrame:
+    """A :func:`score_ladder` over all rows, for many distinct non-null scores.
+
+    Each band of scores is sorted on its own, and lifted by the rows of the bands below it.
+    """
+    counts = frame.groupBy(score).count().withColumn("band", F.floor(F.col(score) / band_width))
+    counts = materialize(counts)
+    below, rows = _rows_before_and_in_all([], "band")
+    bands = counts.groupBy("band").agg(F.sum("count").alias("count"))
+    lifts = bands.select("band", below.alias("below"), rows.alias("rows"))
+    lower = F.col("below") + _rows_before_and_in_all(["band"], score)[0]
+    lifted = join_lookup(counts, lifts, ["band"], balanced=True)
+    return lifted.select(score, *_percentile_and_bucket(lower, F.col("rows"), buckets))
 
 
 def with_percentiles(
@@ -52,3 +60,19 @@ def with_percentiles(
     if max_steps and max_steps * LADDER_ROW_BYTES <= broadcast_limit(frame.sparkSession):
         ladder = F.broadcast(ladder)
     return join_null_safe(frame, ladder, [*within, score])
+
+
+def _rows_before_and_in_all(within: Sequence[str], order: str) -> tuple[Column, Column]:
+    ordered = Window.partitionBy(*within).orderBy(F.col(order).asc_nulls_last())
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.sum("count").over(so_far) - F.col("count"), F.sum("count").over(whole)
+
+
+def _percentile_and_bucket(lower: Column, rows: Column, buckets: int) -> list[Column]:
+    """The bucket is computed in integers, since doubles fall short at edges such as 0.29."""
+    if buckets < 1:
+        raise ValueError(f"there must be at least one bucket, not {buckets}")
+    peers = F.greatest(rows - 1, F.lit(1))
+    bucket = F.least(F.call_function("div", lower * buckets, peers), F.lit(buckets - 1))
+    return [(lower / peers).alias("percentile"), bucket.alias("percentile_id")]

@@ -59,23 +59,29 @@ def trailing_year_totals(frame: DataFrame, keys: Sequence[str], day: str, value:
 
     A row says that ``total`` holds for each date from ``first_day`` through ``last_day``. The
     total is null where the year holds only nulls; dates whose year is empty are in no period.
-    Each input row is added once and taken out once, rather than summed into 366 results.
+    Each value is added once and taken out once, rather than summed into 366 results.
     """
+    # Zeros and nulls only keep a year from being empty. Within one calendar year, the first and
+    # the last of them do that for all.
+    spans = frame.groupBy(*keys, value, F.year(day), F.when(F.col(value) != 0, F.col(day))).agg(
+        F.min(day).alias("enters"),
+        leaves_trailing_year(F.max(day)).alias("leaves"),
+        F.sum(value).alias("amount"),
+    )
     moves = F.array(
-        F.struct(F.col(day).alias("first_day"), F.lit(1).alias("sign")),
-        F.struct(leaves_trailing_year(F.col(day)).alias("first_day"), F.lit(-1).alias("sign")),
+        F.struct(F.col("enters").alias("first_day"), F.lit(1).alias("sign")),
+        F.struct(F.col("leaves").alias("first_day"), F.lit(-1).alias("sign")),
     )
     sign = F.col("sign")
     changes = (
-        frame.repartition(*keys)
-        .select(*keys, value, F.inline(moves))
+        spans.repartition(*keys)
+        .select(*keys, "amount", F.inline(moves))
         .groupBy(*keys, "first_day")
         .agg(
             F.sum(sign).alias("rows"),
-            F.sum(F.when(F.col(value).isNotNull(), sign).otherwise(0)).alias("values"),
-            F.sum(sign * F.coalesce(value, F.lit(0))).alias("total"),
+            F.sum(F.when(F.col("amount").isNotNull(), sign).otherwise(0)).alias("values"),
+            F.sum(sign * F.coalesce("amount", F.lit(0))).alias("total"),
         )
-        .where((F.col("rows") != 0) | (F.col("values") != 0) | (F.col("total") != 0))
     )
     ordered = Window.partitionBy(*keys).orderBy("first_day")
     periods = changes.select(

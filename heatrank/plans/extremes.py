@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from heatrank.functions.dates import month_start
 from heatrank.operators.lookup import join_lookup
 from heatrank.operators.medians import value_counts
-from heatrank.operators.percentiles import score_ladder
+from heatrank.operators.percentiles import banded_score_ladder
 from heatrank.operators.relational import top_per_key
 from heatrank.operators.series import group_runs
 from heatrank.plans.daily import baselines, excess, hot_day_flags, series_days, with_baseline
@@ -15,6 +15,9 @@ from heatrank.rules import HOT_MARGIN
 from heatrank.sources.dataset import Dataset
 from heatrank.storage import materialize
 
+# An excess is half a difference of 32-bit sums, so at most 2^17 bands hold 2^17 values each.
+EXCESS_BAND = 2**16
+
 
 def heat_spells(spark: SparkSession, data_dir: str, margin: float = HOT_MARGIN) -> DataFrame:
     """Each city's runs of consecutive hot days, with their length and peak."""
@@ -50,5 +53,6 @@ def station_day_percentiles(spark: SparkSession, data_dir: str, buckets: int = 1
             "station_id", "obs_date", (F.col("level") - F.col("baseline")).alias("excess")
         )
     )
-    ranked = join_lookup(scores, score_ladder(scores, "excess", buckets=buckets), ["excess"])
+    ladder = banded_score_ladder(scores, "excess", EXCESS_BAND, buckets)
+    ranked = join_lookup(scores, ladder, ["excess"])
     return ranked.select(*scores.columns, "percentile", F.col("percentile_id").alias("bucket_id"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatrank.functions.geometry import CENTRE, POINT, box_distance
-from heatrank.operators.graph import connected_components, greedy_matching
+from heatrank.operators.graph import connected_components
 from heatrank.operators.lookup import Lookup, join_lookup
+from heatrank.operators.matching import Side, greedy_matching
 from heatrank.operators.nearest import nearest_points
 from heatrank.operators.proximity import join_in_box, join_in_radius
 from heatrank.plans.assignment import station_positions, station_towns, towns_of
@@ -119,12 +120,11 @@ def one_station_per_town(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair towns and stations one to one, closest first, so that no town starves its neighbour."""
     data = Dataset(spark, data_dir)
     towns = towns_of(data["gazetteer"])
-    candidates = join_in_box(
-        station_positions(data), towns.select("place_id", *CENTRE), TOWN_BOX
-    ).select("place_id", "station_id", box_distance(POINT, CENTRE, TOWN_BOX).alias("distance"))
-    pairs = greedy_matching(
-        candidates, "place_id", "station_id", ["distance", "place_id", "station_id"]
-    )
+    left = Side(towns.where(CENTRE.is_finite()), "place_id", CENTRE)
+    right = Side(station_positions(data).where(POINT.is_finite()), "station_id", POINT)
+    links = join_in_box(right.groups(), left.groups(), TOWN_BOX)
+    cost = box_distance(POINT, CENTRE, TOWN_BOX)
+    pairs = greedy_matching(links.withColumn("cost", cost), left, right)
     return towns.join(pairs, "place_id").select("place_id", "name", "station_id")
 
 

@@ -6,10 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from heatrank.operators.lookup import Lookup
-from heatrank.storage import make_folder, materialize, path_exists, scratch_folder
+from heatrank.storage import make_folder, path_exists, scratch_folder
 
 PartitionValue = int | date
 
@@ -18,8 +18,9 @@ PartitionValue = int | date
 class Table:
     """The declaration of a stored table.
 
-    ``partition`` names an integer or date column of ``schema`` that is never null. If the SQL
-    expression ``derived_as`` is given, writers need not supply that column.
+    ``partition`` names an integer or date column that is never null. If the SQL expression
+    ``derived_as`` gives it, writers need not supply it, and if ``schema`` does not list it, it is
+    an integer that readers do not see either.
     """
 
     name: str
@@ -27,23 +28,33 @@ class Table:
     partition: str | None = None
     derived_as: str | None = None
 
-    def with_partition(self, frame: DataFrame) -> DataFrame:
-        """``frame`` with the partition column, if that is derived from other columns."""
-        if self.derived_as is None:
-            return frame
-        return frame.withColumn(self.partition, F.expr(self.derived_as))
+    def columns(self) -> list[str]:
+        """The names of the declared columns."""
+        return StructType.fromDDL(self.schema).names
+
+    def stored_schema(self) -> StructType:
+        """The declared columns, and the partition column if it is not among them."""
+        declared = StructType.fromDDL(self.schema)
+        is_hidden = self.partition and self.partition not in declared.names
+        return declared.add(self.partition, IntegerType()) if is_hidden else declared
 
     def conform(self, frame: DataFrame) -> DataFrame:
-        """The declared columns of ``frame``, in the declared order and types."""
-        fields = StructType.fromDDL(self.schema)
-        typed = (F.col(field.name).cast(field.dataType) for field in fields)
-        return self.with_partition(frame).select(*typed)
+        """The stored columns of ``frame``, in the declared order and types."""
+        typed = (F.col(field.name).cast(field.dataType) for field in self.stored_schema())
+        return self._with_partition(frame).select(*typed)
 
     def partitions_of(self, frame: DataFrame) -> list[PartitionValue]:
         """The partitions that the rows of ``frame`` fall in: one value per folder."""
-        values = self.with_partition(frame).select(self.partition).distinct()
+        if self.partition is None:
+            raise ValueError(f"{self.name} has no partitions")
+        values = self._with_partition(frame).select(self.partition).distinct()
         return [row[0] for row in values.collect()]
 
+    def _with_partition(self, frame: DataFrame) -> DataFrame:
+        if self.derived_as is None:
+            return frame
+        return frame.withColumn(self.partition, F.expr(self.derived_as))
+
 
 class Warehouse:
     """The tables under ``root``. Each table or partition must have one writer at a time."""
@@ -74,10 +85,10 @@ class Warehouse:
 
     def read(self, table: Table, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
         """The rows stored now, optionally of some partitions only. Read again after a write."""
-        rows = self.spark.read.schema(table.schema).parquet(self.path(table))
+        rows = self.spark.read.schema(table.stored_schema()).parquet(self.path(table))
         if partitions is not None:
             rows = rows.where(F.col(table.partition).isin(list(partitions)))
-        return rows.select(*StructType.fromDDL(table.schema).names)
+        return rows.select(*table.columns())
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""
@@ -132,18 +143,14 @@ class Warehouse:
         """Remove the stored rows that match a row of ``keys``, and put ``rows`` in their place.
 
         This inserts, updates and deletes at once, and repeating it changes nothing. Only the
-        partitions that ``keys`` fall in are read and rewritten.
+        partitions that ``keys`` fall in are read and rewritten, and a failed job leaves them as
+        they were.
         """
         self.create_if_absent(table)
         changed = Lookup(keys)
-        partitions = table.partitions_of(changed.frame) if table.partition else None
-        if partitions == []:
-            return
-        kept = changed.join(self.read(table, partitions), keys.columns, "left_anti")
-        merged = kept.unionByName(table.conform(rows))
-        if partitions is None:
-            self.replace(table, materialize(merged))
-        else:
+        if partitions := table.partitions_of(changed.frame):
+            kept = changed.join(self.read(table, partitions), keys.columns, "left_anti")
+            merged = table.conform(kept).unionByName(table.conform(rows))
             self.replace_partitions(table, merged, partitions)
 
 

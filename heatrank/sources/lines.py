@@ -1,61 +1,45 @@
 """Text files as tables of lines, which the delimited and fixed-width parsers take as input.
 
-A source is a file, a folder, a glob or a web address. Files ending in ``.gz`` are unpacked.
+A source is a file, a folder, a glob or a web address. Files ending in ``.gz`` are unpacked. The
+encoding may be UTF-8, in which undecodable bytes become U+FFFD, or ISO-8859-1.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatrank.operators.lookup import join_lookup
-from heatrank.sources.remote import fetch_lines, is_web_address
-from heatrank.storage import materialize
+from heatrank.operators.numbering import number_as_laid_out
+from heatrank.sources.remote import UTF8, fetch_lines, is_web_address
 
 # One task has to unpack a whole gzip file. Above this size it leaves the parsing to others.
 LARGE_GZIP_BYTES = 32 * 2**20
 
 
 def read_lines(
-    spark: SparkSession, source: str, large_gzip_bytes: int = LARGE_GZIP_BYTES
+    spark: SparkSession,
+    source: str,
+    encoding: str = UTF8,
+    large_gzip_bytes: int = LARGE_GZIP_BYTES,
 ) -> DataFrame:
     """The ``file_name`` and ``line`` of every line of a source."""
     if is_web_address(source):
-        return _download(spark, source).drop("line_no").hint("rebalance")
-    text = _scan(spark, source)
+        return _download(spark, source, encoding).drop("line_no")
+    text = spark.read.text(source, recursiveFileLookup=True)
     name, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
     is_large = name.endswith(".gz") & (size > large_gzip_bytes)
     # Both conditions are settled when the files are listed, so no file is read twice.
-    large, others = (
-        text.where(condition).select(name.alias("file_name"), F.col("value").alias("line"))
-        for condition in (is_large, ~is_large)
-    )
-    return others.unionByName(large.hint("rebalance"))
+    large = text.where(is_large).select(*_named_line(encoding)).hint("rebalance")
+    return text.where(~is_large).select(*_named_line(encoding)).unionByName(large)
 
 
-def read_numbered_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Like :func:`read_lines`, with ``line_no`` counting from 1 in each file.
-
-    Large files are still read in parallel: each block numbers its own lines, and is then shifted
-    by the lengths of the blocks before it.
-    """
+def read_numbered_lines(spark: SparkSession, source: str, encoding: str = UTF8) -> DataFrame:
+    """Like :func:`read_lines`, with ``line_no`` counting from 1 in each file."""
     if is_web_address(source):
-        return _download(spark, source)
-    lines = materialize(
-        _scan(spark, source).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
-        )
-    )
-    blocks = lines.groupBy("file_name", "block").agg(
-        F.count(F.lit(1)).alias("lines"), F.max("serial").alias("last_serial")
-    )
-    last_number = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = blocks.select("file_name", "block", (last_number - F.col("last_serial")).alias("shift"))
-    return join_lookup(lines, shifts, ["file_name", "block"]).select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
-    )
+        return _download(spark, source, encoding)
+    text = spark.read.text(source, recursiveFileLookup=True)
+    blocks = text.select(*_named_line(encoding), "_metadata.file_block_start")
+    numbered = number_as_laid_out(blocks, ["file_name"], F.col("file_block_start"), "line_no")
+    return numbered.select("file_name", "line_no", "line")
 
 
 def stream_lines(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -63,16 +47,16 @@ def stream_lines(spark: SparkSession, source: str, files_per_batch: int | None =
     reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(source).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
-    )
+    return reader.text(source).select(*_named_line(UTF8))
 
 
-def _scan(spark: SparkSession, source: str) -> DataFrame:
-    return spark.read.text(source, recursiveFileLookup=True)
+def _named_line(encoding: str) -> list[Column]:
+    raw = F.col("value")
+    line = F.make_valid_utf8(raw) if encoding == UTF8 else F.decode(raw.cast("binary"), encoding)
+    return [F.col("_metadata.file_path").alias("file_name"), line.alias("line")]
 
 
-def _download(spark: SparkSession, url: str) -> DataFrame:
+def _download(spark: SparkSession, url: str, encoding: str) -> DataFrame:
     manifest = spark.createDataFrame(pa.table({"file_id": [0], "url": [url]}))
-    lines = fetch_lines(manifest, strict=True, tasks=1)
-    return lines.select(F.col("url").alias("file_name"), "line_no", "line")
+    lines = fetch_lines(manifest, strict=True, encoding=encoding)
+    return lines.select(F.col("url").alias("file_name"), "line_no", "line").hint("rebalance")

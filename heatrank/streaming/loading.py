@@ -19,7 +19,7 @@ ARRIVED_REJECTS = Table("arrived_rejects", f"{REJECTED_SCHEMA}, batch bigint", "
 DISTINCT_REPORTS = Table(
     "distinct_reports",
     "station_id string, obs_date date, element string, value int, "
-    "m_flag string, q_flag string, s_flag string, obs_time string, obs_month int",
+    "m_flag string, q_flag string, s_flag string, obs_time string",
     partition="obs_month",
     derived_as=OBS_MONTH,
 )

@@ -49,7 +49,7 @@ def test_merging_older_fixes_again_changes_nothing(spark, awkward, warehouse):
     oldest = awkward["observation_fixes"].where(F.day("issued_at") == 1)
     corrections.apply_fixes(warehouse, oldest, batch=1)
     stored = warehouse.read(corrections.CURRENT_OBSERVATIONS)
-    assert_matches_sql(stored.drop("obs_month"), MERGE_FIXES, awkward.folder)
+    assert_matches_sql(stored, MERGE_FIXES, awkward.folder)
 
 
 def test_a_refreshed_mapping_equals_a_new_one(spark, awkward_dir, warehouse):

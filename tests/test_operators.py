@@ -10,7 +10,8 @@ from heatrank.functions.dates import year_before
 from heatrank.operators import graph, relational, series
 from heatrank.operators.lookup import BROADCAST_SETTING, JOIN_TYPES, Lookup
 from heatrank.operators.medians import exact_medians
-from heatrank.operators.percentiles import with_percentiles
+from heatrank.operators.numbering import number_rows
+from heatrank.operators.percentiles import banded_score_ladder, score_ladder, with_percentiles
 from tests.support import assert_same_rows, frame, rows_of, setting
 
 
@@ -67,6 +68,13 @@ def test_rows_repeat_across_chunks(spark):
     assert_same_rows(relational.repeat_rows(rows, "times").groupBy("key").count(), enumerate(times))
 
 
+def test_a_key_is_numbered_across_partitions(spark):
+    rows = spark.range(3000).select(F.greatest("id", F.lit(2990)).alias("key"), "id")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        result = number_rows(rows, ["key"], "id", "number")
+    assert_same_rows(result.drop("key"), [(n, n + 1 if n <= 2990 else 1) for n in range(3000)])
+
+
 def test_medians_interpolate_and_skip_nulls(spark):
     groups = {"even": [10, 20, 31, 40, None], "repeats": [1, 1, 1, 9], "nulls": [None]}
     rows = frame(spark, "key string, value int", [(k, v) for k in groups for v in groups[k]])
@@ -86,6 +94,11 @@ def test_a_hundred_buckets_have_exact_edges(spark):
     assert_same_rows(result, [(n, n / 100, min(n, 99)) for n in range(101)])
 
 
+def test_a_ladder_in_bands_equals_a_plain_one(spark):
+    scores = spark.range(500).select((F.col("id") * F.col("id") % 97 - 40.5).alias("score"))
+    assert rows_of(banded_score_ladder(scores, "score", 7)) == rows_of(score_ladder(scores, "score"))
+
+
 def test_an_as_of_join_takes_the_version_in_force(spark):
     day = [date(2020, 1, number) for number in range(1, 5)]
     facts = frame(spark, "key string, day date", [(key, d) for key in "ab" for d in day])

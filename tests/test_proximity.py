@@ -125,3 +125,13 @@ def test_one_station_per_town_with_shared_spots_and_equal_distances(spark, tmp_p
         station_list=[(f"S{number}", *spot()) for number in range(40)],
     )
     assert_same_rows(one_station_per_town(spark, data_dir), paired_one_by_one(data_dir))
+
+
+def test_two_large_crowds_are_paired_in_order_of_their_ids(spark, tmp_path):
+    data_dir = write_dataset(
+        tmp_path,
+        gazetteer=[(number, None, 0.0, 0.0, "Stadt") for number in range(30_000)],
+        station_list=[("nearer", 0.0, 0.01), *((f"S{n:05}", 0.0, 0.02) for n in range(20_000))],
+    )
+    expected = [(0, None, "nearer"), *((n + 1, None, f"S{n:05}") for n in range(20_000))]
+    assert_same_rows(one_station_per_town(spark, data_dir), expected)

@@ -16,6 +16,7 @@ from tests.support import assert_same_rows, data_files, frame, rows_of
 ITEM_SCHEMA = "id int, label string"
 FLAT = Table("flat", ITEM_SCHEMA)
 BY_TENS = Table("by_tens", f"{ITEM_SCHEMA}, tens int", "tens", "id div 10")
+BY_HIDDEN_TENS = Table("by_hidden_tens", ITEM_SCHEMA, "tens", "id div 10")
 ITEMS = [(1, "a"), (2, "b"), (11, "c"), (21, "d")]
 
 
@@ -29,7 +30,7 @@ def schema(spark):
     return CatalogSchema.named(spark, None)
 
 
-@pytest.mark.parametrize("table", [FLAT, BY_TENS], ids=lambda table: table.name)
+@pytest.mark.parametrize("table", [BY_TENS, BY_HIDDEN_TENS], ids=lambda table: table.name)
 def test_a_merge_inserts_updates_and_deletes(spark, warehouse, items, table):
     warehouse.replace(table, items)
     keys = frame(spark, "id int", [(1,), (11,), (31,)])

@@ -35,6 +35,12 @@ def test_large_and_small_gzip_files_are_each_read_once(spark, tmp_path):
     assert_same_rows(result.select("line"), [(line,) for line in [*lines, "small"]])
 
 
+@pytest.mark.parametrize(("encoding", "expected"), [("ISO-8859-1", "Köln"), ("UTF-8", "K\ufffdln")])
+def test_lines_are_decoded(spark, tmp_path, encoding, expected):
+    (tmp_path / "latin.txt").write_bytes("Köln".encode("latin-1"))
+    assert_same_rows(read_lines(spark, str(tmp_path), encoding).select("line"), [(expected,)])
+
+
 def test_each_line_gets_the_first_reason_that_applies(spark):
     reasons = {
         "A,20200101,TMAX,5,,,E,0700": None,

@@ -108,6 +108,11 @@ def test_tasks_wait_for_their_needs_and_outdate_their_dependants(spark, warehous
     TaskRun(warehouse, tasks).resume()
     assert calls == ["root", "left", "right", "top", "right", "top"]
 
+    calls.clear()
+    tasks[1] = replace(tasks[1], settings="another source")
+    TaskRun(warehouse, tasks).resume()
+    assert calls == ["left", "top"]
+
 
 def test_a_report_is_written_where_asked(spark, tmp_path):
     data, output = small_country.as_dataset(tmp_path), str(tmp_path / "output")
