@@ -52,7 +52,7 @@ def scan_fixed_width(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_converters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observations with real dates, whole units and clock minutes; what fails to convert is null."""
+    """Observations with real dates, whole units and clock minutes, each null if malformed."""
     parsed = parse_delimited(
         Dataset(spark, data_dir)["observation_lines"],
         [Field(field.name) for field in OBSERVATION_FIELDS],

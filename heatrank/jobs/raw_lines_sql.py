@@ -73,7 +73,8 @@ WITH {GAZETTEER_CELLS},
 counted AS (
     SELECT column_name, count(text) AS filled,
            count(text) - count({decimal_in("text")}) AS non_numeric,
-           count(text) FILTER (contains(text, '.') OR try_cast(text AS BIGINT) IS NULL) AS non_integer
+           count(text) FILTER (contains(text, '.') OR try_cast(text AS BIGINT) IS NULL)
+               AS non_integer
     FROM (SELECT column_name, text FROM cells UNION ALL SELECT unnest(names), NULL FROM headers)
     GROUP BY column_name
 )

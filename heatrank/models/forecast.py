@@ -41,9 +41,9 @@ def forecast_hot_days(city_days: DataFrame, first_forecast: date) -> DataFrame:
         for label, frame in frames.items()
         for measure in ("excess", "is_hot")
     }
-    cases = materialize(
-        days.withColumns(features).dropna(subset=[*features]).select("name", "obs_date", "is_hot", *features)
-    )
+    case = ["name", "obs_date", "is_hot"]
+    described = days.withColumns(features).select(*case, *features)
+    cases = materialize(described.dropna(subset=list(features)))
     is_past = F.col("obs_date") < first_forecast
     probability = fit_logistic(cases.where(is_past), list(features), "is_hot")
-    return cases.where(~is_past).select("name", "obs_date", "is_hot", probability.alias("probability"))
+    return cases.where(~is_past).select(*case, probability.alias("probability"))

@@ -121,7 +121,7 @@ def _find_steps(
         start = int(np.argmax(np.where(is_open, evidence, -1)))
         extended = np.column_stack([design, index >= start])
         weights = np.linalg.lstsq(extended, difference, rcond=None)[0]
-        noise = _long_run_deviation(difference - extended @ weights)
+        noise = _long_run_deviation(difference - extended @ weights, len(weights))
         if evidence[start] <= noise or abs(weights[-1]) < LEAST_SHIFT:
             break
         design = extended
@@ -147,8 +147,12 @@ def _step_evidence(design: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.abs(from_each_index(residuals)) / np.sqrt(np.maximum(unexplained, 1e-9))
 
 
-def _long_run_deviation(residuals: np.ndarray) -> float:
-    """The standard deviation that governs long means of correlated errors (Newey and West)."""
+def _long_run_deviation(residuals: np.ndarray, fitted_terms: int) -> float:
+    """The standard deviation that governs long means of correlated errors (Newey and West).
+
+    Each fitted term absorbs a spell of weather, not just one day, which matters in short records.
+    """
     sums = np.convolve(residuals, np.ones(WEATHER_MEMORY_DAYS))
-    long_run = np.sqrt(sums @ sums / (WEATHER_MEMORY_DAYS * len(residuals)))
+    free_days = len(residuals) - fitted_terms * WEATHER_MEMORY_DAYS / 2
+    long_run = np.sqrt(sums @ sums / (WEATHER_MEMORY_DAYS * free_days))
     return float(max(long_run, residuals.std()))

@@ -58,7 +58,7 @@ def _in_time() -> WindowSpec:
 
 
 def _calendar(known: DataFrame, hold_out_every: int) -> DataFrame:
-    """Each day from a station's first to its last, with a visible ``value`` or hidden ``actual``."""
+    """Every day of each station's span, with its visible ``value`` or its hidden ``actual``."""
     spans = known.select(
         "station_id",
         "value",

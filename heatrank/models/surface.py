@@ -59,7 +59,7 @@ class Surface:
     variances: tuple[float, ...]
 
     def estimate(self, places: DataFrame, position: Position = CENTRE) -> DataFrame:
-        """Each place that has a position, on each fitted day, with ``estimate`` and ``uncertainty``.
+        """An ``estimate`` and its ``uncertainty`` for each positioned place and fitted day.
 
         The uncertainty is a standard deviation. A place without an ``elevation`` is taken to lie
         as high as the stations around it.
@@ -72,13 +72,14 @@ class Surface:
             nearby = Neighbourhoods(kernel, self.sites, targets)
             days = nearby.with_sums(days, self.samples, "sea_level", ["obs_date"])
         shares = zip(_support_shares(self.local_pull), self.variances, strict=True)
-        variance = sum(share * part for share, part in shares)
+        from_height = self.lapse_rate**2 * F.col("elevation_variance")
+        variance = sum((share * part for share, part in shares), from_height)
         return days.select(
             *(name for name in places.columns if name != "elevation"),
             "elevation",
             "obs_date",
             (_blend(self.local_pull) + self.lapse_rate * F.col("elevation")).alias("estimate"),
-            F.sqrt(variance + self.lapse_rate**2 * F.col("elevation_variance")).alias("uncertainty"),
+            F.sqrt(variance).alias("uncertainty"),
         )
 
 

@@ -21,7 +21,8 @@ class Side:
     def __init__(self, members: DataFrame, id_column: str, group: Sequence[str]):
         self.id, self.group = id_column, list(group)
         self.turn, self.size = f"{id_column}_turn", f"{id_column}_size"
-        self.queues = Lookup(number_rows(members.select(self.id, *group), group, self.id, self.turn))
+        numbered = number_rows(members.select(self.id, *group), group, self.id, self.turn)
+        self.queues = Lookup(numbered)
 
     def groups(self) -> DataFrame:
         """Each group with its size, and the id and turn of the member at the head of its queue."""

@@ -84,11 +84,11 @@ class Neighbourhoods:
         # Neighbouring cells share a task, so what they hand to a target adds up before the shuffle.
         level = self.kernel.level
         block = cube_id(cube_middle(F.col(cell), level), max(level - BLOCK_LEVELS, 0))
-        weighted = (F.sum(F.col(name) * F.col("_nearness")).alias(name) for name in (total, support))
+        nearness = F.col("_nearness")
         sums = (
             self._links.join(per_cell.repartition(block, *by), [cell], balanced=True)
             .groupBy(F.col("_target").alias(cell), *by)
-            .agg(*weighted)
+            .agg(*(F.sum(nearness * F.col(name)).alias(name) for name in (total, support)))
         )
         return targets.join(sums, [cell, *by], "left").fillna(0.0, [total, support])
 

@@ -20,7 +20,9 @@ from heatrank.streaming.batches import start_batches
 
 GRACE_DAYS = 7
 
-LIVE_BASELINE = Table("live_baseline", "obs_date date, baseline double, on_time bigint, late bigint")
+LIVE_BASELINE = Table(
+    "live_baseline", "obs_date date, baseline double, on_time bigint, late bigint"
+)
 LATE_READINGS = Table("late_readings", f"{READING_SCHEMA}, received_on date, batch bigint", "batch")
 
 # One row per day, with value counts only while the day is open. A batch reads the state that its

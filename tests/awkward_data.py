@@ -79,7 +79,11 @@ GAZETTEER_FILES = {
         "6\tShort",
         "9223372036854775808\tSpaced\t1e1\t+9\tStadt ",
     ],
-    "b/places.tab": ["typ\tlon\tlat\tname\tnever", "Stadt\t-70.0\t-33\t#Süd", "Stadt\t.5\t5.\tDots"],
+    "b/places.tab": [
+        "typ\tlon\tlat\tname\tnever",
+        "Stadt\t-70.0\t-33\t#Süd",
+        "Stadt\t.5\t5.\tDots",
+    ],
     "c/places.tab": ["name\tlonely"],
 }
 
@@ -168,9 +172,10 @@ def _changes(chance: random.Random) -> list[tuple]:
 
 def _requests() -> list[tuple]:
     cities = ["Alpha", "alpha ", "Beta", "Blank", "Dateline", "", "Village", None]
-    dates = "2021-03-31 2020-02-29 2021-02-28 2020-01-30 2022-04-02 2022-04-03 0001-01-01 9999-12-31"
+    dates = ["2021-03-31", "2020-02-29", "2021-02-28", "2020-01-30", "2022-04-02", "2022-04-03"]
+    extreme = ["0001-01-01", "9999-12-31"]
     malformed = ["2021-02-29", "2021-3-31", "20210331", "2021-03-31\n", "0000-01-01", "", None]
-    questions = [(city, day) for city in cities for day in [*dates.split(), *malformed]]
+    questions = [(city, day) for city in cities for day in dates + extreme + malformed]
     return [(number, *asked, datetime(2021, 7, 1)) for number, asked in enumerate(questions * 2)]
 
 

@@ -13,25 +13,30 @@ from heatrank.storage import CHECKPOINT_SETTING
 from tests.awkward_data import awkward_tables
 from tests.support import setting, write_dataset
 
-# Test queries are too short for the JVM's optimising compiler to pay off.
-JVM_OPTIONS = "-Xms2g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Test queries are too short for the JVM's optimising compiler, or for large buffers, to pay off.
+JVM_OPTIONS = (
+    "-Xms2g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:+IgnoreUnrecognizedVMOptions"
+)
+SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": JVM_OPTIONS,
+    "spark.buffer.pageSize": "1m",
+    "spark.broadcast.blockSize": "256k",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    derby_log = f"-Dderby.stream.error.file={folder / 'derby.log'}"
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} {derby_log}",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(folder / "catalog"),
-            "spark.ui.showConsoleProgress": "false",
-            CHECKPOINT_SETTING: str(folder / "shared"),
-        },
-    )
+    folders = {
+        "spark.sql.warehouse.dir": str(folder / "catalog"),
+        CHECKPOINT_SETTING: str(folder / "shared"),
+    }
+    session = build_session("local[*]", SETTINGS | folders)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

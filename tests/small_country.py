@@ -65,7 +65,7 @@ def as_dataset(folder: Path, readings: list[tuple] = READINGS, places: list[tupl
 
 
 def as_files(folder: Path) -> RankingJob:
-    """Write the country as raw files, with some lines to be ignored, and return the job for them."""
+    """Write the country as raw files, with some lines to be ignored, and return their job."""
     places = ["id\tname\tlat\tlon\ttyp", *("\t".join(map(str, place)) for place in PLACES)]
     (folder / "places.tab").write_text("\n".join([*places, "7\tLong\t50\t8.01\tStadt\t"]))
     stations = (f"{name:11} {lat:8.4f} {lon:9.4f}" for name, lat, lon in STATIONS)

@@ -79,7 +79,8 @@ def test_days_leave_the_trailing_year_on_time_around_leap_days(spark):
 
 def test_median_reaches_agrees_with_the_median(spark):
     choices = [None, 0, 29, 30, 31, 61]
-    groups = [g for size in range(1, 5) for g in itertools.combinations_with_replacement(choices, size)]
+    sizes = (itertools.combinations_with_replacement(choices, size) for size in range(1, 5))
+    groups = list(itertools.chain(*sizes))
     rows = [(number, value) for number, group in enumerate(groups) for value in group]
     known = ([value for value in group if value is not None] for group in groups)
     expected = list(enumerate(statistics.median(v) >= 30 if v else None for v in known))

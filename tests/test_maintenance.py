@@ -14,7 +14,8 @@ FIRST, SECOND, THIRD = date(2020, 12, 30), date(2020, 12, 31), date(2021, 1, 1)
 
 
 def test_a_reload_replaces_one_year_even_by_nothing(spark, warehouse):
-    increments.store_by_year(warehouse, frame(spark, READING_SCHEMA, [("A", SECOND, 1), ("A", THIRD, 2)]))
+    original = frame(spark, READING_SCHEMA, [("A", SECOND, 1), ("A", THIRD, 2)])
+    increments.store_by_year(warehouse, original)
     other_year = data_files(warehouse.path(increments.READINGS_BY_YEAR, 2021))
     updated = frame(spark, READING_SCHEMA, [("A", SECOND, 3), ("A", SECOND, 3), ("A", THIRD, 4)])
     for _ in range(2):

@@ -1,4 +1,4 @@
-"""Models: accuracy on held-out data, no leaks, and recovery of effects planted in made-up weather."""
+"""Models: held-out accuracy, no leaks, and recovery of effects planted in made-up weather."""
 
 import math
 from datetime import date, timedelta

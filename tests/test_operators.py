@@ -96,16 +96,19 @@ def test_a_hundred_buckets_have_exact_edges(spark):
 
 def test_a_ladder_in_bands_equals_a_plain_one(spark):
     scores = spark.range(500).select((F.col("id") * F.col("id") % 97 - 40.5).alias("score"))
-    assert rows_of(banded_score_ladder(scores, "score", 7)) == rows_of(score_ladder(scores, "score"))
+    banded = banded_score_ladder(scores, "score", band_width=7)
+    assert rows_of(banded) == rows_of(score_ladder(scores, "score"))
 
 
 def test_an_as_of_join_takes_the_version_in_force(spark):
     day = [date(2020, 1, number) for number in range(1, 5)]
     facts = frame(spark, "key string, day date", [(key, d) for key in "ab" for d in day])
-    versions = [("a", None, "listed"), ("a", day[1], None), ("a", day[3], "back"), ("b", day[2], "new")]
-    joined = series.join_as_of(
-        facts, frame(spark, "key string, since date, label string", versions), ["key"], "day", "since"
+    versions = frame(
+        spark,
+        "key string, since date, label string",
+        [("a", None, "listed"), ("a", day[1], None), ("a", day[3], "back"), ("b", day[2], "new")],
     )
+    joined = series.join_as_of(facts, versions, ["key"], "day", "since")
     labels = ["listed", None, None, "back", None, None, "new", "new"]
     assert [label for *_, label in rows_of(joined)] == labels
 
@@ -113,7 +116,8 @@ def test_an_as_of_join_takes_the_version_in_force(spark):
 def test_trailing_totals_equal_a_sum_for_each_date(spark):
     chance = random.Random(1)
     calendar = [date(2019, 1, 1) + timedelta(offset) for offset in range(2300)]
-    days = [*chance.sample(calendar[:800], 25), date(2020, 2, 28), date(2020, 2, 29), calendar[1800]]
+    leap_days = [date(2020, 2, 28), date(2020, 2, 29)]
+    days = [*chance.sample(calendar[:800], 25), *leap_days, calendar[1800]]
     rows = [(chance.choice(["a", None]), day, chance.choice([0, 1, None])) for day in days]
     expected = []
     for key in ("a", None):

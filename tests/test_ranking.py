@@ -43,7 +43,8 @@ def test_a_snapshot_replaces_only_its_own_date(spark, country, warehouse):
     publish.city_rank(spark, country, "2020-03-30", warehouse.root)
     earlier = data_files(warehouse.root)
     for _ in range(2):
-        assert_same_rows(publish.city_rank(spark, country, AS_OF, warehouse.root), small_country.RANKING)
+        snapshot = publish.city_rank(spark, country, AS_OF, warehouse.root)
+        assert_same_rows(snapshot, small_country.RANKING)
     stored = data_files(warehouse.root)
     assert earlier < stored
 

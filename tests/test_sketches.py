@@ -79,7 +79,8 @@ def test_reporting_stations(spark, data_dir):
     sql = """
         SELECT element, date_trunc('month', obs_date)::DATE, count(*), count(DISTINCT station_id)
         FROM observations
-        WHERE station_id IS NOT NULL AND obs_date IS NOT NULL AND element IS NOT NULL GROUP BY ALL"""
+        WHERE station_id IS NOT NULL AND obs_date IS NOT NULL AND element IS NOT NULL
+        GROUP BY ALL"""
     rows = rows_of(approximate.approx_reporting_stations(spark, data_dir))
     for found, exact in zip(rows, rows_of(run_sql(sql, data_dir)), strict=True):
         assert found[:3] == exact[:3]

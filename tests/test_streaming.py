@@ -70,7 +70,8 @@ def test_arriving_files_are_loaded_once(spark, warehouse, tmp_path):
     def catch_up():
         lines = stream_lines(spark, str(inbox), files_per_batch=1)
         loading.start_loading_readings(lines, stations, warehouse).awaitTermination()
-        return [value for (value,) in rows_of(warehouse.read(loading.ARRIVED_READINGS).select("value"))]
+        stored = warehouse.read(loading.ARRIVED_READINGS)
+        return [value for (value,) in rows_of(stored.select("value"))]
 
     (inbox / "1.csv").write_text("A,20200101,TMAX,1\nB,20200101,TMAX,2\nA,never,TMAX,3")
     assert catch_up() == [1]
@@ -155,7 +156,8 @@ def test_stations_fall_silent_behind_the_newest_listed_report(spark, warehouse,
 def test_requests_are_answered_from_the_latest_snapshot_only(spark, warehouse, deliver):
     january, february = date(2021, 1, 31), date(2021, 2, 28)
     ranks = [(january, "A", 1, 0.0, 0), (january, "B", 2, 1.0, 9), (february, "A", 3, 0.5, 5)]
-    warehouse.replace(CITY_RANK, frame(spark, CITY_RANK.schema, [*ranks, (february, None, 4, 1.0, 9)]))
+    unnamed = (february, None, 4, 1.0, 9)
+    warehouse.replace(CITY_RANK, frame(spark, CITY_RANK.schema, [*ranks, unnamed]))
     answers = {
         (1, "A", "2021-02-27"): (january, 1, 0),
         (2, "A", "2021-02-28"): (february, 3, 5),

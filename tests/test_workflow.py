@@ -100,7 +100,8 @@ def test_tasks_wait_for_their_needs_and_outdate_their_dependants(spark, warehous
     def task(name, *needs):
         return Task(name, lambda: calls.append(name) or spark.range(1), needs)
 
-    tasks = [task("root"), task("left", "root"), task("right", "root"), task("top", "left", "right")]
+    sides = [task("left", "root"), task("right", "root")]
+    tasks = [task("root"), *sides, task("top", "left", "right")]
     with pytest.raises(ValueError, match="wait for root"):
         TaskRun(warehouse, tasks).run("left")
     TaskRun(warehouse, tasks).resume()
@@ -116,7 +117,8 @@ def test_tasks_wait_for_their_needs_and_outdate_their_dependants(spark, warehous
 
 def test_a_report_is_written_where_asked(spark, tmp_path):
     data, output = small_country.as_dataset(tmp_path), str(tmp_path / "output")
-    cli.main(["report", "readings_with_city", f"--data={data}", "--as-of=2020-03-30", f"--output={output}"])
+    options = [f"--data={data}", "--as-of=2020-03-30", f"--output={output}"]
+    cli.main(["report", "readings_with_city", *options])
     assert spark.read.parquet(output).count() == 5
 
 
