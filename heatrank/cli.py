@@ -77,8 +77,8 @@ def _report(options: argparse.Namespace) -> None:
 
 
 def _list_reports(_options: argparse.Namespace) -> None:
-    for name, query in REPORTS.items():
-        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+    summaries = (f"{name}: {query.__doc__.splitlines()[0]}" for name, query in REPORTS.items())
+    print("\n".join(summaries).replace("``", ""))
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -4,6 +4,7 @@ Nothing here schedules: a task runs when the caller, or the caller's scheduler,
 """
 
 import logging
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -17,7 +18,10 @@ from heatrank.sinks.warehouse import Table, Warehouse
 logger = logging.getLogger(__name__)
 
 # A task's latest entry counts. One without a row count says that its output is out of date.
-TASK_LOG = Table("task_log", "entry int, task string, settings string, run int, row_count bigint")
+# Each entry is a partition of its own, so that independent tasks can finish at the same time.
+TASK_LOG = Table(
+    "task_log", "task string, settings string, run int, row_count bigint, entry bigint", "entry"
+)
 
 
 @dataclass(frozen=True)
@@ -69,7 +73,7 @@ class TaskRun:
 
     def report(self) -> DataFrame:
         """Each finished task with the run that finished it and the rows of its output."""
-        finished = self._latest_entries().where(F.col("row_count").isNotNull())
+        finished = self._latest_entries().where(F.col("row_count").isNotNull()).sort("entry")
         return finished.select("task", F.col("run").alias("finished_in_run"), "row_count")
 
     def _latest_entries(self) -> DataFrame:
@@ -83,10 +87,8 @@ class TaskRun:
         return affected
 
     def _record(self, names: list[str], row_count: int | None) -> None:
-        self._last_entry += 1
-        values = {"entry": self._last_entry, "run": self.number, "row_count": row_count}
+        self._last_entry = max(self._last_entry + 1, time.time_ns())
         tasks = pa.table({"task": names, "settings": [self.tasks[name].settings for name in names]})
-        entries = self.warehouse.spark.createDataFrame(tasks)
-        self.warehouse.append(
-            TASK_LOG, entries.withColumns({name: F.lit(value) for name, value in values.items()})
-        )
+        outcome = {"run": F.lit(self.number), "row_count": F.lit(row_count)}
+        entries = self.warehouse.spark.createDataFrame(tasks).withColumns(outcome)
+        self.warehouse.replace_partition(TASK_LOG, entries, self._last_entry)

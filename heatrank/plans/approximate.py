@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatrank.functions.dates import month_start
-from heatrank.plans.daily import is_hot, with_baseline
+from heatrank.plans.daily import verdicts
 from heatrank.plans.ranking import rank_cities
 from heatrank.plans.readings import OBSERVATION_KEY, town_readings
 from heatrank.rules import DEFAULT_AS_OF
@@ -32,11 +32,13 @@ def approx_daily_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_city_rank(
     spark: SparkSession, data_dir: str, as_of: date | str = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The ranking from approximate medians, with each city's number of days with a value."""
+    """The ranking against the approximate baseline, with each city's days that have a value.
+
+    Cities need no sketches: counting their values on either side of the threshold is cheaper.
+    """
     readings = town_readings(Dataset(spark, data_dir), "name", as_of=as_of)
-    days = readings.groupBy("name", "obs_date").agg(approx_median().alias("city_median"))
-    compared = with_baseline(days, _approx_baselines(readings))
-    ranks = rank_cities(compared.withColumn("is_hot", is_hot()), F.count("is_hot").alias("days"))
+    days = verdicts(readings, baseline=_approx_baselines(readings))
+    ranks = rank_cities(days, F.count("is_hot").alias("days"))
     return ranks.select("name", "days", "hotness", "percentile", "percentile_id")
 
 

@@ -1,6 +1,8 @@
 """The job from raw files to the ranking, as a whole, task by task and from the command line."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,11 +10,11 @@ import pytest
 from heatrank import cli
 from heatrank.jobs import ingest, workflow
 from heatrank.jobs.exports import embedded_database
-from heatrank.jobs.tables import CITY_RANK, CITY_STATIONS, DAILY_BASELINE
+from heatrank.jobs.tables import CITY_RANK, CITY_STATIONS, DAILY_BASELINE, READING_SCHEMA
 from heatrank.jobs.task_log import Task, TaskRun
 from heatrank.sinks.warehouse import Warehouse
 from tests import small_country
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 TABLES = (
     ingest.CITIES,
@@ -115,6 +117,19 @@ def test_tasks_wait_for_their_needs_and_outdate_their_dependants(spark, warehous
     assert calls == ["left", "top"]
 
 
+def test_independent_tasks_may_run_side_by_side(spark, warehouse):
+    def load(year):
+        rows = frame(spark, READING_SCHEMA, [("A", None, year)])
+        return warehouse.replace_partition(ingest.READINGS, rows, year)
+
+    years = range(2018, 2022)
+    tasks = [Task(str(year), partial(load, year)) for year in years]
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda task: TaskRun(warehouse, tasks).run(task.name), tasks))
+    assert TaskRun(warehouse, tasks).finished == {task.name for task in tasks}
+    assert_same_rows(warehouse.read(ingest.READINGS), [("A", None, year, year) for year in years])
+
+
 def test_a_report_is_written_where_asked(spark, tmp_path):
     data, output = small_country.as_dataset(tmp_path), str(tmp_path / "output")
     options = [f"--data={data}", "--as-of=2020-03-30", f"--output={output}"]
