@@ -95,9 +95,10 @@ class Neighbourhoods:
     def without_own(self, summed: DataFrame, value: str) -> DataFrame:
         """Take each row's own ``value`` out of its sums, for targets that are samples too."""
         total, support = self.kernel.total, self.kernel.support
+        own = F.when(F.col(self.kernel.cell).isNotNull(), F.col(value))
         return summed.withColumns(
             {
-                total: F.col(total) - F.coalesce(value, F.lit(0.0)),
-                support: F.col(support) - F.col(value).isNotNull().cast("double"),
+                total: F.col(total) - F.coalesce(own, F.lit(0.0)),
+                support: F.col(support) - own.isNotNull().cast("double"),
             }
         )

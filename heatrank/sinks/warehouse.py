@@ -1,5 +1,6 @@
 """Typed Parquet tables in a folder. They need no metastore, so any later job can pick them up."""
 
+import secrets
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -92,7 +93,10 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""
-        _writer(table, _laid_out(table, rows)).mode("append").parquet(self.path(table))
+        # Under the default attempt number, Hadoop would also publish what a killed job left behind.
+        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
+        writer = _writer(table, _laid_out(table, rows)).options(**attempt)
+        writer.mode("append").parquet(self.path(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return it as stored."""

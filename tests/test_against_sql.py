@@ -1,5 +1,7 @@
 """Every query that SQL can state, compared with that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from heatrank.jobs import (
@@ -87,26 +89,38 @@ SQL_OF_QUERY = {
     city_climate.city_baseline_fit: city_climate_sql.CITY_BASELINE_FIT,
 }
 
-every_query = pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
+DATASETS = ["sample_dir", "awkward_dir"]
+
 
+def compare(spark, query, data_dir):
+    assert_matches_sql(query(spark, data_dir), SQL_OF_QUERY[query], data_dir)
 
-@every_query
-def test_on_the_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), SQL_OF_QUERY[query], sample_dir)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Runs the selected comparisons side by side, since each leaves most cores idle."""
+    selected = [
+        (test.callspec.params["query"], test.callspec.params["dataset"])
+        for test in request.session.items
+        if test.function is test_query_matches_its_sql
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            (query, dataset): pool.submit(compare, spark, query, request.getfixturevalue(dataset))
+            for query, dataset in selected
+        }
 
-@every_query
-def test_on_awkward_rows(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), SQL_OF_QUERY[query], awkward_dir)
+
+@pytest.mark.parametrize("dataset", DATASETS)
+@pytest.mark.parametrize("query", SQL_OF_QUERY)
+def test_query_matches_its_sql(comparisons, query, dataset):
+    comparisons[query, dataset].result()
 
 
 @pytest.mark.usefixtures("tight_broadcasts")
+@pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize(
-    "query",
-    [publish.city_rank, geography.radius_join, rank_history.city_rank_lookup],
-    ids=lambda query: query.__name__,
+    "query", [publish.city_rank, geography.radius_join, rank_history.city_rank_lookup]
 )
-@pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir"])
-def test_when_lookups_are_too_large_to_broadcast(spark, request, dataset, query):
-    data_dir = request.getfixturevalue(dataset)
-    assert_matches_sql(query(spark, data_dir), SQL_OF_QUERY[query], data_dir)
+def test_when_lookups_are_too_large_to_broadcast(spark, request, query, dataset):
+    compare(spark, query, request.getfixturevalue(dataset))

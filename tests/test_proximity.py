@@ -5,9 +5,10 @@ import random
 
 import pytest
 
-from heatrank.functions.geometry import EARTH_RADIUS_KM
+from heatrank.functions.geometry import EARTH_RADIUS_KM, POINT
 from heatrank.operators.nearest import nearest_points
 from heatrank.operators.proximity import join_in_box, join_in_radius
+from heatrank.operators.smoothing import Kernel, Neighbourhoods
 from heatrank.plans.assignment_sql import BOX_DISTANCE, BOX_PAIRS
 from heatrank.plans.geography import one_station_per_town
 from tests.support import assert_same_rows, frame, rows_of, run_sql, write_dataset
@@ -67,6 +68,19 @@ def test_radius_join_at_the_poles_and_the_date_line(spark, radius):
     )
 
 
+def test_neighbour_sums_leave_out_the_own_value_and_distant_ones(spark):
+    kernel = Kernel("near", radius_km=20.0, level=18)
+    rows = [(1, 50.0, 8.0, 1.0), (2, 50.0, 8.0, 2.0), (3, 50.09, 8.0, 40.0), (4, 51.0, 8.0, 8.0)]
+    sites = frame(spark, f"{POINTS}, value double", [*rows, (5, None, None, 9.0)])
+    sites = sites.select("point", "value", kernel.cell_at(POINT))
+    nearby = Neighbourhoods(kernel, sites, sites)
+    summed = nearby.without_own(nearby.with_sums(sites, sites, "value"), "value")
+    # Point 3 is 10 km from the first two, which is half the radius and a quarter of the weight.
+    expected = [(1, 12, 1.25), (2, 11, 1.25), (3, 0.75, 0.5), (4, 0, 0), (5, 0, 0)]
+    found = rows_of(summed.select("point", kernel.total, kernel.support))
+    assert found == [pytest.approx(row, rel=0.02) for row in expected]
+
+
 def nearest_by_brute_force(points, centres, count):
     for centre, *position in centres:
         ranked = sorted((round(1000 * distance_km(p[1:], position)), p[0]) for p in points)

@@ -56,6 +56,12 @@ def test_a_stray_row_fails_the_write_and_leaves_the_old_rows(warehouse, items):
     assert data_files(warehouse.root) == before
 
 
+def test_an_append_does_not_publish_the_remains_of_a_killed_job(warehouse, items):
+    items.write.parquet(f"{warehouse.path(FLAT)}/_temporary/0/task_of_a_killed_job")
+    warehouse.append(FLAT, items)
+    assert_same_rows(warehouse.read(FLAT), ITEMS)
+
+
 def test_missing_names_fail_before_any_write(spark, schema, items):
     attempts = [
         lambda: Warehouse(spark, ""),
