@@ -5,15 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatrank.functions.aggregates import WEIGHT
 from heatrank.jobs.revisions import rank_stored_days, revise_days
 from heatrank.jobs.tables import OBS_MONTH, VERDICTS
 from heatrank.operators.lookup import Lookup
+from heatrank.operators.medians import value_counts
 from heatrank.operators.relational import join_null_safe
 from heatrank.plans.assignment import station_towns
 from heatrank.plans.daily import verdicts
 from heatrank.plans.fixes import ignored_fixes, valid_fixes, winning_fixes
 from heatrank.plans.quality import latest_per_key
-from heatrank.plans.readings import OBSERVATION_KEY, READING_COLUMNS, daily_highs
+from heatrank.plans.readings import OBSERVATION_KEY, READING_COLUMNS, daily_highs, on_days
 from heatrank.rules import DEFAULT_AS_OF
 from heatrank.sinks.warehouse import Table, Warehouse
 from heatrank.sources.dataset import SCHEMAS, Dataset
@@ -87,11 +89,12 @@ def rank_after_fixes(
 
     relevant = daily_highs(valid_fixes(data["observation_fixes"]), as_of)
     fixes = Lookup(names.join(winning_fixes(relevant), ["station_id"], "left_semi"))
-    corrected = fixes.join(highs, ["station_id", "obs_date"], "left_anti").unionByName(
-        fixes.frame.where(~F.col("deleted")).select(*READING_COLUMNS)
-    )
     days = fixes.frame.select("obs_date").distinct()
-    revise_days(warehouse, days, names.join(corrected, ["station_id"]))
+    station_day = ["station_id", "obs_date"]
+    counts = value_counts(on_days(highs, days), station_day)
+    added = fixes.frame.where(~F.col("deleted")).select(*READING_COLUMNS, F.lit(1).alias(WEIGHT))
+    corrected = fixes.join(counts, station_day, "left_anti", balanced=True).unionByName(added)
+    revise_days(warehouse, days, names.join(corrected, ["station_id"], balanced=True))
     after = rank_stored_days(warehouse, as_of).drop("as_of")
     return join_null_safe(before, after, ["name"], "full")
 

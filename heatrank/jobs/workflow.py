@@ -2,10 +2,12 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from heatrank.functions.dates import as_date
@@ -17,6 +19,8 @@ from heatrank.sources.weather_files import source_of_year
 
 logger = logging.getLogger(__name__)
 
+CONCURRENT_TASKS = 4
+
 
 @dataclass(frozen=True)
 class RankingJob:
@@ -63,11 +67,22 @@ def ranking_tasks(warehouse: Warehouse, job: RankingJob) -> list[Task]:
 
 
 def files_to_rank(spark: SparkSession, job: RankingJob) -> DataFrame:
-    """Run every task afresh and return the stored ranking. A second run changes no table."""
-    for task in ranking_tasks(Warehouse(spark, job.target), job):
+    """Run every task afresh and return the stored ranking. A second run changes no table.
+
+    Independent tasks run side by side, since one year's gzip files seldom fill a cluster.
+    """
+    outputs: dict[str, Future[DataFrame]] = {}
+
+    def run(task: Task) -> DataFrame:
+        for need in task.needs:
+            outputs[need].result()
         logger.info("running %s", task.name)
-        output = task.action()
-    return output
+        return task.action()
+
+    with ThreadPoolExecutor(CONCURRENT_TASKS) as pool:
+        for task in ranking_tasks(Warehouse(spark, job.target), job):
+            outputs[task.name] = pool.submit(inheritable_thread_target(spark)(run), task)
+    return outputs["city_rank"].result()
 
 
 def start_run(spark: SparkSession, job: RankingJob) -> TaskRun:

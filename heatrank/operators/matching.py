@@ -45,8 +45,9 @@ class Side:
     def advance(self, links: DataFrame, deals: Lookup) -> DataFrame:
         """Move the queues on past the members just paired; an empty queue loses its links."""
         turn = F.col(self.turn) + F.coalesce("pairs", F.lit(0))
-        moved = deals.join(links, self.group, "left", columns=["pairs"]).withColumn(self.turn, turn)
-        heads = self.queues.join(moved.drop(self.id), [*self.group, self.turn])
+        dealt = deals.join(links, self.group, "left", balanced=True, columns=["pairs"])
+        moved = dealt.withColumn(self.turn, turn).drop(self.id)
+        heads = self.queues.join(moved, [*self.group, self.turn], balanced=True)
         return heads.select(*links.columns)
 
 

@@ -85,11 +85,16 @@ class Warehouse:
         make_folder(self.spark, self.path(table))
 
     def read(self, table: Table, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
-        """The rows stored now, optionally of some partitions only. Read again after a write."""
-        rows = self.spark.read.schema(table.stored_schema()).parquet(self.path(table))
-        if partitions is not None:
-            rows = rows.where(F.col(table.partition).isin(list(partitions)))
-        return rows.select(*table.columns())
+        """The rows stored now; read again after a write.
+
+        If ``partitions`` are given, the folders of the others are not even listed.
+        """
+        if partitions is None:
+            folders = {self.path(table)}
+        else:
+            folders = {self.path(table, value) for value in partitions if self.exists(table, value)}
+        reader = self.spark.read.schema(table.stored_schema()).option("basePath", self.path(table))
+        return reader.parquet(*sorted(folders)).select(*table.columns())
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""

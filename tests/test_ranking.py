@@ -10,8 +10,9 @@ from heatrank.plans.rank_variants import city_rank_radius
 from heatrank.plans.ranking import ranking
 from heatrank.sources.dataset import Dataset
 from tests import small_country
+from tests.awkward_data import awkward_tables
 from tests.small_country import AS_OF, PLACES, READINGS
-from tests.support import assert_same_rows, data_files, plan_of, rows_of
+from tests.support import assert_same_rows, data_files, plan_of, rows_of, setting, write_dataset
 
 
 @pytest.fixture
@@ -39,6 +40,16 @@ def test_namesakes_merge_and_a_city_without_values_ranks_highest(spark, tmp_path
     assert_same_rows(ranking(data), expected)
 
 
+def test_the_ranking_does_not_depend_on_row_order_or_partitioning(spark, awkward, tmp_path):
+    backwards = {table: rows[::-1] for table, rows in awkward_tables().items()}
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", "13"),
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        reordered = rows_of(ranking(Dataset(spark, write_dataset(tmp_path, **backwards))))
+    assert reordered == rows_of(ranking(awkward))
+
+
 def test_a_snapshot_replaces_only_its_own_date(spark, country, warehouse):
     publish.city_rank(spark, country, "2020-03-30", warehouse.root)
     earlier = data_files(warehouse.root)

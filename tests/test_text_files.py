@@ -41,6 +41,15 @@ def test_lines_are_decoded(spark, tmp_path, encoding, expected):
     assert_same_rows(read_lines(spark, str(tmp_path), encoding).select("line"), [(expected,)])
 
 
+def test_a_downloaded_source_gives_the_lines_of_the_file(spark, tmp_path, monkeypatch):
+    path = tmp_path / "2020.csv.gz"
+    path.write_bytes(gzip.compress("a\r\n\nä".encode()))
+    monkeypatch.setattr("heatrank.sources.lines.is_web_address", lambda _source: True)
+    expected = numbered({path.as_uri(): ["a", "", "ä"]})
+    assert_same_rows(read_numbered_lines(spark, path.as_uri()), expected)
+    assert read_lines(spark, path.as_uri()).columns == ["file_name", "line"]
+
+
 def test_each_line_gets_the_first_reason_that_applies(spark):
     reasons = {
         "A,20200101,TMAX,5,,,E,0700": None,

@@ -6,6 +6,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from heatrank import cli
 from heatrank.jobs import ingest, workflow
@@ -60,6 +61,12 @@ def test_a_bad_job_is_refused_before_it_writes(job, mistake):
     assert not Path(job.target).exists()
 
 
+def test_nothing_is_built_on_a_failed_task(spark, job):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        workflow.files_to_rank(spark, replace(job, gazetteer=f"{job.gazetteer}.missing"))
+    assert [path.name for path in Path(job.target).iterdir()] == ["stations"]
+
+
 def test_chosen_years_are_converted_with_all_elements(warehouse, job):
     stored = ingest.convert_years(warehouse, job.observations, [2020, 2021])
     assert_same_rows(
