@@ -19,7 +19,7 @@ from heatrank.session import build_session
 from heatrank.sinks.database import Database
 from heatrank.sinks.warehouse import Warehouse
 
-EXPORTED_TABLES = (CITY_STATIONS, READINGS, DAILY_BASELINE, CITY_RANK)
+RESULT_TABLES = (CITY_STATIONS, READINGS, DAILY_BASELINE, CITY_RANK)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -57,11 +57,18 @@ def _lookup(options: argparse.Namespace) -> None:
     stored_rank(warehouse, options.city, options.as_of).show(truncate=False)
 
 
+def _sql(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), options.target)
+    for table in filter(warehouse.exists, RESULT_TABLES):
+        warehouse.read(table).createOrReplaceTempView(table.name)
+    warehouse.spark.sql(options.query).show(options.rows, truncate=False)
+
+
 def _export(options: argparse.Namespace) -> None:
     properties = json.loads(options.properties.read_text()) if options.properties else {}
     spark = build_session()
     database = Database(spark, options.url, properties, options.batch_size)
-    export_tables(Warehouse(spark, options.target), database, EXPORTED_TABLES)
+    export_tables(Warehouse(spark, options.target), database, RESULT_TABLES)
 
 
 def _report(options: argparse.Namespace) -> None:
@@ -104,6 +111,12 @@ def _parser() -> argparse.ArgumentParser:
     lookup.add_argument("--as-of", type=as_date, default=DEFAULT_AS_OF)
     lookup.set_defaults(command=_lookup)
 
+    sql = commands.add_parser("sql", help="query the stored tables by name")
+    sql.add_argument("query")
+    sql.add_argument("--target", required=True, help=target_help)
+    sql.add_argument("--rows", type=int, default=50, help="the most rows to show")
+    sql.set_defaults(command=_sql)
+
     export = commands.add_parser("export", help="copy the stored tables into a database")
     export.add_argument("--target", required=True, help=target_help)
     export.add_argument("--url", required=True, help="the JDBC url")

@@ -1,4 +1,4 @@
-"""Rankings for many dates from one pass over the readings.
+"""Rankings for many dates at little more than the cost of one.
 
 Whether a day is hot does not depend on the date of the ranking. So the days are judged once, and
 a city's hotness is carried from each date to the next.

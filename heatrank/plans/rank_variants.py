@@ -61,7 +61,7 @@ def city_rank_by_element(
     as_of: date | str = DEFAULT_AS_OF,
     elements: Sequence[str] = TEMPERATURE_ELEMENTS,
 ) -> DataFrame:
-    """A separate ranking for each element, from one scan of the observations."""
+    """A separate ranking for each element, all computed together."""
     data = Dataset(spark, data_dir)
     observations = of_elements(data["observations"], elements, as_of)
     readings = at_stations(observations, station_towns(data, "name"), "element")
@@ -76,7 +76,7 @@ def hotness_margin_sweep(
     as_of: date | str = DEFAULT_AS_OF,
     margins: Sequence[int] = (10, 20, 30, 40, 50),
 ) -> DataFrame:
-    """A ranking for each margin from one set of medians, to show how much the margin matters."""
+    """A ranking for each margin from one aggregation, to show how much the margin matters."""
     readings = town_readings(Dataset(spark, data_dir), "name", as_of=as_of)
     flags = {f"is_hot_{index}": margin for index, margin in enumerate(sorted(set(margins)))}
     days = (

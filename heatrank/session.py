@@ -10,6 +10,8 @@ SETTINGS = {
     # Above 2,000 partitions Spark averages block sizes, which hides skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Observed sizes come back through this queue, which must not overflow after a huge stage.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Iterative and streaming jobs repeat more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows planning several times over.

@@ -4,13 +4,14 @@ import secrets
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from heatrank.operators.lookup import Lookup
-from heatrank.storage import make_folder, path_exists, scratch_folder
+from heatrank.storage import Folders, scratch_folder
 
 PartitionValue = int | date
 
@@ -65,6 +66,7 @@ class Warehouse:
             raise ValueError("the target folder is not given")
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._folders = Folders(spark, self.root)
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> "Warehouse":
@@ -78,11 +80,11 @@ class Warehouse:
 
     def exists(self, table: Table, partition: PartitionValue | None = None) -> bool:
         """Whether a table or partition has been created, even with no rows."""
-        return path_exists(self.spark, self.path(table, partition))
+        return self._folders.exists(self.path(table, partition))
 
     def create_if_absent(self, table: Table) -> None:
         """Make the table readable, leaving any rows it has."""
-        make_folder(self.spark, self.path(table))
+        self._folders.create(self.path(table))
 
     def read(self, table: Table, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
         """The rows stored now; read again after a write.
@@ -130,15 +132,19 @@ class Warehouse:
         checked = typed.withColumn(
             table.partition, F.when(column.isin(list(partitions)), column).otherwise(stray)
         )
-        written = Observation()
-        writer = _writer(table, checked.observe(written, F.collect_set(column).alias("values")))
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(
-            self.path(table)
-        )
-        # Spark replaces only partitions that it has rows for; the rest must end up empty.
-        for value in set(partitions) - set(written.get["values"]):
-            nothing = table.conform(rows).drop(table.partition).limit(0)
-            nothing.write.mode("overwrite").parquet(self.path(table, value))
+        self.create_if_absent(table)
+        earlier_files = set(self.read(table, partitions).inputFiles())
+        writer = _writer(table, checked).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path(table))
+
+        # Spark replaces only the partitions that it has rows for; the others must end up empty.
+        survivors = earlier_files and earlier_files & set(self.read(table, partitions).inputFiles())
+        passed_over = {PurePosixPath(file).parent.name for file in survivors}
+        for folder in (self.path(table, value) for value in partitions):
+            if PurePosixPath(folder).name in passed_over:
+                typed.drop(table.partition).limit(0).write.mode("overwrite").parquet(folder)
+            else:
+                self._folders.create(folder)
         return self.read(table, partitions)
 
     def replace_partition(

@@ -64,18 +64,17 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any file system that Spark can reach."""
-    file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
+class Folders:
+    """Checks and creates folders on the file system of ``root``, whichever Spark can reach."""
 
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._file_system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents unless they exist."""
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
+    def exists(self, path: str) -> bool:
+        """Whether there is anything at ``path``."""
+        return self._file_system.exists(self._path(path))
 
-
-def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    def create(self, path: str) -> None:
+        """Create a folder and its parents unless they exist."""
+        self._file_system.mkdirs(self._path(path))

@@ -97,6 +97,8 @@ def test_a_failed_run_is_resumed_looked_up_and_exported(spark, job, tmp_path, ca
     capsys.readouterr()
     cli.main(["lookup", "Alpha", "--target", job.target])
     assert "|2021-03-31|Alpha|2|1.0|9|" in capsys.readouterr().out.replace(" ", "")
+    cli.main(["sql", "SELECT name FROM city_rank WHERE percentile_id = 6", "--target", job.target])
+    assert "|Gamma|" in capsys.readouterr().out
 
     database = embedded_database(spark)
     cli.main(["export", "--target", job.target, "--url", database.url])
