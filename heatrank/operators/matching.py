@@ -4,19 +4,25 @@ Members that cost the same to everyone, such as towns on one spot, form a group
 by id. Only groups are linked, so two crowds never turn into all their pairs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatrank.operators.lookup import Lookup, join_lookup
 from heatrank.operators.numbering import number_rows
 from heatrank.operators.relational import union_all
-from heatrank.storage import materialize_counted
+from heatrank.storage import materialize_measured
+
+# A few parallel steps settle nearly everything. What is left are chains in which each pair waits
+# for the one before, and a step per pair would be slow. Once these are few, one task walks them.
+LEAST_STEPS = 4
+LEFTOVER_CANDIDATES = 1_000_000
 
 
 class Side:
-    """The members of one side, each with a unique ``id`` and the columns of its ``group``."""
+    """The members of one side, each with a unique id and the columns of its ``group``."""
 
     def __init__(self, members: DataFrame, id_column: str, group: Sequence[str]):
         self.id, self.group = id_column, list(group)
@@ -32,6 +38,10 @@ class Side:
             F.max(self.turn).alias(self.size),
         )
 
+    def waiting(self) -> Column:
+        """How many members of a link's group are still free."""
+        return F.col(self.size) - F.col(self.turn) + 1
+
     def first_choices(self, links: DataFrame, order: Sequence[str]) -> DataFrame:
         """Each group's first link, with the number of its links that are as cheap as ``ties``."""
         by_cost = Window.partitionBy(*self.group).orderBy("cost")
@@ -50,36 +60,72 @@ class Side:
         heads = self.queues.join(moved, [*self.group, self.turn], balanced=True)
         return heads.select(*links.columns)
 
+    def each_waiting_member(self, links: DataFrame) -> DataFrame:
+        """Each link once for every free member of its group, and not only for the head."""
+        heads = links.drop(self.id).withColumnRenamed(self.turn, "head")
+        members = self.queues.join(heads, self.group, balanced=True)
+        return members.where(F.col(self.turn) >= F.col("head")).drop("head")
+
 
 def greedy_matching(links: DataFrame, left: Side, right: Side) -> DataFrame:
     """The ids paired by taking candidates by cost, left id and right id, if both are still free.
 
-    ``links`` joins rows of the two sides' :meth:`Side.groups` and gives each a ``cost``. A link
-    that comes first for both its groups wins whatever happens elsewhere, so each step settles all
-    such links at once. It pairs their whole queues, or just the heads if another link is as cheap.
+    ``links`` joins rows of the two sides' :meth:`Side.groups` and gives each a ``cost``.
     """
-    ids = [left.id, right.id]
-    waiting = [F.col(side.size) - F.col(side.turn) + 1 for side in (left, right)]
-    pairs = F.when(F.col("ties") == 1, F.least(*waiting)).otherwise(1)
-    links, remaining = materialize_counted(links)
+    candidates = F.sum(left.waiting().cast("double") * right.waiting())
+    links, remaining = materialize_measured(links, candidates)
+    if not remaining:
+        return links.select(left.id, right.id)
     settled = []
-    while remaining:
-        deals = Lookup(
-            union_all(side.first_choices(links, ids) for side in (left, right))
-            .groupBy("link")
-            .agg(F.count(F.lit(1)).alias("sides"), F.max("ties").alias("ties"))
-            .where(F.col("sides") == 2)
-            .select("link.*", "ties")
-            .withColumn("pairs", pairs)
-        )
+    while remaining and (len(settled) < LEAST_STEPS or remaining > LEFTOVER_CANDIDATES):
+        deals = Lookup(_certain_deals(links, left, right))
         settled.append(deals.frame)
-        links, remaining = materialize_counted(right.advance(left.advance(links, deals), deals))
-    if not settled:
-        return links.select(*ids)
+        advanced = right.advance(left.advance(links, deals), deals)
+        links, remaining = materialize_measured(advanced, candidates)
+    pairs = _members_of(union_all(settled), left, right)
+    return pairs.unionByName(_one_by_one(links, left, right)) if remaining else pairs
 
-    offset = F.col(left.turn) - F.col("first_turn")
-    runs = union_all(settled).drop(*ids).withColumnRenamed(left.turn, "first_turn")
+
+def _certain_deals(links: DataFrame, left: Side, right: Side) -> DataFrame:
+    """The links that come first for both their groups, and so win whatever happens elsewhere.
+
+    Each makes as many ``pairs`` as its queues allow, or just one if another link is as cheap.
+    """
+    pairs = F.when(F.col("ties") == 1, F.least(left.waiting(), right.waiting())).otherwise(1)
+    return (
+        union_all(side.first_choices(links, [left.id, right.id]) for side in (left, right))
+        .groupBy("link")
+        .agg(F.count(F.lit(1)).alias("sides"), F.max("ties").alias("ties"))
+        .where(F.col("sides") == 2)
+        .select("link.*", "ties")
+        .withColumn("pairs", pairs)
+    )
+
+
+def _members_of(deals: DataFrame, left: Side, right: Side) -> DataFrame:
+    """The ids that the deals pair, first with first, second with second, and so on."""
+    offset = F.col(left.turn) - F.col("head")
+    runs = deals.drop(left.id, right.id).withColumnRenamed(left.turn, "head")
     members = join_lookup(left.queues.frame, runs, left.group)
     paired = members.where(offset.between(0, F.col("pairs") - 1))
     partners = paired.withColumn(right.turn, F.col(right.turn) + offset)
-    return right.queues.join(partners, [*right.group, right.turn], balanced=True).select(*ids)
+    named = right.queues.join(partners, [*right.group, right.turn], balanced=True)
+    return named.select(left.id, right.id)
+
+
+def _one_by_one(links: DataFrame, left: Side, right: Side) -> DataFrame:
+    """Match a bounded number of leftover candidates by going through them in order."""
+
+    def take_free(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken = set()
+        for batch in batches:
+            is_taken = []
+            for ends in batch.to_pylist():
+                is_taken.append(taken.isdisjoint(ends.items()))
+                if is_taken[-1]:
+                    taken.update(ends.items())
+            yield batch.filter(pa.array(is_taken, pa.bool_()))
+
+    candidates = right.each_waiting_member(left.each_waiting_member(links)).repartition(1)
+    ordered = candidates.sortWithinPartitions("cost", left.id, right.id).select(left.id, right.id)
+    return ordered.mapInArrow(take_free, ordered.schema)

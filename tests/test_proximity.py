@@ -149,3 +149,13 @@ def test_two_large_crowds_are_paired_in_order_of_their_ids(spark, tmp_path):
     )
     expected = [(0, None, "nearer"), *((n + 1, None, f"S{n:05}") for n in range(20_000))]
     assert_same_rows(one_station_per_town(spark, data_dir), expected)
+
+
+def test_a_long_chain_in_which_each_pair_waits_for_the_last(spark, tmp_path):
+    data_dir = write_dataset(
+        tmp_path,
+        gazetteer=[(n, None, 50.0, n / 8, "Stadt") for n in range(1000)],
+        station_list=[(f"S{n:03}", 50.0, n / 8 + 1 / 16) for n in range(1000)],
+    )
+    expected = [(n, None, f"S{n:03}") for n in range(1000)]
+    assert_same_rows(one_station_per_town(spark, data_dir), expected)
