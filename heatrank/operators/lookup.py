@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from heatrank.functions.columns import named
 from heatrank.storage import materialize_measured
 
 BROADCAST_SETTING = "spark.heatrank.broadcastBytes"
@@ -28,7 +29,7 @@ class Lookup:
     """
 
     def __init__(self, frame: DataFrame):
-        self.frame, size = materialize_measured(frame, F.sum(_row_bytes(frame)))
+        self.frame, size = materialize_measured(frame, F.sum(row_bytes(frame)))
         self.is_small = (size or 0) <= broadcast_limit(frame.sparkSession)
 
     def join(
@@ -101,12 +102,12 @@ def broadcasts_allowed(spark: SparkSession) -> bool:
     return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
-def _row_bytes(frame: DataFrame) -> Column:
+def row_bytes(frame: DataFrame) -> Column:
     """The approximate size of a row in memory: a word per column, plus what has no fixed size."""
     size = F.lit(8 * (len(frame.columns) + 1)).cast("bigint")
     for field in frame.schema:
         if isinstance(field.dataType, StringType | BinaryType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+            size += F.coalesce(F.octet_length(named(field.name)), F.lit(0))
         elif not isinstance(field.dataType, AtomicType):
-            size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
+            size += F.coalesce(F.octet_length(F.to_json(named(field.name))), F.lit(0))
     return size

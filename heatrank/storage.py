@@ -78,3 +78,7 @@ class Folders:
     def create(self, path: str) -> None:
         """Create a folder and its parents unless they exist."""
         self._file_system.mkdirs(self._path(path))
+
+    def uri(self, path: str) -> str:
+        """The absolute, percent-encoded address of ``path``, with the file system's scheme."""
+        return self._file_system.makeQualified(self._path(path)).toUri().toASCIIString()
