@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from heatrank.llm.frames import rows_in, slices
-from heatrank.llm.symbols import START, TEXT_SLICE_BYTES, UNKNOWN, Alphabet
+from heatrank.llm.symbols import END, START, TEXT_SLICE_BYTES, UNKNOWN, Alphabet
 from heatrank.storage import materialize
 
 COUNTS_SCHEMA = "shard bigint, ngrams binary, counts binary"
