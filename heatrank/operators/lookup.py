@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from heatrank.functions.columns import named
-from heatrank.storage import materialize_measured
+from heatrank.storage import materialize, materialize_measured
 
 BROADCAST_SETTING = "spark.heatrank.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -26,11 +26,15 @@ class Lookup:
     If it fits the broadcast limit, the large side of a join is not shuffled at all. Otherwise only
     its rows for the hot keys of the large side are broadcast, and the other keys are shuffled.
     Unlike a salt, this also spreads exact copies of a row, and gives the same result on a retry.
+    A table that is known to be ``bulky`` is neither measured nor broadcast whole.
     """
 
-    def __init__(self, frame: DataFrame):
-        self.frame, size = materialize_measured(frame, F.sum(row_bytes(frame)))
-        self.is_small = (size or 0) <= broadcast_limit(frame.sparkSession)
+    def __init__(self, frame: DataFrame, bulky: bool = False):
+        if bulky:
+            self.frame, self.is_small = materialize(frame), False
+        else:
+            self.frame, size = materialize_measured(frame, F.sum(row_bytes(frame)))
+            self.is_small = (size or 0) <= broadcast_limit(frame.sparkSession)
 
     def join(
         self,
