@@ -156,12 +156,16 @@ def _shingle_sets(
     sharing = members.select("node").distinct().hint("merge")
     wanted = sketches.select("node", "key").join(sharing, "node")
     found = first_per_key(join_lookup(texts, wanted, ["key"]), ["node"], ["key"])
-    return Lookup(found.select("node", shingle_set(F.col("text"), similarity.words).alias("set")))
+    full_set = shingle_set(F.col("text"), similarity.words).alias("set")
+    return Lookup(found.select("node", full_set), bulky=True)
 
 
 def _verified(pairs: DataFrame, sets: Lookup, similarity: Similarity) -> DataFrame:
-    """The pairs ``(node, other)`` whose full shingle sets are similar enough."""
-    turned = sets.join(pairs, ["node"]).select(
+    """The pairs ``(node, other)`` whose full shingle sets are similar enough.
+
+    ``other`` may be the centre of a huge group, whose set is then broadcast.
+    """
+    turned = sets.join(pairs, ["node"], balanced=True).select(
         F.col("other").alias("node"), F.col("node").alias("other"), F.col("set").alias("other_set")
     )
     overlap = F.size(F.array_intersect("set", "other_set"))
