@@ -1,9 +1,34 @@
-"""References to columns whose names come from a caller or a file."""
+"""Expressions over columns whose names come from a caller or a file."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+WORD_BYTES = 8
 
 
 def named(name: str) -> Column:
     """The column of this name, whatever characters it has."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def row_bytes(frame: DataFrame) -> Column:
+    """The approximate size of a row in memory: a word per column, plus what has no fixed size."""
+    size = F.lit(WORD_BYTES * (len(frame.columns) + 1)).cast("bigint")
+    return sum((_bytes_beyond(named(field.name), field.dataType) for field in frame.schema), size)
+
+
+def _bytes_beyond(value: Column, kind: T.DataType) -> Column:
+    """What a value takes besides its own word."""
+    if isinstance(kind, T.StringType | T.BinaryType):
+        size = F.octet_length(value)
+    elif isinstance(kind, T.AtomicType | T.NullType):
+        size = F.lit(0)
+    elif isinstance(kind, T.StructType):
+        fields = (_bytes_beyond(value.getField(field.name), field.dataType) for field in kind)
+        size = sum(fields, F.lit(WORD_BYTES * len(kind)))
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        size = F.array_size(value).cast("bigint") * WORD_BYTES
+    else:
+        size = F.octet_length(F.to_json(value))
+    return F.coalesce(size, F.lit(0)).cast("bigint")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatrank.operators.lookup import Lookup
-from heatrank.storage import materialize_counted
+from heatrank.storage import materialize_sized
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,12 +16,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a constant factor, so even a long chain takes logarithmically many steps (Boegeholz, Brand and
     Todor, "In-database connected component analysis", 2020).
     """
-    edges, remaining = materialize_counted(_simple(edges))
+    edges, remaining = materialize_sized(_simple(edges))
     merges: list[Lookup] = []
     while remaining:
         merge = Lookup(_representatives(edges, seed=len(merges)))
         merges.append(merge)
-        edges, remaining = materialize_counted(_simple(_relabel(_relabel(edges, merge), merge)))
+        edges, remaining = materialize_sized(_simple(_relabel(_relabel(edges, merge), merge)))
     if not merges:
         return edges.select("node", F.col("other").alias("component"))
 

@@ -2,12 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from heatrank.functions.columns import named
-from heatrank.storage import materialize, materialize_measured
+from heatrank.storage import materialize_measured, materialize_sized
 
 BROADCAST_SETTING = "spark.heatrank.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -26,15 +24,12 @@ class Lookup:
     If it fits the broadcast limit, the large side of a join is not shuffled at all. Otherwise only
     its rows for the hot keys of the large side are broadcast, and the other keys are shuffled.
     Unlike a salt, this also spreads exact copies of a row, and gives the same result on a retry.
-    A table that is known to be ``bulky`` is neither measured nor broadcast whole.
+    A table that is known to be ``bulky`` is never broadcast whole.
     """
 
     def __init__(self, frame: DataFrame, bulky: bool = False):
-        if bulky:
-            self.frame, self.is_small = materialize(frame), False
-        else:
-            self.frame, size = materialize_measured(frame, F.sum(row_bytes(frame)))
-            self.is_small = (size or 0) <= broadcast_limit(frame.sparkSession)
+        self.frame, size = materialize_sized(frame)
+        self.is_small = not bulky and size <= broadcast_limit(frame.sparkSession)
 
     def join(
         self,
@@ -104,14 +99,3 @@ def broadcast_limit(spark: SparkSession) -> int:
 def broadcasts_allowed(spark: SparkSession) -> bool:
     """Whether the session permits broadcasting whole tables for being small."""
     return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-
-
-def row_bytes(frame: DataFrame) -> Column:
-    """The approximate size of a row in memory: a word per column, plus what has no fixed size."""
-    size = F.lit(8 * (len(frame.columns) + 1)).cast("bigint")
-    for field in frame.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            size += F.coalesce(F.octet_length(named(field.name)), F.lit(0))
-        elif not isinstance(field.dataType, AtomicType):
-            size += F.coalesce(F.octet_length(F.to_json(named(field.name))), F.lit(0))
-    return size

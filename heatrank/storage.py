@@ -12,7 +12,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from heatrank.functions.columns import row_bytes
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+TASK_BYTES = 8 * 2**20
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -54,6 +57,22 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measured(frame, F.count(F.lit(1)))
 
 
+def materialize_sized(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, also returning the approximate bytes, which are 0 without rows.
+
+    A checkpoint has as many partitions as the stage that wrote it, however little was left in
+    them. Nearly empty ones are read together, as long as every core still gets a task.
+    """
+    stored, size = materialize_measured(frame, F.coalesce(F.sum(row_bytes(frame)), F.lit(0)))
+    tasks = max(frame.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES)
+    return stored.coalesce(tasks), size
+
+
+def materialize_compact(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize_sized`, returning only the rows."""
+    return materialize_sized(frame)[0]
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` cached while several actions use it. Lost blocks are recomputed."""
