@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from heatrank.llm.frames import ROW, unwrap, whole_row
 from heatrank.operators.lookup import join_lookup
 from heatrank.operators.relational import union_all
-from heatrank.storage import materialize_counted
+from heatrank.storage import materialize_sized
 
 FIRST_DIGIT_BYTES = 256
 DIGIT_GROWTH = 8
@@ -72,7 +72,7 @@ def _radix_groups(documents: DataFrame, id_column: str, text_column: str, width:
                 F.coalesce(F.col("serial") == F.col("keeper"), F.lit(True)).alias("kept"),
             )
         )
-        rows, remaining = materialize_counted(
+        rows, remaining = materialize_sized(
             split.where(~is_settled).select(
                 ROW, F.col("branch").alias("group"), F.monotonically_increasing_id().alias("serial")
             )

@@ -12,7 +12,7 @@ from heatrank.functions.columns import named
 from heatrank.llm.urls import host_of
 from heatrank.operators.lookup import Lookup, join_lookup
 from heatrank.operators.relational import union_all
-from heatrank.storage import materialize, materialize_measured
+from heatrank.storage import materialize_compact, materialize_measured
 
 DAMPING = 0.85
 TOLERANCE = 1e-3
@@ -49,8 +49,8 @@ def propagate_trust(
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("the damping must be in [0, 1), and the tolerance positive")
-    steps = materialize(_transitions(materialize(edges)))
-    seeds = materialize(seeds.select(*WALKER).dropna().distinct())
+    steps = materialize_compact(_transitions(materialize_compact(edges)))
+    seeds = materialize_compact(seeds.select(*WALKER).dropna().distinct())
     start = Lookup(_equal_parts(seeds, ["is_trust"], "share"))
 
     def pushed(scores: Lookup) -> DataFrame:

@@ -23,7 +23,7 @@ from heatrank.llm.sketching import banded_sketch, shingle_set
 from heatrank.operators.graph import connected_components
 from heatrank.operators.lookup import Lookup, join_lookup
 from heatrank.operators.relational import first_per_key
-from heatrank.storage import materialize, materialize_counted
+from heatrank.storage import materialize_compact, materialize_sized
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ def _group(
     """Each row's sketch, and the component of each shingle set that is repeated or linked."""
     text = named(text_column)
     texts = documents.select(document_key(named(id_column), text).alias("key"), text.alias("text"))
-    sketches = materialize(
+    sketches = materialize_compact(
         texts.select("key", similarity.sketch(F.col("text")).alias("sketch")).select(
             "key", "sketch.*", F.monotonically_increasing_id().alias("node")
         )
@@ -108,11 +108,11 @@ def _group(
     members = _bucket_members(nodes)
     sets = _shingle_sets(texts, sketches, members, similarity)
     spokes = members.where(F.col("node") != F.col("other")).select("node", "other").distinct()
-    labels = Lookup(connected_components(_verified(materialize(spokes), sets, similarity)))
+    labels = Lookup(connected_components(_verified(materialize_compact(spokes), sets, similarity)))
     labels = _with_remaining_links(labels, members, sets, similarity)
 
     labelled = labels.join(nodes, ["node"], "left", balanced=True)
-    grouped = materialize(
+    grouped = materialize_compact(
         labelled.where(F.coalesce("component", "first_node").isNotNull()).select(
             "fingerprint",
             F.coalesce("component", "node").alias("component"),
@@ -142,11 +142,11 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
     meetings = F.sum(F.col("count") - 1).over(Window.partitionBy("node")).alias("meetings")
-    members = materialize(
+    members = materialize_compact(
         join_lookup(entries, shared, ["bucket"]).select("bucket", "node", meetings)
     )
     centres = members.groupBy("bucket").agg(F.max(F.struct("meetings", "node")).node.alias("other"))
-    return materialize(join_lookup(members.drop("meetings"), centres, ["bucket"]))
+    return materialize_compact(join_lookup(members.drop("meetings"), centres, ["bucket"]))
 
 
 def _shingle_sets(
@@ -187,13 +187,13 @@ def _with_remaining_links(
     is_mixed = (F.min("component") != F.max("component")).alias("is_mixed")
     mixed = rim.groupBy("bucket").agg(is_mixed).where("is_mixed")
     suspects = join_lookup(rim, mixed, ["bucket"], "left_semi").select("node", "component")
-    suspects, count = materialize_counted(sets.join(suspects.distinct(), ["node"], balanced=True))
-    if not count:
+    suspects, size = materialize_sized(sets.join(suspects.distinct(), ["node"], balanced=True))
+    if not size:
         return labels
-    links, count = materialize_counted(
-        _verified(materialize(_prefix_pairs(suspects, similarity)), sets, similarity)
+    links, size = materialize_sized(
+        _verified(materialize_compact(_prefix_pairs(suspects, similarity)), sets, similarity)
     )
-    if not count:
+    if not size:
         return labels
 
     swapped_ends = F.col("other").alias("node"), F.col("component").alias("other")
@@ -223,7 +223,8 @@ def _prefix_pairs(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     shared = cells.groupBy("shingle").count().where(F.col("count") > 1)
     from_end = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
     ranked = join_lookup(cells, shared, ["shingle"]).withColumn("rest", from_end)
-    prefixes = materialize(ranked.where(similarity.is_reached(rest, size, rest)).drop("count"))
+    in_prefix = similarity.is_reached(rest, size, rest)
+    prefixes = materialize_compact(ranked.where(in_prefix).drop("count"))
 
     # The smaller set of a pair must leave enough for a partner of its own size. Partners are
     # first matched by kind, so that the members of a large component never meet each other.
@@ -231,7 +232,7 @@ def _prefix_pairs(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     partners = prefixes.where(similarity.is_reached(rest, size, size)).withColumnsRenamed(
         kind | {"node": "other"}
     )
-    kinds = materialize(partners.drop("other").distinct())
+    kinds = materialize_compact(partners.drop("other").distinct())
     could_link = (
         (F.col("component") != F.col("other_component"))
         & (size >= F.col("other_size"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from heatrank.functions.columns import named
 from heatrank.llm.frames import unwrap, whole_row
 from heatrank.operators.relational import union_all
-from heatrank.storage import materialize
+from heatrank.storage import materialize_compact
 
 RUN_KEY = ["part", "size", "is_gap"]
 
@@ -66,7 +66,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int, length_column: str = "length
         raise ValueError("the capacity must be positive")
     size = named(length_column).cast("bigint").alias("size")
     numbered = pieces.select(whole_row(), F.monotonically_increasing_id().alias("id"), size)
-    rows = materialize(numbered)
+    rows = materialize_compact(numbered)
     placed = _place_all(rows.where(F.col("size").between(1, capacity)), capacity)
     filled = F.sum("size").over(Window.partitionBy("sequence").orderBy(F.desc("size"), "id"))
     offsets = placed.select("id", "sequence", (filled - F.col("size")).alias("offset"))
@@ -94,7 +94,7 @@ def _place_all(pieces: DataFrame, capacity: int) -> DataFrame:
         if not unplaced:
             return union_all([*steps, placed])
 
-        steps.append(materialize(placed))
+        steps.append(materialize_compact(placed))
         empty = spark.range(sequences, opened).withColumn("size", F.lit(capacity))
         room = _updated_gaps(gaps.select("id", "size").unionByName(empty), steps[-1])
         still_waiting = waiting.where(F.col("rank") >= F.col("opening") + F.col("matched"))
@@ -108,7 +108,7 @@ def _range_sort(state: DataFrame) -> tuple[DataFrame, list[Run]]:
     """The rows with a rising ``serial``, and their runs. The id spreads a frequent size."""
     order = [F.desc("size"), F.desc("is_gap"), "id"]
     marks = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-    ordered = materialize(
+    ordered = materialize_compact(
         state.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(marks)
     )
     runs = ordered.groupBy(*RUN_KEY).agg(F.min("serial"), F.count(F.lit(1))).collect()

@@ -9,11 +9,11 @@ of the directory at once. The directory is a table like any other, so it may be
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from heatrank.functions.columns import named
+from heatrank.functions.columns import named, row_bytes
 from heatrank.llm.frames import unwrap, whole_row
-from heatrank.operators.lookup import Lookup, row_bytes
+from heatrank.operators.lookup import Lookup
 from heatrank.operators.numbering import number_as_laid_out
-from heatrank.storage import materialize
+from heatrank.storage import materialize_compact
 
 HASH_BITS = 60
 BITS_PER_PASS = 10
@@ -56,7 +56,7 @@ def _directories(sizes: DataFrame, limit: int) -> tuple[dict[int, Lookup], bool]
     """By depth, the ``bucket`` of each prefix that is still open; and whether any overflows."""
     directories, overflows = {}, False
     for depth in range(BITS_PER_PASS, HASH_BITS + 1, BITS_PER_PASS):
-        sizes = materialize(sizes).withColumn("cell", _prefix(depth))
+        sizes = materialize_compact(sizes).withColumn("cell", _prefix(depth))
         outcome = Observation()
         directories[depth] = Lookup(
             _split_oversized(sizes, depth, limit).observe(

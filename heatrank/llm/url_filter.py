@@ -12,7 +12,7 @@ from heatrank.llm.frames import unwrap, whole_row
 from heatrank.llm.link_graph import DAMPING, host_edges, propagate_trust
 from heatrank.llm.urls import domains_of, host_of, labels_of, lower_ascii, path_of
 from heatrank.operators.lookup import join_lookup
-from heatrank.storage import materialize, materialize_measured
+from heatrank.storage import materialize_compact, materialize_measured
 
 ALLOW, BLOCK = "allow", "block"
 MOST_DISTRUST = 0.5
@@ -67,7 +67,7 @@ def _with_best_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
         complete.select(domain.alias("domain"), rule.alias("rule")),
         F.max(F.size(labels_of(F.col("domain")))),
     )
-    hosts = materialize(rows.select("host").distinct())
+    hosts = materialize_compact(rows.select("host").distinct())
     domains = hosts.withColumn("domain", F.explode(domains_of(F.col("host"), most_labels or 1)))
     fitting = join_lookup(domains, listed, ["domain"])
     per_host = fitting.groupBy("host").agg(F.collect_set("rule").alias("rules"))

@@ -26,7 +26,7 @@ from heatrank.llm.warc_records import (
 )
 from heatrank.operators.lookup import join_lookup
 from heatrank.operators.relational import first_per_key, keep_matching
-from heatrank.storage import materialize, materialize_measured
+from heatrank.storage import materialize_compact, materialize_measured
 
 SPLIT_BYTES = 8 * 2**20
 
@@ -102,12 +102,13 @@ def _reachable(starts: DataFrame, candidates: DataFrame, hops: int) -> DataFrame
     def landings(jumps: DataFrame) -> DataFrame:
         return jumps.select("path", "size", F.col("exit").alias("offset"))
 
-    candidates = materialize(candidates.select(*place, "exit"))
+    candidates = materialize_compact(candidates.select(*place, "exit"))
     entries = landings(candidates).unionByName(starts).distinct()
     jumps, reached = candidates.join(entries.hint("merge"), place, "semi"), starts
     for _ in range(hops.bit_length()):
-        jumps = materialize(jumps).hint("merge")
-        reached = materialize(reached.unionByName(landings(jumps.join(reached, place, "semi"))))
+        jumps = materialize_compact(jumps).hint("merge")
+        onwards = landings(jumps.join(reached, place, "semi"))
+        reached = materialize_compact(reached.unionByName(onwards))
         halfway = jumps.select(
             "path", "size", F.col("offset").alias("origin"), F.col("exit").alias("offset")
         )
