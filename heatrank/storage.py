@@ -42,7 +42,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and continue from a reliable checkpoint of its rows."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    return _without_runaway_estimate(frame.checkpoint())
 
 
 def materialize_measured(frame: DataFrame, metric: Column) -> tuple[DataFrame, Any]:
@@ -83,6 +83,21 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
+    """Let Spark forget its estimate of a checkpoint's size once that no longer fits 64 bits.
+
+    A checkpoint inherits the estimate of its plan, and a join multiplies those of its sides. In a
+    loop, the number of digits so grows exponentially, until planning takes longer than the work.
+    """
+    rows, session = stored._jdf, stored.sparkSession
+    if rows.queryExecution().analyzed().stats().sizeInBytes() < 2**63:
+        return stored
+    plain = session._jsparkSession.internalCreateDataFrame(
+        rows.queryExecution().toRdd(), rows.schema(), False
+    )
+    return DataFrame(plain, session)
+
+
 class Folders:
     """Checks and creates folders on the file system of ``root``, whichever Spark can reach."""
 
