@@ -45,7 +45,8 @@ class BytePairTokenizer:
     def __init__(self, spark: SparkSession, path: str):
         definition = json.loads(Path(path).read_text(encoding="utf-8"))
         _require_plain_byte_level(definition)
-        self._tables = spark.sparkContext.broadcast(_lookup_tables(definition))
+        self._tables = spark.sparkContext.broadcast(_encoding_tables(definition))
+        self._spellings = spark.sparkContext.broadcast(_spellings(definition))
 
     def encode(self, text: Column) -> Column:
         """The ids of a whole text, of any length; null and empty texts give no ids.
@@ -68,13 +69,13 @@ class BytePairTokenizer:
 
         Null and unknown ids add nothing, and bytes that form no character become U+FFFD.
         """
-        tables = self._tables
+        spellings = self._spellings
 
         @F.arrow_udf("string")
         def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for lists in batches:
                 for part in slices(lists):
-                    yield _decode_all(part, tables.value.spellings)
+                    yield _decode_all(part, spellings.value)
 
         return bpe_decode(F.coalesce(ids, F.array()))
 
@@ -167,30 +168,24 @@ def _require_plain_byte_level(definition: dict) -> None:
         raise ValueError("only byte-level BPE without normalisation or affixes is supported")
 
 
-def _lookup_tables(definition: dict) -> SimpleNamespace:
-    vocabulary = definition["model"]["vocab"]
-    added = {token["content"]: token["id"] for token in definition["added_tokens"]}
-    size = max((vocabulary | added).values()) + 1
-    byte_of = {character: byte for byte, character in enumerate(_byte_alphabet())}
+def _added_tokens(definition: dict) -> dict[str, int]:
+    return {token["content"]: token["id"] for token in definition["added_tokens"]}
+
 
-    ranks, products = [{} for _ in range(size)], []
+def _encoding_tables(definition: dict) -> SimpleNamespace:
+    vocabulary, added = definition["model"]["vocab"], _added_tokens(definition)
+    ranks, products = [{} for _ in range(max(vocabulary.values()) + 1)], []
     for rank, pair in enumerate(definition["model"]["merges"]):
         left, right = pair.split(" ") if isinstance(pair, str) else pair
         ranks[vocabulary[left]][vocabulary[right]] = rank
         products.append(vocabulary[left + right])
 
-    spellings = [b""] * (size + 1)
-    for token, number in (vocabulary | added).items():
-        is_bytes = all(character in byte_of for character in token)
-        spellings[number] = bytes(map(byte_of.get, token)) if is_bytes else token.encode()
-
     members = _class_members()
     longest_first = sorted(added, key=len, reverse=True)
     return SimpleNamespace(
-        byte_ids=[vocabulary[character] for character in byte_of],
+        byte_ids=[vocabulary[character] for character in _byte_alphabet()],
         ranks=ranks,
         products=products,
-        spellings=pa.array(spellings, pa.binary()),
         added={token: array("i", [number]).tobytes() for token, number in added.items()},
         added_pattern="(" + ("|".join(map(re.escape, longest_first)) or "(?!)") + ")",
         basic_words=_word_pattern(members, BASIC_PLANE_END),
@@ -199,6 +194,17 @@ def _lookup_tables(definition: dict) -> SimpleNamespace:
     )
 
 
+def _spellings(definition: dict) -> pa.Array:
+    """The bytes of each id, followed by an empty entry for unknown ids."""
+    tokens = definition["model"]["vocab"] | _added_tokens(definition)
+    byte_of = {character: byte for byte, character in enumerate(_byte_alphabet())}
+    spellings = [b""] * (max(tokens.values()) + 2)
+    for token, number in tokens.items():
+        is_bytes = all(character in byte_of for character in token)
+        spellings[number] = bytes(map(byte_of.get, token)) if is_bytes else token.encode()
+    return pa.array(spellings, pa.binary())
+
+
 def _byte_alphabet() -> list[str]:
     """The character for each byte: itself if visible, else the next free one from U+0100."""
     stand_ins = map(chr, range(256, 512))
