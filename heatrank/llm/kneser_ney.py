@@ -45,11 +45,12 @@ Counts = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """A task holds one shard's n-grams; allow about one shard per 20 million trusted words."""
+    """The model has a shard, and scoring a task, for every ``task_bytes`` of text."""
 
     order: int = 3
     symbols: int = 4_096
-    shards: int = 8
+    least_shards: int = 8
+    task_bytes: int = 32 * 2**20
 
     def __post_init__(self) -> None:
         if self.order < 2 or self.order * (self.symbols - 1).bit_length() + TEXT_BITS > 63:
@@ -71,6 +72,7 @@ class LanguageModel:
 
     settings: ModelSettings
     alphabet: Alphabet
+    shards: int
     counts: DataFrame
     smoothing: Smoothing
 
@@ -78,8 +80,9 @@ class LanguageModel:
     def train(cls, texts: DataFrame, settings: ModelSettings = ModelSettings()) -> "LanguageModel":
         """Count every n-gram of the non-null column ``text``. No text gives a uniform model."""
         alphabet = Alphabet.learn(texts, settings.symbols)
-        counts = materialize(_count_ngrams(texts, alphabet, settings))
-        return cls(settings, alphabet, counts, _estimate(counts, alphabet, settings.order))
+        shards = max(settings.least_shards, _tasks_for(texts, settings))
+        counts = materialize(_count_ngrams(texts, alphabet, settings.order, shards))
+        return cls(settings, alphabet, shards, counts, _estimate(counts, alphabet, settings.order))
 
     def perplexities(self, texts: DataFrame) -> DataFrame:
         """For each ``key``, the ``perplexity`` of its non-null ``text`` and its ``words``.
@@ -87,22 +90,22 @@ class LanguageModel:
         Every word and the text's end are scored. An unknown word is as unlikely as the unknown
         symbol followed by a guess among all symbols. Rows that repeat a key must repeat its text.
         """
-        alphabet, settings, smoothing = self.alphabet, self.settings, self.smoothing
-        key_type = texts.schema["key"].dataType
-        partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        lanes = math.ceil(2 * partitions / settings.shards)
+        alphabet, shards, smoothing = self.alphabet, self.shards, self.smoothing
+        order, key_type = self.settings.order, texts.schema["key"].dataType
 
         # Every shard is copied to several lanes, which splits the requests for frequent words.
+        # Each copy serves as much text as it was counted from, so copying stays in proportion.
+        lanes = max(1, math.ceil(_tasks_for(texts, self.settings) / shards))
         request_schema = StructType.fromDDL("shard bigint, ngrams binary")
         requests = texts.select("key", "text").mapInArrow(
-            lambda batches: _requests(batches, alphabet, settings),
+            lambda batches: _requests(batches, alphabet, order, shards),
             request_schema.add("keys", ArrayType(key_type)),
         )
         requests = requests.withColumn("lane", F.spark_partition_id() % lanes)
         copies = self.counts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         met = (
             copies.unionByName(requests, allowMissingColumns=True)
-            .repartition(partitions, "shard", "lane")
+            .repartition(shards * lanes, "shard", "lane")
             .sortWithinPartitions("shard", F.col("counts").isNull())
         )
         sums = StructType.fromDDL("cost bigint, ngrams bigint, ends bigint")
@@ -149,18 +152,23 @@ def modified_discounts(counts_of_counts: Sequence[int]) -> np.ndarray:
     return np.array(FALLBACK_DISCOUNTS)
 
 
-def _count_ngrams(texts: DataFrame, alphabet: Alphabet, settings: ModelSettings) -> DataFrame:
+def _tasks_for(texts: DataFrame, settings: ModelSettings) -> int:
+    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0]
+    return math.ceil((size or 0) / settings.task_bytes)
+
+
+def _count_ngrams(texts: DataFrame, alphabet: Alphabet, order: int, shards: int) -> DataFrame:
     def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"], TEXT_SLICE_BYTES):
-                ngrams = alphabet.ngrams(part, settings.order)[0]
-                for shard, at in _by_shard(ngrams, alphabet.bits, settings.shards):
+                ngrams = alphabet.ngrams(part, order)[0]
+                for shard, at in _by_shard(ngrams, alphabet.bits, shards):
                     yield _counts_row(shard, np.unique(ngrams[at], return_counts=True))
 
     counts = texts.select("text").mapInArrow(count_slices, COUNTS_SCHEMA)
     grouped = counts.withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
     partly_merged = _merge(grouped.repartition("shard", "group"))
-    return _merge(partly_merged.repartition(settings.shards, "shard"))
+    return _merge(partly_merged.repartition(shards, "shard"))
 
 
 def _merge(counts: DataFrame) -> DataFrame:
@@ -221,7 +229,7 @@ def _adjusted(counts: Counts, top: int, bits: int) -> dict[int, Counts]:
 
 
 def _requests(
-    batches: Iterable[pa.RecordBatch], alphabet: Alphabet, settings: ModelSettings
+    batches: Iterable[pa.RecordBatch], alphabet: Alphabet, order: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
     """For each slice of texts and each shard, the n-grams to score and the keys of their texts."""
     parts = (
@@ -231,8 +239,8 @@ def _requests(
         for start in range(0, len(part), 2**TEXT_BITS)
     )
     for part in parts:
-        ngrams, owners = alphabet.ngrams(part["text"], settings.order)
-        for shard, at in _by_shard(ngrams, alphabet.bits, settings.shards):
+        ngrams, owners = alphabet.ngrams(part["text"], order)
+        for shard, at in _by_shard(ngrams, alphabet.bits, shards):
             asks = np.bincount(owners[at], minlength=len(part)) > 0
             numbered = np.sort(ngrams[at] << TEXT_BITS | (np.cumsum(asks) - 1)[owners[at]])
             keys = pa.ListArray.from_arrays([0, asks.sum()], part["key"].filter(asks))

@@ -73,13 +73,13 @@ def test_words_stand_for_themselves_their_shape_or_the_unknown():
 def test_sharded_perplexities_equal_the_textbook_ones(spark, many_partitions, order):
     generator = random.Random(order)
     training = [prose(generator, generator.randrange(1, 60)) for _ in range(80)] + [""]
-    asked = [prose(generator, 20) for _ in range(10)] + training[:3] + AWKWARD_TEXTS[1:8]
-    settings = ModelSettings(order, symbols=60, shards=5)
+    asked = [prose(generator, 400) for _ in range(10)] + training[:3] + AWKWARD_TEXTS[1:8]
+    settings = ModelSettings(order, symbols=60, least_shards=1, task_bytes=2_000)
     model = LanguageModel.train(documents(spark, enumerate(training)), settings)
     textbook = TextbookModel(training, model.alphabet, order)
     context = textbook.ngrams(training[0])[1][:-1]
     total = sum(textbook.probability((*context, last)) for last in range(1, model.alphabet.size))
-    assert total == pytest.approx(1)
+    assert total == pytest.approx(1) and model.shards > 3
 
     scored = rows_of(model.perplexities(documents(spark, enumerate(asked)).toDF("key", "text")))
     expected = [textbook.perplexity(text) for text in asked]
