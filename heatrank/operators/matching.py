@@ -4,21 +4,30 @@ Members that cost the same to everyone, such as towns on one spot, form a group
 by id. Only groups are linked, so two crowds never turn into all their pairs.
 """
 
-from collections.abc import Iterator, Sequence
+import sys
+from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator, Sequence
+from heapq import heapify, heappop, heappush
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from heatrank.operators.graph import connected_components
 from heatrank.operators.lookup import Lookup, join_lookup
 from heatrank.operators.numbering import number_rows
 from heatrank.operators.relational import union_all
-from heatrank.storage import materialize_measured
+from heatrank.storage import materialize, materialize_counted
+
+# Send this module's functions along with the tasks, so that executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A few parallel steps settle nearly everything. What is left are chains in which each pair waits
-# for the one before, and a step per pair would be slow. Once these are few, one task walks them.
-LEAST_STEPS = 4
-LEFTOVER_CANDIDATES = 1_000_000
+# for the one before, and a step per pair would be slow. Each of those is walked in a task.
+PARALLEL_STEPS = 4
 
 
 class Side:
@@ -60,11 +69,17 @@ class Side:
         heads = self.queues.join(moved, [*self.group, self.turn], balanced=True)
         return heads.select(*links.columns)
 
-    def each_waiting_member(self, links: DataFrame) -> DataFrame:
-        """Each link once for every free member of its group, and not only for the head."""
-        heads = links.drop(self.id).withColumnRenamed(self.turn, "head")
-        members = self.queues.join(heads, self.group, balanced=True)
-        return members.where(F.col(self.turn) >= F.col("head")).drop("head")
+    def node(self) -> Column:
+        """A link's group as a graph node, named by the side and the head of the queue."""
+        return F.concat(F.lit(f"{self.id}="), F.col(self.id).cast("string"))
+
+    def waiting_members(self, links: DataFrame) -> DataFrame:
+        """The free members of the linked groups, each once, with ``component`` and ``node``."""
+        heads = links.select(
+            "component", *self.group, self.node().alias("node"), F.col(self.turn).alias("head")
+        )
+        members = join_lookup(self.queues.frame, heads.distinct(), self.group)
+        return members.where(F.col(self.turn) >= F.col("head")).select("component", "node", self.id)
 
 
 def greedy_matching(links: DataFrame, left: Side, right: Side) -> DataFrame:
@@ -72,18 +87,16 @@ def greedy_matching(links: DataFrame, left: Side, right: Side) -> DataFrame:
 
     ``links`` joins rows of the two sides' :meth:`Side.groups` and gives each a ``cost``.
     """
-    candidates = F.sum(left.waiting().cast("double") * right.waiting())
-    links, remaining = materialize_measured(links, candidates)
+    links, remaining = materialize_counted(links)
     if not remaining:
         return links.select(left.id, right.id)
     settled = []
-    while remaining and (len(settled) < LEAST_STEPS or remaining > LEFTOVER_CANDIDATES):
+    while remaining and len(settled) < PARALLEL_STEPS:
         deals = Lookup(_certain_deals(links, left, right))
         settled.append(deals.frame)
-        advanced = right.advance(left.advance(links, deals), deals)
-        links, remaining = materialize_measured(advanced, candidates)
+        links, remaining = materialize_counted(right.advance(left.advance(links, deals), deals))
     pairs = _members_of(union_all(settled), left, right)
-    return pairs.unionByName(_one_by_one(links, left, right)) if remaining else pairs
+    return pairs.unionByName(_by_component(links, left, right)) if remaining else pairs
 
 
 def _certain_deals(links: DataFrame, left: Side, right: Side) -> DataFrame:
@@ -113,19 +126,41 @@ def _members_of(deals: DataFrame, left: Side, right: Side) -> DataFrame:
     return named.select(left.id, right.id)
 
 
-def _one_by_one(links: DataFrame, left: Side, right: Side) -> DataFrame:
-    """Match a bounded number of leftover candidates by going through them in order."""
-
-    def take_free(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken = set()
-        for batch in batches:
-            is_taken = []
-            for ends in batch.to_pylist():
-                is_taken.append(taken.isdisjoint(ends.items()))
-                if is_taken[-1]:
-                    taken.update(ends.items())
-            yield batch.filter(pa.array(is_taken, pa.bool_()))
-
-    candidates = right.each_waiting_member(left.each_waiting_member(links)).repartition(1)
-    ordered = candidates.sortWithinPartitions("cost", left.id, right.id).select(left.id, right.id)
-    return ordered.mapInArrow(take_free, ordered.schema)
+def _by_component(links: DataFrame, left: Side, right: Side) -> DataFrame:
+    """Settle each connected set of links by itself, since no other can affect it."""
+    links = links.withColumns({"node": left.node(), "other": right.node()})
+    components = connected_components(links.select("node", "other"))
+    links = materialize(join_lookup(links, components, ["node"]))
+    members = left.waiting_members(links).unionByName(
+        right.waiting_members(links), allowMissingColumns=True
+    )
+    ids = [left.id, right.id]
+
+    def settle(edges: pa.Table, waiting: pa.Table) -> pa.Table:
+        queues = defaultdict(deque)
+        for name in ids:
+            for member in waiting.select(["node", name]).drop_null().sort_by(name).to_pylist():
+                queues[member["node"]].append(member[name])
+        pairs = _walk(edges.sort_by("cost").to_pylist(), queues)
+        rows = [dict(zip(ids, pair, strict=True)) for pair in pairs]
+        return pa.Table.from_pylist(rows, waiting.select(ids).schema)
+
+    edges = links.select("component", "cost", "node", "other").groupBy("component")
+    met = edges.cogroup(materialize(members).groupBy("component"))
+    return met.applyInArrow(settle, members.select(*ids).schema)
+
+
+def _walk(links: Iterable[dict], queues: dict[str, deque]) -> Iterator[tuple]:
+    """Pair the heads of linked queues, by cost and among equal costs by their ids."""
+    for _, tied in groupby(links, itemgetter("cost")):
+        partners = defaultdict(list)
+        for link in tied:
+            partners[link["node"]].append(queues[link["other"]])
+        heads = [(queues[node][0], node) for node in partners if queues[node]]
+        heapify(heads)
+        while heads:
+            _, node = heappop(heads)
+            if free := [queue for queue in partners[node] if queue]:
+                yield queues[node].popleft(), min(free, key=itemgetter(0)).popleft()
+                if queues[node]:
+                    heappush(heads, (queues[node][0], node))

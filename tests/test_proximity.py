@@ -11,7 +11,7 @@ from heatrank.operators.proximity import join_in_box, join_in_radius
 from heatrank.operators.smoothing import Kernel, Neighbourhoods
 from heatrank.plans.assignment_sql import BOX_DISTANCE, BOX_PAIRS
 from heatrank.plans.geography import one_station_per_town
-from tests.support import assert_same_rows, frame, rows_of, run_sql, write_dataset
+from tests.support import assert_same_rows, frame, plan_of, rows_of, run_sql, write_dataset
 
 POINTS = "point int, latitude double, longitude double"
 CENTRES = "centre int, lat double, lon double"
@@ -159,3 +159,26 @@ def test_a_long_chain_in_which_each_pair_waits_for_the_last(spark, tmp_path):
     )
     expected = [(n, None, f"S{n:03}") for n in range(1000)]
     assert_same_rows(one_station_per_town(spark, data_dir), expected)
+
+
+def test_separate_long_chains_are_settled_apart(spark, tmp_path):
+    spots = [(chain * 100 + n, 10.0 + chain, n / 8) for chain in range(30) for n in range(40)]
+    data_dir = write_dataset(
+        tmp_path,
+        gazetteer=[(number, None, lat, lon, "Stadt") for number, lat, lon in spots],
+        station_list=[(f"S{number:04}", lat, lon + 1 / 16) for number, lat, lon in spots],
+    )
+    result = one_station_per_town(spark, data_dir)
+    assert "hashpartitioning(component" in plan_of(result)
+    assert "SinglePartition" not in plan_of(result)
+    assert_same_rows(result, paired_one_by_one(data_dir))
+
+
+def test_a_crowd_between_two_equally_near_crowds_takes_from_both_in_turn(spark, tmp_path):
+    data_dir = write_dataset(
+        tmp_path,
+        gazetteer=[(number, None, 0.0, 0.0, "Stadt") for number in range(20_000)],
+        station_list=[(f"S{n:05}", 0.0, (-1) ** n / 32) for n in range(30_000)],
+    )
+    expected = [(n, None, f"S{n:05}") for n in range(20_000)]
+    assert_same_rows(one_station_per_town(spark, data_dir), expected)
