@@ -53,14 +53,30 @@ def test_each_file_gives_all_its_lines_or_one_error(manifest, warehouse):
 def test_strict_mode_fails_the_job(manifest):
     missing = manifest.where(F.col("url").endswith("missing.csv"))
     with pytest.raises(Exception, match="missing.csv: not_found"):
-        remote.fetch_lines(missing, strict=True, address=F.col("mirror"))
+        remote.fetch_lines(missing, strict=True, address=F.col("mirror")).collect()
+
+
+def test_the_list_and_not_the_cluster_decides_the_number_of_tasks(spark):
+    long_list = spark.range(0, 400, 1, 1).selectExpr("id AS file_id", "string(NULL) AS url")
+    fetched = remote.fetch_lines(long_list, urls_per_task=20)
+    per_task = fetched.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert_same_rows(per_task, [(task, 20) for task in range(20)])
+
+
+@pytest.mark.parametrize(("end", "lines"), [(None, LONG_FILE), (-4, [None])])
+def test_a_file_too_large_to_hold_back_is_still_all_or_nothing(tmp_path, monkeypatch, end, lines):
+    monkeypatch.setattr(remote, "HELD_BYTES", 1_000)
+    (tmp_path / "large.gz").write_bytes(LONG_GZIP[:end])
+    batches = remote.fetch_whole_file(file_id=1, url=(tmp_path / "large.gz").as_uri())
+    assert [line for batch in batches for line in batch["line"].to_pylist()] == lines
 
 
 class Response(io.BytesIO):
     """Stands in for an HTTP response, of which ``length`` bytes never arrive."""
 
-    def __init__(self, body, length=0):
+    def __init__(self, body, length=0, content_encoding="identity"):
         super().__init__(body)
+        self.headers = {"Content-Encoding": content_encoding}
         self.length = length
 
 
@@ -72,6 +88,7 @@ def status(code):
     ("replies", "last_row"),
     [
         ([status(503), TimeoutError(), Response(b"a\n")], ("a", None)),
+        ([Response(gzip.compress(b"a\n"), content_encoding="GZIP")], ("a", None)),
         ([status(404)], (None, "not_found")),
         ([status(500)] * 3, (None, "unreachable")),
         ([Response(b"a\n", length=10)], (None, "unreachable")),
