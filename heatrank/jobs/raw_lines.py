@@ -11,9 +11,9 @@ from heatrank.plans.assignment import stations_near_towns
 from heatrank.rules import DAILY_HIGH
 from heatrank.sinks.warehouse import Table, Warehouse
 from heatrank.sources.dataset import LINES_SCHEMA, Dataset
-from heatrank.sources.delimited import parse_delimited, parse_with_header
+from heatrank.sources.delimited import parse_delimited
 from heatrank.sources.fields import REJECT_REASON, Field, accepted, rejected
-from heatrank.sources.inference import column_types, field_spans, infer_fields
+from heatrank.sources.inference import column_types, field_spans, scan_with_header
 from heatrank.sources.weather_files import (
     GAZETTEER_DELIMITER,
     OBSERVATION_FIELDS,
@@ -40,10 +40,7 @@ def infer_fixed_width_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """All well-formed entries of the gazetteer files, with every column in its inferred type."""
-    lines = Dataset(spark, data_dir)["gazetteer_lines"]
-    fields = infer_fields(lines, GAZETTEER_DELIMITER)
-    parsed = parse_with_header(lines, fields, GAZETTEER_DELIMITER)
-    return accepted(parsed).select([field.column() for field in fields])
+    return scan_with_header(Dataset(spark, data_dir)["gazetteer_lines"], GAZETTEER_DELIMITER)
 
 
 def scan_fixed_width(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """Layouts of files that declare none, inferred from all their lines rather than a sample."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatrank.functions.parsing import empty_to_null, plain_decimal, plain_integer
 from heatrank.operators.lookup import join_lookup
 from heatrank.operators.series import group_runs
 from heatrank.sources.delimited import headers, split_under_header
-from heatrank.sources.fields import Field, accepted
+from heatrank.sources.fields import CONVERTER_OF_TYPE, Field, accepted
 
 
 def column_types(lines: DataFrame, delimiter: str = ",", quoted: bool = True) -> DataFrame:
@@ -18,19 +19,65 @@ def column_types(lines: DataFrame, delimiter: str = ",", quoted: bool = True) ->
 
     ``filled`` counts its fields that have text, and ``non_numeric`` those that are no number.
     """
-    split = accepted(split_under_header(lines, delimiter, quoted))
+    cells = _cells(lines, delimiter, quoted).withColumn("column_name", F.col("column.name"))
+    return _narrowest_types(cells, "column_name").drop("position")
+
+
+def scan_with_header(lines: DataFrame, delimiter: str = ",", quoted: bool = True) -> DataFrame:
+    """All well-formed lines of headed files, with every column in its type and in header order.
+
+    Any header will do. A name that is taken, in whatever case, gets the first free suffix from
+    ``_2`` on, and an empty one becomes ``unnamed``.
+    """
+    found = _narrowest_types(_cells(lines, delimiter, quoted), "column").collect()
+    found.sort(key=lambda row: (row.position, row.column))
+    typed = []
+    for row, name in zip(found, _distinct_names([row.column.name for row in found]), strict=True):
+        wanted = F.struct(*(F.lit(value).alias(key) for key, value in row.column.asDict().items()))
+        index = (F.array_position("_header", wanted) - 1).cast("int")
+        text = empty_to_null(F.get("_fields", index))
+        typed.append(CONVERTER_OF_TYPE[row.inferred_type](text).alias(name))
+    return accepted(split_under_header(lines, delimiter, quoted, _told_apart)).select(*typed)
+
+
+def _told_apart(header: Column) -> Column:
+    """Each of a header's names with the number of times that it has come before."""
+
+    def column(name: Column, index: Column) -> Column:
+        repeats = F.size(F.filter(F.slice(header, 1, index), lambda other: other == name))
+        return F.struct(name.alias("name"), repeats.alias("repeats"))
+
+    return F.transform(header, column)
+
+
+def _distinct_names(names: Sequence[str]) -> Iterator[str]:
+    given, taken = {name.lower() for name in names}, set()
+    for name in names:
+        choice = stem = name or "unnamed"
+        if stem.lower() in taken:
+            numbered = (f"{stem}_{number}" for number in count(2))
+            choice = next(free for free in numbered if free.lower() not in given | taken)
+        taken.add(choice.lower())
+        yield choice
+
+
+def _cells(lines: DataFrame, delimiter: str, quoted: bool) -> DataFrame:
+    """The ``text`` of every field under its ``column``, and each header entry's ``position``."""
+    split = accepted(split_under_header(lines, delimiter, quoted, _told_apart))
     cells = split.select(F.inline(F.arrays_zip("_header", "_fields"))).select(
-        F.col("_header").alias("column_name"), empty_to_null(F.col("_fields")).alias("text")
+        F.col("_header").alias("column"), empty_to_null(F.col("_fields")).alias("text")
     )
-    names = headers(lines, delimiter, quoted).select(F.explode("_header").alias("column_name"))
-    counts = (
-        cells.unionByName(names, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(
-            F.count("text").alias("filled"),
-            F.count(plain_decimal(F.col("text"))).alias("decimals"),
-            F.count(plain_integer(F.col("text"))).alias("integers"),
-        )
+    entries = F.posexplode(_told_apart(F.col("_header"))).alias("position", "column")
+    names = headers(lines, delimiter, quoted).select(entries)
+    return cells.unionByName(names, allowMissingColumns=True)
+
+
+def _narrowest_types(cells: DataFrame, key: str) -> DataFrame:
+    counts = cells.groupBy(key).agg(
+        F.count("text").alias("filled"),
+        F.count(plain_decimal(F.col("text"))).alias("decimals"),
+        F.count(plain_integer(F.col("text"))).alias("integers"),
+        F.min("position").alias("position"),
     )
     non_numeric = F.col("filled") - F.col("decimals")
     inferred = (
@@ -39,7 +86,7 @@ def column_types(lines: DataFrame, delimiter: str = ",", quoted: bool = True) ->
         .otherwise("double")
     )
     return counts.select(
-        "column_name", inferred.alias("inferred_type"), "filled", non_numeric.alias("non_numeric")
+        key, inferred.alias("inferred_type"), "filled", non_numeric.alias("non_numeric"), "position"
     )
 
 
@@ -67,12 +114,6 @@ def field_spans(lines: DataFrame) -> DataFrame:
     return filled.groupBy(*spans.columns).agg(F.sum("count").alias("filled_lines"))
 
 
-def infer_fields(lines: DataFrame, delimiter: str = ",", quoted: bool = True) -> list[Field]:
-    """The fields to parse headed files with, in the order of their names."""
-    types = column_types(lines, delimiter, quoted).collect()
-    return [Field(row.column_name, row.inferred_type) for row in sorted(types)]
-
-
 def infer_spans(lines: DataFrame, fields: Sequence[Field]) -> list[Field]:
     """Give ``fields``, from left to right, the spans found in files that share one layout.
 

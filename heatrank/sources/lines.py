@@ -10,32 +10,25 @@ from pyspark.sql import functions as F
 
 from heatrank.operators.numbering import number_as_laid_out
 from heatrank.sources.remote import UTF8, fetch_lines, is_web_address
+from heatrank.storage import materialize
 
-# One task has to unpack a whole gzip file. Above this size it leaves the parsing to others.
-LARGE_GZIP_BYTES = 32 * 2**20
+ENCODINGS = (UTF8, "ISO-8859-1")
 
 
-def read_lines(
-    spark: SparkSession,
-    source: str,
-    encoding: str = UTF8,
-    large_gzip_bytes: int = LARGE_GZIP_BYTES,
-) -> DataFrame:
-    """The ``file_name`` and ``line`` of every line of a source."""
+def read_lines(spark: SparkSession, source: str, encoding: str = UTF8) -> DataFrame:
+    """The ``file_name`` and ``line`` of every line of a source.
+
+    Nothing is shuffled, so lines are parsed and filtered by the task that unpacks them.
+    """
     if is_web_address(source):
         return _download(spark, source, encoding).drop("line_no")
-    text = spark.read.text(source, recursiveFileLookup=True)
-    name, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
-    is_large = name.endswith(".gz") & (size > large_gzip_bytes)
-    # Both conditions are settled when the files are listed, so no file is read twice.
-    large = text.where(is_large).select(*_named_line(encoding)).hint("rebalance")
-    return text.where(~is_large).select(*_named_line(encoding)).unionByName(large)
+    return spark.read.text(source, recursiveFileLookup=True).select(*_named_line(encoding))
 
 
 def read_numbered_lines(spark: SparkSession, source: str, encoding: str = UTF8) -> DataFrame:
     """Like :func:`read_lines`, with ``line_no`` counting from 1 in each file."""
     if is_web_address(source):
-        return _download(spark, source, encoding)
+        return materialize(_download(spark, source, encoding))
     text = spark.read.text(source, recursiveFileLookup=True)
     blocks = text.select(*_named_line(encoding), "_metadata.file_block_start")
     numbered = number_as_laid_out(blocks, ["file_name"], F.col("file_block_start"), "line_no")
@@ -59,4 +52,4 @@ def _named_line(encoding: str) -> list[Column]:
 def _download(spark: SparkSession, url: str, encoding: str) -> DataFrame:
     manifest = spark.createDataFrame(pa.table({"file_id": [0], "url": [url]}))
     lines = fetch_lines(manifest, strict=True, encoding=encoding)
-    return lines.select(F.col("url").alias("file_name"), "line_no", "line").hint("rebalance")
+    return lines.select(F.col("url").alias("file_name"), "line_no", "line")

@@ -9,6 +9,7 @@ from heatrank.sources.delimited import parse_delimited, parse_with_header
 from heatrank.sources.fields import Field
 from heatrank.sources.fixed_width import parse_fixed_width
 from heatrank.sources.lines import read_lines
+from heatrank.sources.remote import UTF8
 
 YEAR_PLACEHOLDER = "{year}"
 
@@ -30,6 +31,7 @@ STATION_FIELDS = (
 )
 
 # Observations are comma-separated, with no header and no quoting.
+OBSERVATION_DELIMITER = ","
 OBSERVATION_FIELDS = (
     Field("station_id"),
     Field("obs_date", "date", reject_as="bad_date", required=True),
@@ -42,9 +44,9 @@ OBSERVATION_FIELDS = (
 )
 
 
-def parse_gazetteer(lines: DataFrame) -> DataFrame:
+def parse_gazetteer(lines: DataFrame, delimiter: str = GAZETTEER_DELIMITER) -> DataFrame:
     """Parse numbered gazetteer lines."""
-    return parse_with_header(lines, GAZETTEER_FIELDS, GAZETTEER_DELIMITER)
+    return parse_with_header(lines, GAZETTEER_FIELDS, delimiter)
 
 
 def parse_stations(lines: DataFrame) -> DataFrame:
@@ -53,11 +55,13 @@ def parse_stations(lines: DataFrame) -> DataFrame:
 
 
 def parse_observations(
-    lines: DataFrame, converters: Mapping[str, Converter] | None = None
+    lines: DataFrame,
+    converters: Mapping[str, Converter] | None = None,
+    delimiter: str = OBSERVATION_DELIMITER,
 ) -> DataFrame:
     """Parse observation lines, whose dates are ``yyyyMMdd`` unless a converter says otherwise."""
     converters = {"obs_date": compact_date, **(converters or {})}
-    return parse_delimited(lines, OBSERVATION_FIELDS, converters=converters)
+    return parse_delimited(lines, OBSERVATION_FIELDS, delimiter, converters=converters)
 
 
 def source_of_year(template: str, year: int) -> str:
@@ -67,6 +71,13 @@ def source_of_year(template: str, year: int) -> str:
     return template.replace(YEAR_PLACEHOLDER, f"{year:04d}")
 
 
-def read_observation_year(spark: SparkSession, template: str, year: int) -> DataFrame:
+def read_observation_year(
+    spark: SparkSession,
+    template: str,
+    year: int,
+    encoding: str = UTF8,
+    delimiter: str = OBSERVATION_DELIMITER,
+) -> DataFrame:
     """Parse one year's observation files, opening no others."""
-    return parse_observations(read_lines(spark, source_of_year(template, year)))
+    lines = read_lines(spark, source_of_year(template, year), encoding)
+    return parse_observations(lines, delimiter=delimiter)

@@ -11,7 +11,7 @@ from heatrank.jobs.raw_lines import scan_delimited
 from heatrank.sources.delimited import parse_delimited, parse_with_header
 from heatrank.sources.fields import Field
 from heatrank.sources.fixed_width import parse_fixed_width
-from heatrank.sources.inference import infer_spans
+from heatrank.sources.inference import infer_spans, scan_with_header
 from heatrank.sources.lines import read_lines, read_numbered_lines
 from heatrank.sources.weather_files import parse_observations
 from tests.support import assert_same_rows, lines_frame, numbered, rows_of, setting, write_dataset
@@ -31,7 +31,7 @@ def test_large_and_small_gzip_files_are_each_read_once(spark, tmp_path):
     lines = [str(number) for number in range(5000)]
     (tmp_path / "large.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
     (tmp_path / "small.gz").write_bytes(gzip.compress(b"small"))
-    result = read_lines(spark, str(tmp_path / "*.gz"), large_gzip_bytes=1000)
+    result = read_lines(spark, str(tmp_path / "*.gz"))
     assert_same_rows(result.select("line"), [(line,) for line in [*lines, "small"]])
 
 
@@ -106,3 +106,20 @@ def test_a_table_survives_being_written_as_text_and_inferred(spark, tmp_path):
     result = scan_delimited(spark, data_dir)
     assert result.dtypes == [("area", "double"), ("count", "bigint"), ("name", "string")]
     assert_same_rows(result, rows)
+
+
+def test_any_header_keeps_all_rows_and_columns_in_its_order(spark):
+    header = "zone,reject_reason,line,name,NAME,name,name_2,,a.b,_fields"
+    lines = lines_frame(spark, first=[header, "1,2,3,a,b,c,d,e,f,g"], second=["zone,other", "4,h"])
+    result = scan_with_header(lines)
+    assert result.columns == [
+        *("zone", "other", "reject_reason", "line", "name", "NAME_3", "name_4", "name_2"),
+        *("unnamed", "a.b", "_fields"),
+    ]
+    assert rows_of(result) == [(1, None, 2, 3, *"abcdefg"), (4, "h", *[None] * 9)]
+
+
+def test_declared_fields_may_not_clash(spark):
+    for names in (["reject_reason"], ["name", "NAME"]):
+        with pytest.raises(ValueError, match="must differ"):
+            parse_delimited(lines_frame(spark, file=["a"]), [Field(name) for name in names])
