@@ -1,6 +1,14 @@
 """The queries that the command line offers. Each takes a session and a folder of input tables."""
 
-from heatrank.jobs import corrections, increments, publish, raw_lines, relocations, summaries
+from heatrank.jobs import (
+    corrections,
+    exports,
+    increments,
+    publish,
+    raw_lines,
+    relocations,
+    summaries,
+)
 from heatrank.models import city_climate, forecast, homogenization, imputation, surface
 from heatrank.plans import (
     approximate,
@@ -29,6 +37,7 @@ _QUERIES = (
     rank_variants.hotness_margin_sweep,
     rank_variants.city_rank_quality_checked,
     readings.readings_with_city,
+    exports.climate_report,
     daily.city_daily_temperature,
     daily.hot_day_flags,
     daily.temperature_rollup,

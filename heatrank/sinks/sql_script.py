@@ -1,41 +1,100 @@
 """Runs a caller's SQL statements over stored tables."""
 
-from collections.abc import Iterable, Mapping
+import re
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from heatrank.sinks.catalog import CatalogSchema
 from heatrank.sinks.names import checked_name
 
+Script = str | Path | Iterable[str]
+
+# A raw string, a string, a quoted name, a line comment, the start of a comment, or anything else.
+TOKEN = re.compile(
+    r"""[rR]'[^']*'|[rR]"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*|\w+|\S""",
+    re.DOTALL,
+)
+COMMENT_MARK = re.compile(r"/\*|\*/")
+
+
+def statements_of(script: Script) -> Iterator[str]:
+    """The statements of a text, a file or a list.
+
+    Semicolons in strings, quoted names and comments end none, and comments alone are none.
+    """
+    text = script.read_text(encoding="utf-8") if isinstance(script, Path) else script
+    if not isinstance(text, str):
+        yield from text
+        return
+    start = position = open_comments = 0
+    has_code = False
+    while token := (COMMENT_MARK if open_comments else TOKEN).search(text, position):
+        position = token.end()
+        if token[0] in ("/*", "*/"):
+            open_comments += 1 if token[0] == "/*" else -1
+        elif token[0] == ";":
+            if has_code:
+                yield text[start : token.start()].strip()
+            start, has_code = position, False
+        else:
+            has_code |= not token[0].startswith("--")
+    if has_code or open_comments:
+        yield text[start:].strip()
+
+
+def run_statements(
+    spark: SparkSession, script: Script, parameters: Mapping[str, object] | None = None
+) -> DataFrame | None:
+    """Run a script's statements in order, and return the result of the last, if there is one.
+
+    Each parameter becomes a typed SQL variable of its name, which temporary views can use too; no
+    value is ever pasted into a statement.
+    """
+    for name, value in (parameters or {}).items():
+        variable = checked_name(name, "parameter")
+        spark.sql(f"DECLARE OR REPLACE VARIABLE {variable} DEFAULT :value", {"value": value})
+    result = None
+    for statement in statements_of(script):
+        result = spark.sql(statement)
+    return result
+
 
 def run_script(
     schema: CatalogSchema,
-    statements: Iterable[str],
-    inputs: Mapping[str, str] | None = None,
+    script: Script,
+    inputs: Mapping[str, str | DataFrame] | None = None,
     parameters: Mapping[str, object] | None = None,
 ) -> None:
-    """Run Spark SQL statements in order, with ``schema`` as the current schema.
-
-    ``inputs`` gives view names to Parquet paths. Each parameter becomes a typed SQL variable of
-    its name, which temporary views can use too; no value is ever pasted into a statement.
+    """Like :func:`run_statements`, in ``schema`` and with named frames or paths as ``inputs``.
 
     The script has a session of its own. Its views and variables neither hide the caller's nor
     outlive it, even if it fails; only the tables that it creates stay.
     """
     session = _session_like(schema.spark)
     session.catalog.setCurrentDatabase(schema.name)
-    for name, path in (inputs or {}).items():
-        session.read.parquet(path).createTempView(checked_name(name, "input"))
-    for name, value in (parameters or {}).items():
-        variable = checked_name(name, "parameter")
-        session.sql(f"DECLARE VARIABLE {variable} DEFAULT :value", {"value": value})
-    for statement in statements:
-        session.sql(statement)
+    for name, source in (inputs or {}).items():
+        _opened_in(session, source).createTempView(checked_name(name, "input"))
+    run_statements(session, script, parameters)
     for table in schema.spark.catalog.listTables(schema.name):
         if not table.isTemporary:
             schema.spark.catalog.refreshTable(f"{schema.name}.{table.name}")
 
 
+def _opened_in(session: SparkSession, source: str | DataFrame) -> DataFrame:
+    """A Parquet path, or another session's frame, which a global view briefly hands over."""
+    if isinstance(source, str):
+        return session.read.parquet(source)
+    view = f"input_{uuid.uuid4().hex}"
+    source.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 def _session_like(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     inherited = session.conf.getAll

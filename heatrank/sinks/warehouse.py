@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
@@ -15,6 +15,10 @@ from heatrank.storage import Folders, scratch_folder
 
 PartitionValue = int | date
 
+# The one partition of a table that declares none. Spark publishes a partition only when it is
+# completely written, whereas it would empty a plain folder first.
+WHOLE = "whole"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -27,7 +31,7 @@ class Table:
 
     name: str
     schema: str
-    partition: str | None = None
+    partition: str = WHOLE
     derived_as: str | None = None
 
     def columns(self) -> list[str]:
@@ -37,7 +41,7 @@ class Table:
     def stored_schema(self) -> StructType:
         """The declared columns, and the partition column if it is not among them."""
         declared = StructType.fromDDL(self.schema)
-        is_hidden = self.partition and self.partition not in declared.names
+        is_hidden = self.partition not in declared.names
         return declared.add(self.partition, IntegerType()) if is_hidden else declared
 
     def conform(self, frame: DataFrame) -> DataFrame:
@@ -47,15 +51,12 @@ class Table:
 
     def partitions_of(self, frame: DataFrame) -> list[PartitionValue]:
         """The partitions that the rows of ``frame`` fall in: one value per folder."""
-        if self.partition is None:
-            raise ValueError(f"{self.name} has no partitions")
         values = self._with_partition(frame).select(self.partition).distinct()
         return [row[0] for row in values.collect()]
 
     def _with_partition(self, frame: DataFrame) -> DataFrame:
-        if self.derived_as is None:
-            return frame
-        return frame.withColumn(self.partition, F.expr(self.derived_as))
+        derived = "0" if self.partition == WHOLE else self.derived_as
+        return frame if derived is None else frame.withColumn(self.partition, F.expr(derived))
 
 
 class Warehouse:
@@ -102,14 +103,12 @@ class Warehouse:
         """Add rows, creating the table if it is absent."""
         # Under the default attempt number, Hadoop would also publish what a killed job left behind.
         attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
-        writer = _writer(table, _laid_out(table, rows)).options(**attempt)
+        writer = _laid_out(table, rows).write.partitionBy(table.partition).options(**attempt)
         writer.mode("append").parquet(self.path(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace the whole table, and return it as stored."""
-        writer = _writer(table, _laid_out(table, rows)).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path(table))
-        return self.read(table)
+        """Replace the whole table, and return it as stored. A failed write leaves the old rows."""
+        return self._overwrite(table, _laid_out(table, rows), None)
 
     def replace_partitions(
         self,
@@ -132,20 +131,10 @@ class Warehouse:
         checked = typed.withColumn(
             table.partition, F.when(column.isin(list(partitions)), column).otherwise(stray)
         )
-        self.create_if_absent(table)
-        earlier_files = set(self.read(table, partitions).inputFiles())
-        writer = _writer(table, checked).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path(table))
-
-        # Spark replaces only the partitions that it has rows for; the others must end up empty.
-        survivors = earlier_files and earlier_files & set(self.read(table, partitions).inputFiles())
-        passed_over = {PurePosixPath(file).parent.name for file in survivors}
-        for folder in (self.path(table, value) for value in partitions):
-            if PurePosixPath(folder).name in passed_over:
-                typed.drop(table.partition).limit(0).write.mode("overwrite").parquet(folder)
-            else:
-                self._folders.create(folder)
-        return self.read(table, partitions)
+        stored = self._overwrite(table, checked, partitions)
+        for value in partitions:
+            self._folders.create(self.path(table, value))
+        return stored
 
     def replace_partition(
         self, table: Table, rows: DataFrame, partition: PartitionValue, strict: bool = False
@@ -168,12 +157,24 @@ class Warehouse:
             merged = table.conform(kept).unionByName(table.conform(rows))
             self.replace_partitions(table, merged, partitions)
 
+    def _overwrite(
+        self, table: Table, rows: DataFrame, partitions: Collection[PartitionValue] | None
+    ) -> DataFrame:
+        self.create_if_absent(table)
+        earlier_files = set(self.read(table, partitions).inputFiles())
+        writer = rows.write.partitionBy(table.partition).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path(table))
+
+        # Spark replaces only the partitions that it has rows for; the others must end up empty.
+        stored = self.read(table, partitions)
+        survivors = earlier_files and earlier_files & set(stored.inputFiles())
+        for folder in {PurePosixPath(file).parent.name for file in survivors}:
+            nothing = rows.drop(table.partition).limit(0)
+            nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{folder}")
+        return self.read(table, partitions) if survivors else stored
+
 
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     """Typed rows, arranged so that small partitions get one file and large ones many."""
     rows = table.conform(rows)
-    return rows.hint("rebalance", table.partition) if table.partition else rows
-
-
-def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    return rows.write.partitionBy(table.partition) if table.partition else rows.write
+    return rows if table.partition == WHOLE else rows.hint("rebalance", table.partition)

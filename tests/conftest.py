@@ -7,6 +7,7 @@ import pytest
 
 from heatrank.operators.lookup import BROADCAST_SETTING
 from heatrank.session import build_session
+from heatrank.sinks.database import Database
 from heatrank.sinks.warehouse import Warehouse
 from heatrank.sources.dataset import Dataset
 from heatrank.storage import CHECKPOINT_SETTING
@@ -44,6 +45,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -62,6 +65,13 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def database(spark, tmp_path) -> Database:
+    """A new Derby database inside the test's own process."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return Database(spark, f"jdbc:derby:{tmp_path / 'database'};create=true")
+
+
 @pytest.fixture
 def tight_broadcasts(spark):
     """Allow only a few rows to be broadcast, so that small tables take the paths of huge ones."""

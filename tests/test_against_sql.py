@@ -74,7 +74,7 @@ SQL_OF_QUERY = {
     station_history.city_days_by_station_history: station_history_sql.CITY_DAYS_BY_STATION_HISTORY,
     corrections.merge_fixes: corrections_sql.MERGE_FIXES,
     corrections.rank_after_fixes: corrections_sql.RANK_AFTER_FIXES,
-    exports.export_readings: exports_sql.EXPORTED_READINGS,
+    exports.climate_report: exports_sql.CLIMATE_REPORT,
     exports.load_matching: exports_sql.LOAD_MATCHING,
     exports.station_hot_days: exports_sql.STATION_HOT_DAYS,
     increments.baseline_incremental: increments_sql.BASELINE_INCREMENTAL,

@@ -6,12 +6,15 @@ from datetime import date
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
-from heatrank.jobs.exports import embedded_database
+from heatrank.jobs.exports import export_readings, fetch_to_database
+from heatrank.jobs.exports_sql import EXPORTED_READINGS
 from heatrank.sinks.catalog import CatalogSchema
 from heatrank.sinks.database import Database
-from heatrank.sinks.sql_script import run_script
+from heatrank.sinks.sql_script import run_script, statements_of
 from heatrank.sinks.warehouse import Table, Warehouse
-from tests.support import assert_same_rows, data_files, frame, rows_of
+from heatrank.sources.delimited import DelimitedLayout
+from heatrank.sources.fields import Field
+from tests.support import assert_matches_sql, assert_same_rows, data_files, frame, rows_of
 
 ITEM_SCHEMA = "id int, label string"
 FLAT = Table("flat", ITEM_SCHEMA)
@@ -56,13 +59,24 @@ def test_a_stray_row_fails_the_write_and_leaves_the_old_rows(warehouse, items):
     assert data_files(warehouse.root) == before
 
 
+@pytest.mark.parametrize("table", [FLAT, BY_HIDDEN_TENS], ids=lambda table: table.name)
+def test_a_table_is_replaced_only_by_a_complete_write(warehouse, items, table):
+    stored = warehouse.replace(table, items)
+    failing = stored.selectExpr("id", "IF(id = 21, raise_error('made-up failure'), label) AS label")
+    with pytest.raises(Exception, match="made-up failure"):
+        warehouse.replace(table, failing)
+    assert_same_rows(warehouse.read(table), ITEMS)
+    assert_same_rows(warehouse.replace(table, warehouse.read(table).where("id = 11")), [(11, "c")])
+    assert warehouse.replace(table, items.limit(0)).isEmpty()
+
+
 def test_an_append_does_not_publish_the_remains_of_a_killed_job(warehouse, items):
     items.write.parquet(f"{warehouse.path(FLAT)}/_temporary/0/task_of_a_killed_job")
     warehouse.append(FLAT, items)
     assert_same_rows(warehouse.read(FLAT), ITEMS)
 
 
-def test_missing_names_fail_before_any_write(spark, schema, items):
+def test_missing_names_fail_before_any_write(spark, schema, items, database):
     attempts = [
         lambda: Warehouse(spark, ""),
         lambda: CatalogSchema(spark, ""),
@@ -71,7 +85,8 @@ def test_missing_names_fail_before_any_write(spark, schema, items):
         lambda: schema.overwrite("items", None),
         lambda: schema.append("items", items, "id int", columns=["label"]),
         lambda: Database(spark, ""),
-        lambda: embedded_database(spark).append(None, items),
+        lambda: database.append(None, items),
+        lambda: export_readings(spark, "anywhere", None),
     ]
     for attempt in attempts:
         with pytest.raises(ValueError):
@@ -121,10 +136,29 @@ def test_a_script_binds_values_and_leaves_only_its_table(spark, schema, warehous
     spark.catalog.dropTempView("items")
 
 
-def test_a_database_table_returns_what_was_appended(spark):
+def test_only_bare_semicolons_end_statements():
+    statements = [
+        r"""SELECT 'a;b', 'it\'s;', "c;d", r'\', `e;``f`""",
+        "-- a comment; isn't code\nSELECT 1 /* nor; /* this; */ it's; */ - -1",
+        "SELECT '--', '/*'",
+    ]
+    assert list(statements_of(";\n".join(statements))) == statements
+    assert list(statements_of(";; /* only; */ -- comments;")) == []
+
+
+def test_a_script_may_be_one_text_or_a_file(schema, items, tmp_path):
+    text = "DROP TABLE IF EXISTS kept; CREATE TABLE kept AS SELECT id, ';' AS mark FROM items;"
+    (tmp_path / "script.sql").write_text(text.replace("items", "items WHERE id = wanted"))
+    run_script(schema, text, {"items": items})
+    assert schema.read("kept").count() == len(ITEMS)
+    run_script(schema, tmp_path / "script.sql", {"items": items}, {"wanted": 2})
+    assert_same_rows(schema.read("kept"), [(2, ";")])
+
+
+def test_a_database_table_returns_what_was_appended(spark, database):
     rows = [("A ", date(2020, 3, 29), 1.5), ("B" * 200, date(1999, 12, 31), None)] * 2
     readings = frame(spark, "id string, day date, value double", rows)
-    database = replace(embedded_database(spark), batch_size=1, connections=2)
+    database = replace(database, batch_size=1, connections=2)
     for _ in range(2):
         database.append("readings", readings, "id VARCHAR(200)")
     split = ("day", date(2020, 1, 1), date(2020, 12, 31))
@@ -136,17 +170,40 @@ def test_a_database_table_returns_what_was_appended(spark):
     assert rows_of(user_tables) == [("READINGS",)]
 
 
-def test_repeated_tasks_do_not_double_database_rows(spark, items, monkeypatch):
+def test_repeated_tasks_do_not_double_database_rows(database, items, monkeypatch):
     stage = Database._stage
     monkeypatch.setattr(Database, "_stage", lambda *given: (stage(*given), stage(*given)))
-    database = embedded_database(spark)
     database.append("items", items.union(items), "label VARCHAR(10)")
     assert_same_rows(database.read("items"), ITEMS * 2)
 
 
-def test_a_failed_load_adds_no_database_rows(spark, items):
-    database = embedded_database(spark)
+def test_a_failed_load_adds_no_database_rows(spark, database, items):
     too_long = items.union(frame(spark, ITEM_SCHEMA, [(99, "too long")]))
     with pytest.raises(Exception, match="truncation"):
         database.append("items", too_long, "label VARCHAR(1)")
     assert database.read("items").isEmpty()
+
+
+def test_a_replaced_database_table_takes_the_new_columns(database, items):
+    database.replace("items", items)
+    database.replace("items", items.selectExpr("id / 2 AS half").where("half = 1"))
+    assert database.read("items").dtypes == [("half", "double")]
+    assert_same_rows(database.read("items"), [(1.0,)])
+    assert database.read("sys.systables").where("tabletype = 'T'").count() == 1
+
+
+def test_a_failed_download_leaves_the_database_table(spark, database, tmp_path):
+    layout = DelimitedLayout([Field("id", "int"), Field("name")], ";", "ISO-8859-1")
+    path = tmp_path / "towns.csv"
+    path.write_bytes('name;id\n"Köln; alt";1'.encode("latin-1"))
+    urls = frame(spark, "file_id bigint, url string", [(1, path.as_uri()), (2, None)])
+    fetch_to_database(urls.dropna(), layout, database, "towns")
+    with pytest.raises(Exception, match="no_url"):
+        fetch_to_database(urls, layout, database, "towns", columns=["name"])
+    assert_same_rows(database.read("towns"), [(1, "Köln; alt")])
+
+
+@pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir"])
+def test_exported_readings_match_their_sql(spark, request, database, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    assert_matches_sql(export_readings(spark, data_dir, database), EXPORTED_READINGS, data_dir)
