@@ -17,7 +17,9 @@ from heatrank.reports import REPORTS
 from heatrank.rules import DEFAULT_AS_OF, DEFAULT_YEARS
 from heatrank.session import build_session
 from heatrank.sinks.database import Database
+from heatrank.sinks.sql_script import run_statements
 from heatrank.sinks.warehouse import Warehouse
+from heatrank.sources.lines import ENCODINGS
 
 RESULT_TABLES = (CITY_STATIONS, READINGS, DAILY_BASELINE, CITY_RANK)
 
@@ -42,13 +44,17 @@ def _run(options: argparse.Namespace) -> None:
         options.target,
         tuple(options.years),
         options.as_of,
+        options.encoding,
+        options.gazetteer_delimiter,
+        options.observation_delimiter,
     )
     run = workflow.start_run(build_session(), job)
     if options.resume:
         run.resume()
+    elif options.task:
+        run.run(options.task)
     else:
-        for name in [options.task] if options.task else run.tasks:
-            run.run(name)
+        run.run_all()
     run.report().show(len(run.tasks), truncate=False)
 
 
@@ -61,7 +67,18 @@ def _sql(options: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), options.target)
     for table in filter(warehouse.exists, RESULT_TABLES):
         warehouse.read(table).createOrReplaceTempView(table.name)
-    warehouse.spark.sql(options.query).show(options.rows, truncate=False)
+    result = run_statements(warehouse.spark, options.file or options.script, dict(options.set))
+    if result is not None:
+        result.show(options.rows, truncate=False)
+
+
+def _parameter(assignment: str) -> tuple[str, object]:
+    """``name=value``, where the value is a JSON number, boolean or string, or else plain text."""
+    name, value = assignment.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
 
 
 def _export(options: argparse.Namespace) -> None:
@@ -100,6 +117,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--target", required=True, help=target_help)
     run.add_argument("--years", type=int, nargs="+", default=DEFAULT_YEARS)
     run.add_argument("--as-of", type=as_date, default=DEFAULT_AS_OF)
+    run.add_argument("--encoding", choices=ENCODINGS, default=workflow.RankingJob.encoding)
+    run.add_argument("--gazetteer-delimiter", default=workflow.RankingJob.gazetteer_delimiter)
+    run.add_argument("--observation-delimiter", default=workflow.RankingJob.observation_delimiter)
     part = run.add_mutually_exclusive_group()
     part.add_argument("--task", help="run only this task, for example readings_2020")
     part.add_argument("--resume", action="store_true", help="run only the unfinished tasks")
@@ -111,8 +131,11 @@ def _parser() -> argparse.ArgumentParser:
     lookup.add_argument("--as-of", type=as_date, default=DEFAULT_AS_OF)
     lookup.set_defaults(command=_lookup)
 
-    sql = commands.add_parser("sql", help="query the stored tables by name")
-    sql.add_argument("query")
+    sql = commands.add_parser("sql", help="run SQL on the stored tables and show the last result")
+    source = sql.add_mutually_exclusive_group(required=True)
+    source.add_argument("script", nargs="?", help="statements, separated by semicolons")
+    source.add_argument("--file", type=Path, help="a file of such statements")
+    sql.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE")
     sql.add_argument("--target", required=True, help=target_help)
     sql.add_argument("--rows", type=int, default=50, help="the most rows to show")
     sql.set_defaults(command=_sql)

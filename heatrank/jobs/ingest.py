@@ -28,8 +28,14 @@ from heatrank.rules import DAILY_HIGH, TOWN_TYPE
 from heatrank.sinks.warehouse import Table, Warehouse
 from heatrank.sources.fields import REJECT_REASON, accepted, rejected
 from heatrank.sources.lines import read_lines, read_numbered_lines
-from heatrank.sources.remote import FETCHED_SCHEMA, fetch_lines
-from heatrank.sources.weather_files import parse_gazetteer, parse_stations, read_observation_year
+from heatrank.sources.remote import FETCHED_SCHEMA, UTF8, fetch_lines
+from heatrank.sources.weather_files import (
+    GAZETTEER_DELIMITER,
+    OBSERVATION_DELIMITER,
+    parse_gazetteer,
+    parse_stations,
+    read_observation_year,
+)
 from heatrank.storage import cached
 
 REJECTED_SCHEMA = "file_name string, line string, reject_reason string"
@@ -48,16 +54,19 @@ def cities_in(parsed_gazetteer: DataFrame) -> DataFrame:
     return select_rows(accepted(parsed_gazetteer), {"typ": TOWN_TYPE}, ["name", "lat", "lon"])
 
 
-def load_cities(warehouse: Warehouse, source: str) -> DataFrame:
-    """Load the towns of tab-separated gazetteer files."""
-    parsed = parse_gazetteer(read_numbered_lines(warehouse.spark, source))
+def load_cities(
+    warehouse: Warehouse, source: str, encoding: str = UTF8, delimiter: str = GAZETTEER_DELIMITER
+) -> DataFrame:
+    """Load the towns of delimited gazetteer files."""
+    parsed = parse_gazetteer(read_numbered_lines(warehouse.spark, source, encoding), delimiter)
     warehouse.replace(REJECTED_PLACES, rejected(parsed))
     return warehouse.replace(CITIES, cities_in(parsed))
 
 
-def load_stations(warehouse: Warehouse, source: str) -> DataFrame:
+def load_stations(warehouse: Warehouse, source: str, encoding: str = UTF8) -> DataFrame:
     """Load the stations of fixed-width files, from every country."""
-    return warehouse.replace(STATIONS, parse_stations(read_lines(warehouse.spark, source)))
+    lines = read_lines(warehouse.spark, source, encoding)
+    return warehouse.replace(STATIONS, parse_stations(lines))
 
 
 def match_stations(warehouse: Warehouse) -> DataFrame:
@@ -67,14 +76,20 @@ def match_stations(warehouse: Warehouse) -> DataFrame:
     return warehouse.replace(CITY_STATIONS, mapping.withColumn("place_id", F.lit(None)))
 
 
-def load_readings(warehouse: Warehouse, source: str, year: int) -> DataFrame:
+def load_readings(
+    warehouse: Warehouse,
+    source: str,
+    year: int,
+    encoding: str = UTF8,
+    delimiter: str = OBSERVATION_DELIMITER,
+) -> DataFrame:
     """Load the daily highs of matched stations from the files of one year.
 
     ``source`` has ``{year}`` in the place of the year. A late line counts under its file's year,
     so a reload replaces exactly what those files gave.
     """
-    parsed = read_observation_year(warehouse.spark, source, year)
-    stations = Lookup(warehouse.read(CITY_STATIONS).select("station_id"))
+    parsed = read_observation_year(warehouse.spark, source, year, encoding, delimiter)
+    stations = wanted_stations(warehouse.read(CITY_STATIONS))
     stored = store_readings(warehouse, parsed, stations, (READINGS, REJECTED_READINGS), year)
     return stored.select(*READING_COLUMNS)
 
@@ -91,26 +106,37 @@ def store_readings(
     The lines are unpacked and parsed once for both, and only what either needs is cached.
     """
     readings, rejects = tables
+    with cached(lines_to_store(parsed, stations)) as lines:
+        warehouse.replace_partition(rejects, rejected(lines), partition)
+        return warehouse.replace_partition(readings, accepted(lines), partition)
+
+
+def lines_to_store(parsed: DataFrame, stations: Lookup) -> DataFrame:
+    """The daily highs of :func:`wanted_stations`, and the rejected lines, which keep their text."""
     is_rejected = F.col(REJECT_REASON).isNotNull()
     evidence = [F.when(is_rejected, F.col(name)).alias(name) for name in ("file_name", "line")]
-    wanted = parsed.where((F.col("element") == DAILY_HIGH) | is_rejected)
-    with cached(wanted.select(*READING_COLUMNS, *evidence, REJECT_REASON)) as lines:
-        warehouse.replace_partition(rejects, rejected(lines), partition)
-        highs = accepted(lines).select(*READING_COLUMNS)
-        matched = stations.join(highs, ["station_id"], "left_semi")
-        return warehouse.replace_partition(readings, matched, partition)
+    candidates = parsed.where((F.col("element") == DAILY_HIGH) | is_rejected)
+    slim = candidates.select(*READING_COLUMNS, *evidence, REJECT_REASON)
+    # A search for hot stations would unpack the files again, so skew is left to adaptive execution.
+    marked = stations.join(slim, ["station_id"], "left", balanced=True)
+    return marked.where(F.col("is_wanted") | is_rejected).drop("is_wanted")
+
+
+def wanted_stations(stations: DataFrame) -> Lookup:
+    """The ids of the stations whose readings are to be loaded."""
+    return Lookup(stations.select("station_id").distinct().withColumn("is_wanted", F.lit(True)))
 
 
-def store_baseline(warehouse: Warehouse) -> DataFrame:
-    """Store the median of each day's loaded readings."""
-    return warehouse.replace(DAILY_BASELINE, baselines(warehouse.read(READINGS)))
+def store_baseline(warehouse: Warehouse, years: Collection[int]) -> DataFrame:
+    """Store the median of each day's readings from the files of ``years``."""
+    return warehouse.replace(DAILY_BASELINE, baselines(warehouse.read(READINGS, years)))
 
 
-def store_ranking(warehouse: Warehouse, as_of: date | str) -> DataFrame:
-    """Rank the loaded readings against the stored baseline, as the snapshot of ``as_of``."""
+def store_ranking(warehouse: Warehouse, years: Collection[int], as_of: date | str) -> DataFrame:
+    """Rank the readings of ``years`` against the stored baseline, as the snapshot of ``as_of``."""
     in_year = in_trailing_year(F.col("obs_date"), as_of)
     names = warehouse.read(CITY_STATIONS).select("station_id", "name")
-    readings = at_stations(warehouse.read(READINGS).where(in_year), names)
+    readings = at_stations(warehouse.read(READINGS, years).where(in_year), names)
     days = verdicts(readings, baseline=warehouse.read(DAILY_BASELINE).where(in_year))
     return warehouse.replace_partition(CITY_RANK, rank_cities(days), as_date(as_of))
 

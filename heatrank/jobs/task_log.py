@@ -4,11 +4,13 @@ Nothing here schedules: a task runs when the caller, or the caller's scheduler,
 """
 
 import logging
+import threading
 import time
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
-import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ from heatrank.sinks.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
-# A task's latest entry counts. One without a row count says that its output is out of date.
+CONCURRENT_TASKS = 4
+
+# A task's latest entry counts. One without a row count says that its output is being replaced.
 # Each entry is a partition of its own, so that independent tasks can finish at the same time.
 TASK_LOG = Table(
     "task_log", "task string, settings string, run int, row_count bigint, entry bigint", "entry"
@@ -28,7 +32,7 @@ TASK_LOG = Table(
 class Task:
     """A step whose ``action`` replaces its stored output and returns it, so it is safe to redo.
 
-    It counts as finished only for the ``settings`` that it last ran with.
+    It counts as finished if it last ran with these ``settings``, and after all that it needs.
     """
 
     name: str
@@ -44,51 +48,78 @@ class TaskRun:
         self.warehouse = warehouse
         self.tasks = {task.name: task for task in tasks}
         warehouse.create_if_absent(TASK_LOG)
-        latest = self._latest_entries().collect()
-        self.number = 1 + max((entry.run for entry in latest), default=0)
-        done = {(entry.task, entry.settings) for entry in latest if entry.row_count is not None}
-        self.finished = {task.name for task in tasks if (task.name, task.settings) in done}
-        self._last_entry = max((entry.entry for entry in latest), default=0)
+        logged = {entry.task: entry for entry in self._latest_entries().collect()}
+        self.number = 1 + max((entry.run for entry in logged.values()), default=0)
+        self._last_entry = max((entry.entry for entry in logged.values()), default=0)
+        self._has_output = {name for name, entry in logged.items() if entry.row_count is not None}
+        self._finished_at = {
+            name: logged[name].entry
+            for name in self._has_output & set(self.tasks)
+            if logged[name].settings == self.tasks[name].settings
+        }
+        self._lock = threading.Lock()
+
+    @property
+    def finished(self) -> set[str]:
+        """The tasks whose stored output is up to date."""
+        ends, current = dict(self._finished_at), set()
+        for name, task in self.tasks.items():
+            if name in ends and all(n in current and ends[n] < ends[name] for n in task.needs):
+                current.add(name)
+        return current
 
     def run(self, name: str) -> None:
-        """Run one task. Until they run again, it and all that build on it count as unfinished."""
+        """Run one task. All that build on it count as unfinished until they run again."""
         if name not in self.tasks:
             raise ValueError(f"there is no task {name!r}, only {', '.join(self.tasks)}")
         task = self.tasks[name]
         if waiting := [need for need in task.needs if need not in self.finished]:
             raise ValueError(f"{name} has to wait for {', '.join(waiting)}")
-        if outdated := self._with_dependants(name) & self.finished:
-            self._record(sorted(outdated), None)
-            self.finished -= outdated
+        if name in self._has_output:
+            self._finished_at.pop(name, None)
+            self._record(task, None)
         row_count = task.action().count()
-        self._record([name], row_count)
-        self.finished.add(name)
+        self._finished_at[name] = self._record(task, row_count)
+        self._has_output.add(name)
         logger.info("run %d finished %s with %d rows", self.number, name, row_count)
 
+    def run_all(self) -> None:
+        """Run every task afresh."""
+        self._run_except(set())
+
     def resume(self) -> None:
         """Run every unfinished task."""
-        for name in self.tasks:
-            if name not in self.finished:
-                self.run(name)
+        self._run_except(self.finished)
 
     def report(self) -> DataFrame:
         """Each finished task with the run that finished it and the rows of its output."""
-        finished = self._latest_entries().where(F.col("row_count").isNotNull()).sort("entry")
+        finished = self._latest_entries().where(F.col("task").isin(self.finished)).sort("entry")
         return finished.select("task", F.col("run").alias("finished_in_run"), "row_count")
 
+    def _run_except(self, skipped: set[str]) -> None:
+        """Independent tasks run side by side, since one year's gzip files seldom fill a cluster."""
+        started: dict[str, Future] = {}
+
+        def run_when_ready(task: Task) -> None:
+            for need in set(task.needs) - skipped:
+                started[need].result()
+            self.run(task.name)
+
+        in_session = inheritable_thread_target(self.warehouse.spark)
+        with ThreadPoolExecutor(CONCURRENT_TASKS) as pool:
+            for name, task in self.tasks.items():
+                if name not in skipped:
+                    started[name] = pool.submit(in_session(run_when_ready), task)
+        for outcome in started.values():
+            outcome.result()
+
     def _latest_entries(self) -> DataFrame:
         return first_per_key(self.warehouse.read(TASK_LOG), ["task"], [F.desc("entry")])
 
-    def _with_dependants(self, name: str) -> set[str]:
-        affected = {name}
-        for task in self.tasks.values():
-            if affected.intersection(task.needs):
-                affected.add(task.name)
-        return affected
-
-    def _record(self, names: list[str], row_count: int | None) -> None:
-        self._last_entry = max(self._last_entry + 1, time.time_ns())
-        tasks = pa.table({"task": names, "settings": [self.tasks[name].settings for name in names]})
-        outcome = {"run": F.lit(self.number), "row_count": F.lit(row_count)}
-        entries = self.warehouse.spark.createDataFrame(tasks).withColumns(outcome)
-        self.warehouse.replace_partition(TASK_LOG, entries, self._last_entry)
+    def _record(self, task: Task, row_count: int | None) -> int:
+        with self._lock:
+            number = self._last_entry = max(self._last_entry + 1, time.time_ns())
+        values = task.name, task.settings, self.number, row_count, number
+        entry = self.warehouse.spark.range(0, 1, 1, 1).select(*map(F.lit, values))
+        self.warehouse.replace_partition(TASK_LOG, entry.toDF(*TASK_LOG.columns()), number)
+        return number

@@ -1,25 +1,25 @@
 """The whole job, from raw files to the stored ranking: in one call, or task by task."""
 
-import logging
 from collections.abc import Callable, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from heatrank.functions.dates import as_date
 from heatrank.jobs import ingest
+from heatrank.jobs.tables import CITY_RANK
 from heatrank.jobs.task_log import Task, TaskRun
 from heatrank.rules import DEFAULT_AS_OF, DEFAULT_YEARS
 from heatrank.sinks.warehouse import Warehouse
-from heatrank.sources.weather_files import source_of_year
-
-logger = logging.getLogger(__name__)
-
-CONCURRENT_TASKS = 4
+from heatrank.sources.lines import ENCODINGS
+from heatrank.sources.remote import UTF8
+from heatrank.sources.weather_files import (
+    GAZETTEER_DELIMITER,
+    OBSERVATION_DELIMITER,
+    source_of_year,
+)
 
 
 @dataclass(frozen=True)
@@ -35,10 +35,17 @@ class RankingJob:
     target: str
     years: tuple[int, ...] = DEFAULT_YEARS
     as_of: date | str = DEFAULT_AS_OF
+    encoding: str = UTF8
+    gazetteer_delimiter: str = GAZETTEER_DELIMITER
+    observation_delimiter: str = OBSERVATION_DELIMITER
 
     def __post_init__(self) -> None:
         if missing := [name for name, value in vars(self).items() if not value]:
             raise ValueError(f"not given: {', '.join(missing)}")
+        if self.encoding not in ENCODINGS:
+            raise ValueError(f"the encoding must be one of {ENCODINGS}, not {self.encoding!r}")
+        if len(self.gazetteer_delimiter + self.observation_delimiter) > 2:
+            raise ValueError("a delimiter must be one character")
         as_date(self.as_of)
         for year in self.years:
             source_of_year(self.observations, year)
@@ -51,38 +58,30 @@ def ranking_tasks(warehouse: Warehouse, job: RankingJob) -> list[Task]:
         action = partial(step, warehouse, *settings)
         return Task(name, action, tuple(needs), " ".join(map(str, settings)))
 
-    source = job.observations
-    yearly = [
-        task(f"readings_{year}", ingest.load_readings, source, year, needs=["city_stations"])
-        for year in sorted(set(job.years))
-    ]
+    def load(year: int) -> Task:
+        settings = job.observations, year, job.encoding, job.observation_delimiter
+        return task(f"readings_{year}", ingest.load_readings, *settings, needs=["city_stations"])
+
+    years = sorted(set(job.years))
+    yearly = [load(year) for year in years]
     return [
-        task("cities", ingest.load_cities, job.gazetteer),
-        task("stations", ingest.load_stations, job.stations),
+        task("cities", ingest.load_cities, job.gazetteer, job.encoding, job.gazetteer_delimiter),
+        task("stations", ingest.load_stations, job.stations, job.encoding),
         task("city_stations", ingest.match_stations, needs=["cities", "stations"]),
         *yearly,
-        task("daily_baseline", ingest.store_baseline, needs=[load.name for load in yearly]),
-        task("city_rank", ingest.store_ranking, job.as_of, needs=["daily_baseline"]),
+        task("daily_baseline", ingest.store_baseline, years, needs=[each.name for each in yearly]),
+        task("city_rank", ingest.store_ranking, years, job.as_of, needs=["daily_baseline"]),
     ]
 
 
 def files_to_rank(spark: SparkSession, job: RankingJob) -> DataFrame:
-    """Run every task afresh and return the stored ranking. A second run changes no table.
+    """Run every task afresh and return the stored ranking. A second run changes only the log.
 
-    Independent tasks run side by side, since one year's gzip files seldom fill a cluster.
+    Years that an earlier job loaded into the same target stay stored, but are not ranked.
     """
-    outputs: dict[str, Future[DataFrame]] = {}
-
-    def run(task: Task) -> DataFrame:
-        for need in task.needs:
-            outputs[need].result()
-        logger.info("running %s", task.name)
-        return task.action()
-
-    with ThreadPoolExecutor(CONCURRENT_TASKS) as pool:
-        for task in ranking_tasks(Warehouse(spark, job.target), job):
-            outputs[task.name] = pool.submit(inheritable_thread_target(spark)(run), task)
-    return outputs["city_rank"].result()
+    run = start_run(spark, job)
+    run.run_all()
+    return run.warehouse.read(CITY_RANK, [as_date(job.as_of)])
 
 
 def start_run(spark: SparkSession, job: RankingJob) -> TaskRun:

@@ -10,12 +10,12 @@ from pyspark.errors import AnalysisException
 
 from heatrank import cli
 from heatrank.jobs import ingest, workflow
-from heatrank.jobs.exports import embedded_database
 from heatrank.jobs.tables import CITY_RANK, CITY_STATIONS, DAILY_BASELINE, READING_SCHEMA
 from heatrank.jobs.task_log import Task, TaskRun
 from heatrank.sinks.warehouse import Warehouse
+from heatrank.sources.weather_files import read_observation_year
 from tests import small_country
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 TABLES = (
     ingest.CITIES,
@@ -64,7 +64,32 @@ def test_a_bad_job_is_refused_before_it_writes(job, mistake):
 def test_nothing_is_built_on_a_failed_task(spark, job):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         workflow.files_to_rank(spark, replace(job, gazetteer=f"{job.gazetteer}.missing"))
-    assert [path.name for path in Path(job.target).iterdir()] == ["stations"]
+    assert {path.name for path in Path(job.target).iterdir()} == {"stations", "task_log"}
+
+
+def test_a_reused_target_ranks_only_the_given_years_and_keeps_its_log_true(spark, job, tmp_path):
+    workflow.start_run(spark, job).resume()
+    latin = Path(job.gazetteer).read_text().replace("Alpha", "Älpha").replace("\t", ";")
+    (tmp_path / "latin.csv").write_bytes(latin.encode("latin-1"))
+    sources = [f"--{name}={getattr(job, name)}" for name in ("stations", "observations", "target")]
+    formats = ["--encoding=ISO-8859-1", "--gazetteer-delimiter=;"]
+    cli.main(["run", f"--gazetteer={tmp_path / 'latin.csv'}", *sources, *formats, "--years=2021"])
+    warehouse = Warehouse(spark, job.target)
+    of_one_year = [("Beta", 0), ("Delta", 0), ("Gamma", 0), ("Älpha", 1)]
+    assert rows_of(warehouse.read(CITY_RANK).select("name", "hotness")) == of_one_year
+    assert rows_of(warehouse.read(DAILY_BASELINE)) == small_country.BASELINES[3:]
+
+    workflow.start_run(spark, job).resume()
+    assert_same_rows(warehouse.read(CITY_RANK), small_country.RANKING)
+    assert rows_of(warehouse.read(DAILY_BASELINE)) == small_country.BASELINES
+
+
+def test_lines_are_filtered_and_matched_by_the_task_that_reads_them(spark, job):
+    stations = ingest.wanted_stations(frame(spark, "station_id string", [("S1",)]))
+    kept = ingest.lines_to_store(read_observation_year(spark, job.observations, 2021), stations)
+    assert ") Exchange" not in plan_of(kept)
+    found = kept.select("station_id", "value", "reject_reason")
+    assert rows_of(found) == [("S1", 100, None), ("S1", 150, None), ("S3", None, "bad_value")]
 
 
 def test_chosen_years_are_converted_with_all_elements(warehouse, job):
@@ -75,7 +100,7 @@ def test_chosen_years_are_converted_with_all_elements(warehouse, job):
     )
 
 
-def test_a_failed_run_is_resumed_looked_up_and_exported(spark, job, tmp_path, capsys):
+def test_a_failed_run_is_resumed_looked_up_and_exported(spark, job, database, tmp_path, capsys):
     sources = ("gazetteer", "stations", "observations", "target")
     run = ["run", *(f"--{name}={getattr(job, name)}" for name in sources)]
     last_year = tmp_path / "2021.csv.gz"
@@ -99,8 +124,11 @@ def test_a_failed_run_is_resumed_looked_up_and_exported(spark, job, tmp_path, ca
     assert "|2021-03-31|Alpha|2|1.0|9|" in capsys.readouterr().out.replace(" ", "")
     cli.main(["sql", "SELECT name FROM city_rank WHERE percentile_id = 6", "--target", job.target])
     assert "|Gamma|" in capsys.readouterr().out
+    script = tmp_path / "hot.sql"
+    script.write_text("SELECT 1; SELECT name || mark FROM city_rank WHERE hotness = days + 1;")
+    cli.main(["sql", f"--file={script}", "--set=days=1", "--set=mark=;", "--target", job.target])
+    assert "|Alpha;" in capsys.readouterr().out
 
-    database = embedded_database(spark)
     cli.main(["export", "--target", job.target, "--url", database.url])
     assert_same_rows(database.read("city_rank"), small_country.RANKING)
 
@@ -118,6 +146,7 @@ def test_tasks_wait_for_their_needs_and_outdate_their_dependants(spark, warehous
     TaskRun(warehouse, tasks).resume()
     TaskRun(warehouse, tasks).run("right")
     TaskRun(warehouse, tasks).resume()
+    calls[1:3] = sorted(calls[1:3])
     assert calls == ["root", "left", "right", "top", "right", "top"]
 
     calls.clear()
