@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from heatrank.functions.aggregates import WEIGHT
 from heatrank.jobs.revisions import rank_stored_days, revise_days
-from heatrank.jobs.tables import OBS_MONTH, VERDICTS
+from heatrank.jobs.tables import OBS_DAY, OBS_MONTH, VERDICTS
 from heatrank.operators.lookup import Lookup
 from heatrank.operators.medians import value_counts
 from heatrank.operators.relational import join_null_safe
@@ -32,8 +32,8 @@ CURRENT_OBSERVATIONS = Table(
 CURRENT_FIXES = Table(
     "current_fixes",
     f"{KEY_SCHEMA}, fix_id bigint, issued_at timestamp_ntz, deleted boolean, value int",
-    partition="obs_month",
-    derived_as=OBS_MONTH,
+    partition="obs_day",
+    derived_as=OBS_DAY,
 )
 IGNORED_FIXES = Table(
     "ignored_fixes", f"{SCHEMAS['observation_fixes']}, reject_reason string, batch bigint", "batch"
@@ -41,16 +41,21 @@ IGNORED_FIXES = Table(
 
 
 def record_fixes(warehouse: Warehouse, fixes: DataFrame, batch: int) -> DataFrame:
-    """Fold a numbered batch into the stored winners, and return those of the months it touched.
+    """Fold a numbered batch into the stored winners, and return those of the keys it names.
 
-    Deletions stay on record, so an older fix that arrives later can revive nothing.
+    Deletions stay on record, so an older fix that arrives later can revive nothing. Only those keys
+    are compared, and only their days are read and rewritten.
     """
     warehouse.replace_partition(IGNORED_FIXES, ignored_fixes(fixes), batch)
     warehouse.create_if_absent(CURRENT_FIXES)
-    arrived = valid_fixes(fixes)
-    months = CURRENT_FIXES.partitions_of(arrived)
-    contenders = warehouse.read(CURRENT_FIXES, months).unionByName(arrived)
-    return warehouse.replace_partitions(CURRENT_FIXES, winning_fixes(contenders), months)
+    arrived = Lookup(winning_fixes(valid_fixes(fixes)))
+    days = CURRENT_FIXES.partitions_of(arrived.frame)
+    stored = warehouse.read(CURRENT_FIXES, days)
+    rivals = arrived.join(stored, OBSERVATION_KEY, "left_semi", balanced=True)
+    others = arrived.join(stored, OBSERVATION_KEY, "left_anti", balanced=True)
+    winners = materialize(winning_fixes(rivals.unionByName(arrived.frame)))
+    warehouse.replace_partitions(CURRENT_FIXES, others.unionByName(winners), days)
+    return winners
 
 
 def apply_fixes(warehouse: Warehouse, fixes: DataFrame, batch: int) -> None:
@@ -64,7 +69,7 @@ def merge_fixes(spark: SparkSession, data_dir: str, target: str | None = None) -
     latest = latest_per_key(data["observations"]).withColumn("fix_id", F.lit(None))
     warehouse.replace(CURRENT_OBSERVATIONS, latest)
     record_fixes(warehouse, data["observation_fixes"], batch=0)
-    _merge_winners(warehouse, warehouse.read(CURRENT_FIXES))
+    _merge_winners(warehouse, materialize(warehouse.read(CURRENT_FIXES)))
     return warehouse.read(CURRENT_OBSERVATIONS)
 
 

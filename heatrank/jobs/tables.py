@@ -5,6 +5,9 @@ from heatrank.sinks.warehouse import Table
 # A day's month as yyyyMM, or 0 if undated. A correction rewrites only the months it touches.
 OBS_MONTH = "coalesce(year(obs_date) * 100 + month(obs_date), 0)"
 
+# The day as yyyyMMdd, or 0 if undated, for tables that many small batches read and rewrite.
+OBS_DAY = "coalesce(year(obs_date) * 10000 + month(obs_date) * 100 + day(obs_date), 0)"
+
 READING_SCHEMA = "station_id string, obs_date date, value double"
 OBSERVATION_SCHEMA = (
     "station_id string, obs_date date, element string, value double, "

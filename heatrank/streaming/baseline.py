@@ -5,7 +5,7 @@ the stream is cut into batches. A watermark would drop late readings uncounted,
 reading could move it far enough to drop good ones.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,7 +23,9 @@ GRACE_DAYS = 7
 LIVE_BASELINE = Table(
     "live_baseline", "obs_date date, baseline double, on_time bigint, late bigint"
 )
-LATE_READINGS = Table("late_readings", f"{READING_SCHEMA}, received_on date, batch bigint", "batch")
+LATE_READINGS = Table(
+    "late_readings", f"{READING_SCHEMA}, received_on date, reason string, batch bigint", "batch"
+)
 
 # One row per day, with value counts only while the day is open. A batch reads the state that its
 # predecessor wrote and writes the other one, so a repeated batch starts from the same state.
@@ -46,8 +48,8 @@ def start_live_baseline(
 ) -> StreamingQuery:
     """Keep each day's median of on-time readings current, and set late readings aside.
 
-    Observations must arrive in order of ``received_on``. If an on-time reading turns up for a day
-    that is closed, the query fails rather than publish a wrong median.
+    Observations should arrive in order of ``received_on``. A reading that was received in time but
+    turns up after its day was closed counts as late too, and is set aside with its own reason.
     """
     ids = Lookup(stations.select("station_id").distinct())
     for table in (LIVE_BASELINE, LATE_READINGS, *DAY_STATES):
@@ -55,8 +57,9 @@ def start_live_baseline(
 
     def handle(batch: DataFrame, number: int) -> None:
         before = warehouse.read(DAY_STATES[(number - 1) % 2])
-        with cached(ids.join(batch, ["station_id"], "left_semi")) as readings:
-            warehouse.replace_partition(LATE_READINGS, readings.where(_is_late(grace_days)), number)
+        matched = ids.join(batch, ["station_id"], "left_semi")
+        with cached(with_lateness(matched, before, grace_days)) as readings:
+            warehouse.replace_partition(LATE_READINGS, readings.dropna(subset="reason"), number)
             after = advance_days(before, readings, grace_days)
         warehouse.replace(LIVE_BASELINE, warehouse.replace(DAY_STATES[number % 2], after))
 
@@ -64,9 +67,16 @@ def start_live_baseline(
     return start_batches(highs, handle, warehouse, LIVE_BASELINE, interval)
 
 
+def with_lateness(readings: DataFrame, state: DataFrame, grace_days: int) -> DataFrame:
+    """Add the ``reason`` why a reading is late: ``after_grace``, ``day_closed``, or null."""
+    reason = F.when(F.datediff("received_on", "obs_date") > grace_days, "after_grace")
+    known = readings.join(F.broadcast(state.select("obs_date", "closed")), "obs_date", "left")
+    return known.withColumn("reason", reason.when(F.col("closed"), "day_closed")).drop("closed")
+
+
 def advance_days(state: DataFrame, readings: DataFrame, grace_days: int) -> DataFrame:
-    """The state of every day after some more readings."""
-    is_late = _is_late(grace_days)
+    """The state of every day after some more readings, marked by :func:`with_lateness`."""
+    is_late = F.col("reason").isNotNull()
     arrivals = readings.select(
         "obs_date",
         (~is_late).cast("bigint").alias("on_time"),
@@ -86,19 +96,12 @@ def advance_days(state: DataFrame, readings: DataFrame, grace_days: int) -> Data
         F.max(F.unix_date("received_on")),
     )
     closed = F.lit(today) - F.unix_date("obs_date") > grace_days
-    baseline = F.when(
-        F.col("closed") & F.col("counts").isNotNull(),
-        F.raise_error("observations did not arrive in order of received_on"),
-    ).otherwise(F.coalesce("median", "baseline"))
+    baseline = F.coalesce("median", "baseline")
     return days.withColumns(
         {"baseline": baseline, "closed": closed, "counts": F.when(~closed, F.col("counts"))}
     )
 
 
-def _is_late(grace_days: int) -> Column:
-    return F.datediff("received_on", "obs_date") > grace_days
-
-
 def _open_days(state: DataFrame, on_time: DataFrame) -> DataFrame:
     """The median and the counts, one per distinct value, of each day that has any."""
     kept = state.select("obs_date", F.inline("counts"))

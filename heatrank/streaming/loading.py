@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heatrank.jobs.corrections import CURRENT_FIXES, record_fixes
-from heatrank.jobs.ingest import REJECTED_SCHEMA, store_readings
-from heatrank.jobs.tables import OBS_MONTH, READING_SCHEMA
-from heatrank.operators.lookup import Lookup
+from heatrank.jobs.ingest import REJECTED_SCHEMA, store_readings, wanted_stations
+from heatrank.jobs.tables import OBS_DAY, READING_SCHEMA
 from heatrank.operators.relational import join_null_safe, keep_matching
 from heatrank.sinks.warehouse import Table, Warehouse
 from heatrank.sources.weather_files import OBSERVATION_FIELDS, parse_observations
@@ -20,8 +19,8 @@ DISTINCT_REPORTS = Table(
     "distinct_reports",
     "station_id string, obs_date date, element string, value int, "
     "m_flag string, q_flag string, s_flag string, obs_time string",
-    partition="obs_month",
-    derived_as=OBS_MONTH,
+    partition="obs_day",
+    derived_as=OBS_DAY,
 )
 
 # Rows that agree in these columns are one report, whenever they were received.
@@ -32,7 +31,7 @@ def start_loading_readings(
     lines: DataFrame, stations: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Store the daily highs of ``stations`` from arriving lines, and set bad lines aside."""
-    ids = Lookup(stations.select("station_id").distinct())
+    ids = wanted_stations(stations)
     tables = (ARRIVED_READINGS, ARRIVED_REJECTS)
     for table in tables:
         warehouse.create_if_absent(table)
@@ -49,7 +48,7 @@ def start_distinct_reports(
     """Store each report once, however long after the first a copy arrives.
 
     No watermark can bound that wait, and stream state would grow into a second copy of all data.
-    So the stored table is the memory, and only the months that a batch mentions are consulted.
+    So the stored table is the memory, and only the days that a batch mentions are consulted.
     """
     warehouse.create_if_absent(DISTINCT_REPORTS)
 

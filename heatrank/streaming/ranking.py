@@ -15,12 +15,13 @@ from heatrank.operators.medians import value_counts
 from heatrank.plans.readings import READING_COLUMNS, daily_highs
 from heatrank.rules import DEFAULT_AS_OF
 from heatrank.sinks.warehouse import Table, Warehouse
+from heatrank.storage import materialize
 from heatrank.streaming.batches import start_batches
 
 CITY_VALUE_COUNTS = Table(
     "city_value_counts",
     "name string, obs_date date, value double, weight bigint, batch bigint",
-    partition="batch",
+    partition="obs_date",
 )
 RANK_ANSWERS = Table(
     "rank_answers",
@@ -38,23 +39,38 @@ def start_live_ranking(
 ) -> StreamingQuery:
     """Refresh the snapshot of ``as_of`` after each batch, however late its readings are.
 
-    Readings are kept as value counts, from which only the days that a batch touches are judged
-    again. ``mapping`` gives each ``station_id`` its city ``name``.
+    Readings are kept as value counts per day, and only the days that a batch touches are read and
+    judged again. ``mapping`` gives each ``station_id`` its city ``name``.
     """
     names = Lookup(mapping.select("station_id", "name"))
-    warehouse.create_if_absent(CITY_RANK)
+    for table in (CITY_RANK, CITY_VALUE_COUNTS):
+        warehouse.create_if_absent(table)
 
     def handle(batch: DataFrame, number: int) -> None:
         counts = value_counts(names.join(batch, ["station_id"]), ["name", "obs_date"])
-        arrived = warehouse.replace_partition(CITY_VALUE_COUNTS, counts, number)
-        days = arrived.select("obs_date").distinct()
-        revise_days(warehouse, days, warehouse.read(CITY_VALUE_COUNTS))
+        arrived = materialize(counts)
+        current = add_value_counts(warehouse, arrived, number)
+        revise_days(warehouse, arrived.select("obs_date").distinct(), current)
         rank_stored_days(warehouse, as_of)
 
     highs = daily_highs(observations, as_of).select(*READING_COLUMNS)
     return start_batches(highs, handle, warehouse, CITY_RANK, interval)
 
 
+def add_value_counts(warehouse: Warehouse, arrived: DataFrame, batch: int) -> DataFrame:
+    """Add a batch's counts to the stored ones of its days, and return all counts of those days.
+
+    Earlier batches are added up into one. Only the newest stays apart, so that a repeat of it
+    replaces its counts instead of doubling them.
+    """
+    days = CITY_VALUE_COUNTS.partitions_of(arrived)
+    stored = warehouse.read(CITY_VALUE_COUNTS, days).where(F.col("batch") < batch)
+    earlier = value_counts(stored, ["name", "obs_date"]).withColumn("batch", F.lit(batch - 1))
+    current = materialize(earlier.unionByName(arrived.withColumn("batch", F.lit(batch))))
+    warehouse.replace_partitions(CITY_VALUE_COUNTS, current, days)
+    return current
+
+
 def start_answering_requests(
     requests: DataFrame,
     snapshot_dates: Collection[date],

@@ -1,6 +1,6 @@
 """Each stream ends with the batch result, through restarts and a batch that is run twice."""
 
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 import pytest
@@ -8,17 +8,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from heatrank.jobs.corrections import CURRENT_FIXES, IGNORED_FIXES
+from heatrank.jobs.corrections import CURRENT_FIXES, IGNORED_FIXES, record_fixes
+from heatrank.jobs.corrections_sql import WINNING_FIXES
 from heatrank.jobs.publish_sql import CITY_RANK as CITY_RANK_SQL
 from heatrank.jobs.tables import CITY_RANK
 from heatrank.plans.assignment import station_towns
-from heatrank.plans.fixes import ignored_fixes, valid_fixes, winning_fixes
 from heatrank.plans.readings import town_readings
 from heatrank.sources.dataset import SCHEMAS
 from heatrank.sources.lines import stream_lines
 from heatrank.streaming import baseline, loading, monitoring, ranking
 from heatrank.streaming.batches import stream_table
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, data_files, frame, rows_of, run_sql
 
 
 @pytest.fixture
@@ -94,9 +94,51 @@ def test_the_latest_fix_wins_in_any_order(awkward, warehouse, deliver):
     fixes = awkward["observation_fixes"]
     start = partial(loading.start_latest_fixes, warehouse=warehouse)
     deliver("observation_fixes", in_no_order(fixes), start)
-    winners = winning_fixes(valid_fixes(fixes))
-    assert rows_of(warehouse.read(CURRENT_FIXES).select(winners.columns)) == rows_of(winners)
-    assert rows_of(warehouse.read(IGNORED_FIXES).drop("batch")) == rows_of(ignored_fixes(fixes))
+    winners = f"""WITH {WINNING_FIXES}
+        SELECT station_id, obs_date, element, fix_id, issued_at, op = 'delete' AS deleted,
+               CASE WHEN op <> 'delete' THEN value END AS value FROM winners"""
+    assert_matches_sql(warehouse.read(CURRENT_FIXES), winners, awkward.folder)
+    ignored = """FROM observation_fixes WHERE station_id IS NULL OR obs_date IS NULL
+        OR element IS NULL OR coalesce(op, '') NOT IN ('insert', 'update', 'delete')"""
+    set_aside = warehouse.read(IGNORED_FIXES).drop("batch", "reject_reason")
+    assert rows_of(set_aside) == rows_of(run_sql(ignored, awkward.folder))
+
+
+def add_counts(warehouse, rows, number):
+    counts = rows.selectExpr("station_id AS name", "obs_date", "value", "1L AS weight")
+    ranking.add_value_counts(warehouse, counts, number)
+
+
+def add_reports(warehouse, rows, _number):
+    loading.append_new_reports(warehouse, rows.drop("received_on"))
+
+
+def add_fixes(warehouse, rows, number):
+    values = {"fix_id": number, "op": "update", "issued_at": datetime(2021, 2, 1)}
+    fixes = rows.withColumns({name: F.lit(value) for name, value in values.items()})
+    record_fixes(warehouse, fixes, number)
+
+
+@pytest.mark.parametrize(
+    ("add", "table", "values"),
+    [
+        (add_counts, ranking.CITY_VALUE_COUNTS, [10, 20]),
+        (add_reports, loading.DISTINCT_REPORTS, [10, 20]),
+        (add_fixes, CURRENT_FIXES, [20]),
+    ],
+)
+def test_a_batch_of_one_day_reads_and_rewrites_no_other(spark, warehouse, add, table, values):
+    warehouse.create_if_absent(table)
+    add(warehouse, highs(spark, ("A", 1, 10, 9), ("A", 3, 10, 9)), 0)
+    other_days = data_files(warehouse.path(table))
+    for path in other_days:
+        # Made-up damage: a batch that opened one of these files would fail.
+        path.write_bytes(b"not parquet")
+    for number, value in enumerate([10, 10, 10, 20], 1):
+        add(warehouse, highs(spark, ("A", 2, value, 9)), number)
+    assert other_days < data_files(warehouse.path(table))
+    stored = warehouse.read(table, table.partitions_of(highs(spark, ("A", 2, 0, 9))))
+    assert_same_rows(stored.select("value"), zip(values))
 
 
 def test_the_live_baseline_closes_days_and_sets_late_readings_aside(awkward, warehouse, deliver):
@@ -113,23 +155,24 @@ def test_the_live_baseline_closes_days_and_sets_late_readings_aside(awkward, war
         F.median(F.when(~late, F.col("value"))), F.count_if(~late), F.count_if(late)
     )
     assert rows_of(warehouse.read(baseline.LIVE_BASELINE)) == rows_of(expected)
-    set_aside = warehouse.read(baseline.LATE_READINGS).drop("batch")
+    set_aside = warehouse.read(baseline.LATE_READINGS).drop("batch", "reason")
     assert rows_of(set_aside) == rows_of(readings.where(late))
     assert warehouse.read(baseline.DAY_STATES[0]).where("counts IS NOT NULL").isEmpty()
 
 
-def test_a_day_stays_open_through_its_last_day_of_grace_and_no_longer(spark, warehouse):
-    table = baseline.DAY_STATES[0]
-    warehouse.create_if_absent(table)
-
-    def advance(state, *rows):
-        return table.conform(baseline.advance_days(state, highs(spark, *rows), grace_days=7))
-
-    state = advance(warehouse.read(table), ("A", 1, 10, 8))
-    state = advance(state, ("B", 1, 20, 8), ("C", 1, 99, 9))
-    assert rows_of(baseline.LIVE_BASELINE.conform(state)) == [(date(2021, 1, 1), 15.0, 2, 1)]
-    with pytest.raises(Exception, match="in order of received_on"):
-        advance(state, ("D", 1, 30, 2)).collect()
+def test_a_day_stays_open_through_its_grace_and_stragglers_are_set_aside(spark, warehouse, deliver):
+    deliveries = [
+        highs(spark, ("A", 1, 10, 8)),
+        highs(spark, ("A", 1, 20, 8), ("A", 1, 99, 9)),
+        highs(spark, ("A", 1, 30, 2), ("A", 2, 40, 2)),
+    ]
+    stations = frame(spark, "station_id string", [("A",)])
+    start = partial(baseline.start_live_baseline, stations=stations, warehouse=warehouse)
+    deliver("observations", deliveries, start)
+    days = [(date(2021, 1, 1), 15.0, 2, 2), (date(2021, 1, 2), 40.0, 1, 0)]
+    assert rows_of(warehouse.read(baseline.LIVE_BASELINE)) == days
+    set_aside = warehouse.read(baseline.LATE_READINGS).select("value", "reason")
+    assert rows_of(set_aside) == [(30, "day_closed"), (99, "after_grace")]
 
 
 def test_late_readings_revise_the_live_ranking(awkward, warehouse, deliver):
