@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatrank.functions.geometry import CENTRE, POINT, Position, cube_id
-from heatrank.operators.lookup import join_lookup
+from heatrank.operators.lookup import Lookup, join_lookup
 from heatrank.operators.percentiles import with_percentiles
 from heatrank.operators.smoothing import Kernel, Neighbourhoods
 from heatrank.plans.assignment import station_towns
@@ -26,6 +26,7 @@ from heatrank.storage import materialize
 
 LOCAL = Kernel("local", radius_km=30.0, level=12)
 REGIONAL = Kernel("regional", radius_km=1500.0, level=6)
+CELLS = (LOCAL.cell, REGIONAL.cell)
 
 # The weight of the overall mean in a region's, and the choices for a region's in the local one.
 REGIONAL_PULL = 0.01
@@ -64,24 +65,34 @@ class Surface:
         The uncertainty is a standard deviation. A place without an ``elevation`` is taken to lie
         as high as the stations around it.
         """
-        targets = materialize(_sites(places, position, self.sites))
-        first, last = self.samples.agg(F.min("obs_date"), F.max("obs_date")).first()
-        calendar = F.sequence(*(F.lit(day).cast("date") for day in (first, last)))
-        days = _with_overall(targets.withColumn("obs_date", F.explode(calendar)), self.samples)
-        for kernel in (REGIONAL, LOCAL):
-            nearby = Neighbourhoods(kernel, self.sites, targets)
-            days = nearby.with_sums(days, self.samples, "sea_level", ["obs_date"])
-        shares = zip(_support_shares(self.local_pull), self.variances, strict=True)
+        targets = Lookup(_sites(places, position, self.sites))
+        days = targets.join(self._at_sea_level(targets.frame), CELLS, balanced=True)
         from_height = self.lapse_rate**2 * F.col("elevation_variance")
-        variance = sum((share * part for share, part in shares), from_height)
         return days.select(
             *(name for name in places.columns if name != "elevation"),
             "elevation",
             "obs_date",
-            (_blend(self.local_pull) + self.lapse_rate * F.col("elevation")).alias("estimate"),
-            F.sqrt(variance).alias("uncertainty"),
+            (F.col("sea_level") + self.lapse_rate * F.col("elevation")).alias("estimate"),
+            F.sqrt(F.col("variance") + from_height).alias("uncertainty"),
         )
 
+    def _at_sea_level(self, targets: DataFrame) -> DataFrame:
+        """The blend and its ``variance``, once per day for each cell that holds a target."""
+        cells = materialize(targets.select(*CELLS).distinct())
+        first, last = self.samples.agg(F.min("obs_date"), F.max("obs_date")).first()
+        calendar = F.sequence(*(F.lit(day).cast("date") for day in (first, last)))
+
+        def with_sums(kernel: Kernel, days: DataFrame) -> DataFrame:
+            nearby = Neighbourhoods(kernel, self.sites, cells)
+            return nearby.with_sums(days, self.samples, "sea_level", ["obs_date"])
+
+        regions = cells.select(REGIONAL.cell).distinct().withColumn("obs_date", F.explode(calendar))
+        region_days = with_sums(REGIONAL, _with_overall(regions, self.samples))
+        days = with_sums(LOCAL, join_lookup(cells, region_days, [REGIONAL.cell]))
+        shares = zip(_support_shares(self.local_pull), self.variances, strict=True)
+        variance = sum(share * part for share, part in shares).alias("variance")
+        return days.select(*CELLS, "obs_date", _blend(self.local_pull).alias("sea_level"), variance)
+
 
 def fit_surface(values: DataFrame, stations: DataFrame) -> Surface:
     """Fit a surface to one ``value`` per station and day."""
@@ -117,13 +128,14 @@ def temperature_surface(
     """Rank every gazetteer entry, town or not, by its hot days on the fitted surface.
 
     ``expected_hotness`` sums each day's chance of being hot, and so takes the uncertainty in.
-    An entry without a position keeps its row, with nulls.
+    Surveyed elevations are used where known. An entry without a position has a row of nulls.
     """
     data = Dataset(spark, data_dir)
     highs = usable(daily_highs(data["observations"], as_of))
     surface = fit_surface(station_days(highs), data["station_list"])
+    places = data["gazetteer"].select("place_id", *CENTRE)
     days = with_baseline(
-        surface.estimate(data["gazetteer"].select("place_id", *CENTRE)),
+        surface.estimate(places.join(data["place_elevations"], "place_id", "left")),
         baselines(at_stations(highs, station_towns(data))),
     )
     lead = F.col("estimate") - F.col("baseline") - HOT_MARGIN

@@ -102,3 +102,19 @@ def expand_periods(
     start, end = F.greatest("first_day", earliest), F.least("last_day", latest)
     days = periods.where(start <= end).withColumn(name, F.explode(F.sequence(start, end)))
     return days.drop("first_day", "last_day")
+
+
+def periods_on(periods: DataFrame, dates: DataFrame, name: str) -> DataFrame:
+    """Like :func:`expand_periods`, but only for the distinct dates in the column ``name``.
+
+    Periods meet the dates by month, so no other date is ever built. The calendar bounds the dates.
+    """
+
+    def month_number(day: str) -> Column:
+        return F.year(day) * 12 + F.month(day)
+
+    months = F.sequence(month_number("first_day"), month_number("last_day"))
+    by_month = F.broadcast(dates.withColumn("_month", month_number(name)))
+    met = periods.withColumn("_month", F.explode(months)).join(by_month, "_month")
+    inside = F.col(name).between(F.col("first_day"), F.col("last_day"))
+    return met.where(inside).drop("_month", "first_day", "last_day")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatrank.functions.dates import month_start
+from heatrank.operators.medians import value_counts
 from heatrank.plans.daily import verdicts
 from heatrank.plans.ranking import rank_cities
 from heatrank.plans.readings import OBSERVATION_KEY, town_readings
@@ -26,18 +27,20 @@ def approx_median() -> Column:
 
 def approx_daily_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's approximate baseline and its exact number of values."""
-    return _approx_baselines(town_readings(Dataset(spark, data_dir)))
+    days = town_readings(Dataset(spark, data_dir)).groupBy("obs_date")
+    return days.agg(F.count("value").alias("value_count"), approx_median().alias("baseline"))
 
 
 def approx_city_rank(
     spark: SparkSession, data_dir: str, as_of: date | str = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The ranking against the approximate baseline, with each city's days that have a value.
+    """A quick ranking from a single scan, with each city's days that have a value.
 
-    Cities need no sketches: counting their values on either side of the threshold is cheaper.
+    The scan leaves a histogram per city and day, from which both the baseline and the verdicts
+    follow. With a bin per tenth of a degree, that is smaller than a sketch and loses nothing.
     """
     readings = town_readings(Dataset(spark, data_dir), "name", as_of=as_of)
-    days = verdicts(readings, baseline=_approx_baselines(readings))
+    days = verdicts(value_counts(readings, ["name", "obs_date"]))
     ranks = rank_cities(days, F.count("is_hot").alias("days"))
     return ranks.select("name", "days", "hotness", "percentile", "percentile_id")
 
@@ -50,9 +53,3 @@ def approx_reporting_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.groupBy("element", month_start("obs_date").alias("month_start")).agg(
         F.count(F.lit(1)).alias("report_count"), F.hll_sketch_estimate(sketch).alias("stations")
     )
-
-
-def _approx_baselines(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("obs_date").agg(
-        F.count("value").alias("value_count"), approx_median().alias("baseline")
-    )

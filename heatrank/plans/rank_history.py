@@ -7,6 +7,7 @@ a city's hotness is carried from each date to the next.
 from collections.abc import Collection
 from datetime import date, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +15,8 @@ from heatrank.functions.dates import as_date, year_before
 from heatrank.functions.parsing import iso_date
 from heatrank.operators.lookup import join_lookup
 from heatrank.operators.percentiles import score_ladder, with_percentiles
-from heatrank.operators.relational import join_null_safe, keep_matching
-from heatrank.operators.series import expand_periods, trailing_year_totals
+from heatrank.operators.relational import join_null_safe
+from heatrank.operators.series import expand_periods, periods_on, trailing_year_totals
 from heatrank.plans.assignment import station_towns
 from heatrank.plans.daily import verdicts
 from heatrank.plans.ranking import HOTNESS_VALUES
@@ -43,15 +44,17 @@ def hotness_periods(readings: DataFrame) -> DataFrame:
 
 def rankings_between(data: Dataset, first: date, last: date) -> DataFrame:
     """The ranking for every date ``as_of`` from ``first`` through ``last``."""
-    return _rank_dates(_scores_between(data, first, last), (last - first).days + 1)
+    scores = expand_periods(_periods_between(data, first, last), "as_of", first, last)
+    return _rank_dates(scores, (last - first).days + 1)
 
 
 def rankings_on(data: Dataset, dates: Collection[date]) -> DataFrame:
     """The ranking for each of the given dates."""
     if not dates:
         raise ValueError("no dates to rank are given")
-    scores = _scores_between(data, min(dates), max(dates))
-    return _rank_dates(scores.where(F.col("as_of").isin(list(dates))), len(dates))
+    wanted = data.spark.createDataFrame(pa.table({"as_of": sorted(set(dates))}))
+    periods = _periods_between(data, min(dates), max(dates))
+    return _rank_dates(periods_on(periods, wanted, "as_of"), len(dates))
 
 
 def answer_requests(requests: DataFrame, periods: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def answer_requests(requests: DataFrame, periods: DataFrame) -> DataFrame:
         "request_id", F.col("city").alias("name"), iso_date(F.col("as_of")).alias("as_of")
     )
     questions = materialize(requests.select("name", "as_of").dropna().distinct())
-    scores = keep_matching(expand_periods(periods, "as_of"), questions, ["as_of"])
+    scores = periods_on(periods, questions.select("as_of").distinct(), "as_of")
     answers = join_null_safe(
         join_lookup(scores, questions, ["name", "as_of"], balanced=True),
         score_ladder(scores, "hotness", ["as_of"]),
@@ -111,13 +114,13 @@ def decile_transitions(
     return counts.withColumn("share", F.col("cities") / starters)
 
 
-def _scores_between(data: Dataset, first: date, last: date) -> DataFrame:
+def _periods_between(data: Dataset, first: date, last: date) -> DataFrame:
     in_reach = F.col("obs_date").between(year_before(first), last)
     highs = daily_highs(data["observations"]).where(in_reach)
-    periods = hotness_periods(at_stations(highs, station_towns(data, "name")))
-    return expand_periods(periods, "as_of", first, last).select("as_of", "name", "hotness")
+    return hotness_periods(at_stations(highs, station_towns(data, "name")))
 
 
 def _rank_dates(scores: DataFrame, dates: int) -> DataFrame:
     """Expanding the periods twice, to count and to label, is cheaper than shuffling the result."""
+    scores = scores.select("as_of", "name", "hotness")
     return with_percentiles(scores, "hotness", ["as_of"], max_steps=dates * HOTNESS_VALUES)

@@ -11,6 +11,7 @@ SCHEMAS = {
         "place_id bigint, name string, lat double, lon double, typ string, province string, "
         "population int, postcodes string"
     ),
+    "place_elevations": "place_id bigint, elevation double",
     "station_list": (
         "station_id string, latitude double, longitude double, elevation double, state string, "
         "station_name string, gsn_flag string, hcn_crn_flag string, wmo_id string"

@@ -65,6 +65,13 @@ def test_city_rank(spark, data_dir):
         assert decile == min(10 * lower // (len(rows) - 1), 9)
 
 
+def test_the_quick_ranking_scans_the_observations_once(spark, sample_dir, capsys):
+    result = approximate.approx_city_rank(spark, sample_dir)
+    result.collect()
+    result.explain()
+    assert capsys.readouterr().out.partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_city_quantiles(spark, data_dir):
     exact = sorted_values(data_dir, "name, year(obs_date)", "value IS NOT NULL")
     rows = rows_of(approx_city_quantiles(spark, data_dir))
