@@ -6,7 +6,6 @@ All chat turns here are made up.
 import random
 from hashlib import sha256
 
-import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
