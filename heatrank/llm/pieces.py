@@ -6,11 +6,12 @@ map into memory. Spark can slice, checksum and concatenate it without touching s
 
 import os
 import struct
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Iterator, Sequence
+from itertools import batched, pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,11 +22,14 @@ from heatrank.functions.columns import named
 from heatrank.llm.frames import ROW, or_empty, slices, unwrap, whole_row
 
 ID_BYTES = 4
-TEXT_SLICE_BYTES = 2**22
-WORDS_PER_CALL = 2_000
+TEXT_SLICE_BYTES = 2**23
+
+# New words are encoded this many at a time, with a rare word of one token between them.
+WORDS_PER_CALL = 200
+DIVIDER = " ~ "
 
 # A worker remembers the ids of this many words of at most this length.
-REMEMBERED_WORDS = 690_000
+REMEMBERED_WORDS = 1_390_000
 REMEMBERED_LENGTH = 32
 
 
@@ -38,7 +42,7 @@ class WordTokenizer:
     def __init__(self, spark: SparkSession, path: str):
         definition = Path(path).read_text(encoding="utf-8")
         tokenizer, probe = _load(definition), " One's two,\t3\n\nfour  five "
-        if _encode(tokenizer, [probe]) != [b"".join(_encode(tokenizer, probe.split()))]:
+        if _encode(tokenizer, probe).tobytes() != b"".join(_encode_words(tokenizer, probe.split())):
             raise ValueError(f"the tokenizer in {path} does not drop white space")
         state = SimpleNamespace(definition=definition, tokenizer=None, known={})
         self._state = spark.sparkContext.broadcast(state)
@@ -99,12 +103,22 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    return [
-        struct.pack(f"<{len(encoding)}I", *encoding.ids)
-        for some in batched(texts, WORDS_PER_CALL)
-        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
-    ]
+def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+
+def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> Iterator[bytes]:
+    """The packed ids of each word. One call for many words costs far less than one for each."""
+    divider = _encode(tokenizer, DIVIDER)
+    for some in batched(words, WORDS_PER_CALL):
+        ids = _encode(tokenizer, DIVIDER.join(some))
+        cuts = np.flatnonzero(ids == divider[0]) if len(divider) == 1 else np.empty(0, int)
+        if len(cuts) == len(some) - 1:
+            packed, ends = ids.tobytes(), [-ID_BYTES, *(cuts * ID_BYTES).tolist(), ids.nbytes]
+            yield from [packed[before + ID_BYTES : end] for before, end in pairwise(ends)]
+        else:
+            # Some word holds the divider's token itself.
+            yield from (_encode(tokenizer, word).tobytes() for word in some)
 
 
 def _encode_texts(texts: pa.Array, state: SimpleNamespace) -> pa.Array:
@@ -119,7 +133,7 @@ def _encode_texts(texts: pa.Array, state: SimpleNamespace) -> pa.Array:
     new = [index for index, found in enumerate(ids) if found is None]
     if len(state.known) + len(new) > REMEMBERED_WORDS:
         state.known = {word: found for word, found in zip(words, ids) if found is not None}
-    for index, encoded in zip(new, _encode(state.tokenizer, [words[index] for index in new])):
+    for index, encoded in zip(new, _encode_words(state.tokenizer, [words[at] for at in new])):
         ids[index] = encoded
         if len(words[index]) <= REMEMBERED_LENGTH:
             state.known[words[index]] = encoded

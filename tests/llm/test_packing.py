@@ -78,6 +78,7 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_assembled_sequences_hold_the_library_ids_of_awkward_texts(spark):
     rows = [*enumerate(AWKWARD_TEXTS), (None, "a " * 511), (None, "a " * 511), (1, "a " * 512)]
+    rows.append((2, "~ a~ ~b ~~ c"))
     ids = WordTokenizer(spark, tokenizer_file(WORD_TOKENIZER)).encode(F.col("text"), end_id=1)
     pieces = cut_into_pieces(documents(spark, rows).select("doc_id", ids.alias("ids")), 512)
     placed = pack_best_fit(pieces, 512)
