@@ -37,8 +37,9 @@ class Run:
     is_gap: bool
     first: int
     rows: int
-    # The height of the stack where the run begins.
+    # The height of the stack where the run begins, and the run at which it was last empty.
     depth: int = 0
+    since: int = 0
     # Each gap adds this many levels, of which those above ``floor`` will be taken.
     slots: int = 0
     floor: int = 0
@@ -152,9 +153,10 @@ def _stack_levels(runs: list[Run]) -> None:
             largest = run.size
         elif largest:
             run.slots = run.size // largest
-    depth = 0
+    depth = since = 0
     for run in runs:
-        run.depth = depth
+        since = since if depth else run.first
+        run.depth, run.since = depth, since
         run.matched = 0 if run.is_gap else min(run.rows - run.opening, depth)
         depth += run.rows * run.slots - run.matched
     for run in reversed(runs):
@@ -179,7 +181,7 @@ def _into_gaps(pieces: DataFrame, gaps: DataFrame) -> DataFrame:
     levels = takers.withColumn("level", F.col("depth") - turn).unionByName(
         offers.withColumn("level", F.explode(F.sequence(lowest, highest)))
     )
-    successor = F.lag("id").over(Window.partitionBy("level").orderBy("serial"))
+    successor = F.lag("id").over(Window.partitionBy("since", "level").orderBy("serial"))
     matched = levels.withColumn("sequence", successor).where(~F.col("is_gap"))
     return matched.select("id", "size", "sequence")
 
