@@ -28,9 +28,8 @@ TEXT_SLICE_BYTES = 2**23
 WORDS_PER_CALL = 200
 DIVIDER = " ~ "
 
-# A worker remembers the ids of this many words of at most this length.
-REMEMBERED_WORDS = 1_390_000
-REMEMBERED_LENGTH = 32
+# Once a worker remembers this much, it forgets all words but those of the texts at hand.
+REMEMBERED_BYTES = 48 * 2**20
 
 
 class WordTokenizer:
@@ -44,7 +43,7 @@ class WordTokenizer:
         tokenizer, probe = _load(definition), " One's two,\t3\n\nfour  five "
         if _encode(tokenizer, probe).tobytes() != b"".join(_encode_words(tokenizer, probe.split())):
             raise ValueError(f"the tokenizer in {path} does not drop white space")
-        state = SimpleNamespace(definition=definition, tokenizer=None, known={})
+        state = SimpleNamespace(definition=definition, tokenizer=None, known=None)
         self._state = spark.sparkContext.broadcast(state)
 
     def encode(self, text: Column, end_id: int | None = None) -> Column:
@@ -126,16 +125,20 @@ def _encode_texts(texts: pa.Array, state: SimpleNamespace) -> pa.Array:
     if state.tokenizer is None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         state.tokenizer = _load(state.definition)
+        state.known = _word_table(state.tokenizer, pa.array([], pa.string()))
     split = pc.ascii_split_whitespace(texts)
     coded = split.flatten().dictionary_encode()
-    words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    ids = list(map(state.known.get, words))
-    new = [index for index, found in enumerate(ids) if found is None]
-    if len(state.known) + len(new) > REMEMBERED_WORDS:
-        state.known = {word: found for word, found in zip(words, ids) if found is not None}
-    for index, encoded in zip(new, _encode_words(state.tokenizer, [words[at] for at in new])):
-        ids[index] = encoded
-        if len(words[index]) <= REMEMBERED_LENGTH:
-            state.known[words[index]] = encoded
-    in_order = pa.array(ids, pa.binary()).take(coded.indices)
-    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"")
+    words = coded.dictionary
+    recalled = state.known.filter(pc.is_in(state.known["word"], words))
+    new = _word_table(state.tokenizer, words.filter(pc.invert(pc.is_in(words, recalled["word"]))))
+    at_hand = pa.concat_tables([recalled, new])
+    has_room = state.known.nbytes < REMEMBERED_BYTES
+    state.known = pa.concat_tables([state.known, new]) if has_room else at_hand
+
+    ids = at_hand["ids"].combine_chunks().take(pc.index_in(words, at_hand["word"]))
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(coded.indices)), b"")
+
+
+def _word_table(tokenizer: Tokenizer, words: pa.Array) -> pa.Table:
+    ids = pa.array(_encode_words(tokenizer, words.to_pylist()), pa.binary())
+    return pa.table({"word": words, "ids": ids})
