@@ -105,7 +105,7 @@ class LanguageModel:
         copies = self.counts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         met = (
             copies.unionByName(requests, allowMissingColumns=True)
-            .repartition(shards * lanes, "shard", "lane")
+            .repartitionById(shards * lanes, (F.col("shard") * lanes + F.col("lane")).cast("int"))
             .sortWithinPartitions("shard", F.col("counts").isNull())
         )
         sums = StructType.fromDDL("cost bigint, ngrams bigint, ends bigint")
