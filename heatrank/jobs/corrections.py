@@ -34,6 +34,7 @@ CURRENT_FIXES = Table(
     f"{KEY_SCHEMA}, fix_id bigint, issued_at timestamp_ntz, deleted boolean, value int",
     partition="obs_day",
     derived_as=OBS_DAY,
+    fine_grained=True,
 )
 IGNORED_FIXES = Table(
     "ignored_fixes", f"{SCHEMAS['observation_fixes']}, reject_reason string, batch bigint", "batch"

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Iterative and streaming jobs repeat more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Tables stored by day have many small folders, which are not worth a listing task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording a Python call site for every column expression slows planning several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from heatrank.operators.lookup import Lookup
-from heatrank.storage import Folders, scratch_folder
+from heatrank.storage import Folders, materialize, scratch_folder
 
 PartitionValue = int | date
 
@@ -26,13 +26,15 @@ class Table:
 
     ``partition`` names an integer or date column that is never null. If the SQL expression
     ``derived_as`` gives it, writers need not supply it, and if ``schema`` does not list it, it is
-    an integer that readers do not see either.
+    an integer that readers do not see either. A ``fine_grained`` table has so many partitions that
+    opening their files is work enough to be spread over all tasks.
     """
 
     name: str
     schema: str
     partition: str = WHOLE
     derived_as: str | None = None
+    fine_grained: bool = False
 
     def columns(self) -> list[str]:
         """The names of the declared columns."""
@@ -177,4 +179,8 @@ class Warehouse:
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     """Typed rows, arranged so that small partitions get one file and large ones many."""
     rows = table.conform(rows)
+    if table.fine_grained:
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        spreader = F.xxhash64(*rows.columns)
+        return materialize(rows).repartitionByRange(tasks, table.partition, spreader)
     return rows if table.partition == WHOLE else rows.hint("rebalance", table.partition)

@@ -21,6 +21,7 @@ DISTINCT_REPORTS = Table(
     "m_flag string, q_flag string, s_flag string, obs_time string",
     partition="obs_day",
     derived_as=OBS_DAY,
+    fine_grained=True,
 )
 
 # Rows that agree in these columns are one report, whenever they were received.

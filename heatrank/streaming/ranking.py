@@ -22,6 +22,7 @@ CITY_VALUE_COUNTS = Table(
     "city_value_counts",
     "name string, obs_date date, value double, weight bigint, batch bigint",
     partition="obs_date",
+    fine_grained=True,
 )
 RANK_ANSWERS = Table(
     "rank_answers",
