@@ -7,8 +7,10 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from heatrank.functions.dates import as_date
-from heatrank.jobs import workflow
+from heatrank.jobs import nightly, workflow
 from heatrank.jobs.exports import export_tables
 from heatrank.jobs.ingest import READINGS
 from heatrank.jobs.publish import stored_rank
@@ -17,6 +19,7 @@ from heatrank.reports import REPORTS
 from heatrank.rules import DEFAULT_AS_OF, DEFAULT_YEARS
 from heatrank.session import build_session
 from heatrank.sinks.database import Database
+from heatrank.sinks.releases import Release
 from heatrank.sinks.sql_script import run_statements
 from heatrank.sinks.warehouse import Warehouse
 from heatrank.sources.lines import ENCODINGS
@@ -58,20 +61,33 @@ def _run(options: argparse.Namespace) -> None:
     run.report().show(len(run.tasks), truncate=False)
 
 
+def _refresh(options: argparse.Namespace) -> None:
+    snapshot = nightly.refresh(build_session(), options.data, options.target, options.as_of)
+    snapshot.orderBy("hotness", ascending=False).show(truncate=False)
+
+
 def _lookup(options: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), options.target)
-    stored_rank(warehouse, options.city, options.as_of).show(truncate=False)
+    release = Release(warehouse)
+    tables = release if release.number else warehouse
+    stored_rank(tables, options.city, options.as_of).show(truncate=False)
 
 
 def _sql(options: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), options.target)
-    for table in filter(warehouse.exists, RESULT_TABLES):
-        warehouse.read(table).createOrReplaceTempView(table.name)
+    for name, rows in _stored_tables(warehouse).items():
+        rows.createOrReplaceTempView(name)
     result = run_statements(warehouse.spark, options.file or options.script, dict(options.set))
     if result is not None:
         result.show(options.rows, truncate=False)
 
 
+def _stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    if Release(warehouse).number:
+        return nightly.published_tables(warehouse.spark, warehouse.root)
+    return {table.name: warehouse.read(table) for table in filter(warehouse.exists, RESULT_TABLES)}
+
+
 def _parameter(assignment: str) -> tuple[str, object]:
     """``name=value``, where the value is a JSON number, boolean or string, or else plain text."""
     name, value = assignment.split("=", 1)
@@ -125,6 +141,12 @@ def _parser() -> argparse.ArgumentParser:
     part.add_argument("--resume", action="store_true", help="run only the unfinished tasks")
     run.set_defaults(command=_run)
 
+    refresh = commands.add_parser("refresh", help="carry a day's new input into all tables at once")
+    refresh.add_argument("--data", required=True, help="the folder of the input tables")
+    refresh.add_argument("--target", required=True, help=target_help)
+    refresh.add_argument("--as-of", type=as_date, required=True, help="the last complete day")
+    refresh.set_defaults(command=_refresh)
+
     lookup = commands.add_parser("lookup", help="show a city's stored rank on a date")
     lookup.add_argument("city")
     lookup.add_argument("--target", required=True, help=target_help)

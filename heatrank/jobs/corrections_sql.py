@@ -4,15 +4,21 @@ from heatrank.plans.quality_sql import LATEST_READING_PER_KEY
 from heatrank.plans.ranking_sql import ranking_of
 from heatrank.plans.readings_sql import READINGS
 
-WINNING_FIXES = """
+
+def winners_where(condition: str) -> str:
+    """The common table expression ``winners``, of the fixes that meet a condition."""
+    return f"""
 winners AS (
     SELECT * FROM observation_fixes
     WHERE station_id IS NOT NULL AND obs_date IS NOT NULL AND element IS NOT NULL
-      AND op IN ('insert', 'update', 'delete')
+      AND op IN ('insert', 'update', 'delete') AND {condition}
     QUALIFY row_number() OVER (
         PARTITION BY station_id, obs_date, element ORDER BY issued_at DESC, fix_id DESC) = 1
 )"""
 
+
+WINNING_FIXES = winners_where("true")
+
 MERGE_FIXES = f"""
 WITH {WINNING_FIXES}
 SELECT station_id, obs_date, element, value, fix_id FROM winners WHERE op <> 'delete'

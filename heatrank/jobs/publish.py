@@ -17,6 +17,7 @@ from heatrank.plans.rank_history import month_ends, rankings_on
 from heatrank.plans.ranking import ranking
 from heatrank.plans.readings import town_readings
 from heatrank.rules import DEFAULT_AS_OF, HISTORY_END, HISTORY_START
+from heatrank.sinks.releases import Release
 from heatrank.sinks.warehouse import Warehouse
 from heatrank.sources.dataset import Dataset
 
@@ -67,9 +68,9 @@ def rank_snapshots(
     return stored.select("as_of", label, "name", "hotness", "percentile", "percentile_id")
 
 
-def stored_rank(warehouse: Warehouse, city: str, as_of: date | str) -> DataFrame:
+def stored_rank(tables: Warehouse | Release, city: str, as_of: date | str) -> DataFrame:
     """A city's row in the stored snapshot of a date; no row if the city is not ranked there."""
     as_of = as_date(as_of)
-    if not warehouse.exists(CITY_RANK, as_of):
-        raise FileNotFoundError(f"there is no snapshot at {warehouse.path(CITY_RANK, as_of)}")
-    return warehouse.read(CITY_RANK, [as_of]).where(F.col("name") == city)
+    if not tables.exists(CITY_RANK, as_of):
+        raise FileNotFoundError(f"there is no snapshot of {as_of} in {tables.root}")
+    return tables.read(CITY_RANK, [as_of]).where(F.col("name") == city)

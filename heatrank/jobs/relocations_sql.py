@@ -3,9 +3,12 @@
 from heatrank.plans.assignment_sql import ASSIGNED, IN_BOX, NEAREST_FIRST
 from heatrank.plans.station_history_sql import VALID_CHANGES
 
-REASSIGNED = f"""{ASSIGNED}, {VALID_CHANGES},
+
+def reassigned_where(condition: str) -> str:
+    """Common table expressions that end in ``reassigned``, after the changes with a condition."""
+    return f"""{ASSIGNED}, {VALID_CHANGES},
 last_changes AS (
-    SELECT * FROM changes
+    SELECT * FROM changes WHERE {condition}
     QUALIFY row_number() OVER (
         PARTITION BY station_id ORDER BY effective_on DESC, change_id DESC) = 1
 ),
@@ -20,6 +23,9 @@ reassigned AS (
     QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY {NEAREST_FIRST}, place_id) = 1
 )"""
 
+
+REASSIGNED = reassigned_where("true")
+
 MAPPING_AFTER_CHANGES = f"""
 WITH {REASSIGNED}
 SELECT station_id, latitude, longitude, state, place_id, name, lat, lon

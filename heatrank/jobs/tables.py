@@ -1,5 +1,7 @@
 """The tables that more than one job reads or writes."""
 
+from datetime import date
+
 from heatrank.sinks.warehouse import Table
 
 # A day's month as yyyyMM, or 0 if undated. A correction rewrites only the months it touches.
@@ -33,3 +35,9 @@ CITY_RANK = Table(
     "as_of date, name string, hotness bigint, percentile double, percentile_id bigint",
     partition="as_of",
 )
+
+
+def trailing_months(as_of: date) -> list[int]:
+    """The thirteen months, as yyyyMM, that the trailing year of ``as_of`` reaches into."""
+    last = as_of.year * 12 + as_of.month - 1
+    return [month // 12 * 100 + month % 12 + 1 for month in range(last - 12, last + 1)]

@@ -29,6 +29,7 @@ class Lookup:
 
     def __init__(self, frame: DataFrame, bulky: bool = False):
         self.frame, size = materialize_sized(frame)
+        self.is_empty = not size
         self.is_small = not bulky and size <= broadcast_limit(frame.sparkSession)
 
     def join(

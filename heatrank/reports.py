@@ -4,6 +4,7 @@ from heatrank.jobs import (
     corrections,
     exports,
     increments,
+    nightly,
     publish,
     raw_lines,
     relocations,
@@ -67,6 +68,7 @@ _QUERIES = (
     corrections.merge_fixes,
     corrections.rank_after_fixes,
     relocations.refresh_assignment,
+    nightly.nightly_refresh,
     approximate.approx_daily_baseline,
     approximate.approx_city_rank,
     approximate.approx_reporting_stations,

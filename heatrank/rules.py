@@ -22,5 +22,6 @@ PLAUSIBLE_RANGE = (-900, 600)
 # What is loaded and ranked unless the caller says otherwise.
 DEFAULT_YEARS = (2020, 2021)
 DEFAULT_AS_OF = date(2021, 3, 31)
+DEFAULT_NIGHTS = (date(2020, 12, 31), date(2021, 3, 30), DEFAULT_AS_OF)
 HISTORY_START = date(2020, 1, 1)
 HISTORY_END = date(2021, 6, 30)

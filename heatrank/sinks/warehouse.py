@@ -105,12 +105,12 @@ class Warehouse:
         """Add rows, creating the table if it is absent."""
         # Under the default attempt number, Hadoop would also publish what a killed job left behind.
         attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
-        writer = _laid_out(table, rows).write.partitionBy(table.partition).options(**attempt)
+        writer = laid_out(table, rows).write.partitionBy(table.partition).options(**attempt)
         writer.mode("append").parquet(self.path(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return it as stored. A failed write leaves the old rows."""
-        return self._overwrite(table, _laid_out(table, rows), None)
+        return self._overwrite(table, laid_out(table, rows), None)
 
     def replace_partitions(
         self,
@@ -129,7 +129,7 @@ class Warehouse:
             raise FileExistsError(f"{self.path(table, taken[0])} exists already")
         column = F.col(table.partition)
         stray = F.raise_error(f"a row lies outside the replaced partitions of {table.name}")
-        typed = _laid_out(table, rows) if len(partitions) > 1 else table.conform(rows)
+        typed = laid_out(table, rows) if len(partitions) > 1 else table.conform(rows)
         checked = typed.withColumn(
             table.partition, F.when(column.isin(list(partitions)), column).otherwise(stray)
         )
@@ -176,7 +176,7 @@ class Warehouse:
         return self.read(table, partitions) if survivors else stored
 
 
-def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
+def laid_out(table: Table, rows: DataFrame) -> DataFrame:
     """Typed rows, arranged so that small partitions get one file and large ones many."""
     rows = table.conform(rows)
     if table.fine_grained:

@@ -6,7 +6,7 @@ Everything here lives under ``spark.checkpoint.dir``, the folder that all machin
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -99,7 +99,7 @@ def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
 
 
 class Folders:
-    """Checks and creates folders on the file system of ``root``, whichever Spark can reach."""
+    """Folders and small files on the file system of ``root``, whichever Spark can reach."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -113,6 +113,26 @@ class Folders:
         """Create a folder and its parents unless they exist."""
         self._file_system.mkdirs(self._path(path))
 
+    def names(self, path: str) -> list[str]:
+        """The names of what lies in a folder; none if it is absent."""
+        entries = self._file_system.listStatus(self._path(path)) if self.exists(path) else []
+        return [entry.getPath().getName() for entry in entries]
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        with closing(self._file_system.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Create a small file that appears whole or not at all, and never replaces another."""
+        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
+        with closing(self._file_system.create(draft)) as stream:
+            stream.write(text.encode())
+        if self.exists(path):
+            raise FileExistsError(f"{path} exists already")
+        if not self._file_system.rename(draft, self._path(path)):
+            raise OSError(f"{path} could not be created")
+
     def uri(self, path: str) -> str:
         """The absolute, percent-encoded address of ``path``, with the file system's scheme."""
         return self._file_system.makeQualified(self._path(path)).toUri().toASCIIString()

@@ -11,6 +11,8 @@ from heatrank.jobs import (
     exports_sql,
     increments,
     increments_sql,
+    nightly,
+    nightly_sql,
     publish,
     publish_sql,
     raw_lines,
@@ -79,6 +81,7 @@ SQL_OF_QUERY = {
     exports.station_hot_days: exports_sql.STATION_HOT_DAYS,
     increments.baseline_incremental: increments_sql.BASELINE_INCREMENTAL,
     relocations.refresh_assignment: relocations_sql.REFRESH_ASSIGNMENT,
+    nightly.nightly_refresh: nightly_sql.NIGHTLY_SNAPSHOTS,
     raw_lines.infer_column_types: raw_lines_sql.INFER_COLUMN_TYPES,
     raw_lines.infer_fixed_width_layout: raw_lines_sql.INFER_FIXED_WIDTH_LAYOUT,
     raw_lines.scan_fixed_width: raw_lines_sql.SCAN_FIXED_WIDTH,
