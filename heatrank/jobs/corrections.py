@@ -22,6 +22,7 @@ from heatrank.sources.dataset import SCHEMAS, Dataset
 from heatrank.storage import materialize
 
 KEY_SCHEMA = "station_id string, obs_date date, element string"
+WINNER_SCHEMA = f"{KEY_SCHEMA}, fix_id bigint, issued_at timestamp_ntz, deleted boolean, value int"
 
 CURRENT_OBSERVATIONS = Table(
     "current_observations",
@@ -29,39 +30,39 @@ CURRENT_OBSERVATIONS = Table(
     partition="obs_month",
     derived_as=OBS_MONTH,
 )
-CURRENT_FIXES = Table(
-    "current_fixes",
-    f"{KEY_SCHEMA}, fix_id bigint, issued_at timestamp_ntz, deleted boolean, value int",
-    partition="obs_day",
-    derived_as=OBS_DAY,
-    fine_grained=True,
-)
+CURRENT_FIXES = Table("current_fixes", WINNER_SCHEMA, "obs_day", OBS_DAY, fine_grained=True)
+
+# The winners behind ``current_observations``. Its months are rewritten anyway, so folders by day
+# would save nothing here.
+APPLIED_FIXES = Table("applied_fixes", WINNER_SCHEMA, "obs_month", OBS_MONTH)
 IGNORED_FIXES = Table(
     "ignored_fixes", f"{SCHEMAS['observation_fixes']}, reject_reason string, batch bigint", "batch"
 )
 
 
-def record_fixes(warehouse: Warehouse, fixes: DataFrame, batch: int) -> DataFrame:
+def record_fixes(
+    warehouse: Warehouse, fixes: DataFrame, batch: int, table: Table = CURRENT_FIXES
+) -> DataFrame:
     """Fold a numbered batch into the stored winners, and return those of the keys it names.
 
     Deletions stay on record, so an older fix that arrives later can revive nothing. Only those keys
-    are compared, and only their days are read and rewritten.
+    are compared, and only their partitions of ``table`` are read and rewritten.
     """
     warehouse.replace_partition(IGNORED_FIXES, ignored_fixes(fixes), batch)
-    warehouse.create_if_absent(CURRENT_FIXES)
+    warehouse.create_if_absent(table)
     arrived = Lookup(winning_fixes(valid_fixes(fixes)))
-    days = CURRENT_FIXES.partitions_of(arrived.frame)
-    stored = warehouse.read(CURRENT_FIXES, days)
+    partitions = table.partitions_of(arrived.frame)
+    stored = warehouse.read(table, partitions)
     rivals = arrived.join(stored, OBSERVATION_KEY, "left_semi", balanced=True)
     others = arrived.join(stored, OBSERVATION_KEY, "left_anti", balanced=True)
     winners = materialize(winning_fixes(rivals.unionByName(arrived.frame)))
-    warehouse.replace_partitions(CURRENT_FIXES, others.unionByName(winners), days)
+    warehouse.replace_partitions(table, others.unionByName(winners), partitions)
     return winners
 
 
 def apply_fixes(warehouse: Warehouse, fixes: DataFrame, batch: int) -> None:
     """Merge a batch of fixes into the stored observations; order and repeats do not matter."""
-    _merge_winners(warehouse, record_fixes(warehouse, fixes, batch))
+    _merge_winners(warehouse, record_fixes(warehouse, fixes, batch, APPLIED_FIXES))
 
 
 def merge_fixes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -69,8 +70,8 @@ def merge_fixes(spark: SparkSession, data_dir: str, target: str | None = None) -
     data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, target)
     latest = latest_per_key(data["observations"]).withColumn("fix_id", F.lit(None))
     warehouse.replace(CURRENT_OBSERVATIONS, latest)
-    record_fixes(warehouse, data["observation_fixes"], batch=0)
-    _merge_winners(warehouse, materialize(warehouse.read(CURRENT_FIXES)))
+    record_fixes(warehouse, data["observation_fixes"], batch=0, table=APPLIED_FIXES)
+    _merge_winners(warehouse, warehouse.read(APPLIED_FIXES))
     return warehouse.read(CURRENT_OBSERVATIONS)
 
 

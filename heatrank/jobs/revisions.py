@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatrank.functions.dates import as_date, in_trailing_year
-from heatrank.jobs.tables import CITY_RANK, VERDICTS
+from heatrank.jobs.tables import CITY_RANK, VERDICTS, trailing_months
 from heatrank.plans.daily import verdicts
 from heatrank.plans.ranking import rank_cities
 from heatrank.plans.readings import on_days
@@ -24,5 +24,6 @@ def revise_days(warehouse: Warehouse, days: DataFrame, readings: DataFrame) -> N
 
 def rank_stored_days(warehouse: Warehouse, as_of: date | str) -> DataFrame:
     """Replace the snapshot of ``as_of`` by a ranking of the stored verdicts, and return it."""
-    days = warehouse.read(VERDICTS).where(in_trailing_year(F.col("obs_date"), as_of))
+    months = warehouse.read(VERDICTS, trailing_months(as_date(as_of)))
+    days = months.where(in_trailing_year(F.col("obs_date"), as_of))
     return warehouse.replace_partition(CITY_RANK, rank_cities(days), as_date(as_of))
