@@ -68,21 +68,37 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The alphabet, one row of packed counts per shard, and the global smoothing parameters."""
+    """The alphabet, one row of packed counts per shard, and the global smoothing parameters.
+
+    ``loads`` says how many of the trained n-grams, repeats included, fell in each shard.
+    """
 
     settings: ModelSettings
     alphabet: Alphabet
     shards: int
     counts: DataFrame
     smoothing: Smoothing
+    loads: np.ndarray
 
     @classmethod
     def train(cls, texts: DataFrame, settings: ModelSettings = ModelSettings()) -> "LanguageModel":
         """Count every n-gram of the non-null column ``text``. No text gives a uniform model."""
         alphabet = Alphabet.learn(texts, settings.symbols)
-        shards = max(settings.least_shards, _tasks_for(texts, settings))
+        shards = min(max(settings.least_shards, _tasks_for(texts, settings)), alphabet.size)
         counts = materialize(_count_ngrams(texts, alphabet, settings.order, shards))
-        return cls(settings, alphabet, shards, counts, _estimate(counts, alphabet, settings.order))
+        tallies = _tally(counts, alphabet.bits, settings.order)
+        loads = np.array([tallies[0][shard] for shard in range(shards)])
+        smoothing = _estimate(tallies, alphabet, settings.order)
+        return cls(settings, alphabet, shards, counts, smoothing, loads)
+
+    def lanes(self, tasks: int) -> np.ndarray:
+        """How many of about ``tasks`` scoring tasks each shard is copied to.
+
+        Half follow the loads, which splits the requests for a frequent word. The other half are
+        spread evenly, for words that the scored text has far more often than the trained one.
+        """
+        shares = (self.loads / max(self.loads.sum(), 1) + 1 / self.shards) / 2
+        return np.maximum(np.ceil(shares * tasks), 1).astype(np.int32)
 
     def perplexities(self, texts: DataFrame) -> DataFrame:
         """For each ``key``, the ``perplexity`` of its non-null ``text`` and its ``words``.
@@ -93,19 +109,19 @@ class LanguageModel:
         alphabet, shards, smoothing = self.alphabet, self.shards, self.smoothing
         order, key_type = self.settings.order, texts.schema["key"].dataType
 
-        # Every shard is copied to several lanes, which splits the requests for frequent words.
-        # Each copy serves as much text as it was counted from, so copying stays in proportion.
-        lanes = max(1, math.ceil(_tasks_for(texts, self.settings) / shards))
+        lanes = self.lanes(_tasks_for(texts, self.settings))
+        own_lanes = F.lit(lanes)[F.col("shard")]
+        first_task = F.lit(np.cumsum(lanes) - lanes)[F.col("shard")]
         request_schema = StructType.fromDDL("shard bigint, ngrams binary")
         requests = texts.select("key", "text").mapInArrow(
             lambda batches: _requests(batches, alphabet, order, shards),
             request_schema.add("keys", ArrayType(key_type)),
         )
-        requests = requests.withColumn("lane", F.spark_partition_id() % lanes)
-        copies = self.counts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        requests = requests.withColumn("lane", F.spark_partition_id() % own_lanes)
+        copies = self.counts.withColumn("lane", F.explode(F.sequence(F.lit(0), own_lanes - 1)))
         met = (
             copies.unionByName(requests, allowMissingColumns=True)
-            .repartitionById(shards * lanes, (F.col("shard") * lanes + F.col("lane")).cast("int"))
+            .repartitionById(int(lanes.sum()), (first_task + F.col("lane")).cast("int"))
             .sortWithinPartitions("shard", F.col("counts").isNull())
         )
         sums = StructType.fromDDL("cost bigint, ngrams bigint, ends bigint")
@@ -187,13 +203,13 @@ def _merge(counts: DataFrame) -> DataFrame:
     return counts.sortWithinPartitions("shard").mapInArrow(merge_shards, COUNTS_SCHEMA)
 
 
-def _estimate(counts: DataFrame, alphabet: Alphabet, top: int) -> Smoothing:
-    """Gather each symbol's continuation count, and the counts of counts of the higher orders."""
-    bits = alphabet.bits
+def _tally(counts: DataFrame, bits: int, top: int) -> dict[int, Counter]:
+    """At 0 the shards' loads, at 1 the continuation counts, and above the counts of counts."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_in(batches):
             orders = _adjusted(_unpack_counts(row["ngrams"], row["counts"]), top, bits)
+            orders[0] = np.array([row["shard"]]), orders[top][1].sum(keepdims=True)
             for n, (items, totals) in orders.items():
                 if n > 1:
                     items, totals = np.unique(totals[totals <= 4], return_counts=True)
@@ -203,9 +219,13 @@ def _estimate(counts: DataFrame, alphabet: Alphabet, top: int) -> Smoothing:
     found = defaultdict(Counter)
     for order, item, total in tallies.groupBy("n", "item").sum("total").collect():
         found[order][item] = total
+    return found
 
-    adjusted = np.array([found[1][symbol] for symbol in range(alphabet.size)])
-    found[1] = Counter(adjusted.tolist())
+
+def _estimate(tallies: dict[int, Counter], alphabet: Alphabet, top: int) -> Smoothing:
+    bits = alphabet.bits
+    adjusted = np.array([tallies[1][symbol] for symbol in range(alphabet.size)])
+    found = tallies | {1: Counter(adjusted.tolist())}
     discounts = {
         order: modified_discounts([found[order][times] for times in (1, 2, 3, 4)])
         for order in range(1, top + 1)

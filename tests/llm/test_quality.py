@@ -87,6 +87,15 @@ def test_sharded_perplexities_equal_the_textbook_ones(spark, many_partitions, or
     assert [words for *_, words in scored] == [len(text.encode().split()) for text in asked]
 
 
+def test_the_shard_of_a_word_that_fills_half_the_text_gets_a_quarter_of_the_tasks(spark):
+    text = " ".join(f"the word{number % 40}" for number in range(400))
+    model = LanguageModel.train(documents(spark, [(1, text)]), ModelSettings(least_shards=500))
+    assert model.shards == model.alphabet.size and model.loads.sum() == 801
+    lanes = model.lanes(1_000)
+    assert lanes[model.alphabet.symbols(pa.array(["the"]))[0][0]] >= 250
+    assert lanes.min() >= 500 // model.shards and lanes.sum() <= 1_000 + model.shards
+
+
 def test_cutoffs_are_per_language_and_every_odd_row_is_judged(spark):
     generator = random.Random(8)
     varied = [(at, prose(generator, 80), "varied") for at in range(100)]
