@@ -1,7 +1,8 @@
 """Verdicts on urls: by rule where one fits, and otherwise by the host's place in the link graph.
 
-Everything is built from DataFrame functions. Rules and scores are matched once per host and then
-joined as a lookup, so a host with a third of all pages costs no more than any other.
+Everything is built from DataFrame functions. Rules meet the prefixes of paths in an equi-join, so
+one host may have any number of them. Rules and scores then return to the pages as lookups, so a
+host with a third of all pages does not gather in one task.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from heatrank.functions.columns import named
 from heatrank.llm.frames import unwrap, whole_row
 from heatrank.llm.link_graph import DAMPING, host_edges, propagate_trust
 from heatrank.llm.urls import domains_of, host_of, labels_of, lower_ascii, path_of
-from heatrank.operators.lookup import join_lookup
+from heatrank.operators.lookup import Lookup, join_lookup
 from heatrank.storage import materialize_compact, materialize_measured
 
 ALLOW, BLOCK = "allow", "block"
@@ -59,24 +60,35 @@ def judge_urls(
 
 
 def _with_best_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    domain = lower_ascii(F.col("host"))
-    name = F.concat(domain, "path")
-    rule = F.struct(F.length(name).alias("length"), "verdict", name.alias("name"), "path")
-    complete = rules.select("host", "path", "verdict").dropna()
+    """Add the winning ``rule``, found once per ``stem``: as much of a path as any rule looks at."""
     listed, most_labels = materialize_measured(
-        complete.select(domain.alias("domain"), rule.alias("rule")),
-        F.max(F.size(labels_of(F.col("domain")))),
+        _rule_per_prefix(rules), F.max(F.size(labels_of(F.col("domain"))))
     )
-    hosts = materialize_compact(rows.select("host").distinct())
-    domains = hosts.withColumn("domain", F.explode(domains_of(F.col("host"), most_labels or 1)))
-    fitting = join_lookup(domains, listed, ["domain"])
-    per_host = fitting.groupBy("host").agg(F.collect_set("rule").alias("rules"))
+    lengths = Lookup(listed.select("domain", F.length("prefix").alias("length")).distinct())
+
+    def with_lengths(hosts: DataFrame) -> DataFrame:
+        domain = F.explode(domains_of(F.col("host"), most_labels or 1))
+        return lengths.join(materialize_compact(hosts).withColumn("domain", domain), ["domain"])
 
-    def fits_path(candidate: Column) -> Column:
-        return F.col("path").startswith(candidate["path"])
+    reach = F.max("length").alias("reach")
+    reaches = with_lengths(rows.select("host").distinct()).groupBy("host").agg(reach)
+    cut = join_lookup(rows, reaches, ["host"], "left").withColumn("stem", F.left("path", "reach"))
+    stems = with_lengths(cut.select("host", "stem").dropna().distinct())
+    prefixes = stems.where(F.col("length") <= F.length("stem")).withColumn(
+        "prefix", F.left("stem", "length")
+    )
+    fitting = join_lookup(prefixes, listed, ["domain", "prefix"])
+    best = fitting.groupBy("host", "stem").agg(F.max("rule").alias("rule"))
+    return join_lookup(cut, best, ["host", "stem"], "left")
 
-    best = F.array_max(F.filter("rules", fits_path))
-    return join_lookup(rows, per_host, ["host"], "left").withColumn("rule", best).drop("rules")
+
+def _rule_per_prefix(rules: DataFrame) -> DataFrame:
+    """The winner among the rules of each ``domain`` and path ``prefix``; greater rules win."""
+    complete = rules.select("host", "path", "verdict").dropna()
+    keyed = complete.withColumns({"domain": lower_ascii(F.col("host")), "prefix": F.col("path")})
+    name = F.concat("domain", "prefix")
+    rule = F.struct(F.length(name).alias("length"), "verdict", name.alias("name"))
+    return keyed.groupBy("domain", "prefix").agg(F.max(rule).alias("rule"))
 
 
 def _seeds_from_rules(ruled: DataFrame) -> DataFrame:

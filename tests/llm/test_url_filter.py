@@ -44,6 +44,33 @@ def test_the_longest_fitting_rule_decides(spark):
     assert [row[:5] for row in rows_of(judged)] == expected
 
 
+def test_thousands_of_rules_for_one_host_equal_brute_force(spark, tight_broadcasts):
+    generator = random.Random(5)
+
+    def path(least, most):
+        return "/" + "".join(generator.choices("ab/é", k=generator.randint(least, most)))
+
+    verdicts = ["allow", "block"]
+    listed = [("hot.org", path(4, 9), generator.choice(verdicts)) for _ in range(3_000)]
+    listed += [("org", "", "allow"), ("www.hot.org", "/a", "block")]
+    hosts = ["hot.org"] * 5 + ["www.hot.org", "cold.org", "other.net"]
+    urls = [(generator.choice(hosts), path(0, 12)) for _ in range(1_000)]
+
+    def best(host, path):
+        fitting = (
+            (len(domain + prefix), verdict, domain + prefix)
+            for domain, prefix, verdict in listed
+            if path.startswith(prefix) and f".{host}".endswith(f".{domain}")
+        )
+        return max(fitting, default=(0, "allow", None))[1:]
+
+    pages = frame(spark, PAGES, [(at, "http://" + "".join(url)) for at, url in enumerate(urls)])
+    rules = frame(spark, "host string, path string, verdict string", listed)
+    seeds = spark.createDataFrame([], "host string, is_trust boolean")
+    judged = judge_urls(pages, rules, page_links(pages), seeds).select("page_id", "verdict", "rule")
+    assert rows_of(judged) == [(at, *best(*url)) for at, url in enumerate(urls)]
+
+
 def test_only_anchors_to_other_hosts_are_edges(spark):
     html = """<A class=x HREF='HTTPS://B.org/1'><a href="//c.org?x"><a href=http://b.org>
         <a href="/local"><a href="http://a.org/"><a data-href="http://d.org"> http://e.org"""
