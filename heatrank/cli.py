@@ -100,8 +100,10 @@ def _parameter(assignment: str) -> tuple[str, object]:
 def _export(options: argparse.Namespace) -> None:
     properties = json.loads(options.properties.read_text()) if options.properties else {}
     spark = build_session()
-    database = Database(spark, options.url, properties, options.batch_size)
-    export_tables(Warehouse(spark, options.target), database, RESULT_TABLES)
+    tables = _stored_tables(Warehouse(spark, options.target))
+    if missing := [table.name for table in RESULT_TABLES if table.name not in tables]:
+        raise FileNotFoundError(f"{options.target} lacks {', '.join(missing)}")
+    export_tables(tables, Database(spark, options.url, properties, options.batch_size))
 
 
 def _report(options: argparse.Namespace) -> None:

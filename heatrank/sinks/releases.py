@@ -2,7 +2,8 @@
 
 Every write goes into a new folder, a layer, and no stored file is ever changed. A release is a
 small JSON file that lists the layers of each partition. It appears by one rename when all layers
-are complete, so whatever a failed run has written is listed nowhere and never read.
+are complete, so whatever a failed run has written is listed nowhere and never read. Layers lie in a
+folder of their own, where no reader can mistake them for a plain table.
 """
 
 import json
@@ -29,8 +30,8 @@ class Release:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._warehouse, self.root = warehouse, warehouse.root
-        self._folders = Folders(warehouse.spark, self.root)
+        self.spark, self.root = warehouse.spark, warehouse.root
+        self._folders = Folders(self.spark, self.root)
         names = self._folders.names(f"{self.root}/{RELEASES}")
         numbers = (re.fullmatch(r"([0-9]+)\.json", name) for name in names)
         self.number = max((int(found[1]) for found in numbers if found), default=0)
@@ -49,21 +50,21 @@ class Release:
 
     def read(self, table: Table, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
         """The rows of a table or of some partitions. Later writes do not change the result."""
-        base = self._warehouse.path(table)
+        base = self._folder(table)
         wanted = self._layers.get(table.name, {}) if partitions is None else partitions
         folders = {
             f"{base}/{LAYER}={layer}/{table.partition}={partition}"
             for partition in wanted
             for layer in self.layers(table, partition)
         }
-        reader = self._warehouse.spark.read.schema(table.stored_schema().add(LAYER, "string"))
+        reader = self.spark.read.schema(table.stored_schema().add(LAYER, "string"))
         reader = reader.option("basePath", base) if folders else reader
         return reader.parquet(*sorted(folders)).select(*table.columns())
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows as a new layer of the partitions that they fall in."""
         layer = uuid.uuid4().hex
-        folder = f"{self._warehouse.path(table)}/{LAYER}={layer}"
+        folder = f"{self._folder(table)}/{LAYER}={layer}"
         laid_out(table, rows).write.partitionBy(table.partition).parquet(folder)
         listed = self._layers.setdefault(table.name, {})
         for column, _, partition in (name.partition("=") for name in self._folders.names(folder)):
@@ -94,5 +95,8 @@ class Release:
         self._folders.publish_text(self._file(self.number + 1), listing)
         self.number, self.label = self.number + 1, label
 
+    def _folder(self, table: Table) -> str:
+        return f"{self.root}/layers/{table.name}"
+
     def _file(self, number: int) -> str:
         return f"{self.root}/{RELEASES}/{number:06}.json"

@@ -4,8 +4,9 @@ from datetime import date, datetime
 
 import pytest
 
+from heatrank import cli
 from heatrank.jobs import nightly, nightly_sql
-from heatrank.jobs.tables import CITY_STATIONS
+from heatrank.jobs.tables import CITY_STATIONS, trailing_months
 from heatrank.sinks.releases import Release
 from tests.support import (
     assert_matches_sql,
@@ -94,7 +95,7 @@ def test_every_night_equals_a_run_from_scratch(spark, sources, warehouse, monkey
     assert_as_from_scratch(spark, sources, warehouse.root, THIRD)
     written = data_files(warehouse.root) - before
     assert {file.parent.name for file in written} == {"obs_month=202007", f"as_of={THIRD}"}
-    entries = written & data_files(warehouse.path(nightly.READINGS))
+    entries = written & data_files(f"{warehouse.root}/layers/readings")
     assert_same_rows(spark.read.parquet(*map(str, entries)), [("stays", THIRD, 210.0, "North", 1)])
 
     assert_as_from_scratch(spark, sources, warehouse.root, FOURTH)
@@ -123,6 +124,24 @@ def test_a_failed_or_repeated_run_changes_nothing(
     assert_as_from_scratch(spark, sources, warehouse.root, THIRD)
 
 
+def test_the_command_line_reads_the_latest_release(sources, warehouse, database, capsys):
+    target = f"--target={warehouse.root}"
+    for as_of in (FIRST, SECOND):
+        cli.main(["refresh", f"--data={sources}", target, f"--as-of={as_of}"])
+    capsys.readouterr()
+    cli.main(["lookup", "South", target, f"--as-of={FIRST}"])
+    assert f"|{FIRST}|South|" in capsys.readouterr().out
+    cli.main(["sql", "SELECT 'mapped:' || count(*) FROM city_stations", target])
+    assert "mapped:4" in capsys.readouterr().out
+    cli.main(["export", target, "--url", database.url])
+    exported = database.read("city_stations").select("station_id")
+    assert rows_of(exported) == [("joins",), ("moves",), ("nameless",), ("stays",)]
+
+
+def test_a_trailing_year_reaches_into_thirteen_months():
+    assert trailing_months(date(2020, 2, 29)) == [*range(201902, 201913), 202001, 202002]
+
+
 def test_empty_sources_give_empty_tables(spark, tmp_path, warehouse):
     empty = write_dataset(tmp_path / "empty")
     assert nightly.refresh(spark, empty, warehouse.root, FIRST).isEmpty()

@@ -181,6 +181,7 @@ def test_a_report_is_written_where_asked(spark, tmp_path):
     [
         (["report", "box_join", "--data=x", "--as-of=2021-01-01"], "does not take as_of"),
         (["lookup", "Alpha", "--target=/nowhere"], "no snapshot"),
+        (["export", "--target=/nowhere", "--url=jdbc:none"], "lacks city_stations"),
         (["lookup", "Alpha", "--target=x", "--as-of=2021-02-30"], "invalid"),
     ],
 )
