@@ -5,43 +5,46 @@ their continuation counts then all lie in the same shard, so one join of a text'
 counts gives fully interpolated probabilities (Brants et al., "Large language models in machine
 translation", 2007). Only the unigrams and the discounts, which the alphabet bounds, are global.
 
-N-grams are shuffled as sorted, compressed arrays: two to three bytes each, not a row each.
+The vocabulary is open and grows with the trained text. Every word outside the alphabet is counted
+in the shard of its hash, and the same join scores it. N-grams and such spellings are both called
+events, and are shuffled as sorted, compressed arrays: two to three bytes each, not a row each.
 """
 
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from heatrank.llm.frames import rows_in, slices
+from heatrank.llm.lexicon import HASH_BITS, SPECTRUM_SCHEMA, Lexicon, spectrum_of
+from heatrank.llm.packed_counts import (
+    COUNTS_SCHEMA,
+    Counts,
+    add_up,
+    counts_row,
+    merge_by_shard,
+    pack,
+    unpack,
+    unpack_counts,
+)
 from heatrank.llm.symbols import END, START, TEXT_SLICE_BYTES, UNKNOWN, Alphabet
 from heatrank.storage import materialize
 
-COUNTS_SCHEMA = "shard bigint, ngrams binary, counts binary"
-
 # The discounts for counts of 0, 1, 2 and more, where a text is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
-# A request is an n-gram followed by the number of its text among at most 2**TEXT_BITS.
+# A request is an event followed by the number of its text among at most 2**TEXT_BITS.
 TEXT_BITS = 12
 
-# Partial counts are merged in this many groups per shard before they meet in one task.
-MERGE_GROUPS = 8
-
 # Costs are summed as whole multiples of this unit, so that their order does not matter.
 COST_UNIT = 1e-6
 
-Counts = tuple[np.ndarray, np.ndarray]
-
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -53,24 +56,26 @@ class ModelSettings:
     task_bytes: int = 32 * 2**20
 
     def __post_init__(self) -> None:
-        if self.order < 2 or self.order * (self.symbols - 1).bit_length() + TEXT_BITS > 63:
-            raise ValueError(f"an n-gram needs two symbols and at most {63 - TEXT_BITS} bits")
+        bits = (self.symbols - 1).bit_length()
+        if self.order < 2 or max(self.order * bits, bits + HASH_BITS) + TEXT_BITS > 63:
+            raise ValueError(f"the order must be at least 2, and events fit {63 - TEXT_BITS} bits")
 
 
 @dataclass(frozen=True)
 class Smoothing:
-    """What all shards share: the unigram probabilities and the discounts of each higher order."""
+    """What all shards share: the unigrams, the discounts of each higher order, and the lexicon."""
 
     bits: int
     unigrams: np.ndarray
     discounts: dict[int, np.ndarray]
+    lexicon: Lexicon
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """The alphabet, one row of packed counts per shard, and the global smoothing parameters.
 
-    ``loads`` says how many of the trained n-grams, repeats included, fell in each shard.
+    ``loads`` says how many of the trained events, repeats included, fell in each shard.
     """
 
     settings: ModelSettings
@@ -82,13 +87,14 @@ class LanguageModel:
 
     @classmethod
     def train(cls, texts: DataFrame, settings: ModelSettings = ModelSettings()) -> "LanguageModel":
-        """Count every n-gram of the non-null column ``text``. No text gives a uniform model."""
+        """Count all n-grams and words of the non-null ``text``. No text gives a uniform model."""
         alphabet = Alphabet.learn(texts, settings.symbols)
         shards = min(max(settings.least_shards, _tasks_for(texts, settings)), alphabet.size)
-        counts = materialize(_count_ngrams(texts, alphabet, settings.order, shards))
+        counts = materialize(_count_events(texts, alphabet, settings.order, shards))
         tallies = _tally(counts, alphabet.bits, settings.order)
         loads = np.array([tallies[0][shard] for shard in range(shards)])
-        smoothing = _estimate(tallies, alphabet, settings.order)
+        lexicon = Lexicon.estimate(_spectrum(counts), alphabet.size, modified_discounts)
+        smoothing = _estimate(tallies, alphabet, settings.order, lexicon)
         return cls(settings, alphabet, shards, counts, smoothing, loads)
 
     def lanes(self, tasks: int) -> np.ndarray:
@@ -104,7 +110,7 @@ class LanguageModel:
         """For each ``key``, the ``perplexity`` of its non-null ``text`` and its ``words``.
 
         Every word and the text's end are scored. An unknown word is as unlikely as the unknown
-        symbol followed by a guess among all symbols. Rows that repeat a key must repeat its text.
+        symbol followed by a guess among all words. Rows that repeat a key must repeat its text.
         """
         alphabet, shards, smoothing = self.alphabet, self.shards, self.smoothing
         order, key_type = self.settings.order, texts.schema["key"].dataType
@@ -112,7 +118,7 @@ class LanguageModel:
         lanes = self.lanes(_tasks_for(texts, self.settings))
         own_lanes = F.lit(lanes)[F.col("shard")]
         first_task = F.lit(np.cumsum(lanes) - lanes)[F.col("shard")]
-        request_schema = StructType.fromDDL("shard bigint, ngrams binary")
+        request_schema = StructType.fromDDL(f"{COUNTS_SCHEMA}, owners binary")
         requests = texts.select("key", "text").mapInArrow(
             lambda batches: _requests(batches, alphabet, order, shards),
             request_schema.add("keys", ArrayType(key_type)),
@@ -122,7 +128,7 @@ class LanguageModel:
         met = (
             copies.unionByName(requests, allowMissingColumns=True)
             .repartitionById(int(lanes.sum()), (first_task + F.col("lane")).cast("int"))
-            .sortWithinPartitions("shard", F.col("counts").isNull())
+            .sortWithinPartitions("shard", F.col("owners").isNotNull())
         )
         sums = StructType.fromDDL("cost bigint, ngrams bigint, ends bigint")
         cost_schema = StructType([texts.schema["key"], *sums])
@@ -133,10 +139,11 @@ class LanguageModel:
 
 
 class Shard:
-    """One shard's discounted probabilities and back-off weights, for each order from two up."""
+    """One shard's word counts, and its probabilities and back-off weights from order two up."""
 
     def __init__(self, counts: Counts, smoothing: Smoothing):
         self._smoothing, self._orders = smoothing, []
+        self._words, counts = _words_and_ngrams(counts)
         top = max(smoothing.discounts)
         for order, (ngrams, adjusted) in sorted(_adjusted(counts, top, smoothing.bits).items()):
             if order > 1 and len(ngrams):
@@ -147,7 +154,15 @@ class Shard:
                 weights = contexts, np.bincount(context_of, removed) / totals
                 self._orders.append((order, shares, weights))
 
-    def probabilities(self, ngrams: np.ndarray) -> np.ndarray:
+    def costs(self, events: np.ndarray) -> np.ndarray:
+        """The negative log-probability of each of the ascending events."""
+        spellings, ngrams = np.split(events, [np.searchsorted(events, 0)])
+        lexicon, bits = self._smoothing.lexicon, self._smoothing.bits
+        of_words = lexicon.probabilities(spellings, _find(*self._words, spellings, 0))
+        guesses = np.where(_suffix(ngrams, 1, bits) == UNKNOWN, lexicon.size, 1)
+        return -np.log(np.concatenate((of_words, self._probabilities(ngrams) / guesses)))
+
+    def _probabilities(self, ngrams: np.ndarray) -> np.ndarray:
         """The probability of each n-gram's last symbol after the others."""
         bits = self._smoothing.bits
         result = self._smoothing.unigrams[_suffix(ngrams, 1, bits)]
@@ -173,34 +188,33 @@ def _tasks_for(texts: DataFrame, settings: ModelSettings) -> int:
     return math.ceil((size or 0) / settings.task_bytes)
 
 
-def _count_ngrams(texts: DataFrame, alphabet: Alphabet, order: int, shards: int) -> DataFrame:
+def _count_events(texts: DataFrame, alphabet: Alphabet, order: int, shards: int) -> DataFrame:
     def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"], TEXT_SLICE_BYTES):
-                ngrams = alphabet.ngrams(part, order)[0]
-                for shard, at in _by_shard(ngrams, alphabet.bits, shards):
-                    yield _counts_row(shard, np.unique(ngrams[at], return_counts=True))
+                events = alphabet.events(part, order)[0]
+                for shard, at in _by_shard(events, alphabet.bits, shards):
+                    yield counts_row(shard, np.unique(events[at], return_counts=True))
+
+    return merge_by_shard(texts.select("text").mapInArrow(count_slices, COUNTS_SCHEMA), shards)
 
-    counts = texts.select("text").mapInArrow(count_slices, COUNTS_SCHEMA)
-    grouped = counts.withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
-    partly_merged = _merge(grouped.repartition("shard", "group"))
-    return _merge(partly_merged.repartition(shards, "shard"))
 
+def _words_and_ngrams(counts: Counts) -> tuple[Counts, Counts]:
+    events, totals = counts
+    cut = np.searchsorted(events, 0)
+    return (events[:cut], totals[:cut]), (events[cut:], totals[cut:])
 
-def _merge(counts: DataFrame) -> DataFrame:
-    """Add up the rows of each shard within each partition, holding about twice the result."""
 
-    def merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, rows in groupby(rows_in(batches), itemgetter("shard")):
-            parts, unmerged = [], 0
-            for row in rows:
-                parts.append(_unpack_counts(row["ngrams"], row["counts"]))
-                unmerged += len(parts[-1][0])
-                if unmerged > len(parts[0][0]):
-                    parts, unmerged = [_add_up(*map(np.concatenate, zip(*parts)))], 0
-            yield _counts_row(shard, _add_up(*map(np.concatenate, zip(*parts))))
+def _spectrum(counts: DataFrame) -> list[tuple[int, int, int, int]]:
+    """The :func:`spectrum_of` the words of all shards: at most five rows per symbol."""
 
-    return counts.sortWithinPartitions("shard").mapInArrow(merge_shards, COUNTS_SCHEMA)
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_in(batches):
+            words, _ = _words_and_ngrams(unpack_counts(row["events"], row["counts"]))
+            yield from spectrum_of(*words).to_batches()
+
+    groups = counts.mapInArrow(tally, SPECTRUM_SCHEMA).groupBy("shape", "times")
+    return groups.sum("words", "occurrences").collect()
 
 
 def _tally(counts: DataFrame, bits: int, top: int) -> dict[int, Counter]:
@@ -208,8 +222,9 @@ def _tally(counts: DataFrame, bits: int, top: int) -> dict[int, Counter]:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_in(batches):
-            orders = _adjusted(_unpack_counts(row["ngrams"], row["counts"]), top, bits)
-            orders[0] = np.array([row["shard"]]), orders[top][1].sum(keepdims=True)
+            counted = unpack_counts(row["events"], row["counts"])
+            orders = _adjusted(_words_and_ngrams(counted)[1], top, bits)
+            orders[0] = np.array([row["shard"]]), counted[1].sum(keepdims=True)
             for n, (items, totals) in orders.items():
                 if n > 1:
                     items, totals = np.unique(totals[totals <= 4], return_counts=True)
@@ -222,7 +237,9 @@ def _tally(counts: DataFrame, bits: int, top: int) -> dict[int, Counter]:
     return found
 
 
-def _estimate(tallies: dict[int, Counter], alphabet: Alphabet, top: int) -> Smoothing:
+def _estimate(
+    tallies: dict[int, Counter], alphabet: Alphabet, top: int, lexicon: Lexicon
+) -> Smoothing:
     bits = alphabet.bits
     adjusted = np.array([tallies[1][symbol] for symbol in range(alphabet.size)])
     found = tallies | {1: Counter(adjusted.tolist())}
@@ -231,7 +248,7 @@ def _estimate(tallies: dict[int, Counter], alphabet: Alphabet, top: int) -> Smoo
         for order in range(1, top + 1)
     }
     shares = (adjusted - discounts.pop(1)[np.minimum(adjusted, 3)]) / max(adjusted.sum(), 1)
-    return Smoothing(bits, shares + (1 - shares.sum()) / (alphabet.size - 1), discounts)
+    return Smoothing(bits, shares + (1 - shares.sum()) / (alphabet.size - 1), discounts, lexicon)
 
 
 def _adjusted(counts: Counts, top: int, bits: int) -> dict[int, Counts]:
@@ -244,14 +261,17 @@ def _adjusted(counts: Counts, top: int, bits: int) -> dict[int, Counts]:
         ngrams, totals = orders[order + 1]
         suffixes = _suffix(ngrams, order, bits)
         at_start = suffixes >> (bits * (order - 1)) == START
-        orders[order] = _add_up(suffixes, np.where(at_start, totals, 1))
+        orders[order] = add_up(suffixes, np.where(at_start, totals, 1))
     return orders
 
 
 def _requests(
     batches: Iterable[pa.RecordBatch], alphabet: Alphabet, order: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
-    """For each slice of texts and each shard, the n-grams to score and the keys of their texts."""
+    """For each slice of texts and each shard, the counted events and the ``keys`` of their texts.
+
+    ``owners`` has the text of each occurrence, as steps round the circle of keys.
+    """
     parts = (
         part.slice(start, 2**TEXT_BITS)
         for batch in batches
@@ -259,39 +279,44 @@ def _requests(
         for start in range(0, len(part), 2**TEXT_BITS)
     )
     for part in parts:
-        ngrams, owners = alphabet.ngrams(part["text"], order)
-        for shard, at in _by_shard(ngrams, alphabet.bits, shards):
+        events, owners = alphabet.events(part["text"], order)
+        for shard, at in _by_shard(events, alphabet.bits, shards):
             asks = np.bincount(owners[at], minlength=len(part)) > 0
-            numbered = np.sort(ngrams[at] << TEXT_BITS | (np.cumsum(asks) - 1)[owners[at]])
+            numbered = np.sort(events[at] << TEXT_BITS | (np.cumsum(asks) - 1)[owners[at]])
             keys = pa.ListArray.from_arrays([0, asks.sum()], part["key"].filter(asks))
-            packed = _pack(np.diff(numbered, prepend=0))
-            yield pa.record_batch({"shard": [shard], "ngrams": [packed], "keys": keys})
+            steps = np.diff(numbered & (2**TEXT_BITS - 1), prepend=0) % asks.sum()
+            row = counts_row(shard, np.unique(numbered >> TEXT_BITS, return_counts=True))
+            yield row.append_column("owners", pa.array([pack(steps)])).append_column("keys", keys)
 
 
 def _costs(batches: Iterable[pa.RecordBatch], smoothing: Smoothing) -> Iterator[pa.RecordBatch]:
-    """Join rows sorted by shard, counts first: each text's cost for its n-grams in that shard."""
-    current, shard = None, None
+    """Join rows sorted by shard, the model's first: each text's cost for its events there."""
+    current, shard, nothing = None, None, np.empty(0, np.int64)
     for batch in batches:
         for at, number in enumerate(batch["shard"].to_pylist()):
-            packed, counts = batch["ngrams"][at].as_py(), batch["counts"][at].as_py()
+            events, counts = unpack_counts(batch["events"][at].as_py(), batch["counts"][at].as_py())
+            steps = batch["owners"][at].as_py()
             if number != current:
-                nothing = np.empty(0, np.int64)
-                known = (nothing, nothing) if counts is None else _unpack_counts(packed, counts)
+                known = (events, counts) if steps is None else (nothing, nothing)
                 current, shard = number, Shard(known, smoothing)
-            if counts is None:
-                numbered = np.cumsum(_unpack(packed))
-                ngrams, owners = numbered >> TEXT_BITS, numbered & (2**TEXT_BITS - 1)
-                last = _suffix(ngrams, 1, smoothing.bits)
-                costs = -np.log(shard.probabilities(ngrams))
-                costs[last == UNKNOWN] += math.log(len(smoothing.unigrams))
-                terms = {"cost": np.rint(costs / COST_UNIT), "ngrams": None, "ends": last == END}
-                sums = {name: np.bincount(owners, x).astype(np.int64) for name, x in terms.items()}
-                yield pa.record_batch({"key": batch["keys"][at].values, **sums})
-
-
-def _by_shard(ngrams: np.ndarray, bits: int, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard with the positions of its n-grams."""
-    shard_of = (_suffix(ngrams >> bits, 1, bits) % shards).astype(np.min_scalar_type(shards))
+            if steps is not None:
+                keys = batch["keys"][at].values
+                owners, is_ngram = np.cumsum(unpack(steps)) % len(keys), events >= 0
+                terms = {
+                    "cost": np.rint(shard.costs(events) / COST_UNIT),
+                    "ngrams": is_ngram,
+                    "ends": is_ngram & (_suffix(events, 1, smoothing.bits) == END),
+                }
+                sums = {
+                    name: np.bincount(owners, np.repeat(term, counts)).astype(np.int64)
+                    for name, term in terms.items()
+                }
+                yield pa.record_batch({"key": keys, **sums})
+
+
+def _by_shard(events: np.ndarray, bits: int, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard with the positions of its events. In a spelling, hash bits choose the shard."""
+    shard_of = (_suffix(events >> bits, 1, bits) % shards).astype(np.min_scalar_type(shards))
     groups = np.split(np.argsort(shard_of, kind="stable"), np.cumsum(np.bincount(shard_of)))
     return ((shard, at) for shard, at in enumerate(groups) if len(at))
 
@@ -301,29 +326,7 @@ def _suffix(ngrams: np.ndarray, order: int, bits: int) -> np.ndarray:
 
 
 def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+    if not len(keys):
+        return np.full(len(wanted), default)
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return np.where(keys[at] == wanted, values[at], default)
-
-
-def _add_up(ngrams: np.ndarray, counts: np.ndarray) -> Counts:
-    distinct, position = np.unique(ngrams, return_inverse=True)
-    return distinct, np.bincount(position, counts).astype(np.int64)
-
-
-def _counts_row(shard: int, counts: Counts) -> pa.RecordBatch:
-    steps, totals = _pack(np.diff(counts[0], prepend=0)), _pack(counts[1])
-    return pa.record_batch({"shard": [shard], "ngrams": [steps], "counts": [totals]})
-
-
-def _unpack_counts(ngrams: bytes, counts: bytes) -> Counts:
-    return np.cumsum(_unpack(ngrams)), _unpack(counts)
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress small integers, with bytes of equal significance side by side."""
-    return zstandard.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.frombuffer(planes.T.tobytes(), "<i8")

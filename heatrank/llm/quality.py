@@ -21,8 +21,9 @@ LEAST_HELD_OUT_TEXTS = 10
 QUANTILE = 0.99
 MARGIN = 2.0
 
-# A text may exceed its cutoff by the cost of about one odd word. Only very short texts notice.
-SLACK_NATS = 20.0
+# The mean cost of few words varies by chance. So a text's cutoff is raised by this many nats,
+# divided by the square root of its words.
+SLACK_NATS = 12.0
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,7 @@ class QualityClassifier:
         """Fit the model and the cutoffs; every trusted text with a word serves one or the other.
 
         Texts are held out by their hash, so copies never lie on both sides, and they count once
-        in a quantile.
+        in a quantile. There a text weighs as much as it has words, so a tiny one sets no cutoff.
         """
         text = or_empty(named(columns.text))
         key = F.struct(named(columns.language).alias("language"), F.xxhash64(text).alias("content"))
@@ -64,8 +65,8 @@ class QualityClassifier:
         model = LanguageModel.train(texts.where(~is_held_out), settings)
 
         # Rounding leaves few distinct values, so the quantile of a huge language stays small.
-        level = F.percentile(F.round(F.log("perplexity"), 2), quantile)
-        held_out = model.perplexities(texts.where(is_held_out)).select("key.language", "perplexity")
+        level = F.percentile(F.round(F.log("perplexity"), 2), quantile, F.col("words"))
+        held_out = model.perplexities(texts.where(is_held_out)).select("key.language", "*")
         levels = held_out.rollup("language").agg(
             (F.exp(level) * margin).alias("cutoff"),
             (F.count(F.lit(1)) >= LEAST_HELD_OUT_TEXTS).alias("is_reliable"),
@@ -78,7 +79,7 @@ class QualityClassifier:
     def classify(self, documents: DataFrame) -> DataFrame:
         """Add the ``perplexity`` of the whole text, its ``cutoff``, and ``kept`` to every row.
 
-        The cutoff is the language's, raised by :data:`SLACK_NATS` spread over the text's words. A
+        The cutoff is the language's, raised by :data:`SLACK_NATS` the more the shorter a text is. A
         null or empty text gets no slack, and is scored by how likely a text is to end at once. A
         perplexity equal to the cutoff is kept. A language that is null or has too few held-out
         texts gets the common cutoff; without any such text the cutoff is null and all rows are
@@ -98,7 +99,7 @@ class QualityClassifier:
         scores = materialize(self.model.perplexities(texts))
         rows = documents.select(whole_row(), key, named(self.columns.language).alias("language"))
         scored = rows.join(scores.hint("shuffle_hash"), "key")
-        slack = F.when(F.col("words") > 0, SLACK_NATS / F.col("words")).otherwise(0.0)
+        slack = F.when(F.col("words") > 0, SLACK_NATS / F.sqrt("words")).otherwise(0.0)
         cutoff = F.coalesce("cutoff", F.lit(self.common_cutoff)) * F.exp(slack)
         kept = F.coalesce(F.col("perplexity") <= cutoff, F.lit(True))
         limited = self.cutoffs.join(scored, ["language"], "left", columns=["cutoff"])

@@ -1,9 +1,9 @@
 """The symbols that the language model sees in a text.
 
 A word is a run of anything but ASCII white space. Frequent words stand for themselves. Any other
-word stands for its shape, such as ``Xx,`` or ``9.9``, so that a rare name costs little while
-strange punctuation or case costs much. A word of a rare shape is unknown, and so is a word said a
-third time in a row: a run of one common word would otherwise look perfectly likely.
+word stands for its shape, such as ``Xx,`` or ``9.9``, and is counted by its spelling besides; see
+:mod:`heatrank.llm.lexicon`. A word of a rare shape is unknown, and so is a word said a third time
+in a row: a run of one common word would otherwise look perfectly likely.
 """
 
 from collections.abc import Iterator
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatrank.llm.frames import slices
+from heatrank.llm.lexicon import spellings_of
 
 START, END, UNKNOWN = range(3)
 RESERVED = 3
@@ -54,29 +55,49 @@ class Alphabet:
     def symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The symbol of every word of the texts, and the index of the text it is in."""
         words, owners = _words(texts)
-        coded, entries = words.dictionary_encode(), pa.array(self.entries, pa.string())
-        own = pc.index_in(coded.dictionary, entries)
-        found = pc.coalesce(own, pc.index_in(_shapes(coded.dictionary), entries))
-        codes = coded.indices.to_numpy()
-        symbols = pc.add(found, RESERVED).fill_null(UNKNOWN).to_numpy()[codes]
-        repeats = (codes[1:] == codes[:-1]) & (owners[1:] == owners[:-1])
-        symbols[2:][repeats[1:] & repeats[:-1]] = UNKNOWN
-        return symbols, owners
-
-    def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends at each word and at each text's end, and the index of its text.
-
-        An n-gram is one integer, with its last symbol in the lowest bits.
+        coded = words.dictionary_encode()
+        return _in_order(self._look_up(coded.dictionary), coded.indices.to_numpy(), owners), owners
+
+    def events(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """What the model counts and scores in the texts, and the index of the text each is in.
+
+        These are the n-gram that ends at each word and at each text's end, and the spelling of each
+        word that stands for its shape. An n-gram has its last symbol in the lowest bits.
         """
-        symbols, owners = self.symbols(texts)
-        lengths = np.bincount(owners, minlength=len(texts))
-        padded = np.full(len(symbols) + order * len(texts), START, np.int64)
+        words, owners = _words(texts)
+        coded = words.dictionary_encode()
+        found, codes = self._look_up(coded.dictionary), coded.indices.to_numpy()
+        symbols = _in_order(found, codes, owners)
+        is_shape = np.array([False] * RESERVED + [entry.endswith(" ") for entry in self.entries])
+        spelled = is_shape[symbols]
+        spellings = spellings_of(coded.dictionary, found)[codes[spelled]]
+        ngrams, ngram_owners = self._ngrams(symbols, owners, len(texts), order)
+        return np.concatenate((ngrams, spellings)), np.concatenate((ngram_owners, owners[spelled]))
+
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        entries = pa.array(self.entries, pa.string())
+        found = pc.coalesce(pc.index_in(words, entries), pc.index_in(_shapes(words), entries))
+        return pc.add(found, RESERVED).fill_null(UNKNOWN).to_numpy()
+
+    def _ngrams(
+        self, symbols: np.ndarray, owners: np.ndarray, texts: int, order: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        lengths = np.bincount(owners, minlength=texts)
+        padded = np.full(len(symbols) + order * texts, START, np.int64)
         padded[np.arange(len(symbols)) + order * (owners + 1) - 1] = symbols
         padded[np.cumsum(lengths + order) - 1] = END
         packed = padded.copy()
         for back in range(1, order):
             packed[back:] |= padded[:-back] << (self.bits * back)
-        return packed[padded != START], np.repeat(np.arange(len(texts)), lengths + 1)
+        return packed[padded != START], np.repeat(np.arange(texts), lengths + 1)
+
+
+def _in_order(found: np.ndarray, codes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The symbols of the distinct words, laid out as in the texts, with third repeats unknown."""
+    symbols = found[codes]
+    repeats = (codes[1:] == codes[:-1]) & (owners[1:] == owners[:-1])
+    symbols[2:][repeats[1:] & repeats[:-1]] = UNKNOWN
+    return symbols
 
 
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

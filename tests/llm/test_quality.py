@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from heatrank.llm.kneser_ney import LanguageModel, ModelSettings, modified_discounts
 from heatrank.llm.quality import QualityClassifier, trusted_documents
 from heatrank.llm.queries import read_table
-from heatrank.llm.symbols import END, START, UNKNOWN, Alphabet
+from heatrank.llm.symbols import END, RESERVED, START, UNKNOWN, Alphabet
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, with_clashes
 from tests.support import frame, rows_of
 
@@ -19,7 +20,7 @@ SCHEMA = "doc_id bigint, text string, lang string"
 
 
 class TextbookModel:
-    """Interpolated modified Kneser-Ney with dictionaries."""
+    """Interpolated modified Kneser-Ney, times each word's share of its shape, with dictionaries."""
 
     def __init__(self, texts, alphabet, order):
         self.alphabet, self.order = alphabet, order
@@ -33,6 +34,24 @@ class TextbookModel:
                 self.after[ngram[:-1]][ngram[-1]] = count
                 shorter[ngram[1:]] += count if ngram[1:2] == (START,) else 1
             counts = shorter
+        self.words = Counter(pair for text in texts for pair in self.spelled(text))
+        seen = Counter(self.words.values())
+        self.word_discounts = modified_discounts([seen[times] for times in (1, 2, 3, 4)])
+        self.vocabulary = alphabet.size + len(self.words)
+
+    def spelled(self, text):
+        names = [""] * RESERVED + self.alphabet.entries
+        symbols = self.alphabet.symbols(pa.array([text]))[0].tolist()
+        pairs = zip(symbols, text.encode().split(), strict=True)
+        return [(symbol, word) for symbol, word in pairs if names[symbol].endswith(" ")]
+
+    def share(self, shape, word):
+        counts = [count for (other, _), count in self.words.items() if other == shape]
+        if not counts:
+            return 1 / self.vocabulary
+        discounts, own = self.word_discounts, self.words[shape, word]
+        removed = sum(discounts[min(count, 3)] for count in counts)
+        return (own - discounts[min(own, 3)] + removed / self.vocabulary) / sum(counts)
 
     def ngrams(self, text):
         symbols = self.alphabet.symbols(pa.array([text]))[0].tolist()
@@ -51,10 +70,11 @@ class TextbookModel:
 
     def perplexity(self, text):
         chances = [
-            self.probability(ngram) / (self.alphabet.size if ngram[-1] == UNKNOWN else 1)
+            self.probability(ngram) / (self.vocabulary if ngram[-1] == UNKNOWN else 1)
             for ngram in self.ngrams(text)
         ]
-        return math.exp(-sum(map(math.log, chances)) / len(chances))
+        shares = [self.share(*pair) for pair in self.spelled(text)]
+        return math.exp(-sum(map(math.log, chances + shares)) / len(chances))
 
 
 def test_discounts_follow_the_counts_of_counts():
@@ -80,6 +100,7 @@ def test_sharded_perplexities_equal_the_textbook_ones(spark, many_partitions, or
     context = textbook.ngrams(training[0])[1][:-1]
     total = sum(textbook.probability((*context, last)) for last in range(1, model.alphabet.size))
     assert total == pytest.approx(1) and model.shards > 3
+    assert model.smoothing.lexicon.size == textbook.vocabulary > 3 * settings.symbols
 
     scored = rows_of(model.perplexities(documents(spark, enumerate(asked)).toDF("key", "text")))
     expected = [textbook.perplexity(text) for text in asked]
@@ -121,6 +142,36 @@ def test_cutoffs_are_per_language_and_every_odd_row_is_judged(spark):
     assert classifier.classify(table.limit(0)).collect() == []
 
 
+def test_the_vocabulary_grows_with_the_trained_text(spark):
+    for words in (100, 10_000):
+        text = " ".join(f"word{number}" for number in range(words))
+        model = LanguageModel.train(documents(spark, [(1, text)]), ModelSettings(symbols=16))
+        assert model.smoothing.lexicon.size == model.alphabet.size + words
+
+
+def test_random_letters_in_the_shape_of_prose_are_rejected(spark, sample_dir):
+    corpus, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    generator = random.Random(21)
+
+    def made_up_sentence():
+        words = ("".join(generator.choices(string.ascii_lowercase, k=7)) for _ in range(10))
+        return " ".join(words).capitalize() + "."
+
+    rows = [(at, " ".join(made_up_sentence() for _ in range(20)), "en") for at in range(5)]
+    classifier = QualityClassifier.train(trusted_documents(corpus, labels))
+    assert classifier.drop_rejected(frame(spark, SCHEMA, rows)).collect() == []
+
+
+def test_tiny_trusted_texts_do_not_let_junk_through(spark):
+    generator = random.Random(22)
+    long = [(at, prose(generator, 200), "en") for at in range(60)]
+    tiny = [(at, "?" * (at + 1), "en") for at in range(12)]
+    classifier = QualityClassifier.train(frame(spark, SCHEMA, long + tiny))
+    text = prose(generator, 400)
+    table = frame(spark, SCHEMA, [(1, text, "en"), (2, text.replace("l ", "l# "), "en")])
+    assert rows_of(classifier.drop_rejected(table).select("doc_id")) == [(1,)]
+
+
 def test_without_trusted_text_everything_stays(spark):
     table = frame(spark, SCHEMA, [(1, "### ###", "en"), (2, None, None)])
     assert rows_of(QualityClassifier.train(table.limit(0)).drop_rejected(table)) == rows_of(table)
