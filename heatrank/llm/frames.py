@@ -60,3 +60,14 @@ def batches_of(rows: Iterable[dict[str, Any]], schema: pa.Schema) -> Iterator[pa
             waiting, size = [], 0
     if waiting:
         yield pa.RecordBatch.from_pylist(waiting, schema)
+
+
+def free_shuffles(spent: DataFrame) -> None:
+    """Free the shuffles of a frame that was collected or checkpointed, and is not used again.
+
+    Spark would otherwise keep their files until some later garbage collection.
+    """
+    lineage = spent.rdd
+    # Spark cleans only the dependencies that it has resolved, and describing them resolves all.
+    lineage.toDebugString()
+    lineage.cleanShuffleDependencies()

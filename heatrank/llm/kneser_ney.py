@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from heatrank.llm.frames import rows_in, slices
+from heatrank.llm.frames import free_shuffles, rows_in, slices
 from heatrank.llm.lexicon import HASH_BITS, SPECTRUM_SCHEMA, Lexicon, spectrum_of
 from heatrank.llm.packed_counts import (
     COUNTS_SCHEMA,
@@ -90,7 +90,9 @@ class LanguageModel:
         """Count all n-grams and words of the non-null ``text``. No text gives a uniform model."""
         alphabet = Alphabet.learn(texts, settings.symbols)
         shards = min(max(settings.least_shards, _tasks_for(texts, settings)), alphabet.size)
-        counts = materialize(_count_events(texts, alphabet, settings.order, shards))
+        counting = _count_events(texts, alphabet, settings.order, shards)
+        counts = materialize(counting)
+        free_shuffles(counting)
         tallies = _tally(counts, alphabet.bits, settings.order)
         loads = np.array([tallies[0][shard] for shard in range(shards)])
         lexicon = Lexicon.estimate(_spectrum(counts), alphabet.size, modified_discounts)

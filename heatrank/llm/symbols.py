@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatrank.llm.frames import slices
+from heatrank.llm.frames import free_shuffles, slices
 from heatrank.llm.lexicon import spellings_of
 
 START, END, UNKNOWN = range(3)
@@ -40,7 +40,9 @@ class Alphabet:
         totals = counts.groupBy("entry").agg(F.sum("count_sum").alias("total"))
         frequent = totals.where(F.col("total") >= LEAST_OCCURRENCES)
         top = frequent.orderBy(F.desc("total"), "entry").limit(size - RESERVED)
-        return cls([row.entry for row in top.collect()])
+        entries = [row.entry for row in top.collect()]
+        free_shuffles(top)
+        return cls(entries)
 
     @property
     def size(self) -> int:
