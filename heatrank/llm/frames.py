@@ -36,10 +36,16 @@ def document_key(identifier: Column, text: Column) -> Column:
 
 
 def slices(values: pa.Array | pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator:
-    """Consecutive parts of an Arrow array or batch that have about ``size`` bytes on average."""
+    """Consecutive parts of an Arrow array or batch that have about ``size`` bytes on average.
+
+    Spark reuses Python workers, and their allocators keep what was freed. That memory is handed
+    back before and after the parts, so that one stage's peak does not add to the next one's.
+    """
+    _release_freed_memory()
     step = max(1, len(values) * size // max(values.nbytes, 1))
     for start in range(0, len(values), step):
         yield values.slice(start, step)
+    _release_freed_memory()
 
 
 def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
@@ -71,3 +77,8 @@ def free_shuffles(spent: DataFrame) -> None:
     # Spark cleans only the dependencies that it has resolved, and describing them resolves all.
     lineage.toDebugString()
     lineage.cleanShuffleDependencies()
+
+
+def _release_freed_memory() -> None:
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
