@@ -1,19 +1,23 @@
 """An interpolated modified Kneser-Ney model whose counts stay sharded across the cluster.
 
-An n-gram belongs to the shard of its last but one symbol. Its shorter suffixes, their contexts and
-their continuation counts then all lie in the same shard, so one join of a text's n-grams with the
-counts gives fully interpolated probabilities (Brants et al., "Large language models in machine
-translation", 2007). Only the unigrams and the discounts, which the alphabet bounds, are global.
-
-The vocabulary is open and grows with the trained text. Every word outside the alphabet is counted
-in the shard of its hash, and the same join scores it. N-grams and such spellings are both called
-events, and are shuffled as sorted, compressed arrays: two to three bytes each, not a row each.
+Every trained word has its own n-grams. An n-gram belongs to the shard of its pivot, its last but
+one symbol. Its shorter suffixes, their contexts and their continuation counts then all lie in the
+same shard, so one join of a text's n-grams with the counts gives fully interpolated probabilities
+(Brants et al., "Large language models in machine translation", 2007).
+
+The unigrams are sharded too; only the discounts and a few totals are global. A word's probability
+is its unigram times a factor for its context. The shard of the word before it gives the factor,
+which depends on the unigram only if the two were seen together. The word's own shard gives the
+unigram when it scores the next n-gram, whose pivot the word is.
 """
 
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -22,64 +26,79 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from heatrank.llm.frames import free_shuffles, rows_in, slices
-from heatrank.llm.lexicon import HASH_BITS, SPECTRUM_SCHEMA, Lexicon, spectrum_of
+from heatrank.llm.lexicon import Lexicon
+from heatrank.llm.ngrams import NGRAMS_SCHEMA, Ngrams, merge_by_shard, starts_run
 from heatrank.llm.packed_counts import (
     COUNTS_SCHEMA,
     Counts,
     add_up,
     counts_row,
-    merge_by_shard,
     pack,
     unpack,
     unpack_counts,
 )
-from heatrank.llm.symbols import END, START, TEXT_SLICE_BYTES, UNKNOWN, Alphabet
+from heatrank.llm.symbols import END, NO_SHAPE, START, TEXT_SLICE_BYTES, UNKNOWN, CodedTexts
+from heatrank.operators.relational import union_all
 from heatrank.storage import materialize
 
 # The discounts for counts of 0, 1, 2 and more, where a text is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
-# A request is an event followed by the number of its text among at most 2**TEXT_BITS.
-TEXT_BITS = 12
+TEXTS_PER_REQUEST = 2**12
+
+# A text's n-grams are larger than the text. A large table is scored in this many parts, one after
+# the other, so that the disks hold the shuffle of only one part at a time.
+WAVES = 4
 
 # Costs are summed as whole multiples of this unit, so that their order does not matter.
 COST_UNIT = 1e-6
 
+COSTS_SCHEMA = "cost bigint, ngrams bigint, ends bigint, shape bigint, unseen bigint"
+
 
 @dataclass(frozen=True)
 class ModelSettings:
     """The model has a shard, and scoring a task, for every ``task_bytes`` of text."""
 
     order: int = 3
-    symbols: int = 4_096
     least_shards: int = 8
     task_bytes: int = 32 * 2**20
 
     def __post_init__(self) -> None:
-        bits = (self.symbols - 1).bit_length()
-        if self.order < 2 or max(self.order * bits, bits + HASH_BITS) + TEXT_BITS > 63:
-            raise ValueError(f"the order must be at least 2, and events fit {63 - TEXT_BITS} bits")
+        if self.order < 2:
+            raise ValueError("the order must be at least 2")
 
 
 @dataclass(frozen=True)
 class Smoothing:
-    """What all shards share: the unigrams, the discounts of each higher order, and the lexicon."""
+    """What all shards share: the discounts of each order, and the totals of the unigrams.
+
+    ``size`` counts what can be said: each word, the end, the unknown symbol and an unseen word.
+    ``floor`` is what each gets of the discounted mass. ``pairs`` counts the distinct bigrams, and
+    ``endings`` those that end a text.
+    """
 
-    bits: int
-    unigrams: np.ndarray
     discounts: dict[int, np.ndarray]
-    lexicon: Lexicon
+    size: int
+    floor: float
+    pairs: int
+    endings: int
+
+    def unigrams(self, counts: np.ndarray | int) -> np.ndarray:
+        """The probabilities of symbols that follow so many different ones."""
+        return (counts - self.discounts[1][np.minimum(counts, 3)]) / max(self.pairs, 1) + self.floor
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The alphabet, one row of packed counts per shard, and the global smoothing parameters.
+    """The lexicon, the packed counts of each shard, and the global smoothing parameters.
 
-    ``loads`` says how many of the trained events, repeats included, fell in each shard.
+    Rows of ``counts`` without ``codes`` hold unigrams. ``loads`` says how many of the trained
+    n-grams, repeats included, fell in each shard.
     """
 
     settings: ModelSettings
-    alphabet: Alphabet
+    lexicon: Lexicon
     shards: int
     counts: DataFrame
     smoothing: Smoothing
@@ -88,16 +107,15 @@ class LanguageModel:
     @classmethod
     def train(cls, texts: DataFrame, settings: ModelSettings = ModelSettings()) -> "LanguageModel":
         """Count all n-grams and words of the non-null ``text``. No text gives a uniform model."""
-        alphabet = Alphabet.learn(texts, settings.symbols)
-        shards = min(max(settings.least_shards, _tasks_for(texts, settings)), alphabet.size)
-        counting = _count_events(texts, alphabet, settings.order, shards)
-        counts = materialize(counting)
-        free_shuffles(counting)
-        tallies = _tally(counts, alphabet.bits, settings.order)
-        loads = np.array([tallies[0][shard] for shard in range(shards)])
-        lexicon = Lexicon.estimate(_spectrum(counts), alphabet.size, modified_discounts)
-        smoothing = _estimate(tallies, alphabet, settings.order, lexicon)
-        return cls(settings, alphabet, shards, counts, smoothing, loads)
+        lexicon = Lexicon.learn(texts)
+        shards = max(settings.least_shards, _tasks_for(texts, settings))
+        ngrams = _store(_count_ngrams(texts, settings.order, shards))
+        unigrams = _store(_count_unigrams(ngrams, shards))
+        counts = ngrams.unionByName(unigrams, allowMissingColumns=True)
+        tallies = _tally(counts, shards)
+        loads = np.array([tallies["loads"][shard] for shard in range(shards)])
+        smoothing = _estimate(tallies, settings.order, lexicon.size)
+        return cls(settings, lexicon, shards, counts, smoothing, loads)
 
     def lanes(self, tasks: int) -> np.ndarray:
         """How many of about ``tasks`` scoring tasks each shard is copied to.
@@ -109,20 +127,26 @@ class LanguageModel:
         return np.maximum(np.ceil(shares * tasks), 1).astype(np.int32)
 
     def perplexities(self, texts: DataFrame) -> DataFrame:
-        """For each ``key``, the ``perplexity`` of its non-null ``text`` and its ``words``.
+        """For each ``key``, the ``perplexity`` of its non-null ``text`` and its ``words``, stored.
 
-        Every word and the text's end are scored. An unknown word is as unlikely as the unknown
-        symbol followed by a guess among all words. Rows that repeat a key must repeat its text.
+        Every word and the text's end are scored. Unseen words divide their probability by shape. A
+        third repeat is as unlikely as the unknown symbol followed by a guess among all words. Rows
+        that repeat a key must repeat its text.
         """
-        alphabet, shards, smoothing = self.alphabet, self.shards, self.smoothing
+        tasks = _tasks_for(texts, self.settings)
+        waves = min(max(tasks, 1), WAVES)
+        lanes, wave = self.lanes(tasks // waves), F.pmod(F.xxhash64("key"), F.lit(waves))
+        return union_all(_store(self._score(texts.where(wave == at), lanes)) for at in range(waves))
+
+    def _score(self, texts: DataFrame, lanes: np.ndarray) -> DataFrame:
+        shards, smoothing = self.shards, self.smoothing
         order, key_type = self.settings.order, texts.schema["key"].dataType
 
-        lanes = self.lanes(_tasks_for(texts, self.settings))
         own_lanes = F.lit(lanes)[F.col("shard")]
         first_task = F.lit(np.cumsum(lanes) - lanes)[F.col("shard")]
-        request_schema = StructType.fromDDL(f"{COUNTS_SCHEMA}, owners binary")
+        request_schema = StructType.fromDDL(f"{NGRAMS_SCHEMA}, owners binary, shapes binary")
         requests = texts.select("key", "text").mapInArrow(
-            lambda batches: _requests(batches, alphabet, order, shards),
+            lambda batches: _requests(batches, order, shards),
             request_schema.add("keys", ArrayType(key_type)),
         )
         requests = requests.withColumn("lane", F.spark_partition_id() % own_lanes)
@@ -132,48 +156,74 @@ class LanguageModel:
             .repartitionById(int(lanes.sum()), (first_task + F.col("lane")).cast("int"))
             .sortWithinPartitions("shard", F.col("owners").isNotNull())
         )
-        sums = StructType.fromDDL("cost bigint, ngrams bigint, ends bigint")
-        cost_schema = StructType([texts.schema["key"], *sums])
+        cost_schema = StructType([texts.schema["key"], *StructType.fromDDL(COSTS_SCHEMA)])
         costs = met.mapInArrow(lambda batches: _costs(batches, smoothing), cost_schema)
-        entropy = F.sum("cost") / F.sum("ngrams") * COST_UNIT
+        of_shapes = F.col("unseen") * F.rint(-F.log("share") / COST_UNIT).cast("bigint")
+        entropy = F.sum(F.col("cost") + of_shapes) / F.sum("ngrams") * COST_UNIT
         words = F.expr("sum(ngrams) div sum(ends) - 1").alias("words")
-        return costs.groupBy("key").agg(F.exp(entropy).alias("perplexity"), words)
+        by_text = self.lexicon.with_shares(costs).groupBy("key")
+        return by_text.agg(F.exp(entropy).alias("perplexity"), words)
 
 
-class Shard:
-    """One shard's word counts, and its probabilities and back-off weights from order two up."""
-
-    def __init__(self, counts: Counts, smoothing: Smoothing):
-        self._smoothing, self._orders = smoothing, []
-        self._words, counts = _words_and_ngrams(counts)
-        top = max(smoothing.discounts)
-        for order, (ngrams, adjusted) in sorted(_adjusted(counts, top, smoothing.bits).items()):
-            if order > 1 and len(ngrams):
-                removed = smoothing.discounts[order][np.minimum(adjusted, 3)]
-                contexts, context_of = np.unique(ngrams >> smoothing.bits, return_inverse=True)
-                totals = np.bincount(context_of, adjusted)
-                shares = ngrams, (adjusted - removed) / totals[context_of]
-                weights = contexts, np.bincount(context_of, removed) / totals
-                self._orders.append((order, shares, weights))
-
-    def costs(self, events: np.ndarray) -> np.ndarray:
-        """The negative log-probability of each of the ascending events."""
-        spellings, ngrams = np.split(events, [np.searchsorted(events, 0)])
-        lexicon, bits = self._smoothing.lexicon, self._smoothing.bits
-        of_words = lexicon.probabilities(spellings, _find(*self._words, spellings, 0))
-        guesses = np.where(_suffix(ngrams, 1, bits) == UNKNOWN, lexicon.size, 1)
-        return -np.log(np.concatenate((of_words, self._probabilities(ngrams) / guesses)))
-
-    def _probabilities(self, ngrams: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last symbol after the others."""
-        bits = self._smoothing.bits
-        result = self._smoothing.unigrams[_suffix(ngrams, 1, bits)]
-        for order, shares, weights in self._orders:
-            suffixes = _suffix(ngrams, order, bits)
-            result = _find(*shares, suffixes, 0.0) + _find(*weights, suffixes >> bits, 1.0) * result
+class Block:
+    """The probabilities and back-off weights of some pivots, from order two up.
+
+    Suffixes and contexts form two tries: a key is the place of the shorter one and one more code.
+    What was never seen has the place -1, where each array of values ends with its default.
+    """
+
+    def __init__(self, ngrams: Ngrams, discounts: dict[int, np.ndarray]):
+        self._base, self._orders = len(ngrams.symbols) + 1, []
+        suffix = context = ngrams.codes[0].astype(np.int64)
+        for order, is_first, adjusted in _adjusted(ngrams):
+            code = ngrams.codes[order - 1]
+            suffixes = (suffix * self._base + code)[is_first]
+            suffix = np.cumsum(is_first) - 1
+            keys = context * self._base + code if order > 2 else context
+            contexts, context = np.unique(keys, return_inverse=True)
+            removed, context_of = discounts[order][np.minimum(adjusted, 3)], context[is_first]
+            totals = np.bincount(context_of, adjusted)
+            shares = np.append((adjusted - removed) / totals[context_of], 0).astype(np.float32)
+            weights = np.append(np.bincount(context_of, removed) / totals, 1).astype(np.float32)
+            self._orders.append((suffixes, shares, contexts, weights))
+
+    def probabilities(self, codes: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
+        """The probability of each n-gram's last symbol after the others, given its unigram."""
+        suffix, context, result = codes[0], codes[0], unigrams
+        for order, (suffixes, shares, contexts, weights) in enumerate(self._orders, 2):
+            code = codes[order - 1]
+            suffix = _places(suffixes, suffix * self._base + code)
+            context = _places(contexts, context * self._base + code if order > 2 else context)
+            result = shares[suffix] + weights[context] * result
         return result
 
 
+class Shard:
+    """One shard's blocks, and the unigram counts of its pivots and of the words after them."""
+
+    def __init__(self, ngrams: Ngrams, unigrams: Counts, smoothing: Smoothing):
+        self._smoothing, self._symbols = smoothing, ngrams.symbols
+        self._words, self._continuations = unigrams[0], np.append(unigrams[1], 0)
+        self._blocks = [Block(block, smoothing.discounts) for block in ngrams.blocks()]
+
+    def costs(self, asked: Ngrams) -> tuple[np.ndarray, np.ndarray]:
+        """Each n-gram's part of a text's negative log-probability, and whether its pivot is new.
+
+        The start is the pivot of one n-gram in each text, and pays for the unigram of the end.
+        """
+        smoothing, (pivot, last) = self._smoothing, asked.codes[:2]
+        seen = self._continuations[_places(self._words, asked.symbols)]
+        unigrams = smoothing.unigrams(np.where(asked.symbols == START, smoothing.endings, seen))
+        places = _places(self._symbols, asked.symbols)
+        chances = [
+            block.probabilities(places[part.codes], unigrams[part.codes[1]])
+            for block, part in zip(self._blocks, asked.blocks())
+        ]
+        guesses = np.where(asked.symbols == UNKNOWN, smoothing.size, 1)
+        factors = np.concatenate(chances) / (unigrams * guesses)[last]
+        return -np.log(factors * unigrams[pivot]), (seen == 0)[pivot]
+
+
 def modified_discounts(counts_of_counts: Sequence[int]) -> np.ndarray:
     """Chen and Goodman's discounts, from the numbers of n-grams seen one to four times."""
     seen = dict(enumerate(counts_of_counts, 1))
@@ -190,145 +240,197 @@ def _tasks_for(texts: DataFrame, settings: ModelSettings) -> int:
     return math.ceil((size or 0) / settings.task_bytes)
 
 
-def _count_events(texts: DataFrame, alphabet: Alphabet, order: int, shards: int) -> DataFrame:
+def _store(frame: DataFrame) -> DataFrame:
+    stored = materialize(frame)
+    free_shuffles(frame)
+    return stored
+
+
+def _count_ngrams(texts: DataFrame, order: int, shards: int) -> DataFrame:
     def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"], TEXT_SLICE_BYTES):
-                events = alphabet.events(part, order)[0]
-                for shard, at in _by_shard(events, alphabet.bits, shards):
-                    yield counts_row(shard, np.unique(events[at], return_counts=True))
+                coded = CodedTexts.of(part, order)
+                for shard, at in _by_shard(coded.symbols[coded.codes[0]], shards):
+                    yield Ngrams.count(coded.symbols, coded.codes.take(at, 1))[0].to_row(shard)
 
-    return merge_by_shard(texts.select("text").mapInArrow(count_slices, COUNTS_SCHEMA), shards)
+    return merge_by_shard(texts.select("text").mapInArrow(count_slices, NGRAMS_SCHEMA), shards)
 
 
-def _words_and_ngrams(counts: Counts) -> tuple[Counts, Counts]:
-    events, totals = counts
-    cut = np.searchsorted(events, 0)
-    return (events[:cut], totals[:cut]), (events[cut:], totals[cut:])
+def _count_unigrams(ngrams: DataFrame, shards: int) -> DataFrame:
+    """For each shard, the continuation counts of its own symbols and of those that follow them.
 
+    Each shard reports its bigrams to the shard of their last symbol, which replies with the sums.
+    """
 
-def _spectrum(counts: DataFrame) -> list[tuple[int, int, int, int]]:
-    """The :func:`spectrum_of` the words of all shards: at most five rows per symbol."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_in(batches):
-            words, _ = _words_and_ngrams(unpack_counts(row["events"], row["counts"]))
-            yield from spectrum_of(*words).to_batches()
-
-    groups = counts.mapInArrow(tally, SPECTRUM_SCHEMA).groupBy("shape", "times")
-    return groups.sum("words", "occurrences").collect()
-
-
-def _tally(counts: DataFrame, bits: int, top: int) -> dict[int, Counter]:
-    """At 0 the shards' loads, at 1 the continuation counts, and above the counts of counts."""
+            table = Ngrams.from_row(row)
+            pivot, last = table.codes[:2]
+            pairs = np.bincount(last[starts_run(pivot) | starts_run(last)])
+            symbols, pairs = table.symbols[np.flatnonzero(pairs)], pairs[pairs > 0]
+            for home, at in _by_shard(symbols, shards):
+                reported = counts_row(home, (symbols[at], pairs[at]))
+                yield reported.append_column("sender", pa.array([row["shard"]]))
+
+    def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for home, rows in groupby(rows_in(batches), itemgetter("shard")):
+            reports = {row["sender"]: unpack_counts(row["events"], row["counts"]) for row in rows}
+            symbols, totals = add_up(*map(np.concatenate, zip(*reports.values())))
+            yield counts_row(home, (symbols, totals))
+            for sender, (asked, _) in reports.items():
+                if sender != home:
+                    yield counts_row(sender, (asked, totals[np.searchsorted(symbols, asked)]))
+
+    sent = ngrams.mapInArrow(report, f"{COUNTS_SCHEMA}, sender bigint").repartition(shards, "shard")
+    return sent.sortWithinPartitions("shard").mapInArrow(reply, COUNTS_SCHEMA)
+
+
+def _tally(counts: DataFrame, shards: int) -> dict[str, Counter]:
+    """The shards' ``loads``, ``pairs`` and ``endings``, and each order's counts of counts."""
+
+    def tallies_of(row: dict[str, Any]) -> Iterator[tuple[str, Sequence[int], Sequence[int]]]:
+        shard = row["shard"]
+        if row["codes"] is None:
+            symbols, totals = unpack_counts(row["events"], row["counts"])
+            is_own = symbols % shards == shard
+            yield "pairs", [shard], [totals[is_own].sum()]
+            yield "endings", [shard], [totals[is_own & (symbols == END)].sum()]
+            orders = [(1, None, totals[is_own])]
+        else:
+            table = Ngrams.from_row(row)
+            yield "loads", [shard], [table.counts.sum()]
+            orders = _adjusted(table)
+        for order, _, adjusted in orders:
+            yield f"order {order}", np.arange(6), np.bincount(np.minimum(adjusted, 5), minlength=6)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_in(batches):
-            counted = unpack_counts(row["events"], row["counts"])
-            orders = _adjusted(_words_and_ngrams(counted)[1], top, bits)
-            orders[0] = np.array([row["shard"]]), counted[1].sum(keepdims=True)
-            for n, (items, totals) in orders.items():
-                if n > 1:
-                    items, totals = np.unique(totals[totals <= 4], return_counts=True)
-                yield pa.record_batch({"n": np.full(len(items), n), "item": items, "total": totals})
-
-    tallies = counts.mapInArrow(tally, "n bigint, item bigint, total bigint")
+            for name, items, totals in tallies_of(row):
+                yield pa.record_batch({"name": [name] * len(items), "item": items, "total": totals})
+
+    tallies = counts.mapInArrow(tally, "name string, item bigint, total bigint")
     found = defaultdict(Counter)
-    for order, item, total in tallies.groupBy("n", "item").sum("total").collect():
-        found[order][item] = total
+    for name, item, total in tallies.groupBy("name", "item").sum("total").collect():
+        found[name][item] = total
     return found
 
 
-def _estimate(
-    tallies: dict[int, Counter], alphabet: Alphabet, top: int, lexicon: Lexicon
-) -> Smoothing:
-    bits = alphabet.bits
-    adjusted = np.array([tallies[1][symbol] for symbol in range(alphabet.size)])
-    found = tallies | {1: Counter(adjusted.tolist())}
+def _estimate(tallies: dict[str, Counter], top: int, words: int) -> Smoothing:
     discounts = {
-        order: modified_discounts([found[order][times] for times in (1, 2, 3, 4)])
+        order: modified_discounts([tallies[f"order {order}"][times] for times in (1, 2, 3, 4)])
         for order in range(1, top + 1)
     }
-    shares = (adjusted - discounts.pop(1)[np.minimum(adjusted, 3)]) / max(adjusted.sum(), 1)
-    return Smoothing(bits, shares + (1 - shares.sum()) / (alphabet.size - 1), discounts, lexicon)
+    size, pairs = words + 3, tallies["pairs"].total()
+    removed = sum(discounts[1][min(times, 3)] * tallies["order 1"][times] for times in range(6))
+    floor = (removed / pairs if pairs else 1) / size
+    return Smoothing(discounts, size, floor, pairs, tallies["endings"].total())
 
 
-def _adjusted(counts: Counts, top: int, bits: int) -> dict[int, Counts]:
-    """The counts of every order. Below the top, an n-gram counts the symbols that precede it.
+def _adjusted(ngrams: Ngrams) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each order from two up, whether an n-gram is the first with its suffix, and their counts.
 
-    Nothing precedes the start of a text, so n-grams that begin there keep their plain count.
+    Below the top, a suffix counts the symbols that precede it. Nothing precedes the start of a
+    text, so suffixes that begin there keep their plain count.
     """
-    orders = {top: counts}
-    for order in range(top - 1, 0, -1):
-        ngrams, totals = orders[order + 1]
-        suffixes = _suffix(ngrams, order, bits)
-        at_start = suffixes >> (bits * (order - 1)) == START
-        orders[order] = add_up(suffixes, np.where(at_start, totals, 1))
-    return orders
+    codes = ngrams.codes
+    is_first = starts_run(codes[0]) | starts_run(codes[1])
+    for order in range(2, len(codes)):
+        is_longer_first = is_first | starts_run(codes[order])
+        at_start = (ngrams.symbols == START)[codes[order - 1 if order > 2 else 0]]
+        counted = np.where(at_start, ngrams.counts, is_longer_first)
+        yield order, is_first, np.add.reduceat(counted, np.flatnonzero(is_first))
+        is_first = is_longer_first
+    yield len(codes), is_first, ngrams.counts
 
 
 def _requests(
-    batches: Iterable[pa.RecordBatch], alphabet: Alphabet, order: int, shards: int
+    batches: Iterable[pa.RecordBatch], order: int, shards: int
 ) -> Iterator[pa.RecordBatch]:
-    """For each slice of texts and each shard, the counted events and the ``keys`` of their texts.
+    """For each slice of texts and each shard, the counted n-grams and the ``keys`` of their texts.
 
-    ``owners`` has the text of each occurrence, as steps round the circle of keys.
+    ``owners`` has the text of each occurrence, and ``shapes`` the shape of each distinct pivot.
     """
     parts = (
-        part.slice(start, 2**TEXT_BITS)
+        part.slice(start, TEXTS_PER_REQUEST)
         for batch in batches
         for part in slices(batch, TEXT_SLICE_BYTES)
-        for start in range(0, len(part), 2**TEXT_BITS)
+        for start in range(0, len(part), TEXTS_PER_REQUEST)
     )
     for part in parts:
-        events, owners = alphabet.events(part["text"], order)
-        for shard, at in _by_shard(events, alphabet.bits, shards):
-            asks = np.bincount(owners[at], minlength=len(part)) > 0
-            numbered = np.sort(events[at] << TEXT_BITS | (np.cumsum(asks) - 1)[owners[at]])
+        coded = CodedTexts.of(part["text"], order)
+        for shard, at in _by_shard(coded.symbols[coded.codes[0]], shards):
+            asked, ranking = Ngrams.count(coded.symbols, coded.codes.take(at, 1))
+            owners, pivots = coded.owners[at][ranking], coded.codes[0][at][ranking]
+            asks = np.bincount(owners, minlength=len(part)) > 0
             keys = pa.ListArray.from_arrays([0, asks.sum()], part["key"].filter(asks))
-            steps = np.diff(numbered & (2**TEXT_BITS - 1), prepend=0) % asks.sum()
-            row = counts_row(shard, np.unique(numbered >> TEXT_BITS, return_counts=True))
-            yield row.append_column("owners", pa.array([pack(steps)])).append_column("keys", keys)
+            yield (
+                asked.to_row(shard)
+                .append_column("owners", pa.array([pack((np.cumsum(asks) - 1)[owners])]))
+                .append_column("shapes", pa.array([pack(coded.shapes[pivots[starts_run(pivots)]])]))
+                .append_column("keys", keys)
+            )
 
 
 def _costs(batches: Iterable[pa.RecordBatch], smoothing: Smoothing) -> Iterator[pa.RecordBatch]:
-    """Join rows sorted by shard, the model's first: each text's cost for its events there."""
-    current, shard, nothing = None, None, np.empty(0, np.int64)
-    for batch in batches:
-        for at, number in enumerate(batch["shard"].to_pylist()):
-            events, counts = unpack_counts(batch["events"][at].as_py(), batch["counts"][at].as_py())
-            steps = batch["owners"][at].as_py()
-            if number != current:
-                known = (events, counts) if steps is None else (nothing, nothing)
-                current, shard = number, Shard(known, smoothing)
-            if steps is not None:
-                keys = batch["keys"][at].values
-                owners, is_ngram = np.cumsum(unpack(steps)) % len(keys), events >= 0
-                terms = {
-                    "cost": np.rint(shard.costs(events) / COST_UNIT),
-                    "ngrams": is_ngram,
-                    "ends": is_ngram & (_suffix(events, 1, smoothing.bits) == END),
-                }
-                sums = {
-                    name: np.bincount(owners, np.repeat(term, counts)).astype(np.int64)
-                    for name, term in terms.items()
-                }
-                yield pa.record_batch({"key": keys, **sums})
-
-
-def _by_shard(events: np.ndarray, bits: int, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard with the positions of its events. In a spelling, hash bits choose the shard."""
-    shard_of = (_suffix(events >> bits, 1, bits) % shards).astype(np.min_scalar_type(shards))
-    groups = np.split(np.argsort(shard_of, kind="stable"), np.cumsum(np.bincount(shard_of)))
-    return ((shard, at) for shard, at in enumerate(groups) if len(at))
+    """Join rows sorted by shard, the model's first: each text's cost for its n-grams there."""
+    rows = (
+        row | {"keys": keys.values}
+        for batch in batches
+        for part in slices(batch)
+        for row, keys in zip(part.drop_columns("keys").to_pylist(), part["keys"])
+    )
+    nothing = np.empty(0, np.int64)
+    for _, of_shard in groupby(rows, itemgetter("shard")):
+        ngrams = Ngrams(nothing, np.empty((max(smoothing.discounts), 0), np.int32), nothing)
+        shard, unigrams = None, [(nothing, nothing)]
+        for row in of_shard:
+            if row["codes"] is None:
+                unigrams.append(unpack_counts(row["events"], row["counts"]))
+            elif row["owners"] is None:
+                ngrams = Ngrams.from_row(row)
+            else:
+                if shard is None:
+                    shard = Shard(ngrams, add_up(*map(np.concatenate, zip(*unigrams))), smoothing)
+                    ngrams = unigrams = None
+                yield from _answer(row, shard)
+
+
+def _answer(request: dict[str, Any], shard: Shard) -> Iterator[pa.RecordBatch]:
+    """Rows of :data:`COSTS_SCHEMA`: each text's sums, and then its ``unseen`` words by shape."""
+    asked, owners, keys = Ngrams.from_row(request), unpack(request["owners"]), request["keys"]
+    costs, is_new = shard.costs(asked)
+
+    def per_text(terms: np.ndarray) -> np.ndarray:
+        return np.bincount(owners, np.repeat(terms, asked.counts)).astype(np.int64)
+
+    sums = {
+        "cost": per_text(np.rint(costs / COST_UNIT)),
+        "ngrams": np.bincount(owners),
+        "ends": per_text((asked.symbols == END)[asked.codes[1]]),
+    }
+    no_words = {"shape": np.full(len(keys), NO_SHAPE), "unseen": np.zeros(len(keys), np.int64)}
+    yield pa.record_batch({"key": keys, **sums, **no_words})
+
+    of_pivots = unpack(request["shapes"])[np.cumsum(starts_run(asked.codes[0])) - 1]
+    met = np.repeat(np.where(is_new, of_pivots, NO_SHAPE), asked.counts)
+    shapes, shape_of = np.unique(met[met != NO_SHAPE], return_inverse=True)
+    pairs, unseen = np.unique(shape_of * len(keys) + owners[met != NO_SHAPE], return_counts=True)
+    no_sums = dict.fromkeys(sums, np.zeros_like(unseen))
+    words = {"shape": shapes[pairs // len(keys)], "unseen": unseen}
+    yield pa.record_batch({"key": keys.take(pairs % len(keys)), **no_sums, **words})
 
 
-def _suffix(ngrams: np.ndarray, order: int, bits: int) -> np.ndarray:
-    return ngrams & (2 ** (bits * order) - 1)
+def _by_shard(symbols: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard with the positions of its symbols."""
+    shard_of = (symbols % shards).astype(np.min_scalar_type(shards))
+    groups = np.split(np.argsort(shard_of, kind="stable"), np.cumsum(np.bincount(shard_of)))
+    return ((shard, at) for shard, at in enumerate(groups) if len(at))
 
 
-def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value lies among the ascending keys, or -1."""
     if not len(keys):
-        return np.full(len(wanted), default)
+        return np.full(len(wanted), -1)
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], default)
+    return np.where(keys[at] == wanted, at, -1)

@@ -1,77 +1,45 @@
-"""How likely a word is among those of its shape, from the counts of all trusted words.
+"""How likely the shape of an unseen word is, from the shapes of all distinct trusted words.
 
-N-grams see a rare word only as its shape. Multiplying by the word's share of that shape gives a
-model of whole words with an open vocabulary (Brown et al., "Class-based n-gram models of natural
-language", 1992). Without this factor, random letters would be the most likely text of all.
+To the n-grams all unseen words are alike. Their shapes tell a new name from a run of symbols.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# Two words of one shape share their count if this many bits of their hashes agree.
-HASH_BITS = 36
-
-# Discounts tell apart the words seen one to four times; more frequent ones are tallied together.
-OFTEN = 5
-
-SPECTRUM_SCHEMA = "shape bigint, times bigint, words bigint, occurrences bigint"
-
-
-def spellings_of(words: pa.Array, shapes: np.ndarray) -> np.ndarray:
-    """Each word with the symbol of its shape, as an integer that is negative, unlike an n-gram."""
-    encoded = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(words))
-    return ~(shapes.astype(np.int64) << HASH_BITS | hashes.view(np.int64) & (2**HASH_BITS - 1))
-
-
-def spectrum_of(spellings: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """For each ``shape``, the ``words`` that were seen so many ``times``, and their sum."""
-    seen = pa.table({"shape": _shape(spellings), "times": np.minimum(counts, OFTEN), "n": counts})
-    groups = seen.group_by(["shape", "times"], use_threads=False)
-    tallied = groups.aggregate([("n", "count"), ("n", "sum")])
-    return tallied.rename_columns({"n_count": "words", "n_sum": "occurrences"})
+from heatrank.llm.frames import free_shuffles, slices
+from heatrank.llm.symbols import TEXT_SLICE_BYTES, hashes_of, shapes_of, words_of
+from heatrank.operators.lookup import Lookup
+from heatrank.storage import materialize
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """What all shards share about the words; their counts stay in the shards.
-
-    ``size`` counts the symbols and the distinct words. By shape, ``totals`` has the occurrences,
-    and ``floors`` the probability of an unseen word: what the discounts free, spread evenly.
-    """
+    """The number of distinct words, and how many of these ``words`` have each ``shape``."""
 
     size: int
-    discounts: np.ndarray
-    totals: np.ndarray
-    floors: np.ndarray
+    shapes: Lookup
 
     @classmethod
-    def estimate(
-        cls,
-        spectrum: Iterable[tuple[int, int, int, int]],
-        symbols: int,
-        discounts_for: Callable[[Sequence[int]], np.ndarray],
-    ) -> "Lexicon":
-        """Fit the summed rows of :func:`spectrum_of`. Without any, all words are equally likely."""
-        words, totals = np.zeros((symbols, OFTEN + 1), np.int64), np.zeros(symbols, np.int64)
-        for shape, times, distinct, occurrences in spectrum:
-            words[shape, times] = distinct
-            totals[shape] += occurrences
-        size, discounts = symbols + int(words.sum()), discounts_for(words.sum(axis=0)[1:OFTEN])
-        removed = words @ discounts[np.minimum(np.arange(OFTEN + 1), 3)]
-        freed = np.divide(removed, totals, out=np.ones(symbols), where=totals > 0)
-        return cls(size, discounts, totals, freed / size)
-
-    def probabilities(self, spellings: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The probability of each word given its shape, from how often it was seen."""
-        shapes = _shape(spellings)
-        kept = counts - self.discounts[np.minimum(counts, 3)]
-        return kept / np.maximum(self.totals[shapes], 1) + self.floors[shapes]
-
-
-def _shape(spellings: np.ndarray) -> np.ndarray:
-    return ~spellings >> HASH_BITS
+    def learn(cls, texts: DataFrame) -> "Lexicon":
+        """Count the distinct words of the whole column ``text``."""
+        words = texts.select("text").mapInArrow(_distinct_words, "word bigint, shape bigint")
+        counting = words.distinct().groupBy("shape").agg(F.count(F.lit(1)).alias("words"))
+        shapes = Lookup(materialize(counting))
+        free_shuffles(counting)
+        return cls(shapes.frame.agg(F.sum("words")).first()[0] or 0, shapes)
+
+    def with_shares(self, rows: DataFrame) -> DataFrame:
+        """Add the ``share`` of the words that have each row's ``shape``. A new shape has one."""
+        share = F.coalesce("words", F.lit(1)) / (self.size + 1)
+        return self.shapes.join(rows, ["shape"], "left").withColumn("share", share).drop("words")
+
+
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch["text"], TEXT_SLICE_BYTES):
+            words = words_of(part)[0].unique()
+            yield pa.record_batch({"word": hashes_of(words), "shape": shapes_of(words)})

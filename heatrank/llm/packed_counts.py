@@ -1,22 +1,11 @@
 """Counts of integers as sorted, compressed arrays, so that a shuffle moves a few bytes for each."""
 
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
-
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from heatrank.llm.frames import rows_in
 
 COUNTS_SCHEMA = "shard bigint, events binary, counts binary"
 
-# Partial counts are merged in this many groups per shard before they meet in one task.
-MERGE_GROUPS = 8
-
 # Distinct events in ascending order, and how often each occurred.
 Counts = tuple[np.ndarray, np.ndarray]
 
@@ -38,13 +27,6 @@ def unpack_counts(events: bytes, counts: bytes) -> Counts:
     return np.cumsum(unpack(events)), unpack(counts)
 
 
-def merge_by_shard(partial: DataFrame, shards: int) -> DataFrame:
-    """Add up rows of :data:`COUNTS_SCHEMA` to one per shard."""
-    grouped = partial.withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
-    partly_merged = _merge(grouped.repartition("shard", "group"))
-    return _merge(partly_merged.repartition(shards, "shard"))
-
-
 def pack(numbers: np.ndarray) -> bytes:
     """Compress small integers. Bytes of equal significance form a block with a code of its own."""
     stream = zstandard.ZstdCompressor(level=1).compressobj(8 * len(numbers))
@@ -59,19 +41,3 @@ def unpack(packed: bytes) -> np.ndarray:
     """The integers that :func:`pack` compressed."""
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
     return np.stack(planes, axis=1).view("<i8").ravel()
-
-
-def _merge(counts: DataFrame) -> DataFrame:
-    """Add up the rows of each shard within each partition, holding about twice the result."""
-
-    def merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, rows in groupby(rows_in(batches), itemgetter("shard")):
-            parts, unmerged = [], 0
-            for row in rows:
-                parts.append(unpack_counts(row["events"], row["counts"]))
-                unmerged += len(parts[-1][0])
-                if unmerged > len(parts[0][0]):
-                    parts, unmerged = [add_up(*map(np.concatenate, zip(*parts)))], 0
-            yield counts_row(shard, add_up(*map(np.concatenate, zip(*parts))))
-
-    return counts.sortWithinPartitions("shard").mapInArrow(merge_shards, COUNTS_SCHEMA)

@@ -14,7 +14,6 @@ from heatrank.functions.columns import named
 from heatrank.llm.frames import document_key, or_empty, unwrap, whole_row
 from heatrank.llm.kneser_ney import LanguageModel, ModelSettings
 from heatrank.operators.lookup import Lookup, join_lookup
-from heatrank.storage import materialize
 
 HELD_OUT_ONE_IN = 4
 LEAST_HELD_OUT_TEXTS = 10
@@ -96,7 +95,7 @@ class QualityClassifier:
         text = named(self.columns.text)
         key = document_key(named(self.columns.id), text).alias("key")
         texts = documents.select(key, or_empty(text).alias("text"))
-        scores = materialize(self.model.perplexities(texts))
+        scores = self.model.perplexities(texts)
         rows = documents.select(whole_row(), key, named(self.columns.language).alias("language"))
         scored = rows.join(scores.hint("shuffle_hash"), "key")
         slack = F.when(F.col("words") > 0, SLACK_NATS / F.sqrt("words")).otherwise(0.0)

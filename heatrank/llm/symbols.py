@@ -1,26 +1,20 @@
 """The symbols that the language model sees in a text.
 
-A word is a run of anything but ASCII white space. Frequent words stand for themselves. Any other
-word stands for its shape, such as ``Xx,`` or ``9.9``, and is counted by its spelling besides; see
-:mod:`heatrank.llm.lexicon`. A word of a rare shape is unknown, and so is a word said a third time
-in a row: a run of one common word would otherwise look perfectly likely.
+A word is a run of anything but ASCII white space, and its symbol is its 64-bit hash, however rare
+it is. Only a word said a third time in a row is unknown: a run of one common word would otherwise
+look perfectly likely. A word also has a shape, such as ``Xx,`` or ``9.9``, by which it is scored if
+the model has never seen it; see :mod:`heatrank.llm.lexicon`.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import xxhash
 
-from heatrank.llm.frames import free_shuffles, slices
-from heatrank.llm.lexicon import spellings_of
-
-START, END, UNKNOWN = range(3)
-RESERVED = 3
-LEAST_OCCURRENCES = 3
+RESERVED = START, END, UNKNOWN = 0, 1, 2
+NO_SHAPE = 0
 TEXT_SLICE_BYTES = 6 * 2**20
 
 # What runs of small or caseless letters, of capitals and of digits become in a shape.
@@ -28,97 +22,59 @@ SHAPE_MARKS = ((r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "x"), (r"[\p{Lu}\p{Lt}]+", "X"),
 
 
 @dataclass(frozen=True)
-class Alphabet:
-    """The frequent words and shapes, most frequent first. A shape ends with a space."""
-
-    entries: list[str]
+class CodedTexts:
+    """The n-gram that ends at each word and at each text's end, and the text that owns it.
 
-    @classmethod
-    def learn(cls, texts: DataFrame, size: int) -> "Alphabet":
-        """Count the words and shapes of the whole column ``text``, and keep ``size`` symbols."""
-        counts = texts.select("text").mapInArrow(_count_entries, "entry string, count_sum bigint")
-        totals = counts.groupBy("entry").agg(F.sum("count_sum").alias("total"))
-        frequent = totals.where(F.col("total") >= LEAST_OCCURRENCES)
-        top = frequent.orderBy(F.desc("total"), "entry").limit(size - RESERVED)
-        entries = [row.entry for row in top.collect()]
-        free_shuffles(top)
-        return cls(entries)
-
-    @property
-    def size(self) -> int:
-        """The number of symbols."""
-        return RESERVED + len(self.entries)
-
-    @property
-    def bits(self) -> int:
-        """The bits that one symbol takes in a packed n-gram."""
-        return (self.size - 1).bit_length()
-
-    def symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol of every word of the texts, and the index of the text it is in."""
-        words, owners = _words(texts)
-        coded = words.dictionary_encode()
-        return _in_order(self._look_up(coded.dictionary), coded.indices.to_numpy(), owners), owners
+    ``symbols`` are distinct and ascending, with their ``shapes`` beside them. ``codes`` has a
+    column of positions in them for each n-gram: its last but one symbol, which is called its pivot,
+    then its last, and then the earlier ones from right to left.
+    """
 
-    def events(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """What the model counts and scores in the texts, and the index of the text each is in.
+    symbols: np.ndarray
+    shapes: np.ndarray
+    codes: np.ndarray
+    owners: np.ndarray
 
-        These are the n-gram that ends at each word and at each text's end, and the spelling of each
-        word that stands for its shape. An n-gram has its last symbol in the lowest bits.
-        """
-        words, owners = _words(texts)
+    @classmethod
+    def of(cls, texts: pa.Array, order: int) -> "CodedTexts":
+        """Cut non-null texts into n-grams of ``order`` symbols."""
+        words, owners = words_of(texts)
         coded = words.dictionary_encode()
-        found, codes = self._look_up(coded.dictionary), coded.indices.to_numpy()
-        symbols = _in_order(found, codes, owners)
-        is_shape = np.array([False] * RESERVED + [entry.endswith(" ") for entry in self.entries])
-        spelled = is_shape[symbols]
-        spellings = spellings_of(coded.dictionary, found)[codes[spelled]]
-        ngrams, ngram_owners = self._ngrams(symbols, owners, len(texts), order)
-        return np.concatenate((ngrams, spellings)), np.concatenate((ngram_owners, owners[spelled]))
-
-    def _look_up(self, words: pa.Array) -> np.ndarray:
-        entries = pa.array(self.entries, pa.string())
-        found = pc.coalesce(pc.index_in(words, entries), pc.index_in(_shapes(words), entries))
-        return pc.add(found, RESERVED).fill_null(UNKNOWN).to_numpy()
-
-    def _ngrams(
-        self, symbols: np.ndarray, owners: np.ndarray, texts: int, order: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        lengths = np.bincount(owners, minlength=texts)
-        padded = np.full(len(symbols) + order * texts, START, np.int64)
-        padded[np.arange(len(symbols)) + order * (owners + 1) - 1] = symbols
-        padded[np.cumsum(lengths + order) - 1] = END
-        packed = padded.copy()
-        for back in range(1, order):
-            packed[back:] |= padded[:-back] << (self.bits * back)
-        return packed[padded != START], np.repeat(np.arange(texts), lengths + 1)
-
-
-def _in_order(found: np.ndarray, codes: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """The symbols of the distinct words, laid out as in the texts, with third repeats unknown."""
-    symbols = found[codes]
-    repeats = (codes[1:] == codes[:-1]) & (owners[1:] == owners[:-1])
-    symbols[2:][repeats[1:] & repeats[:-1]] = UNKNOWN
-    return symbols
-
-
-def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch["text"], TEXT_SLICE_BYTES):
-            words, counts = _words(part)[0].value_counts().flatten()
-            yield pa.record_batch({"entry": words, "count_sum": counts})
-            shapes = pa.table({"entry": _shapes(words), "count": counts})
-            by_shape = shapes.group_by("entry", use_threads=False)
-            yield from by_shape.aggregate([("count", "sum")]).to_batches()
-
-
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        hashes = np.concatenate((RESERVED, hashes_of(coded.dictionary)))
+        symbols, places = np.unique(hashes, return_inverse=True)
+        (start, end, unknown), of_words = np.split(places, [len(RESERVED)])
+        shapes = np.full(len(symbols), NO_SHAPE)
+        shapes[of_words] = shapes_of(coded.dictionary)
+
+        said = of_words[coded.indices.to_numpy()]
+        repeats = (said[1:] == said[:-1]) & (owners[1:] == owners[:-1])
+        said[2:][repeats[1:] & repeats[:-1]] = unknown
+
+        lengths = np.bincount(owners, minlength=len(texts))
+        padded = np.full(len(said) + order * len(texts), start, np.int32)
+        padded[np.arange(len(said)) + order * (owners + 1) - 1] = said
+        padded[np.cumsum(lengths + order) - 1] = end
+        last = np.flatnonzero(padded != start)
+        codes = np.stack([padded[last - back] for back in (1, 0, *range(2, order))])
+        return cls(symbols, shapes, codes, np.repeat(np.arange(len(texts)), lengths + 1))
+
+
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Every word of the texts, and the index of the text it is in."""
     split = pc.ascii_split_whitespace(texts)
     is_word = pc.not_equal(split.flatten(), "")
     return split.flatten().filter(is_word), pc.list_parent_indices(split).filter(is_word).to_numpy()
 
 
-def _shapes(words: pa.Array) -> pa.Array:
+def hashes_of(words: pa.Array) -> np.ndarray:
+    """The signed 64-bit hash of each word."""
+    encoded = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(words)).view(np.int64)
+
+
+def shapes_of(words: pa.Array) -> np.ndarray:
+    """The hash of each word's shape."""
     for pattern, mark in SHAPE_MARKS:
         words = pc.replace_substring_regex(words, pattern, mark)
-    return pc.binary_join_element_wise(words, "", " ")
+    coded = words.dictionary_encode()
+    return hashes_of(coded.dictionary)[coded.indices.to_numpy()]

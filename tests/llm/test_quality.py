@@ -5,14 +5,16 @@ import random
 import string
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from heatrank.llm.kneser_ney import LanguageModel, ModelSettings, modified_discounts
+from heatrank.llm.ngrams import Ngrams
 from heatrank.llm.quality import QualityClassifier, trusted_documents
 from heatrank.llm.queries import read_table
-from heatrank.llm.symbols import END, RESERVED, START, UNKNOWN, Alphabet
+from heatrank.llm.symbols import END, START, UNKNOWN, CodedTexts, hashes_of, shapes_of
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, with_clashes
 from tests.support import frame, rows_of
 
@@ -20,10 +22,10 @@ SCHEMA = "doc_id bigint, text string, lang string"
 
 
 class TextbookModel:
-    """Interpolated modified Kneser-Ney, times each word's share of its shape, with dictionaries."""
+    """Interpolated modified Kneser-Ney over the words themselves, with dictionaries."""
 
-    def __init__(self, texts, alphabet, order):
-        self.alphabet, self.order = alphabet, order
+    def __init__(self, texts, order):
+        self.order = order
         self.after, self.discounts = defaultdict(dict), {}
         counts = Counter(ngram for text in texts for ngram in self.ngrams(text))
         for length in range(order, 0, -1):
@@ -34,33 +36,32 @@ class TextbookModel:
                 self.after[ngram[:-1]][ngram[-1]] = count
                 shorter[ngram[1:]] += count if ngram[1:2] == (START,) else 1
             counts = shorter
-        self.words = Counter(pair for text in texts for pair in self.spelled(text))
-        seen = Counter(self.words.values())
-        self.word_discounts = modified_discounts([seen[times] for times in (1, 2, 3, 4)])
-        self.vocabulary = alphabet.size + len(self.words)
-
-    def spelled(self, text):
-        names = [""] * RESERVED + self.alphabet.entries
-        symbols = self.alphabet.symbols(pa.array([text]))[0].tolist()
-        pairs = zip(symbols, text.encode().split(), strict=True)
-        return [(symbol, word) for symbol, word in pairs if names[symbol].endswith(" ")]
-
-    def share(self, shape, word):
-        counts = [count for (other, _), count in self.words.items() if other == shape]
-        if not counts:
-            return 1 / self.vocabulary
-        discounts, own = self.word_discounts, self.words[shape, word]
-        removed = sum(discounts[min(count, 3)] for count in counts)
-        return (own - discounts[min(own, 3)] + removed / self.vocabulary) / sum(counts)
+        self.words = {word for text in texts for word in text.encode().split()}
+        self.shapes = Counter(map(self.shape, self.words))
+        self.vocabulary = [*self.words, END, UNKNOWN, b"any unseen word"]
+
+    def shape(self, word):
+        return shapes_of(pa.array([word.decode()]))[0]
+
+    def share(self, symbol):
+        if symbol == UNKNOWN:
+            return 1 / len(self.vocabulary)
+        if symbol == END or symbol in self.words:
+            return 1
+        return max(self.shapes[self.shape(symbol)], 1) / (len(self.words) + 1)
 
     def ngrams(self, text):
-        symbols = self.alphabet.symbols(pa.array([text]))[0].tolist()
+        words = text.encode().split()
+        symbols = [
+            UNKNOWN if at > 1 and words[at - 2] == words[at - 1] == word else word
+            for at, word in enumerate(words)
+        ]
         padded = [START] * (self.order - 1) + symbols + [END]
         return [tuple(padded[at : at + self.order]) for at in range(len(symbols) + 1)]
 
     def probability(self, ngram):
         if not ngram:
-            return 1 / (self.alphabet.size - 1)
+            return 1 / len(self.vocabulary)
         lower, counts = self.probability(ngram[1:]), self.after[ngram[:-1]]
         if not counts:
             return lower
@@ -69,12 +70,8 @@ class TextbookModel:
         return (own - discounts[min(own, 3)] + removed * lower) / sum(counts.values())
 
     def perplexity(self, text):
-        chances = [
-            self.probability(ngram) / (self.vocabulary if ngram[-1] == UNKNOWN else 1)
-            for ngram in self.ngrams(text)
-        ]
-        shares = [self.share(*pair) for pair in self.spelled(text)]
-        return math.exp(-sum(map(math.log, chances + shares)) / len(chances))
+        chances = [self.probability(ngram) * self.share(ngram[-1]) for ngram in self.ngrams(text)]
+        return math.exp(-sum(map(math.log, chances)) / len(chances))
 
 
 def test_discounts_follow_the_counts_of_counts():
@@ -82,25 +79,36 @@ def test_discounts_follow_the_counts_of_counts():
     assert modified_discounts([5, 0, 0, 0]) == pytest.approx([0, 0.5, 1.0, 1.5])
 
 
-def test_words_stand_for_themselves_their_shape_or_the_unknown():
-    alphabet = Alphabet(["the", "Xx, ", "9.9 "])
-    symbols, owners = alphabet.symbols(pa.array([" the Öl, 3.14 the the the", "", "the ###"]))
-    assert symbols.tolist() == [3, 4, 5, 3, 3, UNKNOWN, 3, UNKNOWN]
-    assert owners.tolist() == [0] * 6 + [2] * 2
+def test_words_stand_for_themselves_or_the_unknown_and_have_a_shape():
+    coded = CodedTexts.of(pa.array([" the Öl, 3.14 the the the", "", "the ###"]), 3)
+    words = the, oil, number, marks = hashes_of(pa.array(["the", "Öl,", "3.14", "###"]))
+    expected = [the, oil, number, the, the, UNKNOWN, END, END, the, marks, END]
+    assert coded.symbols[coded.codes[1]].tolist() == expected
+    assert coded.owners.tolist() == [0] * 7 + [1] + [2] * 3
+    shapes = coded.shapes[np.searchsorted(coded.symbols, words)]
+    assert shapes.tolist() == hashes_of(pa.array(["x", "Xx,", "9.9", "###"])).tolist()
 
 
-@pytest.mark.parametrize("order", [2, 4])
+def test_ngrams_whose_codes_exceed_64_bits_are_counted_apart():
+    codes = np.random.default_rng(3).integers(0, 50_000, (5, 20_000))
+    table, _ = Ngrams.count(np.arange(50_000), np.hstack([codes, codes[:, :100]]))
+    table = Ngrams.from_row(table.to_row(0).to_pylist()[0])
+    expected = Counter(zip(*codes)) + Counter(zip(*codes[:, :100]))
+    assert list(zip(zip(*table.symbols[table.codes]), table.counts)) == sorted(expected.items())
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
 def test_sharded_perplexities_equal_the_textbook_ones(spark, many_partitions, order):
     generator = random.Random(order)
     training = [prose(generator, generator.randrange(1, 60)) for _ in range(80)] + [""]
     asked = [prose(generator, 400) for _ in range(10)] + training[:3] + AWKWARD_TEXTS[1:8]
-    settings = ModelSettings(order, symbols=60, least_shards=1, task_bytes=2_000)
+    settings = ModelSettings(order, least_shards=1, task_bytes=2_000)
     model = LanguageModel.train(documents(spark, enumerate(training)), settings)
-    textbook = TextbookModel(training, model.alphabet, order)
+    textbook = TextbookModel(training, order)
     context = textbook.ngrams(training[0])[1][:-1]
-    total = sum(textbook.probability((*context, last)) for last in range(1, model.alphabet.size))
+    total = sum(textbook.probability((*context, last)) for last in textbook.vocabulary)
     assert total == pytest.approx(1) and model.shards > 3
-    assert model.smoothing.lexicon.size == textbook.vocabulary > 3 * settings.symbols
+    assert model.smoothing.size == len(textbook.vocabulary) > 180
 
     scored = rows_of(model.perplexities(documents(spark, enumerate(asked)).toDF("key", "text")))
     expected = [textbook.perplexity(text) for text in asked]
@@ -111,9 +119,9 @@ def test_sharded_perplexities_equal_the_textbook_ones(spark, many_partitions, or
 def test_the_shard_of_a_word_that_fills_half_the_text_gets_a_quarter_of_the_tasks(spark):
     text = " ".join(f"the word{number % 40}" for number in range(400))
     model = LanguageModel.train(documents(spark, [(1, text)]), ModelSettings(least_shards=500))
-    assert model.shards == model.alphabet.size and model.loads.sum() == 801
+    assert model.shards == 500 and model.loads.sum() == 801
     lanes = model.lanes(1_000)
-    assert lanes[model.alphabet.symbols(pa.array(["the"]))[0][0]] >= 250
+    assert lanes[hashes_of(pa.array(["the"]))[0] % model.shards] >= 250
     assert lanes.min() >= 500 // model.shards and lanes.sum() <= 1_000 + model.shards
 
 
@@ -145,8 +153,17 @@ def test_cutoffs_are_per_language_and_every_odd_row_is_judged(spark):
 def test_the_vocabulary_grows_with_the_trained_text(spark):
     for words in (100, 10_000):
         text = " ".join(f"word{number}" for number in range(words))
-        model = LanguageModel.train(documents(spark, [(1, text)]), ModelSettings(symbols=16))
-        assert model.smoothing.lexicon.size == model.alphabet.size + words
+        model = LanguageModel.train(documents(spark, [(1, text)]))
+        assert model.lexicon.size == words
+
+
+def test_the_rarest_of_many_words_have_their_own_ngrams(spark):
+    words = [f"word{number}" for number in range(70_000)]
+    model = LanguageModel.train(documents(spark, [(1, " ".join(words))]))
+    asked = [" ".join(words[50_000:50_100]), " ".join(reversed(words[50_000:50_100]))]
+    scored = model.perplexities(documents(spark, enumerate(asked)).toDF("key", "text"))
+    (_, forwards, _), (_, backwards, _) = rows_of(scored)
+    assert backwards > 1_000 * forwards
 
 
 def test_random_letters_in_the_shape_of_prose_are_rejected(spark, sample_dir):
