@@ -20,9 +20,9 @@ LEAST_HELD_OUT_TEXTS = 10
 QUANTILE = 0.99
 MARGIN = 2.0
 
-# The mean cost of few words varies by chance. So a text's cutoff is raised by this many nats,
-# divided by the square root of its words.
-SLACK_NATS = 12.0
+# One unlucky word can dominate the mean cost of a few. So a text may cost this many nats more in
+# all, about as much as one unseen word, which hardly moves the cutoff of an ordinary document.
+SLACK_NATS = 20.0
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ class QualityClassifier:
     def classify(self, documents: DataFrame) -> DataFrame:
         """Add the ``perplexity`` of the whole text, its ``cutoff``, and ``kept`` to every row.
 
-        The cutoff is the language's, raised by :data:`SLACK_NATS` the more the shorter a text is. A
+        The cutoff is the language's, raised by :data:`SLACK_NATS` spread over the text's words. A
         null or empty text gets no slack, and is scored by how likely a text is to end at once. A
         perplexity equal to the cutoff is kept. A language that is null or has too few held-out
         texts gets the common cutoff; without any such text the cutoff is null and all rows are
@@ -98,7 +98,7 @@ class QualityClassifier:
         scores = self.model.perplexities(texts)
         rows = documents.select(whole_row(), key, named(self.columns.language).alias("language"))
         scored = rows.join(scores.hint("shuffle_hash"), "key")
-        slack = F.when(F.col("words") > 0, SLACK_NATS / F.sqrt("words")).otherwise(0.0)
+        slack = F.when(F.col("words") > 0, SLACK_NATS / F.col("words")).otherwise(0.0)
         cutoff = F.coalesce("cutoff", F.lit(self.common_cutoff)) * F.exp(slack)
         kept = F.coalesce(F.col("perplexity") <= cutoff, F.lit(True))
         limited = self.cutoffs.join(scored, ["language"], "left", columns=["cutoff"])

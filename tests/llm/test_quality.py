@@ -189,6 +189,18 @@ def test_tiny_trusted_texts_do_not_let_junk_through(spark):
     assert rows_of(classifier.drop_rejected(table).select("doc_id")) == [(1,)]
 
 
+def test_the_slack_for_few_words_does_not_save_junk_of_ordinary_length(spark):
+    generator = random.Random(23)
+    trusted = [(at, prose(generator, 200), "en") for at in range(100)]
+    classifier = QualityClassifier.train(frame(spark, SCHEMA, trusted))
+    text = prose(generator, 100)
+    # Made up for the test: symbol spam on every tenth word.
+    spam = " ".join(word + "$$$" * (at % 10 == 5) for at, word in enumerate(text.split()))
+    judged = classifier.classify(frame(spark, SCHEMA, [(1, text, "en"), (2, spam, "en")]))
+    assert rows_of(judged.select("doc_id", "kept")) == [(1, True), (2, False)]
+    assert judged.first().cutoff < 1.25 * classifier.common_cutoff
+
+
 def test_without_trusted_text_everything_stays(spark):
     table = frame(spark, SCHEMA, [(1, "### ###", "en"), (2, None, None)])
     assert rows_of(QualityClassifier.train(table.limit(0)).drop_rejected(table)) == rows_of(table)
