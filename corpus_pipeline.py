@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatrank.llm.exact_dedup import drop_exact_duplicates
 from heatrank.llm.near_dedup import drop_near_duplicates
+from heatrank.llm.packing import pack_best_fit
 from heatrank.llm.quality import QualityClassifier, trusted_documents
-from heatrank.llm.queries import packing_plan, read_table
+from heatrank.llm.queries import SEQUENCE_TOKENS, read_table, token_pieces
 from heatrank.storage import scratch_folder
 
 
@@ -34,8 +35,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeated or not, its place in a sequence of 4,096 tokens."""
-    return packing_plan(docs)
+    """Give every piece of every row, repeated or not, its place in a sequence of 4,096 tokens.
+
+    Each piece keeps its token ``ids``, so a sequence is its pieces in the order of their offsets.
+    """
+    return pack_best_fit(token_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [

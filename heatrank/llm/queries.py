@@ -129,13 +129,17 @@ def warc_round_trip(spark: SparkSession, data_dir: str, target: str | None = Non
     )
 
 
-def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The sequence and offset of every piece of the documents, with a checksum of its ids."""
+def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces that fit a sequence, each with its ``ids`` and their checksum."""
     tokenizer = WordTokenizer(documents.sparkSession, tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
     ids = tokenizer.encode(F.col("text"), END_OF_DOCUMENT_ID).alias("ids")
     pieces = cut_into_pieces(documents.select("doc_id", ids), SEQUENCE_TOKENS)
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_best_fit(summed, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequence and offset of every piece of the documents, with a checksum of its ids."""
+    return pack_best_fit(token_pieces(documents, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
 
 
 def packed_documents(

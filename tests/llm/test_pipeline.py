@@ -2,8 +2,13 @@
 
 import random
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
-from tests.llm.corpus import prose, with_clashes
+from heatrank.llm.pieces import assemble_sequences
+from heatrank.llm.queries import END_OF_DOCUMENT_ID, WORD_TOKENIZER, tokenizer_file
+from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import frame, rows_of
 
 
@@ -32,5 +37,21 @@ def test_junk_and_copies_go_and_clean_documents_are_packed(spark, tmp_path):
     assert first_pieces == [(None,), *zip(range(81))]
 
 
+def test_the_stored_sequences_hold_every_token_of_every_document(spark, tmp_path):
+    generator = random.Random(14)
+    texts = [prose(generator, words) for words in (5, 300, 700, 9_000)]
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, enumerate(texts)), "")
+    packed.write.parquet(str(tmp_path / "packed"))
+    stored = spark.read.parquet(str(tmp_path / "packed"))
+    sequences = dict(assemble_sequences(stored).select("sequence_id", "ids").collect())
+    found = [[] for _ in texts]
+    for piece in stored.orderBy("piece").collect():
+        ids = np.frombuffer(sequences[piece.sequence_id], "<u4")
+        found[piece.doc_id] += ids[piece.offset : piece.offset + piece.length].tolist()
+    tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    encoded = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert found == [[*ids, END_OF_DOCUMENT_ID] for ids in encoded]
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     assert run_on(spark, tmp_path, [], []).collect() == []
