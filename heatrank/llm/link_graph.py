@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from heatrank.functions.columns import named
 from heatrank.llm.urls import host_of
 from heatrank.operators.lookup import Lookup, join_lookup
-from heatrank.operators.relational import union_all
 from heatrank.storage import materialize_compact, materialize_measured
 
 DAMPING = 0.85
@@ -44,8 +43,9 @@ def propagate_trust(
 
     ``seeds`` has a ``host`` and ``is_trust``, which is false for a blocked seed; rows with nulls
     and repeats are ignored. Each score sums to 1 over all hosts, or to 0 without such seeds. A
-    walk that finds no link starts again at a seed. Iteration stops once the scores move by less
-    than ``tolerance`` in all.
+    walk that finds no link starts again at a seed. Iteration stops once no score moves by more
+    than ``tolerance`` of itself. So it goes on while a walk reaches new hosts, and the ratio of a
+    host's two scores settles however small they are.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("the damping must be in [0, 1), and the tolerance positive")
@@ -58,16 +58,19 @@ def propagate_trust(
         moved = scores.join(steps, WALKER)
         return moved.select("is_trust", F.col("other").alias("host"), passed.alias("share"))
 
-    # Only the change of each iteration is passed on, which also measures convergence.
-    changes = [start]
-    flow = pushed(start).unionByName(start.frame.withColumn("share", -damping * F.col("share")))
+    restarts = start.frame.withColumn("share", (1 - damping) * F.col("share"))
+    sums = [F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("share", "before")]
+    is_moving = F.abs(F.col("share") - F.col("before")) > tolerance * F.col("share")
+    scores = start
     while True:
+        before = scores.frame.withColumnRenamed("share", "before")
+        flow = pushed(scores).unionByName(restarts).unionByName(before, allowMissingColumns=True)
         movement = Observation()
-        summed = flow.groupBy(*WALKER).agg(F.sum("share").alias("share"))
-        changes.append(Lookup(summed.observe(movement, F.sum(F.abs("share")).alias("total"))))
-        if (movement.get["total"] or 0) < tolerance:
-            return _normalised(union_all(change.frame for change in changes))
-        flow = pushed(changes[-1])
+        summed = flow.groupBy(*WALKER).agg(*sums)
+        observed = summed.observe(movement, F.count_if(is_moving).alias("hosts"))
+        scores = Lookup(observed.drop("before"))
+        if not movement.get["hosts"]:
+            return _normalised(scores.frame)
 
 
 def _transitions(edges: DataFrame) -> DataFrame:
@@ -81,13 +84,13 @@ def _equal_parts(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     return join_lookup(rows, rows.groupBy(*keys).agg((1 / F.count(F.lit(1))).alias(name)), keys)
 
 
-def _normalised(changes: DataFrame) -> DataFrame:
-    """Add up the changes. Scaling the sums to 1 equals restarting the walks that found no link."""
+def _normalised(walks: DataFrame) -> DataFrame:
+    """One row per host. Scaling the sums to 1 equals restarting the walks that found no link."""
 
     def total(is_counted: Column) -> Column:
         return F.greatest(F.sum(F.when(is_counted, F.col("share"))), F.lit(0.0))
 
-    sums = changes.groupBy("host").agg(
+    sums = walks.groupBy("host").agg(
         total(F.col("is_trust")).alias("trust"), total(~F.col("is_trust")).alias("distrust")
     )
     scores, masses = materialize_measured(sums, F.array(F.sum("trust"), F.sum("distrust")))

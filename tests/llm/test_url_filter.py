@@ -1,6 +1,7 @@
 """Rules must win where they fit, and trust must spread as a linear solver says it does."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -102,6 +103,17 @@ def test_linking_to_blocked_hosts_blocks_but_being_linked_by_them_does_not(spark
     assert rows_of(blocked) == [("farm", "rules"), ("feeder", "rules"), ("spam", "rules")]
 
 
+def test_distrust_reaches_the_end_of_a_chain_however_many_seeds_there_are(spark):
+    chain = ["a", "b", "c", "d", "spam0"]
+    rows = [(1, f"http://{host}/", f'<a href="//{other}">') for host, other in pairwise(chain)]
+    pages = frame(spark, PAGES, rows)
+    rules = frame(spark, "host string, path string, verdict string", [])
+    blocked = [(f"spam{number}", False) for number in range(3_000)]
+    seeds = spark.createDataFrame(blocked, "host string, is_trust boolean")
+    judged = judge_urls(pages, rules, page_links(pages), seeds)
+    assert rows_of(judged.select("host", "verdict")) == [(host, "block") for host in chain[:-1]]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     pages = frame(spark, PAGES, [])
     assert url_verdicts(pages, page_links(pages)).collect() == []
