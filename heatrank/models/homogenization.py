@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heatrank.functions.geometry import POINT
-from heatrank.operators.series import join_as_of
+from heatrank.operators.series import join_as_of, pack_days, unpack_days
+from heatrank.operators.sizing import tasks_for, tasks_for_rows
 from heatrank.operators.smoothing import Kernel, Neighbourhoods
 from heatrank.plans.assignment import station_positions
 from heatrank.plans.daily import baselines, station_days, with_baseline
 from heatrank.plans.readings import READING_COLUMNS, daily_highs, usable
 from heatrank.plans.station_history import position_history
 from heatrank.sources.dataset import Dataset
-from heatrank.storage import materialize
+from heatrank.storage import materialize, materialize_counted
 
 # Send this module's functions along with the tasks, so that executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -53,7 +54,7 @@ def homogenize_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     highs = usable(daily_highs(data["observations"])).where(F.col("station_id").isNotNull())
     positions = position_history(station_positions(data), data["station_changes"])
-    return homogenize(station_days(highs), positions)
+    return homogenize(station_days(highs, tasks_for(highs)), positions)
 
 
 def homogenize(values: DataFrame, positions: DataFrame) -> DataFrame:
@@ -64,15 +65,19 @@ def homogenize(values: DataFrame, positions: DataFrame) -> DataFrame:
     """
     sites = materialize(positions.select("station_id", "effective_on", NEIGHBOURS.cell_at(POINT)))
     versions = sites.withColumn("version", F.hash("effective_on"))
-    values = materialize(values)
-    located = join_as_of(values, versions, ["station_id"], "obs_date", "effective_on")
+    values, rows = materialize_counted(values)
+    tasks = tasks_for_rows(values.sparkSession, rows)
+    located = join_as_of(values, versions, ["station_id"], "obs_date", "effective_on", tasks)
     # Without its own mean taken out, a neighbour would cause a step by merely starting or ending.
     excess = F.col("value") - F.col("baseline")
     anomaly = excess - F.avg(excess).over(Window.partitionBy("station_id"))
-    days = materialize(with_baseline(located, baselines(values)).withColumn("anomaly", anomaly))
+    days = with_baseline(located, baselines(values)).withColumn("anomaly", anomaly)
+    stay = ["station_id", "version", NEIGHBOURS.cell]
+    stays = materialize(pack_days(days, stay, "value", "anomaly"))
 
     nearby = Neighbourhoods(NEIGHBOURS, sites, sites)
-    summed = nearby.without_own(nearby.with_sums(days, days, "anomaly", ["obs_date"]), "anomaly")
+    compared = nearby.with_daily_sums(stays, stays, "anomaly", tasks)
+    summed = nearby.without_own(unpack_days(compared.repartition(tasks, "station_id")), "anomaly")
     around = F.when(F.col(NEIGHBOURS.support) >= LEAST_SUPPORT, NEIGHBOURS.mean(0.0, 0.0))
     series = summed.select(
         "station_id",

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatrank.functions.aggregates import WEIGHT, weighted_median
+from heatrank.operators.sizing import spread
 
 
 def value_counts(
@@ -24,6 +25,15 @@ def value_counts(
     return frame.groupBy(*keys, value).agg(weight.alias(WEIGHT))
 
 
+def sparse_value_counts(frame: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """The :func:`value_counts` of keys that mostly have few rows, such as a station's day.
+
+    Counting before the shuffle would hold a whole scan task in memory and save next to nothing, so
+    the rows are dealt over ``tasks`` first. A hot key still takes only one entry per value there.
+    """
+    return value_counts(spread(frame, tasks, *keys, "value"), keys)
+
+
 def middle_value(keys: Sequence[str], value: Column | str = "value") -> Column:
     """For value counts: the value in the one or two rows in the middle of each key, else null.
 

@@ -11,6 +11,29 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from heatrank.functions.dates import leaves_trailing_year
+from heatrank.operators.sizing import spread
+
+
+def pack_days(frame: DataFrame, keys: Sequence[Column | str], *values: str) -> DataFrame:
+    """One row per key, with ``obs_date`` and ``values`` as aligned arrays in no particular order.
+
+    A packed series is joined, shuffled and stored with its key once, instead of once per day.
+    """
+    names = ["obs_date", *values]
+    packed = frame.groupBy(*keys).agg(F.collect_list(F.struct(*names)).alias("_days"))
+    return packed.withColumns({name: F.col("_days")[name] for name in names}).drop("_days")
+
+
+def unpack_days(packed: DataFrame) -> DataFrame:
+    """One row for each position in the aligned arrays of packed series."""
+    keys = series_keys(packed)
+    arrays = [name for name in packed.columns if name not in keys]
+    return packed.select(*keys, F.inline(F.arrays_zip(*arrays)))
+
+
+def series_keys(packed: DataFrame) -> list[str]:
+    """The columns of packed series that hold for all their days."""
+    return [name for name, kind in packed.dtypes if not kind.startswith("array")]
 
 
 def group_runs(frame: DataFrame, keys: Sequence[str], position: Column) -> GroupedData:
@@ -33,17 +56,22 @@ def missing_stretches(frame: DataFrame, keys: Sequence[str], day: str) -> DataFr
 
 
 def join_as_of(
-    facts: DataFrame, versions: DataFrame, keys: Sequence[str], day: str, since: str
+    facts: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    day: str,
+    since: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add to each fact the columns of its key's latest version that began on or before its day.
 
     A version whose ``since`` is null holds from the beginning, and no two versions of a key may
     begin together. A fact without a version gets nulls. The two tables are merged in one sort, so
-    facts are never multiplied by versions.
+    facts are never multiplied by versions. ``tasks`` is how many tasks share that sort.
     """
     carried = [name for name in versions.columns if name not in (*keys, since)]
     changes = versions.select(*keys, F.col(since).alias(day), F.struct(*carried).alias("_version"))
-    merged = facts.unionByName(changes, allowMissingColumns=True)
+    merged = spread(facts.unionByName(changes, allowMissingColumns=True), tasks, *keys)
     is_fact = F.col("_version").isNull()
     so_far = (
         Window.partitionBy(*keys)

@@ -2,20 +2,38 @@
 
 Samples are added up per grid cell first, and only cells are paired with each other. The work per
 target is therefore bounded by the cells within reach, however many samples crowd into them.
+
+Daily series are not copied for every pair of cells. Spark sends a cell's series once to each block
+of targets that it reaches, and the weighted sums are taken there, for all days at once.
 """
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from heatrank.functions.geometry import CENTRE, POINT, Position, cube_id, cube_middle, cube_position
 from heatrank.operators.lookup import Lookup
 from heatrank.operators.proximity import join_in_radius
+from heatrank.operators.series import pack_days, series_keys, unpack_days
+
+# Send this module's functions along with the tasks, so that executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A block is 2^6 cells on a side.
+# A block is 2^6 cells on a side, but no larger than a cube of this level.
 BLOCK_LEVELS = 6
+COARSEST_BLOCK_LEVEL = 2
+
+# A block with more targets than this is divided into parts of about this many.
+PART_TARGETS = 2_000
+PART = ("_block", "_part")
 
 
 @dataclass(frozen=True)
@@ -49,6 +67,12 @@ class Kernel:
         cube = cube_id(position.in_space(), self.level)
         return F.when(position.is_on_globe(), cube).alias(self.cell)
 
+    def block_of(self, cell: str) -> Column:
+        """The block of neighbouring cells that a cell lies in, as ``_block``; -1 for no cell."""
+        level = min(max(self.level - BLOCK_LEVELS, COARSEST_BLOCK_LEVEL), self.level)
+        block = cube_id(cube_middle(F.col(cell), self.level), level)
+        return F.coalesce(block, F.lit(-1)).alias("_block")
+
     def mean(self, prior: Column | float, prior_weight: float) -> Column:
         """The weighted mean, drawn towards ``prior`` as if that were a sample of some weight."""
         return (F.col(self.total) + prior * prior_weight) / (F.col(self.support) + prior_weight)
@@ -69,6 +93,7 @@ class Neighbourhoods:
         )
         nearness = (1 - F.col("distance_km") / kernel.radius_km) ** 2
         self.kernel = kernel
+        self._target_sites = target_sites
         self._links = Lookup(pairs.select(kernel.cell, "_target", nearness.alias("_nearness")))
 
     def with_sums(
@@ -82,8 +107,7 @@ class Neighbourhoods:
             .agg(F.sum(value).alias(total), F.count(value).alias(support))
         )
         # Neighbouring cells share a task, so what they hand to a target adds up before the shuffle.
-        level = self.kernel.level
-        block = cube_id(cube_middle(F.col(cell), level), max(level - BLOCK_LEVELS, 0))
+        block = self.kernel.block_of(cell)
         nearness = F.col("_nearness")
         sums = (
             self._links.join(per_cell.repartition(block, *by), [cell], balanced=True)
@@ -92,6 +116,60 @@ class Neighbourhoods:
         )
         return targets.join(sums, [cell, *by], "left").fillna(0.0, [total, support])
 
+    def with_daily_sums(
+        self, targets: DataFrame, samples: DataFrame, value: str, tasks: int
+    ) -> DataFrame:
+        """Like :meth:`with_sums` by day, for targets and samples that are packed series.
+
+        The total and the support are arrays that are aligned with each target's own days.
+        """
+        kernel, cell = self.kernel, self.kernel.cell
+        parts = F.ceil(F.count(F.lit(1)) / PART_TARGETS).alias("_parts")
+        blocks = Lookup(self._target_sites.groupBy(kernel.block_of(cell)).agg(parts))
+
+        links = self._links.frame.repartition(tasks, cell)
+        routes = links.groupBy(cell, kernel.block_of("_target")).agg(
+            F.collect_list(F.struct("_target", "_nearness")).alias("_links")
+        )
+        offered = self._cell_series(samples, value, tasks).join(routes.hint("merge"), cell)
+        offered = blocks.join(offered, ["_block"], balanced=True).select(
+            "_block",
+            F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"),
+            "obs_date",
+            "total",
+            "support",
+            "_links._target",
+            "_links._nearness",
+        )
+
+        placed = targets.select("*", kernel.block_of(cell))
+        part = F.pmod(F.xxhash64(*series_keys(targets)), F.coalesce("_parts", F.lit(1)))
+        asking = blocks.join(placed, ["_block"], "left", balanced=True).select(
+            "_block", part.alias("_part"), *targets.columns
+        )
+
+        names = (kernel.total, kernel.support)
+        added = [StructField(name, ArrayType(DoubleType())) for name in names]
+        schema = StructType([*targets.schema, *added])
+        # Arrays that Spark finds to hold no null arrive in a narrower type than the declared one.
+        declared = to_arrow_schema(schema)
+        left, right = (side.repartition(tasks, *PART).groupBy(*PART) for side in (asking, offered))
+        return left.cogroup(right).applyInArrow(
+            lambda mine, nearby: _sum_block(mine, nearby, cell, names).cast(declared), schema
+        )
+
+    def _cell_series(self, samples: DataFrame, value: str, tasks: int) -> DataFrame:
+        """One packed series per cell, with the daily ``total`` and number of its samples."""
+        cell = self.kernel.cell
+        placed = samples.select(cell, "obs_date", value).where(F.col(cell).isNotNull())
+        days = (
+            unpack_days(placed.repartition(tasks, cell))
+            .dropna(subset=[value])
+            .groupBy(cell, "obs_date")
+            .agg(F.sum(value).alias("total"), F.count(value).alias("support"))
+        )
+        return pack_days(days, [cell], "total", "support")
+
     def without_own(self, summed: DataFrame, value: str) -> DataFrame:
         """Take each row's own ``value`` out of its sums, for targets that are samples too."""
         total, support = self.kernel.total, self.kernel.support
@@ -102,3 +180,43 @@ class Neighbourhoods:
                 support: F.col(support) - own.isNotNull().cast("double"),
             }
         )
+
+
+def _sum_block(targets: pa.Table, sources: pa.Table, cell: str, names: Sequence[str]) -> pa.Table:
+    """Add the daily totals and supports to a block's targets, from the cells that reach it."""
+    asked, asked_ends = _flattened(targets["obs_date"])
+    known, known_ends = _flattened(sources["obs_date"])
+    days = np.union1d(asked, known)
+    grid = np.zeros((len(sources), len(days), 2))
+    entries = _owners(known_ends), np.searchsorted(days, known)
+    grid[entries] = np.column_stack([_flattened(sources[name])[0] for name in ("total", "support")])
+
+    reached, link_ends = _flattened(sources["_target"])
+    order = np.argsort(reached, kind="stable")
+    origin, nearness = _owners(link_ends)[order], _flattened(sources["_nearness"])[0][order]
+    cells = targets[cell].fill_null(-1).to_numpy()
+    first, last = (np.searchsorted(reached[order], cells, side) for side in ("left", "right"))
+
+    sums, columns = np.zeros((len(asked), 2)), np.searchsorted(days, asked)
+    series = grid.reshape(len(sources), 2 * len(days))
+    for row in np.flatnonzero(last > first):
+        links, own = slice(first[row], last[row]), slice(asked_ends[row], asked_ends[row + 1])
+        sums[own] = (nearness[links] @ series[origin[links]]).reshape(-1, 2)[columns[own]]
+
+    summed = targets.drop_columns(list(PART))
+    for name, values in zip(names, sums.T, strict=True):
+        summed = summed.append_column(name, pa.ListArray.from_arrays(asked_ends, values))
+    return summed
+
+
+def _flattened(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all lists, dates as day numbers, and the bounds of each list among them."""
+    whole = lists.combine_chunks()
+    values, lengths = whole.flatten(), whole.value_lengths().to_numpy()
+    numbers = values.view(pa.int32()) if values.type == pa.date32() else values
+    return numbers.to_numpy(), np.cumsum(np.append(0, lengths), dtype=np.int32)
+
+
+def _owners(bounds: np.ndarray) -> np.ndarray:
+    """For each flattened value, the number of its list."""
+    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from heatrank.functions.aggregates import WEIGHT, median_reaches, weighted_mean, weighted_median
 from heatrank.functions.dates import month_start
-from heatrank.operators.medians import exact_medians, middle_value, value_counts
+from heatrank.operators.medians import (
+    exact_medians,
+    middle_value,
+    sparse_value_counts,
+    value_counts,
+)
+from heatrank.operators.sizing import spread
 from heatrank.plans.assignment import station_towns
 from heatrank.plans.readings import at_stations, daily_highs, town_readings
 from heatrank.rules import HOT_MARGIN
@@ -24,19 +30,22 @@ def with_baseline(frame: DataFrame, baseline: DataFrame) -> DataFrame:
     return frame.join(F.broadcast(baseline), "obs_date")
 
 
-def series_days(counts: DataFrame, series: str, median: str, *measures: Column) -> DataFrame:
+def series_days(
+    counts: DataFrame, series: str, median: str, *measures: Column, tasks: int | None = None
+) -> DataFrame:
     """Reduce value counts to one row per series and day, with the ``median`` and other measures.
 
     A whole series goes to one partition, which is safe for counts, and which spares everything
     computed per series afterwards another shuffle.
     """
-    marked = counts.repartition(series).withColumn("middle", middle_value(["obs_date", series]))
+    marked = spread(counts, tasks, series).withColumn("middle", middle_value(["obs_date", series]))
     return marked.groupBy(series, "obs_date").agg(F.avg("middle").alias(median), *measures)
 
 
-def station_days(readings: DataFrame) -> DataFrame:
+def station_days(readings: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each station's median for each day, as ``value``."""
-    return series_days(value_counts(readings, ["station_id", "obs_date"]), "station_id", "value")
+    counts = sparse_value_counts(readings, ["station_id", "obs_date"], tasks)
+    return series_days(counts, "station_id", "value", tasks=tasks)
 
 
 def is_hot(level: str = "city_median", margin: Column | float = HOT_MARGIN) -> Column:
