@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatrank.functions.geometry import CENTRE, POINT, Position, cube_id
-from heatrank.operators.lookup import Lookup, join_lookup
+from heatrank.operators.lookup import join_lookup
 from heatrank.operators.percentiles import with_percentiles
+from heatrank.operators.series import pack_days, unpack_days
+from heatrank.operators.sizing import tasks_for, tasks_for_rows
 from heatrank.operators.smoothing import Kernel, Neighbourhoods
 from heatrank.plans.assignment import station_towns
 from heatrank.plans.daily import baselines, is_hot, station_days, with_baseline
@@ -22,7 +24,7 @@ from heatrank.plans.ranking import HOTNESS_VALUES
 from heatrank.plans.readings import at_stations, daily_highs, usable
 from heatrank.rules import DEFAULT_AS_OF, HOT_MARGIN
 from heatrank.sources.dataset import Dataset
-from heatrank.storage import materialize
+from heatrank.storage import materialize, materialize_compact, materialize_measured
 
 LOCAL = Kernel("local", radius_km=30.0, level=12)
 REGIONAL = Kernel("regional", radius_km=1500.0, level=6)
@@ -49,12 +51,59 @@ TERRAIN_PULL = 0.1
 PROBIT_SCALE = 1.702
 
 
+class Samples:
+    """The packed ``sea_level`` series of the stations at ``sites``, enough to fill ``tasks``."""
+
+    def __init__(self, sites: DataFrame, series: DataFrame, tasks: int):
+        self.sites, self.series, self.tasks = sites, series, tasks
+        days = unpack_days(series).groupBy("obs_date")
+        self._overall = materialize_compact(days.agg(F.avg("sea_level").alias("overall")))
+        first, last = self._overall.agg(F.min("obs_date"), F.max("obs_date")).first()
+        self._first, self._last = (F.lit(day).cast("date") for day in (first, last))
+        self._span = (last - first).days + 1 if first else 0
+
+    def around_places(self, places: DataFrame) -> DataFrame:
+        """Each place on each sampled day, with the sums of both kernels and the overall mean."""
+        tasks = max(self.tasks, tasks_for(places, self._span))
+        local = Neighbourhoods(LOCAL, self.sites, places)
+        regional = Neighbourhoods(REGIONAL, self.sites, _regions(places))
+        summed = local.with_daily_sums(self._on_all_days(places), self.series, "sea_level", tasks)
+        days = unpack_days(self._with_region(summed, regional, places))
+        return with_baseline(days, self._overall)
+
+    def around_stations(self) -> DataFrame:
+        """Like :meth:`around_places` for the samples themselves, each left out of its own sums."""
+        local = Neighbourhoods(LOCAL, self.sites, self.sites)
+        regional = Neighbourhoods(REGIONAL, self.sites, _regions(self.sites))
+        summed = local.with_daily_sums(self.series, self.series, "sea_level", self.tasks)
+
+        def on_own_days(name: str) -> Column:
+            return F.transform("obs_date", lambda day: F.get(name, F.datediff(day, self._first)))
+
+        aligned = self._with_region(summed, regional, self.sites).withColumns(
+            {name: on_own_days(name) for name in (REGIONAL.total, REGIONAL.support)}
+        )
+        days = with_baseline(unpack_days(aligned), self._overall)
+        return local.without_own(regional.without_own(days, "sea_level"), "sea_level")
+
+    def _with_region(
+        self, series: DataFrame, nearby: Neighbourhoods, sites: DataFrame
+    ) -> DataFrame:
+        """Add the regional sums of all days, which are taken once for each region of ``sites``."""
+        regions = self._on_all_days(_regions(sites))
+        sums = nearby.with_daily_sums(regions, self.series, "sea_level", self.tasks)
+        return join_lookup(series, sums.drop("obs_date"), [REGIONAL.cell], balanced=True)
+
+    def _on_all_days(self, places: DataFrame) -> DataFrame:
+        calendar = F.coalesce(F.sequence(self._first, self._last), F.array().cast("array<date>"))
+        return places.withColumn("obs_date", calendar)
+
+
 @dataclass(frozen=True)
 class Surface:
     """A fitted surface. ``variances`` are the errors under local, regional and no support."""
 
-    sites: DataFrame
-    samples: DataFrame
+    samples: Samples
     lapse_rate: float
     local_pull: float
     variances: tuple[float, ...]
@@ -65,34 +114,21 @@ class Surface:
         The uncertainty is a standard deviation. A place without an ``elevation`` is taken to lie
         as high as the stations around it.
         """
-        targets = Lookup(_sites(places, position, self.sites))
-        days = targets.join(self._at_sea_level(targets.frame), CELLS, balanced=True)
+        targets = materialize_compact(_sites(places, position, self.samples.sites))
+        shares = zip(_support_shares(self.local_pull), self.variances, strict=True)
+        variance = sum(share * part for share, part in shares)
         from_height = self.lapse_rate**2 * F.col("elevation_variance")
-        return days.select(
-            *(name for name in places.columns if name != "elevation"),
+        # Inside a struct, the caller's own array columns are not mistaken for daily values.
+        given = F.struct(*(name for name in places.columns if name != "elevation")).alias("_place")
+        wrapped = targets.select(given, *CELLS, "elevation", "elevation_variance")
+        return self.samples.around_places(wrapped).select(
+            "_place.*",
             "elevation",
             "obs_date",
-            (F.col("sea_level") + self.lapse_rate * F.col("elevation")).alias("estimate"),
-            F.sqrt(F.col("variance") + from_height).alias("uncertainty"),
+            (_blend(self.local_pull) + self.lapse_rate * F.col("elevation")).alias("estimate"),
+            F.sqrt(variance + from_height).alias("uncertainty"),
         )
 
-    def _at_sea_level(self, targets: DataFrame) -> DataFrame:
-        """The blend and its ``variance``, once per day for each cell that holds a target."""
-        cells = materialize(targets.select(*CELLS).distinct())
-        first, last = self.samples.agg(F.min("obs_date"), F.max("obs_date")).first()
-        calendar = F.sequence(*(F.lit(day).cast("date") for day in (first, last)))
-
-        def with_sums(kernel: Kernel, days: DataFrame) -> DataFrame:
-            nearby = Neighbourhoods(kernel, self.sites, cells)
-            return nearby.with_sums(days, self.samples, "sea_level", ["obs_date"])
-
-        regions = cells.select(REGIONAL.cell).distinct().withColumn("obs_date", F.explode(calendar))
-        region_days = with_sums(REGIONAL, _with_overall(regions, self.samples))
-        days = with_sums(LOCAL, join_lookup(cells, region_days, [REGIONAL.cell]))
-        shares = zip(_support_shares(self.local_pull), self.variances, strict=True)
-        variance = sum(share * part for share, part in shares).alias("variance")
-        return days.select(*CELLS, "obs_date", _blend(self.local_pull).alias("sea_level"), variance)
-
 
 def fit_surface(values: DataFrame, stations: DataFrame) -> Surface:
     """Fit a surface to one ``value`` per station and day."""
@@ -105,21 +141,21 @@ def fit_surface(values: DataFrame, stations: DataFrame) -> Surface:
         "height",
         cube_id(POINT.in_space(), LAPSE_CUBE_LEVEL).alias("district"),
     )
-    located = join_lookup(values, described, ["station_id"], balanced=True)
-    located = materialize(located.drop("station_id"))
-    lapse_rate = _lapse_rate(located)
-    samples = located.withColumn("sea_level", F.col("value") - lapse_rate * F.col("elevation"))
-
-    trials = _with_overall(samples, samples)
-    for kernel in (REGIONAL, LOCAL):
-        nearby = Neighbourhoods(kernel, sites, sites)
-        summed = nearby.with_sums(trials, samples, "sea_level", ["obs_date"])
-        trials = nearby.without_own(summed, "sea_level")
-    scores = trials.agg(*(_trial_score(pull) for pull in LOCAL_PULLS)).first()
+    series = pack_days(values, ["station_id"], "value")
+    located, rows = materialize_measured(
+        join_lookup(series, described, ["station_id"], balanced=True), F.sum(F.size("obs_date"))
+    )
+    tasks = tasks_for_rows(values.sparkSession, rows or 0)
+    lapse_rate = _lapse_rate(unpack_days(located.repartition(tasks, "district")))
+    sea_level = F.transform("value", lambda value: value - lapse_rate * F.col("elevation"))
+    reduced = located.select("station_id", *CELLS, "obs_date", sea_level.alias("sea_level"))
+    samples = Samples(sites, reduced, tasks)
+
+    scores = samples.around_stations().agg(*(_trial_score(pull) for pull in LOCAL_PULLS)).first()
     best = min(scores, key=lambda score: score.error or 0.0)
     worst = max((variance for variance in best.variances if variance is not None), default=0.0)
     variances = tuple(worst if variance is None else variance for variance in best.variances)
-    return Surface(sites, samples, lapse_rate, best.pull, variances)
+    return Surface(samples, lapse_rate, best.pull, variances)
 
 
 def temperature_surface(
@@ -132,7 +168,7 @@ def temperature_surface(
     """
     data = Dataset(spark, data_dir)
     highs = usable(daily_highs(data["observations"], as_of))
-    surface = fit_surface(station_days(highs), data["station_list"])
+    surface = fit_surface(station_days(highs, tasks_for(highs)), data["station_list"])
     places = data["gazetteer"].select("place_id", *CENTRE)
     days = with_baseline(
         surface.estimate(places.join(data["place_elevations"], "place_id", "left")),
@@ -185,9 +221,8 @@ def _lapse_rate(samples: DataFrame) -> float:
     return ((sxy or 0.0) + prior * STANDARD_LAPSE_RATE) / ((sxx or 0.0) + prior)
 
 
-def _with_overall(days: DataFrame, samples: DataFrame) -> DataFrame:
-    overall = samples.groupBy("obs_date").agg(F.avg("sea_level").alias("overall"))
-    return with_baseline(days, overall)
+def _regions(sites: DataFrame) -> DataFrame:
+    return sites.select(REGIONAL.cell).distinct()
 
 
 def _blend(local_pull: float) -> Column:

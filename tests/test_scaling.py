@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from heatrank.functions.geometry import POINT
-from heatrank.models import homogenization
+from heatrank.models import homogenization, surface
 from heatrank.operators import smoothing
 from heatrank.operators.series import pack_days, unpack_days
 from tests.support import assert_same_rows, frame, plan_of, rows_of
@@ -51,3 +51,12 @@ def test_homogenizing_sends_no_single_days_between_neighbours(spark):
     positions = frame(spark, f"{STATIONS}, effective_on date", sites)
     result = homogenization.homogenize(frame(spark, VALUES, values), positions)
     assert not re.search(SHUFFLE_BY_CELL_AND_DAY, plan_of(result))
+
+
+def test_the_surface_sends_no_single_days_between_neighbours(spark):
+    sites, values = made_up_weather(stations=4, days=3, spread_degrees=0.1)
+    stations = frame(spark, STATIONS, sites)
+    with_gap = values[:4] + values[8:]
+    result = surface.fit_surface(frame(spark, VALUES, with_gap), stations).estimate(stations, POINT)
+    assert not re.search(SHUFFLE_BY_CELL_AND_DAY, plan_of(result))
+    assert_same_rows(result.select("station_id", "obs_date"), [row[:2] for row in with_gap])
