@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from heatrank.functions.geometry import POINT
 from heatrank.operators.learning import fit_linear
 from heatrank.operators.lookup import join_lookup
+from heatrank.operators.series import pack_days, unpack_days
+from heatrank.operators.sizing import tasks_for, tasks_for_rows
 from heatrank.operators.smoothing import Kernel, Neighbourhoods
 from heatrank.plans.assignment import station_positions, station_towns
 from heatrank.plans.daily import baselines, station_days, with_baseline
 from heatrank.plans.readings import at_stations, daily_highs, usable
 from heatrank.sources.dataset import Dataset
-from heatrank.storage import materialize
+from heatrank.storage import materialize, materialize_measured
 
 NEIGHBOURS = Kernel("neighbours", radius_km=25.0, level=12)
 
@@ -33,8 +35,9 @@ def impute_missing_readings(
 ) -> DataFrame:
     """Fill the gaps of the stations near towns, and test the model on held-out days."""
     data = Dataset(spark, data_dir)
-    readings = at_stations(usable(daily_highs(data["observations"])), station_towns(data))
-    return impute(station_days(readings), station_positions(data), hold_out_every)
+    highs = usable(daily_highs(data["observations"]))
+    known = station_days(at_stations(highs, station_towns(data)), tasks_for(highs))
+    return impute(known, station_positions(data), hold_out_every)
 
 
 def impute(known: DataFrame, stations: DataFrame, hold_out_every: int) -> DataFrame:
@@ -68,13 +71,11 @@ def _calendar(known: DataFrame, hold_out_every: int) -> DataFrame:
     )
     days = spans.withColumn("obs_date", F.explode(F.sequence("known_on", "until")))
     value = F.when(F.col("obs_date") == F.col("known_on"), F.col("value"))
-    return materialize(
-        days.select(
-            "station_id",
-            "obs_date",
-            F.when(~F.col("held_out"), value).alias("value"),
-            F.when(F.col("held_out"), value).alias("actual"),
-        )
+    return days.select(
+        "station_id",
+        "obs_date",
+        F.when(~F.col("held_out"), value).alias("value"),
+        F.when(F.col("held_out"), value).alias("actual"),
     )
 
 
@@ -94,19 +95,32 @@ def _with_features(calendar: DataFrame, stations: DataFrame) -> DataFrame:
         own_record.append(((total - count * usual) / (count + DOUBT)).alias(f"within_{span}"))
 
     sites = stations.select("station_id", NEIGHBOURS.cell_at(POINT))
-    located = join_lookup(calendar, sites, ["station_id"], "left", balanced=True)
-    days = materialize(
-        with_baseline(located, baselines(calendar)).select(
+    packed, rows = materialize_measured(
+        pack_days(calendar, ["station_id"], "value", "actual"), F.sum(F.size("obs_date"))
+    )
+    tasks = tasks_for_rows(calendar.sparkSession, rows or 0)
+    series = join_lookup(packed, sites, ["station_id"], "left", balanced=True)
+    baseline = materialize(baselines(unpack_days(packed.select("obs_date", "value"))))
+
+    def with_residuals(records: DataFrame) -> DataFrame:
+        days = unpack_days(records.repartition(tasks, "station_id"))
+        return with_baseline(days, baseline).withColumn("residual", anomaly - usual)
+
+    # Only residuals travel between neighbours. The wide features are built after the last shuffle.
+    residuals = pack_days(with_residuals(series), ["station_id", NEIGHBOURS.cell], "residual")
+    nearby = Neighbourhoods(NEIGHBOURS, sites, sites)
+    summed = with_residuals(nearby.with_daily_sums(series, residuals, "residual", tasks))
+    is_hidden = F.col("residual").isNull()
+    last_value = F.last("value", ignorenulls=True).over(_in_time())
+    return materialize(
+        nearby.without_own(summed, "residual").select(
             "station_id",
             "obs_date",
             "actual",
-            NEIGHBOURS.cell,
-            F.last("value", ignorenulls=True).over(_in_time()).alias("last_value"),
-            (F.col("baseline") + usual).alias("expected"),
-            (anomaly - usual).alias("residual"),
+            F.when(is_hidden, last_value).alias("last_value"),
+            F.when(is_hidden, F.col("baseline") + usual).alias("expected"),
+            "residual",
             *own_record,
+            NEIGHBOURS.mean(0.0, DOUBT).alias("around"),
         )
     )
-    nearby = Neighbourhoods(NEIGHBOURS, sites, sites)
-    summed = nearby.without_own(nearby.with_sums(days, days, "residual", ["obs_date"]), "residual")
-    return materialize(summed.withColumn("around", NEIGHBOURS.mean(0.0, DOUBT)))

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from heatrank.functions.geometry import POINT
-from heatrank.models import homogenization, surface
+from heatrank.models import homogenization, imputation, surface
 from heatrank.operators import smoothing
 from heatrank.operators.series import pack_days, unpack_days
 from tests.support import assert_same_rows, frame, plan_of, rows_of
@@ -60,3 +60,10 @@ def test_the_surface_sends_no_single_days_between_neighbours(spark):
     result = surface.fit_surface(frame(spark, VALUES, with_gap), stations).estimate(stations, POINT)
     assert not re.search(SHUFFLE_BY_CELL_AND_DAY, plan_of(result))
     assert_same_rows(result.select("station_id", "obs_date"), [row[:2] for row in with_gap])
+
+
+def test_imputation_stores_single_days_once_and_sends_none_to_neighbours(spark, checkpoints):
+    sites, values = made_up_weather(stations=4, days=3, spread_degrees=0.1)
+    imputation.impute(frame(spark, VALUES, values), frame(spark, STATIONS, sites), 2)
+    assert sum("actual" in types and types["obs_date"] == "date" for types, _ in checkpoints) == 1
+    assert not any(re.search(SHUFFLE_BY_CELL_AND_DAY, plan) for _, plan in checkpoints)
