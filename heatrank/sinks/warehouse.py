@@ -101,12 +101,12 @@ class Warehouse:
         reader = self.spark.read.schema(table.stored_schema()).option("basePath", self.path(table))
         return reader.parquet(*sorted(folders)).select(*table.columns())
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, creating the table if it is absent."""
+    def append(self, table: Table, rows: DataFrame, arranged: bool = False) -> None:
+        """Add rows, creating the table if it is absent. See :func:`laid_out` for ``arranged``."""
         # Under the default attempt number, Hadoop would also publish what a killed job left behind.
         attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
-        writer = laid_out(table, rows).write.partitionBy(table.partition).options(**attempt)
-        writer.mode("append").parquet(self.path(table))
+        writer = laid_out(table, rows, arranged).write.partitionBy(table.partition)
+        writer.options(**attempt).mode("append").parquet(self.path(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return it as stored. A failed write leaves the old rows."""
@@ -176,9 +176,14 @@ class Warehouse:
         return self.read(table, partitions) if survivors else stored
 
 
-def laid_out(table: Table, rows: DataFrame) -> DataFrame:
-    """Typed rows, arranged so that small partitions get one file and large ones many."""
+def laid_out(table: Table, rows: DataFrame, arranged: bool = False) -> DataFrame:
+    """Typed rows, arranged so that small partitions get one file and large ones many.
+
+    Rows that are ``arranged`` already, in ranges that follow the partitions, are not moved again.
+    """
     rows = table.conform(rows)
+    if arranged:
+        return rows
     if table.fine_grained:
         tasks = rows.sparkSession.sparkContext.defaultParallelism
         spreader = F.xxhash64(*rows.columns)

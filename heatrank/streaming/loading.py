@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from heatrank.jobs.corrections import CURRENT_FIXES, record_fixes
 from heatrank.jobs.ingest import REJECTED_SCHEMA, store_readings, wanted_stations
 from heatrank.jobs.tables import OBS_DAY, READING_SCHEMA
-from heatrank.operators.relational import join_null_safe, keep_matching
+from heatrank.operators.lookup import broadcast_limit
+from heatrank.operators.relational import keep_matching
+from heatrank.operators.sizing import tasks_for_rows
 from heatrank.sinks.warehouse import Table, Warehouse
 from heatrank.sources.weather_files import OBSERVATION_FIELDS, parse_observations
-from heatrank.storage import materialize
 from heatrank.streaming.batches import start_batches
 
 ARRIVED_READINGS = Table("arrived_readings", f"{READING_SCHEMA}, batch bigint", "batch")
@@ -27,6 +28,9 @@ DISTINCT_REPORTS = Table(
 # Rows that agree in these columns are one report, whenever they were received.
 REPORT_COLUMNS = [field.name for field in OBSERVATION_FIELDS]
 
+# What the digest of one report takes in a broadcast.
+DIGEST_BYTES = 16
+
 
 def start_loading_readings(
     lines: DataFrame, stations: DataFrame, warehouse: Warehouse, interval: str | None = None
@@ -61,14 +65,32 @@ def start_distinct_reports(
 
 
 def append_new_reports(warehouse: Warehouse, reports: DataFrame) -> None:
-    """Append those of the reports that are not stored yet."""
-    digest = F.xxhash64(*REPORT_COLUMNS)
-    arrived = materialize(reports.distinct().withColumn("digest", digest))
-    stored = warehouse.read(DISTINCT_REPORTS, DISTINCT_REPORTS.partitions_of(arrived))
-    # Digests narrow the stored rows down before any shuffle; whole rows then decide.
-    lookalikes = keep_matching(stored.withColumn("digest", digest), arrived, ["digest"])
-    unseen = join_null_safe(arrived, lookalikes, REPORT_COLUMNS, "left_anti")
-    warehouse.append(DISTINCT_REPORTS, unseen)
+    """Append those of the reports that are not stored yet. ``reports`` is read several times.
+
+    One shuffle by ranges of days brings together a report's copies, new and stored, and also lays
+    the rows out for writing.
+    """
+    reports = reports.select(*REPORT_COLUMNS)
+    arrived, days = reports.agg(F.count(F.lit(1)), F.collect_set(F.expr(OBS_DAY))).first()
+    stored = warehouse.read(DISTINCT_REPORTS, days)
+    if arrived * DIGEST_BYTES <= broadcast_limit(warehouse.spark):
+        # Digests narrow the stored rows down before any shuffle; whole rows then decide.
+        digest = F.xxhash64(*REPORT_COLUMNS).alias("digest")
+        lookalikes = keep_matching(stored.select("*", digest), reports.select(digest), ["digest"])
+        stored, rows = lookalikes.drop("digest"), 2 * arrived
+    else:
+        rows = arrived + stored.count()
+    both = reports.withColumn("is_new", F.lit(True)).unionByName(
+        stored.withColumn("is_new", F.lit(False))
+    )
+    day_first = ["obs_date", *(name for name in REPORT_COLUMNS if name != "obs_date")]
+    unseen = (
+        both.repartitionByRange(tasks_for_rows(warehouse.spark, rows), *day_first)
+        .groupBy(*REPORT_COLUMNS)
+        .agg(F.every("is_new").alias("is_new"))
+        .where("is_new")
+    )
+    warehouse.append(DISTINCT_REPORTS, unseen, arranged=True)
 
 
 def start_latest_fixes(

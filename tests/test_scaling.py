@@ -9,6 +9,7 @@ from heatrank.functions.geometry import POINT
 from heatrank.models import homogenization, imputation, surface
 from heatrank.operators import smoothing
 from heatrank.operators.series import pack_days, unpack_days
+from heatrank.streaming import loading
 from tests.support import assert_same_rows, frame, plan_of, rows_of
 from tests.test_models import STATIONS, VALUES, made_up_weather
 
@@ -67,3 +68,14 @@ def test_imputation_stores_single_days_once_and_sends_none_to_neighbours(spark,
     imputation.impute(frame(spark, VALUES, values), frame(spark, STATIONS, sites), 2)
     assert sum("actual" in types and types["obs_date"] == "date" for types, _ in checkpoints) == 1
     assert not any(re.search(SHUFFLE_BY_CELL_AND_DAY, plan) for _, plan in checkpoints)
+
+
+@pytest.mark.usefixtures("tight_broadcasts")
+def test_a_large_batch_of_reports_is_not_copied_on_its_way(spark, warehouse, checkpoints):
+    warehouse.create_if_absent(loading.DISTINCT_REPORTS)
+    reports = [("A", day, "TMAX", value) for day in (None, DAYS[0]) for value in (None, *range(9))]
+    batches = [frame(spark, loading.DISTINCT_REPORTS.schema, 2 * reports[::n]) for n in (2, 1)]
+    for batch in batches:
+        loading.append_new_reports(warehouse, batch)
+    assert rows_of(warehouse.read(loading.DISTINCT_REPORTS)) == rows_of(batches[1].distinct())
+    assert not checkpoints
