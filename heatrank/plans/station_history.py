@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from heatrank.functions.aggregates import WEIGHT
 from heatrank.functions.geometry import POINT
-from heatrank.operators.medians import value_counts
+from heatrank.operators.medians import sparse_value_counts
 from heatrank.operators.relational import first_per_key, join_null_safe
 from heatrank.operators.series import join_as_of
+from heatrank.operators.sizing import tasks_for
 from heatrank.plans.assignment import assign_towns, station_positions, towns_of
 from heatrank.plans.daily import series_days
 from heatrank.plans.readings import daily_highs
@@ -47,8 +48,10 @@ def city_days_by_station_history(spark: SparkSession, data_dir: str) -> DataFram
     positions = position_history(station_positions(data), data["station_changes"])
     history = town_history(positions, towns_of(data["gazetteer"]))
     highs = daily_highs(data["observations"]).where(F.col("station_id").isNotNull())
-    counts = value_counts(highs, ["station_id", "obs_date"])
-    placed = join_as_of(counts, history, ["station_id"], "obs_date", "effective_on")
-    by_city = value_counts(placed.where(F.col("place_id").isNotNull()), ["name", "obs_date"])
-    days = series_days(by_city, "name", "city_median", F.sum(WEIGHT).alias("readings"))
+    tasks = tasks_for(highs)
+    counts = sparse_value_counts(highs, ["station_id", "obs_date"], tasks)
+    placed = join_as_of(counts, history, ["station_id"], "obs_date", "effective_on", tasks)
+    in_towns = placed.where(F.col("place_id").isNotNull())
+    by_city = sparse_value_counts(in_towns, ["name", "obs_date"], tasks)
+    days = series_days(by_city, "name", "city_median", F.sum(WEIGHT).alias("readings"), tasks=tasks)
     return days.select("name", "obs_date", "readings", "city_median")

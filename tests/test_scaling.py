@@ -9,8 +9,10 @@ from heatrank.functions.geometry import POINT
 from heatrank.models import homogenization, imputation, surface
 from heatrank.operators import smoothing
 from heatrank.operators.series import pack_days, unpack_days
+from heatrank.operators.sizing import TASK_ROWS_SETTING
+from heatrank.plans import station_history
 from heatrank.streaming import loading
-from tests.support import assert_same_rows, frame, plan_of, rows_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of, setting, write_dataset
 from tests.test_models import STATIONS, VALUES, made_up_weather
 
 DAYS = [date(2020, 7, day) for day in range(1, 31)]
@@ -79,3 +81,34 @@ def test_a_large_batch_of_reports_is_not_copied_on_its_way(spark, warehouse, che
         loading.append_new_reports(warehouse, batch)
     assert rows_of(warehouse.read(loading.DISTINCT_REPORTS)) == rows_of(batches[1].distinct())
     assert not checkpoints
+
+
+@pytest.fixture(scope="module")
+def stations_per_side(spark) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+@pytest.fixture(scope="module")
+def valley(tmp_path_factory, stations_per_side) -> str:
+    """A month of highs in a town and the land around it, near two towns without a station."""
+    sides = [("town", 50.0, 250), ("land", 50.1, 200)]
+    stations = [(f"{s}{n}", lat, v) for s, lat, v in sides for n in range(stations_per_side)]
+    return write_dataset(
+        tmp_path_factory.mktemp("valley"),
+        gazetteer=[(n, f"T{n}", lat, 8.0, "Stadt") for n, lat in enumerate([50.0, 50.3, 50.3])],
+        station_list=[(name, lat, 8.0) for name, lat, _ in stations],
+        observations=[(s, d, "TMAX", v, *[None] * 4, d) for s, _, v in stations for d in DAYS],
+    )
+
+
+@pytest.fixture
+def tasks(spark, stations_per_side):
+    """The tasks that the valley's observations fill, while each may hold one month of a station."""
+    with setting(spark, TASK_ROWS_SETTING, str(len(DAYS))):
+        yield 2 * stations_per_side
+
+
+def test_city_days_by_history_are_divided_by_their_rows(spark, valley, tasks, stations_per_side):
+    result = station_history.city_days_by_station_history(spark, valley)
+    assert result.rdd.getNumPartitions() == tasks
+    assert_same_rows(result, [("T0", day, stations_per_side, 250.0) for day in DAYS])
