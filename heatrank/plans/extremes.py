@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from heatrank.functions.dates import month_start
 from heatrank.operators.lookup import join_lookup
-from heatrank.operators.medians import value_counts
+from heatrank.operators.medians import sparse_value_counts
 from heatrank.operators.percentiles import banded_score_ladder
 from heatrank.operators.relational import top_per_key
 from heatrank.operators.series import group_runs
+from heatrank.operators.sizing import tasks_for
 from heatrank.plans.daily import baselines, excess, hot_day_flags, series_days, with_baseline
-from heatrank.plans.readings import town_readings
+from heatrank.plans.readings import daily_highs, town_readings
 from heatrank.rules import HOT_MARGIN
 from heatrank.sources.dataset import Dataset
 from heatrank.storage import materialize
@@ -45,9 +46,11 @@ def hottest_cities_by_month(spark: SparkSession, data_dir: str, count: int = 10)
 
 def station_day_percentiles(spark: SparkSession, data_dir: str, buckets: int = 100) -> DataFrame:
     """Rank every day of every station against all others by its excess over the baseline."""
-    readings = town_readings(Dataset(spark, data_dir)).where(F.col("value").isNotNull())
-    counts = value_counts(readings, ["station_id", "obs_date"])
-    days = series_days(counts, "station_id", "level")
+    data = Dataset(spark, data_dir)
+    tasks = tasks_for(daily_highs(data["observations"]))
+    readings = town_readings(data).where(F.col("value").isNotNull())
+    counts = sparse_value_counts(readings, ["station_id", "obs_date"], tasks)
+    days = series_days(counts, "station_id", "level", tasks=tasks)
     scores = materialize(
         with_baseline(days, baselines(counts)).select(
             "station_id", "obs_date", (F.col("level") - F.col("baseline")).alias("excess")

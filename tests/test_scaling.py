@@ -10,7 +10,7 @@ from heatrank.models import homogenization, imputation, surface
 from heatrank.operators import smoothing
 from heatrank.operators.series import pack_days, unpack_days
 from heatrank.operators.sizing import TASK_ROWS_SETTING
-from heatrank.plans import station_history
+from heatrank.plans import extremes, station_history
 from heatrank.streaming import loading
 from tests.support import assert_same_rows, frame, plan_of, rows_of, setting, write_dataset
 from tests.test_models import STATIONS, VALUES, made_up_weather
@@ -112,3 +112,8 @@ def test_city_days_by_history_are_divided_by_their_rows(spark, valley, tasks, st
     result = station_history.city_days_by_station_history(spark, valley)
     assert result.rdd.getNumPartitions() == tasks
     assert_same_rows(result, [("T0", day, stations_per_side, 250.0) for day in DAYS])
+
+
+def test_station_day_percentiles_are_divided_by_their_rows(spark, valley, tasks):
+    result = extremes.station_day_percentiles(spark, valley)
+    assert result.rdd.getNumPartitions() == tasks
