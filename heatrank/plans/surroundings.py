@@ -9,11 +9,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatrank.functions.aggregates import WEIGHT
+from heatrank.functions.dates import month_start
 from heatrank.functions.geometry import CENTRE
-from heatrank.operators.lookup import Lookup, join_lookup
-from heatrank.operators.medians import middle_value, value_counts
+from heatrank.operators.lookup import Lookup
+from heatrank.operators.medians import middle_value, sparse_value_counts, value_counts
 from heatrank.operators.proximity import join_in_radius
 from heatrank.operators.relational import keep_matching
+from heatrank.operators.series import pack_days, unpack_days
+from heatrank.operators.sizing import tasks_for
 from heatrank.plans.assignment import station_positions, station_towns, towns_of
 from heatrank.plans.daily import station_days
 from heatrank.plans.readings import READING_COLUMNS, daily_highs, usable
@@ -21,6 +25,9 @@ from heatrank.rules import DEFAULT_AS_OF, HOT_MARGIN, SURROUNDINGS_KM
 from heatrank.sources.dataset import Dataset
 from heatrank.storage import materialize
 
+# The most days that a station hands to a town: a trailing year with both its ends.
+YEAR_DAYS = 367
+
 
 def estimate_unmeasured_towns(
     spark: SparkSession,
@@ -72,18 +79,23 @@ def urban_rural_gap(
     own = materialize(station_towns(data, "place_id", *CENTRE))
     countryside = station_positions(data).join(own, "station_id", "left_anti")
     around = join_in_radius(countryside, own.select("place_id", *CENTRE).distinct(), radius_km)
-    roles = own.select("station_id", "place_id", F.lit(True).alias("is_own")).unionByName(
-        around.select("station_id", "place_id", F.lit(False).alias("is_own"))
+    roles = Lookup(
+        own.select("station_id", "place_id", F.lit(True).alias("is_own")).unionByName(
+            around.select("station_id", "place_id", F.lit(False).alias("is_own"))
+        )
     )
     highs = daily_highs(data["observations"], as_of).where(F.col("value").isNotNull())
-    by_station = value_counts(highs, ["station_id", "obs_date"])
-    shared = join_lookup(by_station, roles, ["station_id"], balanced=True)
+    tasks = tasks_for(highs)
+    counts = sparse_value_counts(highs, ["station_id", "obs_date"], tasks)
+    station_month = ["station_id", month_start("obs_date").alias("month")]
+    by_station = pack_days(counts.repartition(tasks, "station_id"), station_month, "value", WEIGHT)
+    handed = roles.join(by_station, ["station_id"], balanced=True)
+    shared = unpack_days(handed.repartition(tasks_for(roles.frame, YEAR_DAYS), "place_id"))
     sides = ["obs_date", "place_id", "is_own"]
     urban = F.avg(F.when(F.col("is_own"), F.col("middle")))
     rural = F.avg(F.when(~F.col("is_own"), F.col("middle")))
     gaps = (
         value_counts(shared, sides)
-        .repartition("place_id")
         .withColumn("middle", middle_value(sides))
         .groupBy("place_id", "obs_date")
         .agg((urban - rural).alias("gap"))

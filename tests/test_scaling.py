@@ -10,7 +10,7 @@ from heatrank.models import homogenization, imputation, surface
 from heatrank.operators import smoothing
 from heatrank.operators.series import pack_days, unpack_days
 from heatrank.operators.sizing import TASK_ROWS_SETTING
-from heatrank.plans import extremes, station_history
+from heatrank.plans import extremes, station_history, surroundings
 from heatrank.streaming import loading
 from tests.support import assert_same_rows, frame, plan_of, rows_of, setting, write_dataset
 from tests.test_models import STATIONS, VALUES, made_up_weather
@@ -117,3 +117,10 @@ def test_city_days_by_history_are_divided_by_their_rows(spark, valley, tasks, st
 def test_station_day_percentiles_are_divided_by_their_rows(spark, valley, tasks):
     result = extremes.station_day_percentiles(spark, valley)
     assert result.rdd.getNumPartitions() == tasks
+
+
+def test_gaps_are_divided_by_the_days_handed_to_towns(spark, valley, stations_per_side):
+    with setting(spark, TASK_ROWS_SETTING, "367"):
+        result = surroundings.urban_rural_gap(spark, valley)
+    assert result.rdd.getNumPartitions() == 2 * stations_per_side
+    assert_same_rows(result, [(0, len(DAYS), 50.0, len(DAYS))])
