@@ -20,6 +20,7 @@ from heatrank.jobs.tables import CITY_STATIONS, OBS_MONTH, READING_SCHEMA, trail
 from heatrank.operators.lookup import Lookup, join_lookup
 from heatrank.operators.medians import value_counts
 from heatrank.operators.relational import union_all
+from heatrank.operators.sizing import tasks_for_rows
 from heatrank.plans.assignment import STATION_COLUMNS, assign_towns, towns_of
 from heatrank.plans.daily import baselines, is_hot, series_days, with_baseline
 from heatrank.plans.fixes import valid_fixes, winning_fixes
@@ -30,7 +31,7 @@ from heatrank.rules import DEFAULT_NIGHTS
 from heatrank.sinks.releases import Release
 from heatrank.sinks.warehouse import Table, Warehouse
 from heatrank.sources.dataset import Dataset
-from heatrank.storage import materialize_compact
+from heatrank.storage import materialize_compact, materialize_counted
 
 STATION = ["station_id"]
 STATION_DAY = ["station_id", "obs_date"]
@@ -162,11 +163,12 @@ def _reading_changes(
     release: Release, data: Dataset, period: Period, stations: Stations, fixes: Lookup
 ) -> DataFrame:
     """The rows to add to the ledger. What is withdrawn but still valid returns in its new city."""
-    withdrawn = materialize_compact(_withdrawn(release, stations, fixes))
+    withdrawn, withdrawals = materialize_counted(_withdrawn(release, stations, fixes))
     moved = fixes.join(withdrawn.drop("name"), STATION_DAY, "left_anti", balanced=True)
 
-    arrived = materialize_compact(_arrived(data, period, stations))
-    fixed_days = release.read(FIXED_HIGHS, FIXED_HIGHS.partitions_of(arrived)).select(*STATION_DAY)
+    arrived = _arrived(data, period, stations)
+    arrivals, months = arrived.agg(F.count(F.lit(1)), F.collect_set(F.expr(OBS_MONTH))).first()
+    fixed_days = release.read(FIXED_HIGHS, months).select(*STATION_DAY)
     unfixed = join_lookup(arrived, fixed_days, STATION_DAY, "left_anti", balanced=True)
 
     due = stations.joined.join(fixes.frame, STATION, "left_anti", balanced=True)
@@ -177,7 +179,10 @@ def _reading_changes(
 
     added = stations.cities.join(union_all([moved, unfixed, corrected]), STATION, balanced=True)
     taken_back = withdrawn.withColumn(WEIGHT, -F.col(WEIGHT))
-    return materialize_compact(_balance(added.unionByName(taken_back), LEDGER_KEY))
+    # One shuffle by ranges of days both adds up equal entries and lays them out for writing.
+    tasks = tasks_for_rows(release.spark, arrivals + 2 * withdrawals + fixes.frame.count())
+    entries = added.unionByName(taken_back).repartitionByRange(tasks, "obs_date", "station_id")
+    return _balance(entries, LEDGER_KEY)
 
 
 def _withdrawn(release: Release, stations: Stations, fixes: Lookup) -> DataFrame:
@@ -191,7 +196,7 @@ def _withdrawn(release: Release, stations: Stations, fixes: Lookup) -> DataFrame
 
 
 def _arrived(data: Dataset, period: Period, stations: Stations) -> DataFrame:
-    """Value counts of the new readings, and of the earlier ones of newly matched stations."""
+    """The new readings and the earlier ones of newly matched stations, each of weight 1."""
     highs, received = daily_highs(data["observations"]), F.col("received_on")
 
     def of(wanted: Lookup, condition: Column) -> DataFrame:
@@ -200,20 +205,21 @@ def _arrived(data: Dataset, period: Period, stations: Stations) -> DataFrame:
     rows = of(stations.cities, period.holds(received))
     if period.last_run and not stations.joined.is_empty:
         rows = rows.unionByName(of(stations.joined, received <= period.last_run))
-    return value_counts(rows, STATION_DAY)
+    return rows.withColumn(WEIGHT, F.lit(1))
 
 
 def _apply_changes(release: Release, changes: DataFrame) -> None:
     """Enter the changes in the ledger, and revise the days and city days that they name."""
+    changes, rows = materialize_counted(changes)
     months = READINGS.partitions_of(changes)
     if not months:
         return
-    release.append(READINGS, changes)
+    _revise_city_days(release, changes, rows, months)
+    release.append(READINGS, changes, arranged=True)
     crowded = [month for month in months if len(release.layers(READINGS, month)) > MOST_LAYERS]
     compacted = _balance(release.read(READINGS, crowded), LEDGER_KEY)
     release.replace_partitions(READINGS, compacted, crowded)
     _revise_baselines(release, changes)
-    _revise_city_days(release, changes, months)
 
 
 def _revise_baselines(release: Release, changes: DataFrame) -> None:
@@ -227,14 +233,29 @@ def _revise_baselines(release: Release, changes: DataFrame) -> None:
     release.merge(BASELINE, days, baselines(on_days(counts, days)))
 
 
-def _revise_city_days(release: Release, changes: DataFrame, months: Sequence[int]) -> None:
+def _revise_city_days(
+    release: Release, changes: DataFrame, rows: int, months: Sequence[int]
+) -> None:
+    """Combine changes that are not in the ledger yet with its entries for the same city days.
+
+    A day without a baseline has no readings so far, so nothing is looked up for it.
+    """
+    known_days = release.read(BASELINE, months).select("obs_date")
     # Inside a struct, the city without a name matches itself.
     key = F.struct(*CITY_DAY).alias("city_day")
-    touched = Lookup(changes.select(*CITY_DAY).distinct().select(key))
-    ledger = release.read(READINGS, months).select("*", key)
-    counts = _balance(touched.join(ledger, ["city_day"], "left_semi"), CITY_DAY)
-    revised = series_days(counts, "name", "city_median", F.sum(WEIGHT).alias("readings"))
-    release.merge(CITY_DAYS, touched.frame.select("city_day.*"), revised)
+    touched = Lookup(on_days(changes, known_days).select(*CITY_DAY).distinct().select(key))
+    entry = [*CITY_DAY, "value", WEIGHT]
+    ledger = release.read(READINGS, months).select(*entry, key)
+    earlier, found = materialize_counted(
+        touched.join(ledger, ["city_day"], "left_semi").select(*entry)
+    )
+    tasks = tasks_for_rows(release.spark, rows + found)
+    entries = changes.select(*entry).unionByName(earlier).repartition(tasks, *CITY_DAY)
+    readings = F.sum(WEIGHT).alias("readings")
+    revised = series_days(
+        _balance(entries, CITY_DAY), "name", "city_median", readings, tasks=tasks, by_day=True
+    )
+    release.merge(CITY_DAYS, touched.frame.select("city_day.*"), revised, months)
 
 
 def _store_snapshot(release: Release, as_of: date) -> None:

@@ -31,14 +31,21 @@ def with_baseline(frame: DataFrame, baseline: DataFrame) -> DataFrame:
 
 
 def series_days(
-    counts: DataFrame, series: str, median: str, *measures: Column, tasks: int | None = None
+    counts: DataFrame,
+    series: str,
+    median: str,
+    *measures: Column,
+    tasks: int | None = None,
+    by_day: bool = False,
 ) -> DataFrame:
     """Reduce value counts to one row per series and day, with the ``median`` and other measures.
 
     A whole series goes to one partition, which is safe for counts, and which spares everything
-    computed per series afterwards another shuffle.
+    computed per series afterwards another shuffle. With ``by_day`` each day is dealt on its own,
+    so that counts which lie that way already are not shuffled again.
     """
-    marked = spread(counts, tasks, series).withColumn("middle", middle_value(["obs_date", series]))
+    dealt = spread(counts, tasks, series, "obs_date") if by_day else spread(counts, tasks, series)
+    marked = dealt.withColumn("middle", middle_value(["obs_date", series]))
     return marked.groupBy(series, "obs_date").agg(F.avg("middle").alias(median), *measures)
 
 

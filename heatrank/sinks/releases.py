@@ -61,11 +61,11 @@ class Release:
         reader = reader.option("basePath", base) if folders else reader
         return reader.parquet(*sorted(folders)).select(*table.columns())
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, arranged: bool = False) -> None:
         """Add rows as a new layer of the partitions that they fall in."""
         layer = uuid.uuid4().hex
         folder = f"{self._folder(table)}/{LAYER}={layer}"
-        laid_out(table, rows).write.partitionBy(table.partition).parquet(folder)
+        laid_out(table, rows, arranged).write.partitionBy(table.partition).parquet(folder)
         listed = self._layers.setdefault(table.name, {})
         for column, _, partition in (name.partition("=") for name in self._folders.names(folder)):
             if column == table.partition:
@@ -79,11 +79,21 @@ class Release:
             self._layers.setdefault(table.name, {}).update({str(value): [] for value in partitions})
             self.append(table, rows)
 
-    def merge(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in place of the few stored rows per row of ``keys``; null matches null."""
+    def merge(
+        self,
+        table: Table,
+        keys: DataFrame,
+        rows: DataFrame,
+        partitions: Collection[PartitionValue] | None = None,
+    ) -> None:
+        """Put ``rows`` in place of the few stored rows per row of ``keys``; null matches null.
+
+        If the ``partitions`` of all keys and rows are given, keys that are new may be left out.
+        """
         key = F.struct(*keys.columns).alias("_key")
         changed = Lookup(keys.select(key))
-        partitions = table.partitions_of(changed.frame.select("_key.*"))
+        if partitions is None:
+            partitions = table.partitions_of(changed.frame.select("_key.*"))
         stored = self.read(table, partitions).select("*", key)
         kept = changed.join(stored, ["_key"], "left_anti", balanced=True)
         merged = table.conform(kept).unionByName(table.conform(rows))

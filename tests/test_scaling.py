@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from heatrank.functions.geometry import POINT
+from heatrank.jobs import nightly
 from heatrank.models import homogenization, imputation, surface
 from heatrank.operators import smoothing
 from heatrank.operators.series import pack_days, unpack_days
@@ -124,3 +125,12 @@ def test_gaps_are_divided_by_the_days_handed_to_towns(spark, valley, stations_pe
         result = surroundings.urban_rural_gap(spark, valley)
     assert result.rdd.getNumPartitions() == 2 * stations_per_side
     assert_same_rows(result, [(0, len(DAYS), 50.0, len(DAYS))])
+
+
+def test_a_night_stores_its_new_readings_once_before_the_ledger(
+    spark, valley, warehouse, checkpoints, stations_per_side
+):
+    snapshot = nightly.refresh(spark, valley, warehouse.root, DAYS[-1])
+    assert_same_rows(snapshot.select("name", "readings"), [("T0", stations_per_side * len(DAYS))])
+    from_source = [types for types, plan in checkpoints if "received_on" in plan]
+    assert [set(types) for types in from_source] == [set(nightly.READINGS.columns())]
