@@ -7,6 +7,7 @@ from heatrank.functions.aggregates import WEIGHT, latest_integer, weighted_media
 from heatrank.operators.medians import value_counts
 from heatrank.operators.relational import repeat_rows
 from heatrank.operators.series import missing_stretches
+from heatrank.operators.sizing import tasks_for
 from heatrank.plans.daily import baselines, with_baseline
 from heatrank.plans.readings import OBSERVATION_KEY, READING_COLUMNS, daily_highs, town_readings
 from heatrank.sources.dataset import Dataset
@@ -19,9 +20,12 @@ def latest_per_key(observations: DataFrame) -> DataFrame:
     """One row per station, day and element: the value last received, and how its copies agree.
 
     Of values received on one day the greatest wins. Rows with an incomplete key are left out.
+    Few rows have a copy, so they are dealt into ranges of days first and only then grouped. The
+    result stays in those ranges.
     """
     keyed = observations.dropna(subset=OBSERVATION_KEY)
-    return keyed.groupBy(*OBSERVATION_KEY).agg(
+    in_ranges = keyed.repartitionByRange(tasks_for(observations), "obs_date", "station_id")
+    return in_ranges.groupBy(*OBSERVATION_KEY).agg(
         latest_integer("value", "received_on").alias("value"),
         F.max("received_on").alias("received_on"),
         F.count(F.lit(1)).alias("copies"),

@@ -11,7 +11,7 @@ from heatrank.models import homogenization, imputation, surface
 from heatrank.operators import smoothing
 from heatrank.operators.series import pack_days, unpack_days
 from heatrank.operators.sizing import TASK_ROWS_SETTING
-from heatrank.plans import extremes, station_history, surroundings
+from heatrank.plans import extremes, quality, station_history, surroundings
 from heatrank.streaming import loading
 from tests.support import assert_same_rows, frame, plan_of, rows_of, setting, write_dataset
 from tests.test_models import STATIONS, VALUES, made_up_weather
@@ -134,3 +134,9 @@ def test_a_night_stores_its_new_readings_once_before_the_ledger(
     assert_same_rows(snapshot.select("name", "readings"), [("T0", stations_per_side * len(DAYS))])
     from_source = [types for types, plan in checkpoints if "received_on" in plan]
     assert [set(types) for types in from_source] == [set(nightly.READINGS.columns())]
+
+
+def test_latest_readings_are_grouped_after_one_shuffle_by_their_rows(spark, valley, tasks):
+    result = quality.latest_reading_per_key(spark, valley)
+    assert re.findall(r"partitioning\(.*, (\d+)\)", plan_of(result)) == [str(tasks)]
+    assert result.count() == tasks * len(DAYS)
