@@ -69,7 +69,7 @@ def merge_fixes(spark: SparkSession, data_dir: str, target: str | None = None) -
     """Store one observation per station, day and element, and merge all fixes into them."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, target)
     latest = latest_per_key(data["observations"]).withColumn("fix_id", F.lit(None))
-    warehouse.replace(CURRENT_OBSERVATIONS, latest)
+    warehouse.replace(CURRENT_OBSERVATIONS, latest, arranged=True)
     record_fixes(warehouse, data["observation_fixes"], batch=0, table=APPLIED_FIXES)
     _merge_winners(warehouse, warehouse.read(APPLIED_FIXES))
     return warehouse.read(CURRENT_OBSERVATIONS)

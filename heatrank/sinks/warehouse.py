@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from datetime import date
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from heatrank.operators.lookup import Lookup
+from heatrank.operators.sizing import tasks_for_rows
 from heatrank.storage import Folders, materialize, scratch_folder
 
 PartitionValue = int | date
@@ -49,14 +50,15 @@ class Table:
     def conform(self, frame: DataFrame) -> DataFrame:
         """The stored columns of ``frame``, in the declared order and types."""
         typed = (F.col(field.name).cast(field.dataType) for field in self.stored_schema())
-        return self._with_partition(frame).select(*typed)
+        return self.with_partition(frame).select(*typed)
 
     def partitions_of(self, frame: DataFrame) -> list[PartitionValue]:
         """The partitions that the rows of ``frame`` fall in: one value per folder."""
-        values = self._with_partition(frame).select(self.partition).distinct()
+        values = self.with_partition(frame).select(self.partition).distinct()
         return [row[0] for row in values.collect()]
 
-    def _with_partition(self, frame: DataFrame) -> DataFrame:
+    def with_partition(self, frame: DataFrame) -> DataFrame:
+        """``frame`` with the partition column, which is added if it is derived."""
         derived = "0" if self.partition == WHOLE else self.derived_as
         return frame if derived is None else frame.withColumn(self.partition, F.expr(derived))
 
@@ -108,9 +110,9 @@ class Warehouse:
         writer = laid_out(table, rows, arranged).write.partitionBy(table.partition)
         writer.options(**attempt).mode("append").parquet(self.path(table))
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame, arranged: bool = False) -> DataFrame:
         """Replace the whole table, and return it as stored. A failed write leaves the old rows."""
-        return self._overwrite(table, laid_out(table, rows), None)
+        return self._overwrite(table, laid_out(table, rows, arranged), None)
 
     def replace_partitions(
         self,
@@ -118,6 +120,7 @@ class Warehouse:
         rows: DataFrame,
         partitions: Collection[PartitionValue],
         strict: bool = False,
+        arranged: bool = False,
     ) -> DataFrame:
         """Make ``rows`` the content of ``partitions``, and return them as stored.
 
@@ -129,7 +132,7 @@ class Warehouse:
             raise FileExistsError(f"{self.path(table, taken[0])} exists already")
         column = F.col(table.partition)
         stray = F.raise_error(f"a row lies outside the replaced partitions of {table.name}")
-        typed = laid_out(table, rows) if len(partitions) > 1 else table.conform(rows)
+        typed = laid_out(table, rows, arranged) if len(partitions) > 1 else table.conform(rows)
         checked = typed.withColumn(
             table.partition, F.when(column.isin(list(partitions)), column).otherwise(stray)
         )
@@ -155,9 +158,13 @@ class Warehouse:
         self.create_if_absent(table)
         changed = Lookup(keys)
         if partitions := table.partitions_of(changed.frame):
-            kept = changed.join(self.read(table, partitions), keys.columns, "left_anti")
-            merged = table.conform(kept).unionByName(table.conform(rows))
-            self.replace_partitions(table, merged, partitions)
+            stored = self.read(table, partitions)
+            if changed.is_small:
+                kept = changed.join(stored, keys.columns, "left_anti")
+                merged = table.conform(kept).unionByName(table.conform(rows))
+            else:
+                merged = _merged_in_ranges(table, stored, changed.frame, rows)
+            self.replace_partitions(table, merged, partitions, arranged=not changed.is_small)
 
     def _overwrite(
         self, table: Table, rows: DataFrame, partitions: Collection[PartitionValue] | None
@@ -189,3 +196,27 @@ def laid_out(table: Table, rows: DataFrame, arranged: bool = False) -> DataFrame
         spreader = F.xxhash64(*rows.columns)
         return materialize(rows).repartitionByRange(tasks, table.partition, spreader)
     return rows if table.partition == WHOLE else rows.hint("rebalance", table.partition)
+
+
+def _merged_in_ranges(
+    table: Table, stored: DataFrame, keys: DataFrame, rows: DataFrame
+) -> DataFrame:
+    """The ``stored`` rows that match none of many ``keys``, and ``rows``, arranged for writing.
+
+    A join would shuffle the table once to meet the keys and once more to be laid out.
+    """
+    complete = keys
+    for name in keys.columns:
+        complete = complete.where(F.col(name).isNotNull())
+    old = table.conform(stored).withColumn("_role", F.lit("old"))
+    new = table.conform(rows).withColumn("_role", F.lit("new"))
+    removals = table.with_partition(complete).withColumn("_role", F.lit("key"))
+    together = old.unionByName(new).unionByName(removals, allowMissingColumns=True)
+
+    tasks = tasks_for_rows(stored.sparkSession, stored.count() + 2 * keys.count())
+    role, same_key = F.col("_role"), Window.partitionBy(*keys.columns, table.partition)
+    return (
+        together.repartitionByRange(tasks, table.partition, *keys.columns)
+        .withColumn("_named", F.bool_or(role == "key").over(same_key))
+        .where((role == "new") | ~F.col("_named"))
+    )

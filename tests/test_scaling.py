@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from heatrank.functions.geometry import POINT
-from heatrank.jobs import nightly
+from heatrank.jobs import corrections, nightly
 from heatrank.models import homogenization, imputation, surface
 from heatrank.operators import smoothing
 from heatrank.operators.series import pack_days, unpack_days
@@ -140,3 +140,21 @@ def test_latest_readings_are_grouped_after_one_shuffle_by_their_rows(spark, vall
     result = quality.latest_reading_per_key(spark, valley)
     assert re.findall(r"partitioning\(.*, (\d+)\)", plan_of(result)) == [str(tasks)]
     assert result.count() == tasks * len(DAYS)
+
+
+@pytest.mark.usefixtures("tight_broadcasts")
+def test_merging_many_keys_shuffles_the_table_once(spark, warehouse, monkeypatch):
+    table, plans, overwrite = corrections.CURRENT_OBSERVATIONS, [], warehouse._overwrite
+    old = [(s, day, "TMAX", 1, None) for s in ("A", "B", None) for day in DAYS[:9]]
+    new = [(s, DAYS[0], "TMAX", None, 7) for s in ("B", "C")]
+    warehouse.replace(table, frame(spark, table.schema, old))
+
+    def record(target, rows, partitions):
+        plans.append(plan_of(rows))
+        return overwrite(target, rows, partitions)
+
+    monkeypatch.setattr(warehouse, "_overwrite", record)
+    keys = frame(spark, corrections.KEY_SCHEMA, old[9:] + new)
+    warehouse.merge(table, keys, frame(spark, table.schema, new))
+    assert_same_rows(warehouse.read(table), old[:9] + old[18:] + new)
+    assert len(re.findall(r"\(\d+\) Exchange", plans[0])) == 1
