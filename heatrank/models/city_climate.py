@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from heatrank.operators.learning import fit_clusters
 from heatrank.operators.medians import exact_medians, value_counts
+from heatrank.operators.sizing import tasks_for
 from heatrank.plans.assignment import station_towns
 from heatrank.plans.daily import city_days, excess, hot_day_flags, series_days
 from heatrank.plans.readings import at_stations, daily_highs, town_readings, usable
@@ -43,10 +44,11 @@ def city_baseline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     A slope above 1 marks a city that amplifies warm days. Only usable values count.
     """
     data = Dataset(spark, data_dir)
-    readings = at_stations(usable(daily_highs(data["observations"])), station_towns(data, "name"))
+    highs = usable(daily_highs(data["observations"]))
+    readings = at_stations(highs, station_towns(data, "name"))
     baseline_varies = F.min("baseline") < F.max("baseline")
     return (
-        city_days(readings)
+        city_days(readings, tasks=tasks_for(highs))
         .groupBy("name")
         .agg(
             F.count(F.lit(1)).alias("days"),

@@ -13,7 +13,7 @@ from heatrank.operators.medians import (
     sparse_value_counts,
     value_counts,
 )
-from heatrank.operators.sizing import spread
+from heatrank.operators.sizing import spread, tasks_for
 from heatrank.plans.assignment import station_towns
 from heatrank.plans.readings import at_stations, daily_highs, town_readings
 from heatrank.rules import HOT_MARGIN
@@ -87,17 +87,21 @@ def verdicts(
     return compared.groupBy("name", "obs_date").agg(verdict, *measures)
 
 
-def city_days(readings: DataFrame, margin: float = HOT_MARGIN) -> DataFrame:
+def city_days(
+    readings: DataFrame, margin: float = HOT_MARGIN, tasks: int | None = None
+) -> DataFrame:
     """Like :func:`verdicts`, with the ``city_median`` and the ``baseline`` behind each."""
-    counts = value_counts(readings, ["name", "obs_date"])
-    days = series_days(counts, "name", "city_median")
+    counts = sparse_value_counts(readings, ["name", "obs_date"], tasks)
+    days = series_days(counts, "name", "city_median", tasks=tasks)
     compared = with_baseline(days, baselines(counts))
     return compared.select(*days.columns, "baseline", is_hot(margin=margin).alias("is_hot"))
 
 
 def hot_day_flags(spark: SparkSession, data_dir: str, margin: float = HOT_MARGIN) -> DataFrame:
     """Whether each city was hot on each day, with the two medians behind the verdict."""
-    return city_days(town_readings(Dataset(spark, data_dir), "name"), margin)
+    data = Dataset(spark, data_dir)
+    tasks = tasks_for(daily_highs(data["observations"]))
+    return city_days(town_readings(data, "name"), margin, tasks)
 
 
 def city_daily_temperature(spark: SparkSession, data_dir: str) -> DataFrame:

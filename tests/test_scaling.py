@@ -11,7 +11,7 @@ from heatrank.models import homogenization, imputation, surface
 from heatrank.operators import smoothing
 from heatrank.operators.series import pack_days, unpack_days
 from heatrank.operators.sizing import TASK_ROWS_SETTING
-from heatrank.plans import extremes, quality, station_history, surroundings
+from heatrank.plans import daily, extremes, quality, station_history, surroundings
 from heatrank.streaming import loading
 from tests.support import assert_same_rows, frame, plan_of, rows_of, setting, write_dataset
 from tests.test_models import STATIONS, VALUES, made_up_weather
@@ -158,3 +158,9 @@ def test_merging_many_keys_shuffles_the_table_once(spark, warehouse, monkeypatch
     warehouse.merge(table, keys, frame(spark, table.schema, new))
     assert_same_rows(warehouse.read(table), old[:9] + old[18:] + new)
     assert len(re.findall(r"\(\d+\) Exchange", plans[0])) == 1
+
+
+def test_the_city_days_behind_a_forecast_are_divided_by_their_rows(spark, valley, tasks):
+    result = daily.hot_day_flags(spark, valley)
+    assert result.rdd.getNumPartitions() == tasks
+    assert_same_rows(result, [("T0", day, 250.0, 250.0, 0) for day in DAYS])
