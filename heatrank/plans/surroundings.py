@@ -43,24 +43,29 @@ def estimate_unmeasured_towns(
     towns = towns_of(data["gazetteer"]).select("place_id", *CENTRE)
     measured = station_towns(data, "place_id").select("place_id").distinct()
     unmeasured = Lookup(towns.join(measured, "place_id", "left_anti"))
+    # Spark would shuffle again to group by coordinates, so the spots get numbers.
     spots = unmeasured.frame.select(*CENTRE).distinct()
+    spots = materialize(spots.withColumn("spot", F.monotonically_increasing_id()))
     distance = F.greatest("distance_km", F.lit(1.0))
     neighbours = Lookup(
         join_in_radius(station_positions(data), spots, radius_km).select(
-            "station_id", *CENTRE, (1 / (distance * distance)).alias("nearness")
+            "station_id", "spot", (1 / (distance * distance)).alias("nearness")
         )
     )
     highs = usable(daily_highs(data["observations"], as_of)).select(*READING_COLUMNS)
-    days = station_days(keep_matching(highs, neighbours.frame, ["station_id"]))
+    days = station_days(keep_matching(highs, neighbours.frame, ["station_id"]), tasks_for(highs))
+    series = pack_days(days, ["station_id"], "value")
+    handed = neighbours.join(series, ["station_id"], balanced=True)
     estimates = (
-        neighbours.join(days, ["station_id"], balanced=True)
-        .groupBy(*CENTRE, "obs_date")
+        unpack_days(handed.repartition(tasks_for(neighbours.frame, YEAR_DAYS), "spot"))
+        .groupBy("spot", "obs_date")
         .agg(
             F.count(F.lit(1)).alias("stations"),
             (F.sum(F.col("nearness") * F.col("value")) / F.sum("nearness")).alias("estimate"),
         )
     )
-    by_town = unmeasured.join(estimates, CENTRE, balanced=True)
+    on_spots = Lookup(unmeasured.join(spots, CENTRE, balanced=True).select("spot", "place_id"))
+    by_town = on_spots.join(estimates, ["spot"], balanced=True)
     return by_town.select("place_id", "obs_date", "stations", "estimate")
 
 

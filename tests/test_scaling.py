@@ -164,3 +164,10 @@ def test_the_city_days_behind_a_forecast_are_divided_by_their_rows(spark, valley
     result = daily.hot_day_flags(spark, valley)
     assert result.rdd.getNumPartitions() == tasks
     assert_same_rows(result, [("T0", day, 250.0, 250.0, 0) for day in DAYS])
+
+
+def test_estimates_are_divided_by_the_days_handed_to_towns(spark, valley, stations_per_side):
+    with setting(spark, TASK_ROWS_SETTING, "183"):
+        result = surroundings.estimate_unmeasured_towns(spark, valley)
+    assert result.rdd.getNumPartitions() > 2 * stations_per_side
+    assert_same_rows(result, [(n, day, stations_per_side, 200.0) for n in (1, 2) for day in DAYS])
